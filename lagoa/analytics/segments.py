@@ -26,15 +26,16 @@ def media_mixes(silver: DataFrame) -> DataFrame:
     )
 
 
-def segment_mixes(mixes: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
-    """Add the `segment` of each mix, found by k-means."""
-    points = materialize(mixes, "mixes").withColumn("features", array_to_vector(F.col("mix")))
-    if points.isEmpty():
-        return points.drop("features").withColumn("segment", F.lit(0))
+def media_segments(silver: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> DataFrame:
+    """Each municipality's mix and its `segment`, found by k-means."""
+    mixes = materialize(media_mixes(silver), "mixes")
+    if mixes.isEmpty():
+        return mixes.withColumn("segment", F.lit(0))
+    points = mixes.withColumn("features", array_to_vector(F.col("mix")))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=1e-3, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 
 def municipality_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the municipalities into five segments by their mix of access media."""
-    return segment_mixes(media_mixes(silver_rows(spark, data_dir)))
+    return media_segments(silver_rows(spark, data_dir))

@@ -15,8 +15,8 @@ from lagoa.functions.numbers import sum_or_zero
 from lagoa.model import PLAN_KEY, SILVER_COLUMNS, SLICE_KEY
 from lagoa.operators.joins import join_null_safe
 from lagoa.operators.ranking import first_per_key
-from lagoa.plans.lake import Lake
-from lagoa.plans.silver import MONTH, bronze_rows, conform, load_silver, silver_rows, with_month
+from lagoa.plans.lake import MONTH, Lake
+from lagoa.plans.silver import bronze_rows, conform, load_silver, silver_rows, with_month
 from lagoa.session import run_together
 from lagoa.sources.datasets import open_dataset
 from lagoa.sources.tables import Table, partitions_of

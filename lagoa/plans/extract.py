@@ -57,8 +57,8 @@ def land_archives(
 
 def unreadable_archives(lake: Lake) -> DataFrame:
     """The archives that the last extraction skipped, and why."""
-    members = lake.control(ARCHIVE_MEMBERS).read()
-    return members.where(F.isnotnull("error")).select("archive_id", "fetched_at", "error")
+    failures = lake.control(ARCHIVE_MEMBERS).read().where(F.isnotnull("error"))
+    return failures.select("archive_id", "fetched_at", "location", "error")
 
 
 def fetched_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lagoa.sources.tables import Table
 from lagoa.sources.workspace import work_folder
@@ -10,6 +10,18 @@ from lagoa.sources.workspace import work_folder
 BRONZE_TABLE = "acessos_banda_larga_fixa"
 SILVER_TABLE = "acessos"
 
+# Columns that loads and streams keep for themselves, and that readers are not shown.
+MONTH = "_month"
+YEAR = "_year"
+SOURCE_FILE = "_file_id"
+STREAMED = "_streamed"
+FIRST_RECEIVED = "_first_received_at"
+NEW_PROVIDER = "_new_provider"
+
+
+def without_bookkeeping(rows: DataFrame) -> DataFrame:
+    return rows.drop(MONTH, YEAR, SOURCE_FILE, STREAMED, FIRST_RECEIVED, NEW_PROVIDER)
+
 
 @dataclass(frozen=True)
 class Lake:

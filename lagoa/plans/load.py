@@ -13,8 +13,8 @@ from lagoa.operators.star import write_dimensions, write_fact
 from lagoa.plans.bronze import MALFORMED_LINES, landed_files, load_bronze
 from lagoa.plans.extract import LANDED_FILES, fetched_archives, land_archives
 from lagoa.plans.gold import DIMENSIONS, FACT, access_star
-from lagoa.plans.lake import BRONZE_TABLE, SILVER_TABLE, Lake
-from lagoa.plans.silver import INVALID_ROWS, MONTH, conform, load_silver
+from lagoa.plans.lake import BRONZE_TABLE, SILVER_TABLE, Lake, without_bookkeeping
+from lagoa.plans.silver import INVALID_ROWS, conform, load_silver
 from lagoa.sources.datasets import REPORT_SCHEMA
 from lagoa.sources.landing import LandedFiles
 from lagoa.sources.tables import Table
@@ -110,32 +110,30 @@ class Load:
         return []
 
 
+def stored_tables(lake: Lake) -> dict[str, DataFrame]:
+    """The tables of a load that exist so far, by name and without their bookkeeping columns."""
+    tables = (lake.table(layer, name) for name, layer in TABLE_LAYERS.items())
+    return {table.name: without_bookkeeping(table.read()) for table in tables if table.exists()}
+
+
 def table_totals(lake: Lake) -> DataFrame:
     """The rows of each stored table, and the accesses of those that hold any."""
-
-    def totals(name: str, layer: str) -> DataFrame:
-        accesses = F.sum(_ACCESS_COLUMNS[name]) if name in _ACCESS_COLUMNS else F.lit(None)
-        return (
-            lake.table(layer, name)
-            .read()
-            .agg(
-                F.lit(layer).alias("layer"),
-                F.lit(name).alias("table_name"),
-                F.count("*").alias("row_count"),
-                accesses.cast("bigint").alias("total_acessos"),
-            )
+    return union_all(
+        rows.agg(
+            F.lit(TABLE_LAYERS[name]).alias("layer"),
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            F.sum(_ACCESS_COLUMNS.get(name, F.lit(None).cast("int"))).alias("total_acessos"),
         )
-
-    return union_all(totals(name, layer) for name, layer in TABLE_LAYERS.items())
+        for name, rows in stored_tables(lake).items()
+    )
 
 
 def table_schemas(lake: Lake) -> DataFrame:
     """Every column of every stored table, with its type and the number of rows that fill it."""
     return union_all(
-        describe_columns(lake.table(layer, name).read().drop(MONTH)).select(
-            F.lit(name).alias("table_name"), "*"
-        )
-        for name, layer in TABLE_LAYERS.items()
+        describe_columns(rows).select(F.lit(name).alias("table_name"), "*")
+        for name, rows in stored_tables(lake).items()
     )
 
 

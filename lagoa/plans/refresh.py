@@ -18,8 +18,7 @@ from lagoa.operators.profile import union_all
 from lagoa.operators.star import Dimension, Star, stored_members
 from lagoa.plans.deliveries import feed_rows, monthly_lake, restate_slices
 from lagoa.plans.gold import DIMENSIONS, FACT, access_star
-from lagoa.plans.lake import SILVER_TABLE, Lake
-from lagoa.plans.silver import MONTH
+from lagoa.plans.lake import MONTH, SILVER_TABLE, Lake
 from lagoa.session import run_together
 from lagoa.sources.tables import Partition, Table, Version, partitions_of
 

@@ -11,16 +11,13 @@ from lagoa.functions.months import FIRST_YEAR, LAST_YEAR, is_calendar_month, mon
 from lagoa.functions.numbers import parse_decimal_comma, parse_int
 from lagoa.functions.text import group_of, has_digits, quoted
 from lagoa.model import REGION_STATES
-from lagoa.plans.lake import Lake
+from lagoa.plans.lake import MONTH, Lake
 from lagoa.session import run_together
 from lagoa.sources.datasets import open_dataset
 from lagoa.sources.tables import Notes, Table
 
 INVALID_ROWS = "invalid_rows"
 
-# The bookkeeping column by which tables are laid out when single months must be replaceable.
-MONTH = "_month"
-
 
 def typed_numbers(thousands_separator: str | None = None) -> dict[str, Column]:
     """How each numeric column is read from its bronze text."""

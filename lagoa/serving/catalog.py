@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lagoa.operators.profile import union_all
 from lagoa.plans.gold import load_gold
-from lagoa.plans.lake import Lake
+from lagoa.plans.lake import Lake, without_bookkeeping
 from lagoa.plans.silver import silver_rows
 from lagoa.serving.results import as_json
 from lagoa.sources.filesystem import Folder
@@ -15,15 +15,16 @@ PREVIEW_ROWS = 10
 
 
 class Catalog:
-    """The tables of a folder as they were when the catalog was opened, by lower-cased name.
-
-    Bookkeeping columns, whose names start with an underscore, are not shown.
-    """
+    """The tables of a folder as they were when the catalog was opened, by lower-cased name."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         stored = (Table(spark, f"{folder}/{name}") for name in Folder(spark, folder).subfolders())
-        self.tables = {table.name.lower(): _shown(table) for table in stored if table.exists()}
+        self.tables = {
+            table.name.lower(): without_bookkeeping(table.read())
+            for table in stored
+            if table.exists()
+        }
 
     def table(self, name: str) -> DataFrame:
         if name.lower() not in self.tables:
@@ -49,11 +50,6 @@ class Catalog:
         )
 
 
-def _shown(table: Table) -> DataFrame:
-    rows = table.read()
-    return rows.drop(*(name for name in rows.columns if name.startswith("_")))
-
-
 def stored_gold(spark: SparkSession, data_dir: str, unique: bool = False) -> str:
     """Build the gold tables of the bronze dataset in a new lake and return their folder."""
     lake = Lake.scratch(spark)

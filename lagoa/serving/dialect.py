@@ -1,0 +1,51 @@
+"""Common SQL spellings that Spark lacks or reads differently.
+
+Analysts and assistants mostly write in the style of PostgreSQL and DuckDB. The differences that
+are a matter of single words are bridged here; the structure of a statement is left to Spark.
+"""
+
+import re
+
+_QUOTED_OR_COMMENT = re.compile(r"""('[^']*'|"[^"]*"|`[^`]*`|--[^\r\n]*|/\*.*?\*/)""", re.DOTALL)
+
+_SPELLINGS = {
+    r"//": " DIV ",
+    r"\*\s*EXCLUDE\s*\(": "* EXCEPT (",
+    r"::\s*(?:VARCHAR|TEXT)\b(?!\s*\()": "::STRING",
+    r"\bAS\s+VARCHAR\s*\)": "AS STRING)",
+}
+
+# Function names, each with its parameters and its meaning in Spark SQL.
+FUNCTIONS = {
+    "starts_with": ("text STRING, part STRING", "startswith(text, part)"),
+    "ends_with": ("text STRING, part STRING", "endswith(text, part)"),
+    "strpos": ("text STRING, part STRING", "instr(text, part)"),
+    "regexp_matches": ("text STRING, pattern STRING", "regexp_like(text, pattern)"),
+    "regexp_full_match": (
+        "text STRING, pattern STRING",
+        r"regexp_like(text, concat(r'\A(?:', pattern, r')\z'))",
+    ),
+    "strip_accents": (
+        "text STRING",
+        "translate(text, 'áàâãçéêíóôõúüÁÀÂÃÇÉÊÍÓÔÕÚÜ', 'aaaaceeiooouuAAAACEEIOOOUU')",
+    ),
+}
+
+
+def bare_code(statement: str) -> str:
+    """A statement without its literals, quoted names and comments."""
+    return _QUOTED_OR_COMMENT.sub(" ", statement)
+
+
+def functions_named(statement: str) -> set[str]:
+    """Those of `FUNCTIONS` that a statement may call."""
+    return FUNCTIONS.keys() & re.findall(r"\w+", bare_code(statement).lower())
+
+
+def to_spark_sql(statement: str) -> str:
+    """The statement in Spark's spelling. A backslash in a literal is an ordinary character."""
+    parts = _QUOTED_OR_COMMENT.split(statement)
+    for pattern, spelling in _SPELLINGS.items():
+        parts[::2] = [re.sub(pattern, spelling, code, flags=re.IGNORECASE) for code in parts[::2]]
+    parts[1::2] = [part.replace("\\", r"\\") if part[0] == "'" else part for part in parts[1::2]]
+    return "".join(parts)

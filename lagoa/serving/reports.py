@@ -29,6 +29,11 @@ SPEED_RANGES = """
 """
 
 
+def statement_names() -> list[str]:
+    stored = (files(__package__) / "statements").iterdir()
+    return sorted(file.name.removesuffix(".sql") for file in stored)
+
+
 def statement(name: str) -> str:
     """The SQL text of a standard report."""
     return (files(__package__) / "statements" / f"{name}.sql").read_text(encoding="utf-8")

@@ -1,14 +1,15 @@
 """Ad-hoc SQL over the served tables, limited to single read-only queries.
 
-Statements are never rewritten. The tables are views in a session of the service's own, and Spark's
-parser and analyzer tell what a statement is and what it reads before any of it runs.
+The tables are views in a session of the service's own, and Spark's parser and analyzer tell what a
+statement is and what it reads before any of it runs.
 """
 
-import re
+import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lagoa.functions.text import quoted
+from lagoa.serving import dialect
 from lagoa.serving.catalog import Catalog
 
 _SETTINGS = {
@@ -25,10 +26,6 @@ _UNSAFE_FUNCTIONS = ("java_method", "reflect", "try_reflect")
 # The leaves of an analyzed plan that read no stored data.
 _SELF_CONTAINED = {"CTERelationRef", "LocalRelation", "OneRowRelation", "Range", "UnionLoopRef"}
 
-_QUOTES_AND_COMMENTS = re.compile(
-    r"""\b[rR]'[^']*'|'(?:\\.|[^'\\])*'|"[^"]*"|`[^`]*`|--[^\r\n]*|/\*.*?\*/""", re.DOTALL
-)
-
 
 class RefusedStatement(ValueError):
     """A statement is valid SQL, but not a single query over the served tables."""
@@ -39,14 +36,18 @@ class QueryService:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._session = _restricted_session(spark)
+        self._defined: set[str] = set()
+        self._defining = threading.Lock()
         self.catalog = Catalog(self._session, folder)
         for name, rows in self.catalog.tables.items():
             rows.createTempView(quoted(name))
 
     def query(self, statement: str) -> DataFrame:
         """The lazy result of a query. Anything else raises, without having been run."""
-        if _QUOTES_AND_COMMENTS.sub(" ", statement).count(";") > 1:
+        if dialect.bare_code(statement).count(";") > 1:
             raise RefusedStatement("only one statement is accepted at a time")
+        self._define(dialect.functions_named(statement))
+        statement = dialect.to_spark_sql(statement)
         # `spark.sql` runs a command on sight. After DESCRIBE QUERY the grammar takes nothing but
         # a query, and that query is only analyzed.
         self._session.sql(f"DESCRIBE QUERY\n{statement}")
@@ -54,6 +55,13 @@ class QueryService:
         self._check_sources(result._jdf.queryExecution().analyzed())
         return result
 
+    def _define(self, functions: set[str]) -> None:
+        with self._defining:
+            for name in functions - self._defined:
+                parameters, body = dialect.FUNCTIONS[name]
+                self._session.sql(f"CREATE TEMPORARY FUNCTION {name}({parameters}) RETURN {body}")
+                self._defined.add(name)
+
     def _check_sources(self, plan) -> None:
         kind = plan.nodeName()
         if kind == "View":
@@ -73,9 +81,9 @@ class QueryService:
 def _restricted_session(spark: SparkSession) -> SparkSession:
     """A session with the caller's tuning, but none of its views or functions."""
     session = spark.newSession()
-    tuning = {key: value for key, value in spark.conf.getAll.items() if spark.conf.isModifiable(key)}
-    for key, value in {**tuning, **_SETTINGS}.items():
-        session.conf.set(key, value)
+    for key, value in (spark.conf.getAll | _SETTINGS).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
     functions = session._jsparkSession.sessionState().functionRegistry()
     for name in _UNSAFE_FUNCTIONS:
         functions.dropFunction(spark._jvm.org.apache.spark.sql.catalyst.FunctionIdentifier(name))

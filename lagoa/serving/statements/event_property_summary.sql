@@ -1,13 +1,13 @@
 -- The whole-number member k of each event's JSON properties, summarised by event type.
--- Spark's JSON functions ignore what follows a document. So the document is read as the first
--- member of an outer object, whose seal is reached only if nothing is broken or left over.
+-- Spark's JSON functions ignore what follows a document. So the document is read as the first of
+-- a pair, whose second half, a seal, is found in its place only if nothing is broken or left over.
 WITH parsed AS (
     SELECT
         event_type,
         xxhash64(props) AS seal,
         from_json(
-            concat('{"props":', props, ',"seal":', xxhash64(props), '}'),
-            'props STRUCT<k: BIGINT>, seal BIGINT, _broken STRING',
+            concat('{"pair":[', props, ',{"k":', xxhash64(props), '}]}'),
+            'pair ARRAY<STRUCT<k: BIGINT>>, _broken STRING',
             map(
                 'allowSingleQuotes', 'false',
                 'allowNonNumericNumbers', 'false',
@@ -19,7 +19,9 @@ WITH parsed AS (
 members AS (
     SELECT
         event_type,
-        if(document.seal = seal AND document._broken IS NULL, document.props.k, NULL) AS k
+        CASE
+            WHEN document._broken IS NULL AND get(document.pair, 1).k = seal THEN document.pair[0].k
+        END AS k
     FROM parsed
 )
 SELECT

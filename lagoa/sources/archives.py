@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from lagoa.sources.filesystem import Folder, task_filesystem
+from lagoa.sources.listing import list_files
 
 _MEMBER = pa.schema(
     {
         "archive_id": pa.int64(),
         "fetched_at": pa.timestamp("us"),
+        "location": pa.string(),
         "position": pa.int32(),
         "member_path": pa.string(),
         "size_bytes": pa.int64(),
@@ -60,10 +62,10 @@ _BLOCK_BYTES = 1024 * 1024
 
 def archives_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a download folder as an archive, fetched when it was last modified."""
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(
-        F.xxhash64("path").alias("archive_id"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
-        F.col("path").alias("location"),
+    return list_files(spark, folder).select(
+        F.xxhash64("file_path").alias("archive_id"),
+        F.col("modified_at").alias("fetched_at"),
+        F.col("file_path").alias("location"),
     )
 
 
@@ -120,13 +122,16 @@ def _opened(archive: dict) -> Iterator[zipfile.ZipFile]:
         source = io.BytesIO(archive["content"])
     else:
         filesystem, path = task_filesystem(archive["location"])
-        source = io.BufferedReader(filesystem.open_input_file(path), _BLOCK_BYTES)
+        source = filesystem.open_input_file(path)
+        if source.size() <= _BLOCK_BYTES:
+            with source:
+                source = io.BytesIO(source.read())
     with source, zipfile.ZipFile(source) as bundle:
         yield bundle
 
 
 def _members(archive: dict) -> list[dict]:
-    origin = {"archive_id": archive["archive_id"], "fetched_at": archive["fetched_at"]}
+    origin = {name: archive.get(name) for name in ("archive_id", "fetched_at", "location")}
     # An I/O error on bytes in memory is damage. On a file it may pass, so the task must retry.
     damage = (*_DAMAGE, OSError) if "content" in archive else _DAMAGE
     try:

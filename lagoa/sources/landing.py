@@ -12,6 +12,7 @@ from lagoa.functions.delimited import first_line
 from lagoa.functions.text import base_name
 from lagoa.model import NON_REPORT_WORDS, REPORT_PREFIX, REPORT_SUFFIX
 from lagoa.sources.filesystem import task_filesystem
+from lagoa.sources.listing import list_files
 
 PIECE_BYTES = 8 * 1024 * 1024
 TASK_BYTES = 256 * 1024 * 1024
@@ -57,11 +58,7 @@ class LandedFiles:
         cls, spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES
     ) -> "LandedFiles":
         """The reports anywhere below a folder. Other files are never opened."""
-        listing = (
-            spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-            .where(is_report_name(base_name("path")))
-            .select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes"))
-        )
+        listing = list_files(spark, folder).where(is_report_name(base_name("file_path")))
         return cls.from_listing(listing, piece_bytes)
 
     @classmethod

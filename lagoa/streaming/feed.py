@@ -21,8 +21,8 @@ from lagoa.operators.ranking import first_per_key
 from lagoa.operators.star import write_dimensions
 from lagoa.plans.deliveries import latest_first
 from lagoa.plans.gold import access_star
-from lagoa.plans.lake import Lake
-from lagoa.plans.silver import MONTH, conform, silver_rows, with_month
+from lagoa.plans.lake import FIRST_RECEIVED, MONTH, NEW_PROVIDER, STREAMED, YEAR, Lake
+from lagoa.plans.silver import conform, silver_rows, with_month
 from lagoa.sources.datasets import open_dataset
 from lagoa.sources.tables import Partition, Table
 from lagoa.streaming.runtime import append_once, backfill, start, upsert
@@ -38,9 +38,6 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 _MEMBER = ("cnpj", *PROVIDER_ATTRIBUTES)
 _ALERT_KEY = ("delivery_id", *SLICE_KEY)
 
-# Parts the provider dimension into the members of the load (0) and those of the feed (1).
-_STREAMED = "_streamed"
-
 
 def append_lines(lake: Lake, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Conform the delivered lines and append each, once, to silver/delivered_lines."""
@@ -92,9 +89,9 @@ def monitor_days(lake: Lake, feed: DataFrame, interval: str | None = None) -> St
             F.sum("acessos").alias("total_acessos"),
             F.count_if(late).alias("late_lines"),
         )
-        .withColumn("_year", F.year("sent_day"))
+        .withColumn(YEAR, F.year("sent_day"))
     )
-    table = lake.gold(DAILY_VOLUME).create_if_missing(days.schema, "_year")
+    table = lake.gold(DAILY_VOLUME).create_if_missing(days.schema, YEAR)
 
     def write(changed: DataFrame, _: int) -> None:
         upsert(table, changed, ["sent_day", "regiao"])
@@ -116,7 +113,8 @@ def publish_totals(lake: Lake, silver: DataFrame) -> Table:
 def watch_revisions(lake: Lake, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Keep gold/revision_alerts: deliveries that change a published total by more than half.
 
-    An alert is withdrawn if later lines of its delivery bring the sum back within bounds.
+    An alert is withdrawn if later lines of its delivery bring the sum back within bounds. If no
+    totals are published yet, those of the silver table are.
     """
     delivered = with_month(
         _each_line_once(feed, *_ALERT_KEY, "acessos")
@@ -125,6 +123,8 @@ def watch_revisions(lake: Lake, feed: DataFrame, interval: str | None = None) ->
         .agg(sum_or_zero("acessos").alias("delivered_acessos"))
     )
     published = lake.gold(PUBLISHED_TOTALS)
+    if not published.exists():
+        publish_totals(lake, lake.silver().read())
     schema = StructType(list(delivered.schema)).add("published_acessos", "long")
     table = lake.gold(REVISION_ALERTS).create_if_missing(schema, MONTH)
 
@@ -143,17 +143,17 @@ def extend_providers(lake: Lake, feed: DataFrame, interval: str | None = None) -
     """Add unseen providers, and unseen versions of known ones, to the stored dim_empresa.
 
     The table is the only state: taking the earliest arrival twice gives the same row. Batches
-    rewrite the added members and leave those of the load alone.
+    rewrite the added members (partition 1) and leave those of the load (partition 0) alone.
     """
     table = lake.gold("dim_empresa")
     stored = table.read()
-    if _STREAMED not in stored.columns:
+    if STREAMED not in stored.columns:
         bookkeeping = {
-            _STREAMED: F.lit(0),
-            "_first_received_at": F.lit(None).cast("timestamp_ntz"),
-            "_new_provider": F.lit(False),
+            STREAMED: F.lit(0),
+            FIRST_RECEIVED: F.lit(None).cast("timestamp_ntz"),
+            NEW_PROVIDER: F.lit(False),
         }
-        table.overwrite(stored.withColumns(bookkeeping), _STREAMED, table.notes())
+        table.overwrite(stored.withColumns(bookkeeping), STREAMED, table.notes())
 
     def write(lines: DataFrame, _: int) -> None:
         loaded = table.read({0}).select(*_MEMBER)
@@ -162,16 +162,16 @@ def extend_providers(lake: Lake, feed: DataFrame, interval: str | None = None) -
             .select(*lines.columns)
             .unionByName(lines)
             .groupBy(*_MEMBER)
-            .agg(F.min("_first_received_at").alias("_first_received_at"))
+            .agg(F.min(FIRST_RECEIVED).alias(FIRST_RECEIVED))
         )
         unseen = join_null_safe(seen, loaded, _MEMBER, "left_anti")
-        known = loaded.select("cnpj", F.lit(False).alias("_new_provider")).distinct()
-        added = join_null_safe(unseen, known, ["cnpj"], "left").fillna({"_new_provider": True})
-        table.replace_partitions(added.withColumn(_STREAMED, F.lit(1)), {1})
+        known = loaded.select("cnpj", F.lit(False).alias(NEW_PROVIDER)).distinct()
+        added = join_null_safe(unseen, known, ["cnpj"], "left").fillna({NEW_PROVIDER: True})
+        table.replace_partitions(added.withColumn(STREAMED, F.lit(1)), {1})
         table.discard_own_superseded(keep_versions=10)
 
     arrivals = feed.where(F.isnotnull("cnpj")).select(
-        *_MEMBER, F.col("received_at").alias("_first_received_at")
+        *_MEMBER, F.col("received_at").alias(FIRST_RECEIVED)
     )
     return start(lake, "extend_providers", arrivals, write, interval)
 
@@ -181,8 +181,8 @@ def added_providers(lake: Lake) -> DataFrame:
     members = lake.gold("dim_empresa").read({1})
     return members.select(
         *_MEMBER,
-        F.col("_first_received_at").alias("first_received_at"),
-        F.col("_new_provider").alias("new_provider"),
+        F.col(FIRST_RECEIVED).alias("first_received_at"),
+        F.col(NEW_PROVIDER).alias("new_provider"),
     )
 
 
@@ -213,7 +213,7 @@ def stream_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into its daily figures per region."""
     lake = _follow_feed(Lake.scratch(spark), data_dir, monitor_days)
-    return lake.gold(DAILY_VOLUME).read().drop("_year")
+    return lake.gold(DAILY_VOLUME).read().drop(YEAR)
 
 
 def stream_revision_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

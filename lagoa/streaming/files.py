@@ -10,15 +10,12 @@ from pyspark.sql.types import StructType
 from lagoa.functions.text import base_name
 from lagoa.model import REPORT_COLUMNS
 from lagoa.plans.bronze import FILE_LAYOUTS, as_columns, file_layouts, split_lines, table_columns
-from lagoa.plans.lake import Lake
+from lagoa.plans.lake import SOURCE_FILE, Lake
 from lagoa.session import run_together
 from lagoa.sources.datasets import REPORT_SCHEMA, open_dataset
 from lagoa.sources.landing import LandedFiles, is_report_name
 from lagoa.streaming.runtime import append_once, backfill, start
 
-# The bookkeeping column that tells which file a streamed bronze row came from.
-SOURCE_FILE = "_file_id"
-
 
 def append_files(lake: Lake, files: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Load a stream of files (file_id, file_path, content) into bronze, each file_id once.

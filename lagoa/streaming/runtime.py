@@ -90,7 +90,8 @@ def backfill(
     """Feed stored rows through a stream, unchanged and in their order of `arrival`.
 
     The history is cut into periods of equal length. The stream is stopped after each period and
-    resumed from its checkpoint for the next, as if it had been run on a schedule all along.
+    resumed from its checkpoint for the next, as if it had been run on a schedule all along. With
+    no history it still runs once, so that its tables exist.
     """
     spark = history.sparkSession
     folder = Folder(spark, work_folder(spark, "backfill"))
@@ -98,9 +99,13 @@ def backfill(
     periods = history.withColumn("period", _period(history, arrival, batches))
     periods.write.parquet(waiting.path, partitionBy="period")
     inbox.create()
-    for period in sorted(waiting.subfolders(), key=lambda name: int(name.partition("=")[2])):
+    arrivals = read_inbox(spark, inbox.path, history.schema)
+    queue = sorted(waiting.subfolders(), key=lambda name: int(name.partition("=")[2]))
+    for period in queue:
         folder.rename(f"waiting/{period}", f"inbox/{period}")
-        stream(read_inbox(spark, inbox.path, history.schema)).awaitTermination()
+        stream(arrivals).awaitTermination()
+    if not queue:
+        stream(arrivals).awaitTermination()
 
 
 def _period(history: DataFrame, arrival: str, count: int) -> Column:
