@@ -19,35 +19,40 @@ def decompose_growth(silver: DataFrame) -> DataFrame:
     A month appears only if the market as a whole has reports for it and for the month before.
     """
     before, now = F.col("before"), F.col("now")
-    # A holding closes its own month and opens the next.
-    sides = F.array(
-        F.struct("month", F.lit(0).alias("before"), F.col("total").alias("now")),
-        F.struct(
-            (F.col("month") + 1).alias("month"),
-            F.col("total").alias("before"),
-            F.lit(0).alias("now"),
-        ),
+    series, month, total = over_months(*OPERATION), F.col("month"), F.col("total")
+    carried_over = F.when(F.lag(month).over(series) == month - 1, F.lag(total).over(series))
+    goes_on = F.lead(month).over(series).eqNullSafe(month + 1)
+
+    def step(into: Column, start: Column, end: Column) -> Column:
+        return F.struct(into.alias("month"), start.alias("before"), end.alias("now"))
+
+    # Each holding is a step into its own month. One that ends is also a step out, to nothing.
+    steps = F.array(
+        step(month, F.coalesce("carried_over", F.lit(0)), total),
+        F.when(~F.col("goes_on"), step(month + 1, total, F.lit(0))),
     )
-    operations = (
+    stayed = (before > 0) & (now > 0)
+    changes = materialize(
         holdings(silver)
-        .select(*OPERATION, F.inline(sides))
-        .groupBy(*OPERATION, "month")
-        .agg(F.sum(before).alias("before"), F.sum(now).alias("now"))
+        .withColumns({"carried_over": carried_over, "goes_on": goes_on})
+        .select("cnpj", F.inline(steps))
+        .where(month.isNotNull())
+        .groupBy("cnpj", "month")
+        .agg(
+            F.sum(before).alias("opening"),
+            sum_or_zero(F.when(before == 0, now)).alias("entered"),
+            sum_or_zero(F.when(now == 0, before)).alias("exited"),
+            sum_or_zero(F.when(stayed & (now > before), now - before)).alias("grown"),
+            sum_or_zero(F.when(stayed & (now < before), before - now)).alias("shrunk"),
+            F.sum(now).alias("closing"),
+        ),
+        "changes",
     )
     comparable_months = (
-        operations.groupBy("month")
-        .agg((F.least(F.max(before), F.max(now)) > 0).alias("comparable"))
+        changes.groupBy("month")
+        .agg((F.least(F.max("opening"), F.max("closing")) > 0).alias("comparable"))
         .where("comparable")
     )
-    stayed = (before > 0) & (now > 0)
-    changes = operations.groupBy("cnpj", "month").agg(
-        F.sum(before).alias("opening"),
-        sum_or_zero(F.when(before == 0, now)).alias("entered"),
-        sum_or_zero(F.when(now == 0, before)).alias("exited"),
-        sum_or_zero(F.when(stayed & (now > before), now - before)).alias("grown"),
-        sum_or_zero(F.when(stayed & (now < before), before - now)).alias("shrunk"),
-        F.sum(now).alias("closing"),
-    )
     # The calendar bounds the months, so they are safe to broadcast.
     return changes.join(F.broadcast(comparable_months), "month", "left_semi").select(
         "cnpj", key_of_index(F.col("month")).alias("sk_tempo"), *changes.columns[2:]

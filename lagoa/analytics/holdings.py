@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lagoa.functions.months import month_index
-from lagoa.plans.silver import dated
+from lagoa.plans.silver import dated, in_service
 
 # A provider's operation in one municipality.
 OPERATION = ("cnpj", "codigo_ibge")
@@ -16,8 +16,7 @@ def monthly_totals(silver: DataFrame, keys: tuple[str, ...], *measures: Column)
     The month is given as `sk_tempo` and as the running index `month`.
     """
     return (
-        dated(silver, *keys)
-        .where(F.col("acessos") > 0)
+        in_service(dated(silver, *keys))
         .groupBy(*keys, "sk_tempo")
         .agg(F.sum("acessos").alias("total"), *measures)
         .withColumn("month", month_index(F.col("sk_tempo")))

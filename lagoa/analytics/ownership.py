@@ -10,7 +10,7 @@ from lagoa.model import NO_ECONOMIC_GROUP
 from lagoa.operators.graphs import bipartite_page_rank, connected_components, follow_chains
 from lagoa.operators.joins import join_null_safe
 from lagoa.operators.ranking import first_per_key
-from lagoa.plans.silver import bronze_rows, dated, silver_rows
+from lagoa.plans.silver import bronze_rows, dated, in_service, silver_rows
 from lagoa.sources.workspace import materialize
 
 CENTRALITY_ITERATIONS = 20
@@ -74,7 +74,7 @@ def succession_chains(silver: DataFrame) -> DataFrame:
 def centrality(silver: DataFrame, iterations: int = CENTRALITY_ITERATIONS) -> DataFrame:
     """Each provider's PageRank among providers and municipalities, weighted by accesses."""
     edges = (
-        silver.where(all_filled(*OPERATION) & (F.col("acessos") > 0))
+        in_service(silver.where(all_filled(*OPERATION)))
         .groupBy(*OPERATION)
         .agg(F.sum("acessos").alias("weight"))
     )

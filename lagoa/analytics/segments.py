@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lagoa.functions.numbers import sum_or_zero
 from lagoa.model import ACCESS_MEDIA
-from lagoa.plans.silver import silver_rows
+from lagoa.plans.silver import in_service, silver_rows
 from lagoa.sources.workspace import materialize
 
 SEGMENTS = 5
@@ -20,7 +20,7 @@ def media_mixes(silver: DataFrame) -> DataFrame:
         sum_or_zero(F.when(medium == name, accesses)) / F.sum(accesses) for name in ACCESS_MEDIA
     )
     return (
-        silver.where(F.isnotnull("codigo_ibge") & medium.isin(*ACCESS_MEDIA) & (accesses > 0))
+        in_service(silver.where(F.isnotnull("codigo_ibge") & medium.isin(*ACCESS_MEDIA)))
         .groupBy("codigo_ibge")
         .agg(F.array(*shares).alias("mix"))
     )

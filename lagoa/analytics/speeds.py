@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoa.functions.numbers import sum_or_zero
+from lagoa.operators.filters import where_computed
 from lagoa.operators.joins import join_null_safe
 from lagoa.operators.quantiles import weighted_percentiles
-from lagoa.plans.silver import dated, silver_rows
+from lagoa.plans.silver import dated, in_service, silver_rows
 from lagoa.sources.workspace import materialize
 
 OFFERED_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -30,7 +31,7 @@ _LOG_SCALE = 10_000
 
 def subscribed_speeds(silver: DataFrame) -> DataFrame:
     """Per month and state, the mean and exact percentiles of speed, weighted by accesses."""
-    lines = dated(silver).where((F.col("acessos") > 0) & (F.col("velocidade") > 0))
+    lines = where_computed(in_service(dated(silver)), F.col("velocidade") > 0)
     percents = {"p10": 10, "p50": 50, "p90": 90}
     return weighted_percentiles(
         lines, ["sk_tempo", "uf"], "velocidade", "acessos", percents

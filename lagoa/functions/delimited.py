@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lagoa.functions.text import is_blank, strip
+from lagoa.functions.text import is_blank, look_up, strip
 
 # The characters that are replaced in a lower-cased header to make its column name.
 _NAME_REPLACEMENTS = {
@@ -67,11 +67,10 @@ def header_fields(line: Column) -> Column:
 
 def column_name(header: Column, known_names: Mapping[str, str]) -> Column:
     """The name listed for this exact header, or else its lower-cased, simplified text."""
-    known = F.create_map(*(F.lit(text) for entry in known_names.items() for text in entry))
     simplified = F.translate(
         F.lower(strip(header)), "".join(_NAME_REPLACEMENTS), "".join(_NAME_REPLACEMENTS.values())
     )
-    return F.coalesce(F.try_element_at(known, header), simplified)
+    return F.coalesce(look_up(header, known_names), simplified)
 
 
 def _unquoted(field: Column) -> Column:

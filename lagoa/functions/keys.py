@@ -6,6 +6,8 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lagoa.functions.months import is_calendar_month, month_key
+
 _SMALLEST_INT = -(2**31)
 
 
@@ -20,7 +22,8 @@ def year_month_key(year: Column, month: Column) -> Column:
     Impossible dates get a key too: month 123 is cut to 12, and a negative month gives null.
     """
     digits = F.concat(year.cast("string"), F.lpad(month.cast("string"), 2, "0"))
-    return digits.try_cast("int")
+    by_arithmetic = F.when(is_calendar_month(year, month), month_key(year, month))
+    return by_arithmetic.otherwise(digits.try_cast("int"))
 
 
 def hash_key(*columns: str) -> Column:
@@ -28,8 +31,8 @@ def hash_key(*columns: str) -> Column:
 
     Nulls are skipped, so (a, null) and (null, a) share a key. `safe_hash_key` tells them apart.
     """
-    hashed = F.hash(*columns)
-    return F.when(hashed == _SMALLEST_INT, hashed).otherwise(F.abs(hashed))
+    absolute = F.abs(F.hash(*columns).cast("bigint"))
+    return F.coalesce(absolute.try_cast("int"), F.lit(_SMALLEST_INT))
 
 
 def safe_hash_key(*columns: str) -> Column:

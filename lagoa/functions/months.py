@@ -9,8 +9,16 @@ LAST_YEAR = 2099
 CALENDAR_MONTHS = 12 * (LAST_YEAR - FIRST_YEAR + 1)
 
 
+def is_report_year(year: Column) -> Column:
+    return year.between(FIRST_YEAR, LAST_YEAR)
+
+
+def is_month(month: Column) -> Column:
+    return month.between(1, 12)
+
+
 def is_calendar_month(year: Column, month: Column) -> Column:
-    return year.between(FIRST_YEAR, LAST_YEAR) & month.between(1, 12)
+    return is_report_year(year) & is_month(month)
 
 
 def month_key(year: Column, month: Column) -> Column:

@@ -1,23 +1,25 @@
-"""Numbers read from report text. Unreadable text gives null, in ANSI mode or out of it."""
+"""Numbers read from report text. Unreadable text gives null, in ANSI mode or out of it.
+
+Spark copies an expression into every filter that tests it, so the readers name their costly steps
+only once.
+"""
 
 import re
+import string
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"\A\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
+_WHOLE_PART = r"\A\s*[+-]?[0-9]++(?=(?:\.[0-9]*+)?\s*\z)"
 _DECIMAL = r"\A\s*[+-]?(?:[0-9]++[.,]?[0-9]*+|[.,][0-9]++)(?:[eE][+-]?[0-9]+)?\s*\z"
 
 
 def parse_int(text: Column) -> Column:
     """A 32-bit integer from a sign and digits; a fraction after a point is cut off."""
-    # Nearly all values are bare digits, which show by the number being as long as the text.
-    # They skip the pattern, which costs several times as much as the cast.
-    direct = text.try_cast("int")
-    bare_digits = (text < ":") & (direct >= F.pow(10.0, F.octet_length(text) - 1))
-    return F.when(bare_digits, direct).when(
-        text.rlike(_INTEGER), F.regexp_extract(text, _INTEGER, 1).try_cast("int")
-    )
+    # Nearly all values are bare digits, which skip the costlier pattern.
+    bare_digits = F.ltrim(text, F.lit(string.digits)) == ""
+    whole_part = F.regexp_substr(text, F.lit(_WHOLE_PART))
+    return F.when(bare_digits, text).otherwise(whole_part).try_cast("int")
 
 
 def has_fraction(text: Column) -> Column:
@@ -39,12 +41,17 @@ def parse_decimal_comma(text: Column, thousands_separator: str | None = None) ->
 
 def finite(number: Column) -> Column:
     """The number, or null in place of NaN and the infinities."""
-    return F.when(F.abs(number) < float("inf"), number)
+    # Dividing by infinity leaves a finite number as its own remainder, and any other as NaN.
+    return F.nanvl(number % F.expr("float('infinity')"), F.lit(None))
 
 
 def round_half_up(number: Column, digits: int) -> Column:
-    """Spark's `round`, sparing whole numbers its costly detour through decimal text."""
-    return F.when(number == F.rint(number), number).otherwise(F.round(number, digits))
+    """Spark's `round` as a double. Only ties and huge values take its detour through text."""
+    scaled = number * 10.0**digits
+    nearest = F.rint(scaled)
+    clear = F.abs(scaled - nearest) + F.abs(scaled) * 1e-12 < 0.5
+    # Adding 0.0 drops the sign of a zero, as `round` does.
+    return F.when(clear, nearest / 10.0**digits + 0.0).otherwise(F.round(number, digits))
 
 
 def clamp(number: Column, lowest: float, highest: float) -> Column:
@@ -59,4 +66,5 @@ def sum_or_zero(values: Column | str) -> Column:
 
 def _ungrouped(text: Column, separator: str) -> Column:
     grouped = rf"\A\s*[1-9][0-9]{{0,2}}(?:{re.escape(separator)}[0-9]{{3}})++(?:,[0-9]+)?\s*\z"
-    return F.when(text.rlike(grouped), F.replace(text, F.lit(separator))).otherwise(text)
+    is_grouped = text.contains(separator) & text.rlike(grouped)
+    return F.when(is_grouped, F.replace(text, F.lit(separator))).otherwise(text)

@@ -32,6 +32,12 @@ def has_digits(text: Column, count: int) -> Column:
     return text.rlike(rf"\A[0-9]{{{count}}}\z")
 
 
+def look_up(key: Column, entries: Mapping[str, str]) -> Column:
+    """The entry for `key`, or null: a short, fixed lookup that needs no join."""
+    table = F.map_from_arrays(F.lit(list(entries)), F.lit(list(entries.values())))
+    return F.try_element_at(table, key)
+
+
 def group_of(value: Column, groups: Mapping[str, Sequence[str]]) -> Column:
-    """The name of the group that lists `value`, or null: a fixed lookup that needs no join."""
-    return F.coalesce(*(F.when(value.isin(*members), name) for name, members in groups.items()))
+    """The name of the group that lists `value`, or null."""
+    return look_up(value, {member: name for name, members in groups.items() for member in members})

@@ -14,7 +14,8 @@ deletions are cheaper; all texts that have that third then use deletions as well
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lagoa.operators.joins import join_null_safe, shuffle_width
+from lagoa.operators.joins import join_null_safe
+from lagoa.operators.spreading import spread
 
 MAX_DISTANCE = 2
 SHORT_LENGTH = 32
@@ -73,8 +74,7 @@ def _deletions(texts: DataFrame) -> DataFrame:
         return F.overlay(text, F.lit(""), position, 1)
 
     return (
-        texts.repartition(shuffle_width(texts), "text")
-        .distinct()
+        spread(texts.where(F.isnotnull("text")).distinct(), "text")
         .withColumn("first", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
         .withColumn("shorter", without("text", "first"))
         .withColumn("second", F.explode(F.sequence("first", F.length("shorter") + 1)))

@@ -1,0 +1,14 @@
+"""A filter for columns that are costly to compute."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Like `where`, but tested on the columns once they have been computed.
+
+    Spark moves a plain filter down to the scan by copying in the expression behind each mention of
+    a column. Numbers that are parsed from text would be parsed several times per row, and the scan
+    could still skip nothing. A filter on a generator's output stays where it is.
+    """
+    return rows.withColumn("_kept", F.stack(F.lit(1), condition)).where("_kept").drop("_kept")

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lagoa.operators.spreading import shuffle_width, spread
+
 ROWS_PER_TILE = 256
 VALUES_PER_BLOCK = 1024
 
@@ -81,7 +83,7 @@ def fill_grid(cells: DataFrame, axes: Sequence[str]) -> DataFrame:
     """
     lengths = cells.agg(*(F.count_distinct(axis).alias(axis) for axis in axes)).first()
     longest, *others = sorted(axes, key=lambda axis: -lengths[axis])
-    grid = cells.select(longest).distinct().repartition(shuffle_width(cells), longest)
+    grid = spread(cells.select(longest).distinct(), longest)
     for axis in others:
         count = lengths[axis] // VALUES_PER_BLOCK + 1
         blocks = cells.groupBy(F.pmod(F.hash(axis), F.lit(count)).alias("_block")).agg(
@@ -94,17 +96,6 @@ def fill_grid(cells: DataFrame, axes: Sequence[str]) -> DataFrame:
     return grid.join(cells, list(axes), "left")
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, for steps that must not be coalesced."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fill_cores(scan: DataFrame, key: str) -> DataFrame:
-    """Spread a scan of few but heavy rows over all cores. A large scan is left as it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() < cores else scan
-
-
 def _magnitude(number: Column) -> Column:
     """A whole number from -64 to 64 that never falls as `number` grows."""
     return (F.signum(number) * F.least(F.log2(F.abs(number) + 1), F.lit(64))).cast("int")

@@ -15,7 +15,8 @@ as neither can be more than twice the other, each set signs for its own class an
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lagoa.operators.joins import join_null_safe, join_tiled, shuffle_width
+from lagoa.operators.joins import join_null_safe, join_tiled
+from lagoa.operators.spreading import spread
 from lagoa.sources.workspace import materialize
 
 # From this size on, similar sets share at least two items.
@@ -40,11 +41,11 @@ def similar_sets(members: DataFrame) -> DataFrame:
         .where(in_order & (other_size * 2 >= size))
         .drop("signature")
         .distinct()
-        .repartition(shuffle_width(members), "owner", "other")
     )
     shared = F.col("count")
     return (
-        candidates.join(members.select(F.col("owner").alias("other"), "item"), "other")
+        spread(candidates, "owner", "other")
+        .join(members.select(F.col("owner").alias("other"), "item"), "other")
         .join(members.select("owner", "item"), ["owner", "item"], "left_semi")
         .groupBy("owner", "other", "size", "other_size")
         .count()

@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 from lagoa.functions import delimited
 from lagoa.functions.text import base_name, quoted
 from lagoa.model import HEADER_NAMES, REPORT_COLUMNS
-from lagoa.operators.joins import fill_cores
+from lagoa.operators.joins import join_null_safe
+from lagoa.operators.spreading import fill_cores
+from lagoa.plans.extract import LANDED_FILES
 from lagoa.plans.lake import Lake
-from lagoa.session import run_together
+from lagoa.session import built_once, run_together
 from lagoa.sources.datasets import open_dataset
-from lagoa.sources.landing import LandedFiles, is_report_name
+from lagoa.sources.landing import (
+    LandedFiles,
+    is_report_name,
+    land_reports,
+    only_reports,
+    report_heads,
+)
 from lagoa.sources.tables import Notes, Table
+from lagoa.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -26,16 +35,14 @@ MALFORMED_LINES = "malformed_lines"
 MAX_COLUMNS = 10_000
 
 
-def file_layouts(files: LandedFiles, header_names: Mapping[str, str] = HEADER_NAMES) -> DataFrame:
+def file_layouts(heads: DataFrame, header_names: Mapping[str, str] = HEADER_NAMES) -> DataFrame:
     """One row per file: its encoding, its `headers`, their column `names`, and a `status`.
 
     The status is 'no_header' for a blank or missing first line, 'clash' if two headers give one
     name, and otherwise 'ok'. Only 'ok' files are loaded.
     """
-    encoding = F.when(delimited.is_utf8(F.col("content")), "UTF-8").otherwise("Latin-1")
-    return _decoded(files.heads, header_names).select(
-        "file_id", "file_path", "status", encoding.alias("encoding"), "headers", "names"
-    )
+    described = _decoded(heads, header_names)
+    return described.select("file_id", "file_path", "status", "encoding", "headers", "names")
 
 
 def table_columns(layouts: DataFrame) -> list[str]:
@@ -90,12 +97,12 @@ def load_bronze(
     header_names: Mapping[str, str] = HEADER_NAMES,
     notes: Notes | None = None,
 ) -> Table:
-    """Replace the bronze table by the lines of `files`, without a shuffle.
+    """Replace the bronze table by the lines of `files`. No line is shuffled.
 
     Short lines are padded with nulls and long ones cut. A `strict` load sets both aside in the
     quarantine instead.
     """
-    layouts = lake.control(FILE_LAYOUTS).overwrite(file_layouts(files, header_names)).read()
+    layouts = lake.control(FILE_LAYOUTS).overwrite(file_layouts(files.heads, header_names)).read()
     columns = table_columns(layouts)
     lines = split_lines(files, columns, header_names)
     bronze = lake.bronze()
@@ -116,7 +123,7 @@ def rejected_files(lake: Lake) -> DataFrame:
     return layouts.where(F.col("status") != "ok").select("file_id", "file_path", "status")
 
 
-def named_headers(files: LandedFiles) -> DataFrame:
+def named_headers(heads: DataFrame) -> DataFrame:
     """One row per header of each file, with its column name and whether another shares it."""
 
     def describe(header: Column, index: Column) -> Column:
@@ -129,15 +136,14 @@ def named_headers(files: LandedFiles) -> DataFrame:
             (F.array_size("names") - others > 1).alias("clash"),
         )
 
-    return file_layouts(files).select("file_id", F.inline(F.transform("headers", describe)))
+    return file_layouts(heads).select("file_id", F.inline(F.transform("headers", describe)))
 
 
 def audit_files(files: LandedFiles) -> DataFrame:
     """Per file: its encoding, how its layout drifts from the standard, and its data lines."""
     standard = F.lit(list(REPORT_COLUMNS))
-    encoding = F.when(delimited.is_utf8(F.col("content")), "UTF-8").otherwise("Latin-1")
     findings = {
-        "encoding": encoding,
+        "encoding": F.col("encoding"),
         "missing_columns": F.sort_array(F.array_except(standard, "names")),
         "extra_columns": F.sort_array(F.array_except("names", standard)),
         "reordered": F.array_intersect("names", standard) != F.array_intersect(standard, "names"),
@@ -153,22 +159,48 @@ def audit_files(files: LandedFiles) -> DataFrame:
     return pieces.groupBy(*pieces.columns[:-1]).agg(F.sum("data_lines").alias("data_lines"))
 
 
-def _decoded(files: DataFrame, header_names: Mapping[str, str]) -> DataFrame:
-    """Add `lines`, `headers`, `names` and `status` to rows with the `content` of a file."""
-    names = F.transform("headers", lambda header: delimited.column_name(header, header_names))
-    status = (
-        F.when(F.isnull("names"), "no_header")
-        .when(F.array_size(F.array_distinct("names")) < F.array_size("names"), "clash")
-        .otherwise("ok")
+def copied_files(files: DataFrame) -> DataFrame:
+    """The reports whose bytes equal those of one that landed earlier, its `original_id`.
+
+    A load reads every copy, so their accesses count twice. Only checksums are shuffled.
+    """
+    sums = only_reports(files).select(
+        "file_id",
+        "file_path",
+        "landed_at",
+        F.octet_length("content").cast("bigint").alias("size_bytes"),
+        F.sha2("content", 256).alias("sha256"),
     )
+    sums = materialize(sums, "checksums")
+    first_landed = F.min(F.struct("landed_at", "file_id"))["file_id"].alias("original_id")
+    originals = sums.groupBy("sha256").agg(first_landed, F.count("*").alias("files"))
     return (
-        files.withColumn("lines", delimited.decoded_lines(F.col("content")))
-        .withColumn("headers", delimited.header_fields(F.get("lines", 0)))
-        .withColumn("names", names)
-        .withColumn("status", status)
+        join_null_safe(sums, originals.where(F.col("files") > 1), ["sha256"])
+        .where(F.col("file_id") != F.col("original_id"))
+        .select("file_id", "file_path", "original_id", "size_bytes")
     )
 
 
+def _decoded(files: DataFrame, header_names: Mapping[str, str]) -> DataFrame:
+    """Add `encoding`, `lines`, `headers`, `names` and `status` to rows with a file's `content`."""
+    for name, value in _decoding_steps(tuple(header_names.items())).items():
+        files = files.withColumn(name, value)
+    return files
+
+
+@built_once
+def _decoding_steps(header_names: tuple[tuple[str, str], ...]) -> Mapping[str, Column]:
+    content, known = F.col("content"), dict(header_names)
+    clash = F.array_size(F.array_distinct("names")) < F.array_size("names")
+    return {
+        "encoding": F.when(delimited.is_utf8(content), "UTF-8").otherwise("Latin-1"),
+        "lines": delimited.decoded_lines(content),
+        "headers": delimited.header_fields(F.get("lines", 0)),
+        "names": F.transform("headers", lambda header: delimited.column_name(header, known)),
+        "status": F.when(F.isnull("names"), "no_header").when(clash, "clash").otherwise("ok"),
+    }
+
+
 def _with_place_in_file(malformed: DataFrame, files: LandedFiles) -> DataFrame:
     line_no = F.col("row").cast("bigint") + 1
     if not files.one_piece_each:
@@ -197,9 +229,12 @@ def _warn_of_rejected_files(lake: Lake) -> None:
         log.warning("%d report files were rejected; see control/%s", rejected, FILE_LAYOUTS)
 
 
+def file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fill_cores(open_dataset(spark, data_dir, "landing_files"), "file_id")
+
+
 def landed_files(spark: SparkSession, data_dir: str) -> LandedFiles:
-    files = open_dataset(spark, data_dir, "landing_files")
-    return LandedFiles.from_rows(fill_cores(files, "file_id"))
+    return LandedFiles.from_rows(file_rows(spark, data_dir))
 
 
 def landing_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +247,7 @@ def landing_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def header_normalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the column name that each header of each report gets, and flag clashes."""
-    return named_headers(landed_files(spark, data_dir))
+    return named_headers(report_heads(open_dataset(spark, data_dir, "landing_files")))
 
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,10 +255,17 @@ def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_files(landed_files(spark, data_dir))
 
 
+def landing_file_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the landed reports that are byte-for-byte copies, which a load would count twice."""
+    return copied_files(open_dataset(spark, data_dir, "landing_files"))
+
+
 def bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the landed reports into bronze and return the stored standard columns."""
-    bronze = load_bronze(Lake.scratch(spark), landed_files(spark, data_dir))
-    return bronze.read().select(*REPORT_COLUMNS)
+    """Put the reports into a lake's landing folder, load it, and return bronze's usual columns."""
+    lake = Lake.scratch(spark)
+    landed = land_reports(file_rows(spark, data_dir), lake.landing_folder)
+    listing = lake.control(LANDED_FILES).overwrite(landed).read()
+    return load_bronze(lake, LandedFiles.from_listing(listing)).read().select(*REPORT_COLUMNS)
 
 
 def bronze_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

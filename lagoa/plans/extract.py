@@ -3,18 +3,20 @@
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lagoa.functions.numbers import sum_or_zero
 from lagoa.functions.text import base_name
-from lagoa.operators.joins import fill_cores
 from lagoa.operators.ranking import first_per_key
+from lagoa.operators.spreading import fill_cores
 from lagoa.plans.lake import Lake
 from lagoa.session import run_together
-from lagoa.sources.archives import list_members, unpack_members
+from lagoa.sources.archives import list_members, readable_members, unpack_members
 from lagoa.sources.datasets import open_dataset
 from lagoa.sources.landing import is_report_name
 from lagoa.sources.tables import Notes, Table
+from lagoa.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -35,14 +37,7 @@ def land_archives(
     table, so whatever else lies in the landing folder does not count.
     """
     members = lake.control(ARCHIVE_MEMBERS).overwrite(list_members(archives)).read()
-    name = F.col("file_name")
-    wanted = is_report_name(name) if file_names is None else name.isin(*file_names)
-    latest = first_per_key(
-        members.withColumn("file_name", base_name("member_path")).where(wanted),
-        ["file_name"],
-        [F.desc("fetched_at"), F.desc("archive_id"), F.desc("position")],
-    )
-    unpacked = unpack_members(archives, latest, lake.landing_folder)
+    unpacked = unpack_members(archives, _latest(members, file_names), lake.landing_folder)
     landed, unreadable = run_together(
         lake.spark,
         [
@@ -58,7 +53,52 @@ def land_archives(
 def unreadable_archives(lake: Lake) -> DataFrame:
     """The archives that the last extraction skipped, and why."""
     failures = lake.control(ARCHIVE_MEMBERS).read().where(F.isnotnull("error"))
-    return failures.select("archive_id", "fetched_at", "location", "error")
+    return failures.groupBy("archive_id", "fetched_at", "location").agg(
+        F.min("error").alias("error")
+    )
+
+
+def archive_yields(members: DataFrame) -> DataFrame:
+    """What each download contributes to the landing folder.
+
+    Its `status` is 'unreadable', 'no_report', 'superseded' if later downloads replace all of its
+    reports, or 'in_use'. Only downloads in use are needed to rebuild the lake.
+    """
+    is_report = is_report_name(base_name("member_path"))
+    listed = members.groupBy("archive_id").agg(
+        F.count("error").alias("errors"), F.count_if(is_report).alias("listed_reports")
+    )
+    landed = (
+        _latest(members)
+        .groupBy("archive_id")
+        .agg(F.count("*").alias("landed_reports"), sum_or_zero("size_bytes").alias("landed_bytes"))
+    )
+    readable = F.col("errors") == 0
+    status = (
+        F.when(~readable, "unreadable")
+        .when(F.col("listed_reports") == 0, "no_report")
+        .when(F.isnull("landed_reports"), "superseded")
+        .otherwise("in_use")
+    )
+    reports = F.when(readable, F.col("listed_reports")).alias("reports")
+    return (
+        listed.join(landed, "archive_id", "left")
+        .select("archive_id", status.alias("status"), reports, "landed_reports", "landed_bytes")
+        .fillna(0)
+    )
+
+
+def _latest(members: DataFrame, file_names: Collection[str] | None = None) -> DataFrame:
+    named = readable_members(members).withColumn("file_name", base_name("member_path"))
+    return first_per_key(
+        named.where(_is_wanted(F.col("file_name"), file_names)),
+        ["file_name"],
+        [F.desc("fetched_at"), F.desc("archive_id"), F.desc("position")],
+    )
+
+
+def _is_wanted(name: Column, file_names: Collection[str] | None) -> Column:
+    return is_report_name(name) if file_names is None else name.isin(*file_names)
 
 
 def fetched_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +109,8 @@ def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the reports of all archives; list each file with its origin, size and checksum."""
     landed = land_archives(Lake.scratch(spark), fetched_archives(spark, data_dir))
     return landed.read().select("file_name", "archive_id", "size_bytes", "sha256")
+
+
+def archive_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every download without unpacking it: which to fetch again, and which are obsolete."""
+    return archive_yields(materialize(list_members(fetched_archives(spark, data_dir)), "members"))

@@ -10,6 +10,7 @@ from lagoa.model import PROVIDER_ATTRIBUTES, SILVER_COLUMNS
 from lagoa.operators.star import Dimension, Star, write_dimensions, write_fact
 from lagoa.plans.lake import Lake
 from lagoa.plans.silver import bronze_rows, load_silver, silver_rows
+from lagoa.session import built_once
 from lagoa.sources.tables import Table
 
 FACT = "fato_acessos"
@@ -21,6 +22,7 @@ TECHNOLOGY_ATTRIBUTES = ("tecnologia", "meio_de_acesso", "faixa_velocidade")
 _NOT_IN_GRAIN = ("municipio", "velocidade", "acessos")
 
 
+@built_once
 def access_star() -> Star:
     """The specification of the gold tables.
 
@@ -67,8 +69,8 @@ def access_star() -> Star:
         measures={
             "total_acessos": F.sum("acessos"),
             "velocidade_media": round_half_up(F.avg("velocidade"), 2),
-            "velocidade_minima": round_half_up(F.min("velocidade"), 2),
-            "velocidade_maxima": round_half_up(F.max("velocidade"), 2),
+            "velocidade_minima": round_half_up(F.min("velocidade"), 2).cast("float"),
+            "velocidade_maxima": round_half_up(F.max("velocidade"), 2).cast("float"),
         },
     )
 

@@ -60,15 +60,15 @@ class Load:
         landed = self.lake.control(LANDED_FILES)
         if not self._finished(landed):
             land_archives(self.lake, archives, file_names, self._notes)
-        listing = landed.read()
-        if listing.isEmpty():
+        files = LandedFiles.from_listing(landed.read())
+        if not files.count:
             raise NothingLanded("no readable archive holds a report file")
-        return self.from_files(LandedFiles.from_listing(listing), stop_after)
+        return self.from_files(files, stop_after)
 
     def from_folder(self, folder: str, stop_after: str = FACT) -> list[str]:
         """Load the reports below a landing folder. Returns the names of the tables built."""
         files = LandedFiles.from_folder(self.lake.spark, folder)
-        if files.heads.isEmpty():
+        if not files.count:
             raise NothingLanded(f"there is no report file in {folder}")
         return self.from_files(files, stop_after)
 

@@ -1,5 +1,6 @@
 """From bronze text to typed silver rows. Conforming is a projection: no join and no shuffle."""
 
+from collections.abc import Mapping
 from functools import partial, reduce
 from operator import and_
 
@@ -7,19 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoa.functions.keys import all_filled
-from lagoa.functions.months import FIRST_YEAR, LAST_YEAR, is_calendar_month, month_key
+from lagoa.functions.months import is_calendar_month, is_month, is_report_year, month_key
 from lagoa.functions.numbers import parse_decimal_comma, parse_int
 from lagoa.functions.text import group_of, has_digits, quoted
 from lagoa.model import REGION_STATES
+from lagoa.operators.filters import where_computed
 from lagoa.plans.lake import MONTH, Lake
-from lagoa.session import run_together
+from lagoa.session import built_once, run_together
 from lagoa.sources.datasets import open_dataset
 from lagoa.sources.tables import Notes, Table
 
 INVALID_ROWS = "invalid_rows"
 
 
-def typed_numbers(thousands_separator: str | None = None) -> dict[str, Column]:
+@built_once
+def typed_numbers(thousands_separator: str | None = None) -> Mapping[str, Column]:
     """How each numeric column is read from its bronze text."""
     return {
         "ano": parse_int(F.col("ano")),
@@ -29,6 +32,7 @@ def typed_numbers(thousands_separator: str | None = None) -> dict[str, Column]:
     }
 
 
+@built_once
 def region() -> Column:
     """The region of the exact state code in `uf`, or null."""
     return group_of(F.col("uf"), REGION_STATES)
@@ -45,8 +49,8 @@ def split_by_validity(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The bronze rows that keep all rules, and the others with their `broken_rules`."""
     numbers = typed_numbers()
     tests = {
-        "ano": numbers["ano"].between(FIRST_YEAR, LAST_YEAR),
-        "mes": numbers["mes"].between(1, 12),
+        "ano": is_report_year(numbers["ano"]),
+        "mes": is_month(numbers["mes"]),
         "uf": region().isNotNull(),
         "codigo_ibge": has_digits(F.col("codigo_ibge"), 7),
         "cnpj": has_digits(F.col("cnpj"), 14),
@@ -70,8 +74,13 @@ def with_month(rows: DataFrame) -> DataFrame:
 def dated(rows: DataFrame, *required: str) -> DataFrame:
     """The typed rows with a real month, added as sk_tempo, and all `required` columns filled."""
     year, month = F.col("ano"), F.col("mes")
-    usable = all_filled(*required) & is_calendar_month(year, month)
-    return rows.where(usable).withColumn("sk_tempo", month_key(year, month))
+    usable = where_computed(rows.where(all_filled(*required)), is_calendar_month(year, month))
+    return usable.withColumn("sk_tempo", month_key(year, month))
+
+
+def in_service(rows: DataFrame) -> DataFrame:
+    """The typed rows that report at least one access."""
+    return where_computed(rows, F.col("acessos") > 0)
 
 
 def load_silver(

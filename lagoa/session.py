@@ -3,9 +3,10 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import lru_cache, wraps
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -47,6 +48,15 @@ def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterato
             spark.conf.unset(key)
 
 
+def built_once(build: Callable[..., T]) -> Callable[..., T]:
+    """Keep the expressions that `build` returns for as long as the application runs.
+
+    Each of their nodes costs several calls into the JVM, a good part of a second in all.
+    """
+    cached = lru_cache(lambda _application, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: cached(SparkContext.getOrCreate(), *arguments))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions concurrently, so that one's last tasks leave no cores idle.
 

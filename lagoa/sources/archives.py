@@ -1,15 +1,15 @@
 """Zip archives, checked and unpacked by executors.
 
-An archive is a row of archive_id, fetched_at and either its bytes (`content`) or its place on the
-shared file system (`location`). Members are streamed, so none has to fit in memory and no unpacked
-byte is shuffled: Spark decides from the members' names which of them to land.
+An archive is a row of archive_id, fetched_at and either its bytes (`content`) or its `location` and
+`size_bytes` on the shared file system. Members are streamed, so none has to fit in memory and no
+unpacked byte is shuffled: Spark decides from the members' names which of them to land. A large
+archive on the file system is opened by many tasks, each of which takes a share of its members.
 """
 
 import hashlib
 import io
 import lzma
 import struct
-import uuid
 import zipfile
 import zlib
 from collections.abc import Iterator
@@ -18,16 +18,23 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from lagoa.sources.filesystem import Folder, task_filesystem
+from lagoa.operators.spreading import spread
+from lagoa.sources.filesystem import Folder
 from lagoa.sources.listing import list_files
+from lagoa.sources.task_io import map_files, task_filesystem, write_file
+
+# The packed bytes that are worth a task of their own.
+SHARE_BYTES = 16 * 1024 * 1024
+
+_BLOCK_BYTES = 1024 * 1024
 
 _MEMBER = pa.schema(
     {
         "archive_id": pa.int64(),
         "fetched_at": pa.timestamp("us"),
         "location": pa.string(),
+        "share": pa.int32(),
         "position": pa.int32(),
         "member_path": pa.string(),
         "size_bytes": pa.int64(),
@@ -57,8 +64,6 @@ _DAMAGE = (
     ValueError,
 )
 
-_BLOCK_BYTES = 1024 * 1024
-
 
 def archives_in_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every file below a download folder as an archive, fetched when it was last modified."""
@@ -66,54 +71,48 @@ def archives_in_folder(spark: SparkSession, folder: str) -> DataFrame:
         F.xxhash64("file_path").alias("archive_id"),
         F.col("modified_at").alias("fetched_at"),
         F.col("file_path").alias("location"),
+        "size_bytes",
     )
 
 
 def list_members(archives: DataFrame) -> DataFrame:
-    """One row per member of each archive that reads to its end with correct checksums.
+    """Read every member to its end and verify its checksum; return one row for each.
 
-    Any other archive gives a single row whose `error` says what is wrong with it.
+    A share of an archive in which that fails gives a single row whose `error` says why. One without
+    members gives a row too, so that every archive is accounted for.
     """
+    shares = _in_shares(archives)
+    if "content" not in archives.columns:
+        shares = spread(shares, "archive_id", "share")
+    return map_files(shares, _members, _MEMBER)
 
-    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            members = [member for archive in _rows(batch) for member in _members(archive)]
-            yield pa.RecordBatch.from_pylist(members, _MEMBER)
 
-    return archives.mapInArrow(inspect, from_arrow_schema(_MEMBER, prefer_timestamp_ntz=True))
+def readable_members(members: DataFrame) -> DataFrame:
+    """The listed members of those archives in which nothing failed."""
+    return members.join(members.where(F.isnotnull("error")), "archive_id", "left_anti")
 
 
 def unpack_members(archives: DataFrame, members: DataFrame, folder: str) -> DataFrame:
-    """Write `members` (archive_id, position, file_name) into `folder` as the result is computed.
+    """Write listed `members` into `folder` under their `file_name` as the result is computed.
 
-    The result describes the written files. A file gets its name only when complete, so a task
-    that is lost or runs twice does no harm.
+    The result describes the written files.
     """
-    landing = Folder(archives.sparkSession, folder)
-    landing.create()
-    location = landing.location()
+    location = Folder(archives.sparkSession, folder).location()
+    wanted = members.groupBy("archive_id", "share").agg(
+        F.collect_list(F.struct("position", "file_name")).alias("wanted")
+    )
+    work = archives.join(wanted, "archive_id")
+    if "content" not in archives.columns:
+        work = spread(work, "archive_id", "share")
+    return map_files(work, lambda archive: _unpack(archive, location), _LANDED)
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            landed = [file for archive in _rows(batch) for file in _unpack(archive, location)]
-            yield pa.RecordBatch.from_pylist(landed, _LANDED)
 
-    member = F.struct("position", "file_name")
+def _in_shares(archives: DataFrame) -> DataFrame:
+    """Repeat each archive for every `share` of its `shares`. Bytes held in a row are not copied."""
     if "content" in archives.columns:
-        # The bytes of an archive travel once, with the list of what is wanted from it.
-        wanted = members.groupBy("archive_id").agg(F.collect_list(member).alias("wanted"))
-        work = archives.join(wanted, "archive_id")
-    else:
-        # An archive on the file system can be opened by many tasks, each for some members.
-        cores = archives.sparkSession.sparkContext.defaultParallelism
-        wanted = members.select("archive_id", F.array(member).alias("wanted"))
-        work = archives.join(wanted, "archive_id").repartition(cores, "archive_id", "wanted")
-    return work.mapInArrow(unpack, from_arrow_schema(_LANDED))
-
-
-def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
-    for index in range(batch.num_rows):
-        yield batch.slice(index, 1).to_pylist()[0]
+        return archives.withColumns({"shares": F.lit(1), "share": F.lit(0)})
+    counted = archives.withColumn("shares", (F.col("size_bytes") / SHARE_BYTES).cast("int") + 1)
+    return counted.withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
 
 
 @contextmanager
@@ -131,46 +130,43 @@ def _opened(archive: dict) -> Iterator[zipfile.ZipFile]:
 
 
 def _members(archive: dict) -> list[dict]:
-    origin = {name: archive.get(name) for name in ("archive_id", "fetched_at", "location")}
+    origin = {name: archive.get(name) for name in ("archive_id", "fetched_at", "location", "share")}
     # An I/O error on bytes in memory is damage. On a file it may pass, so the task must retry.
     damage = (*_DAMAGE, OSError) if "content" in archive else _DAMAGE
     try:
         with _opened(archive) as bundle:
-            return [
+            entries = list(enumerate(bundle.infolist()))
+            members = [
                 {
                     **origin,
                     "position": position,
                     "member_path": entry.filename,
                     "size_bytes": sum(map(len, _blocks(bundle, entry))),
                 }
-                for position, entry in enumerate(bundle.infolist())
+                for position, entry in entries[archive["share"] :: archive["shares"]]
             ]
     except damage as error:
         return [{**origin, "error": f"{type(error).__name__}: {error}"}]
+    return members or [origin]
 
 
 def _unpack(archive: dict, location: str) -> Iterator[dict]:
-    filesystem, folder = task_filesystem(location)
     with _opened(archive) as bundle:
         for member in archive["wanted"]:
-            draft = f"{folder}/.{uuid.uuid4().hex}.part"
-            digest = hashlib.sha256()
-            with filesystem.open_output_stream(draft, compression=None) as file:
-                for block in _blocks(bundle, bundle.infolist()[member["position"]]):
-                    file.write(block)
-                    digest.update(block)
-                size = file.tell()
-            filesystem.move(draft, f"{folder}/{member['file_name']}")
+            path, digest = f"{location}/{member['file_name']}", hashlib.sha256()
+            size = write_file(path, _blocks(bundle, bundle.infolist()[member["position"]], digest))
             yield {
                 "file_name": member["file_name"],
                 "archive_id": archive["archive_id"],
                 "size_bytes": size,
                 "sha256": digest.hexdigest(),
-                "file_path": f"{location}/{member['file_name']}",
+                "file_path": path,
             }
 
 
-def _blocks(bundle: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Iterator[bytes]:
+def _blocks(bundle: zipfile.ZipFile, entry: zipfile.ZipInfo, digest=None) -> Iterator[bytes]:
     with bundle.open(entry) as stream:
         while block := stream.read(_BLOCK_BYTES):
+            if digest:
+                digest.update(block)
             yield block

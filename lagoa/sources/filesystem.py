@@ -1,24 +1,16 @@
-"""Access to the shared file system, from the application and from inside tasks."""
+"""Folders and small files on the shared file system, as the application sees them."""
 
-import re
 import uuid
 
-import pyarrow.fs
 from pyspark.sql import SparkSession
 
-_LOCATION = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>/.*)", re.DOTALL)
-
-# Hadoop schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
-
 
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._jvm = spark.sparkContext._jvm
-        self._as_path = self._jvm.org.apache.hadoop.fs.Path
+        self._as_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._as_path(self.path)
         self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -80,15 +72,3 @@ class Folder:
 
     def _child(self, name: str):
         return self._as_path(self._root, name)
-
-
-def task_filesystem(location: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system and path of a qualified location, for Python code inside a task."""
-    parts = _LOCATION.fullmatch(location)
-    if parts is None:
-        raise ValueError(f"not an absolute location with a scheme: {location}")
-    if parts["scheme"] == "file":
-        return pyarrow.fs.LocalFileSystem(), parts["path"]
-    scheme = _ARROW_SCHEMES.get(parts["scheme"], parts["scheme"])
-    filesystem, root = pyarrow.fs.FileSystem.from_uri(f"{scheme}://{parts['authority'] or ''}/")
-    return filesystem, root.rstrip("/") + parts["path"]

@@ -3,6 +3,7 @@
 import io
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,13 +12,18 @@ from pyspark.sql import functions as F
 from lagoa.functions.delimited import first_line
 from lagoa.functions.text import base_name
 from lagoa.model import NON_REPORT_WORDS, REPORT_PREFIX, REPORT_SUFFIX
-from lagoa.sources.filesystem import task_filesystem
+from lagoa.operators.spreading import spread
+from lagoa.sources.filesystem import Folder
 from lagoa.sources.listing import list_files
+from lagoa.sources.task_io import map_files, task_filesystem, write_file
 
 PIECE_BYTES = 8 * 1024 * 1024
 TASK_BYTES = 256 * 1024 * 1024
 
-_PIECE_COLUMNS = "file_id bigint, file_path string, piece bigint, content binary"
+_PIECE = pa.schema(
+    {"file_id": pa.int64(), "file_path": pa.string(), "piece": pa.int64(), "content": pa.binary()}
+)
+_LISTED = pa.schema({"file_id": pa.int64(), "file_path": pa.string(), "size_bytes": pa.int64()})
 
 
 def is_report_name(name: Column) -> Column:
@@ -29,6 +35,31 @@ def is_report_name(name: Column) -> Column:
     return selected
 
 
+def only_reports(files: DataFrame) -> DataFrame:
+    """The rows whose file_path ends in the name of a report."""
+    return files.where(is_report_name(base_name("file_path")))
+
+
+def report_heads(files: DataFrame) -> DataFrame:
+    """The reports among rows of file_id, file_path and content, cut to their header lines."""
+    head = first_line(F.col("content")).alias("content")
+    return only_reports(files).select("file_id", "file_path", head)
+
+
+def land_reports(files: DataFrame, folder: str) -> DataFrame:
+    """Write the reports among rows of files into `folder` as the resulting listing is computed.
+
+    Names and even paths may repeat, so each file goes into a subfolder named by its file_id.
+    """
+    location = Folder(files.sparkSession, folder).location()
+
+    def land(file: dict) -> Iterator[dict]:
+        path = f"{location}/{file['file_id']}/{file['file_path'].rpartition('/')[2]}"
+        yield {**file, "file_path": path, "size_bytes": write_file(path, [file["content"]])}
+
+    return map_files(only_reports(files), land, _LISTED)
+
+
 @dataclass(frozen=True)
 class LandedFiles:
     """Report files in the two shapes that a load needs.
@@ -40,74 +71,79 @@ class LandedFiles:
 
     heads: DataFrame
     pieces: DataFrame
+    count: int
     one_piece_each: bool
 
     @classmethod
-    def from_rows(cls, files: DataFrame) -> "LandedFiles":
-        """The reports among rows of file_id, file_path and content."""
-        reports = files.where(is_report_name(base_name("file_path")))
-        head = first_line(F.col("content")).alias("content")
-        return cls(
-            heads=reports.select("file_id", "file_path", head),
-            pieces=reports.select("file_id", F.lit(0).cast("bigint").alias("piece"), "content"),
-            one_piece_each=True,
+    def from_rows(cls, files: DataFrame, piece_bytes: int = PIECE_BYTES) -> "LandedFiles":
+        """The reports among rows of file_id, file_path and content.
+
+        Files are parsed where they are scanned. Only those above `piece_bytes` are shuffled.
+        """
+        reports = only_reports(files).select(
+            "file_id", "file_path", F.lit(0).cast("bigint").alias("piece"), "content"
         )
+        large = F.octet_length("content") > piece_bytes
+        count, large_count = reports.agg(F.count("*"), F.count_if(large)).first()
+
+        def cut(file: dict) -> Iterator[dict]:
+            source = io.BytesIO(file["content"])
+            for piece in range(len(file["content"]) // piece_bytes + 1):
+                yield {**file, "piece": piece, "content": _read_piece(source, piece, piece_bytes)}
+
+        pieces = reports
+        if large_count:
+            parts = spread(map_files(reports.where(large), cut, _PIECE), "file_id", "piece")
+            pieces = reports.where(~large).unionByName(parts)
+        return cls(report_heads(files), pieces.drop("file_path"), count, large_count == 0)
 
     @classmethod
     def from_folder(
         cls, spark: SparkSession, folder: str, piece_bytes: int = PIECE_BYTES
     ) -> "LandedFiles":
         """The reports anywhere below a folder. Other files are never opened."""
-        listing = list_files(spark, folder).where(is_report_name(base_name("file_path")))
-        return cls.from_listing(listing, piece_bytes)
+        return cls.from_listing(only_reports(list_files(spark, folder)), piece_bytes)
 
     @classmethod
     def from_listing(cls, listing: DataFrame, piece_bytes: int = PIECE_BYTES) -> "LandedFiles":
-        """Exactly the files of a listing of file_path (with its scheme) and size_bytes."""
-        total, largest = listing.agg(F.sum("size_bytes"), F.max("size_bytes")).first()
+        """Exactly the files of a stored listing of file_path (with its scheme) and size_bytes.
+
+        Files that the listing gives no file_id are known by a hash of their path.
+        """
+        if "file_id" not in listing.columns:
+            listing = listing.withColumn("file_id", F.xxhash64("file_path"))
+        size = F.col("size_bytes")
+        count, total, largest = listing.agg(F.count("*"), F.sum(size), F.max(size)).first()
         cores = listing.sparkSession.sparkContext.defaultParallelism
         tasks = max(cores, (total or 0) // TASK_BYTES)
 
         def read(piece: Column, length: int) -> DataFrame:
-            ranges = listing.select(
-                F.xxhash64("file_path").alias("file_id"), "file_path", piece.alias("piece")
-            )
-            return ranges.repartition(tasks, "file_id", "piece").mapInArrow(
-                lambda batches: _read_pieces(batches, length), _PIECE_COLUMNS
-            )
-
-        last_piece = F.floor(F.col("size_bytes") / piece_bytes)
+            def fetch(wanted: dict) -> Iterator[dict]:
+                filesystem, path = task_filesystem(wanted["file_path"])
+                with io.BufferedReader(filesystem.open_input_file(path)) as source:
+                    yield {**wanted, "content": _read_piece(source, wanted["piece"], length)}
+
+            ranges = listing.select("file_id", "file_path", piece.alias("piece"))
+            return map_files(ranges.repartition(tasks, "file_id", "piece"), fetch, _PIECE)
+
+        every_piece = F.explode(F.sequence(F.lit(0), F.floor(size / piece_bytes)))
         return cls(
             heads=read(F.lit(0), 0).drop("piece"),
-            pieces=read(F.explode(F.sequence(F.lit(0), last_piece)), piece_bytes).drop("file_path"),
+            pieces=read(every_piece, piece_bytes).drop("file_path"),
+            count=count,
             one_piece_each=(largest or 0) < piece_bytes,
         )
 
 
-def _read_pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Add the content to each requested piece, holding about one piece's bytes at a time."""
-    held, held_bytes = [], 0
-    for batch in batches:
-        for row in batch.to_pylist():
-            content = _read_piece(row["file_path"], row["piece"] * length, length)
-            held.append({**row, "content": content})
-            held_bytes += len(content)
-            if held_bytes >= PIECE_BYTES:
-                yield pa.RecordBatch.from_pylist(held)
-                held, held_bytes = [], 0
-    if held:
-        yield pa.RecordBatch.from_pylist(held)
-
-
-def _read_piece(location: str, start: int, length: int) -> bytes:
-    """A file's first line, followed by the other lines that begin within a byte range."""
-    filesystem, path = task_filesystem(location)
-    with io.BufferedReader(filesystem.open_input_file(path)) as file:
-        header = file.readline()
-        if start > len(header):
-            file.seek(start - 1)
-            file.readline()
-        body = file.read(max(0, start + length - file.tell()))
-        if body and not body.endswith(b"\n"):
-            body += file.readline()
+def _read_piece(source: BinaryIO, piece: int, length: int) -> bytes:
+    """A file's first line, followed by the other lines that begin within one range of bytes."""
+    start = piece * length
+    source.seek(0)
+    header = source.readline()
+    if start > len(header):
+        source.seek(start - 1)
+        source.readline()
+    body = source.read(max(0, start + length - source.tell()))
+    if body and not body.endswith(b"\n"):
+        body += source.readline()
     return header + body

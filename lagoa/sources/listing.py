@@ -5,45 +5,46 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql import functions as F
 
-from lagoa.sources.filesystem import Folder, task_filesystem
+from lagoa.operators.spreading import spread
+from lagoa.sources.filesystem import Folder
+from lagoa.sources.task_io import map_files, task_filesystem
 from lagoa.sources.workspace import materialize
 
-_FILE = pa.schema(
-    {"file_path": pa.string(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
+_ENTRY = pa.schema(
+    {
+        "file_path": pa.string(),
+        "size_bytes": pa.int64(),
+        "modified_at": pa.timestamp("us"),
+        "is_file": pa.bool_(),
+    }
 )
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The path, size and time (UTC) of every file at any depth, as of now.
 
-    Unlike Spark's file sources this also sees empty files, which a load has to report. Tasks share
-    the subfolders between them, and no file is opened.
+    Unlike Spark's file sources this also sees empty files, which a load has to report, and it keeps
+    no list of files in the application. Tasks share the subfolders, and no file is opened.
     """
-    root = Folder(spark, folder)
-    location, subfolders = root.location(), root.subfolders()
-    starts = pa.table(
-        {
-            "location": [location, *(f"{location}/{name}" for name in subfolders)],
-            "recursive": [False, *(True for _ in subfolders)],
-        }
+    root = spark.range(0, 1, 1, 1).select(F.lit(Folder(spark, folder).location()).alias("file_path"))
+    top_level = map_files(root, lambda entry: _inside(entry, recursive=False), _ENTRY)
+    entries = map_files(
+        spread(top_level, "file_path"),
+        lambda entry: [entry] if entry["is_file"] else _inside(entry, recursive=True),
+        _ENTRY,
     )
-    schema = from_arrow_schema(_FILE, prefer_timestamp_ntz=True)
-    return materialize(spark.createDataFrame(starts).mapInArrow(_walk, schema), "listing")
-
-
-def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for start in (row for batch in batches for row in batch.to_pylist()):
-        filesystem, path = task_filesystem(start["location"])
-        selector = FileSelector(path, allow_not_found=True, recursive=start["recursive"])
-        files = [
-            {
-                "file_path": start["location"] + entry.path.removeprefix(path),
-                "size_bytes": entry.size,
-                "modified_at": entry.mtime,
-            }
-            for entry in filesystem.get_file_info(selector)
-            if entry.is_file
-        ]
-        yield pa.RecordBatch.from_pylist(files, _FILE)
+    return materialize(entries.where("is_file").drop("is_file"), "listing")
+
+
+def _inside(folder: dict, recursive: bool) -> Iterator[dict]:
+    filesystem, path = task_filesystem(folder["file_path"])
+    selector = FileSelector(path, allow_not_found=True, recursive=recursive)
+    for entry in filesystem.get_file_info(selector):
+        yield {
+            "file_path": folder["file_path"] + entry.path.removeprefix(path),
+            "size_bytes": entry.size,
+            "modified_at": entry.mtime,
+            "is_file": entry.is_file,
+        }

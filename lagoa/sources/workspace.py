@@ -1,6 +1,5 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
-import re
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="lagoa-"))
     return context.getCheckpointDir()

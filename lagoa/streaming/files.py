@@ -7,14 +7,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lagoa.functions.text import base_name
 from lagoa.model import REPORT_COLUMNS
 from lagoa.plans.bronze import FILE_LAYOUTS, as_columns, file_layouts, split_lines, table_columns
 from lagoa.plans.lake import SOURCE_FILE, Lake
 from lagoa.session import run_together
 from lagoa.sources.datasets import REPORT_SCHEMA, open_dataset
-from lagoa.sources.landing import LandedFiles, is_report_name
-from lagoa.streaming.runtime import append_once, backfill, start
+from lagoa.sources.landing import LandedFiles, only_reports
+from lagoa.streaming.runtime import BATCH_BYTES, append_once, backfill, start
+
+_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+def read_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of up to 2 GB that appear anywhere below a landing folder, as a stream."""
+    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
+    files = reader.load(folder, recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES)
+    return files.select(
+        F.xxhash64("path").alias("file_id"), F.col("path").alias("file_path"), "content"
+    )
 
 
 def append_files(lake: Lake, files: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -28,9 +38,10 @@ def append_files(lake: Lake, files: DataFrame, interval: str | None = None) -> S
     bronze, layout_log = lake.bronze().create_if_missing(schema), lake.control(FILE_LAYOUTS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        landed = LandedFiles.from_rows(batch.persist())
+        batch.persist()
         try:
-            layouts = file_layouts(landed)
+            landed = LandedFiles.from_rows(batch)
+            layouts = file_layouts(landed.heads)
             columns = table_columns(layouts)
             source = F.col("file_id").alias(SOURCE_FILE)
             rows = as_columns(split_lines(landed, columns), columns, keep=[source])
@@ -44,7 +55,7 @@ def append_files(lake: Lake, files: DataFrame, interval: str | None = None) -> S
         finally:
             batch.unpersist()
 
-    reports = files.where(is_report_name(base_name("file_path"))).dropDuplicates(["file_id"])
+    reports = only_reports(files).dropDuplicates(["file_id"])
     return start(lake, name, reports, write, interval)
 
 

@@ -134,3 +134,16 @@ def test_a_folder_reads_the_same_in_pieces_of_any_size(spark, lake, tmp_path, pi
         renumbered(lake.quarantine(bronze.MALFORMED_LINES).read()),
         [row for report in reports for row in report.malformed()],
     )
+
+
+@pytest.mark.parametrize("piece_bytes", [7, 150])
+def test_large_files_in_rows_are_shared_by_tasks(spark, lake, piece_bytes):
+    files = LandedFiles.from_rows(frame(spark, FILES, FILE_SCHEMA).coalesce(1), piece_bytes)
+    reports = plain_files.read_reports(FILES)
+    tasks = files.pieces.where("file_id = 13").selectExpr("spark_partition_id()").distinct()
+    assert tasks.count() > 1
+    assert_same_rows(bronze.audit_files(files), [report.audit() for report in reports])
+    loaded = bronze.load_bronze(lake, files, strict=True).read().count()
+    malformed = [row for report in reports for row in report.malformed()]
+    assert_same_rows(lake.quarantine(bronze.MALFORMED_LINES).read(), malformed)
+    assert loaded + len(malformed) == len(plain_files.bronze_rows(reports))

@@ -7,11 +7,13 @@ from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
-from lagoa.plans.extract import archive_extract, land_archives, unreadable_archives
+from lagoa.plans.extract import archive_audit, archive_extract, land_archives, unreadable_archives
 from lagoa.sources.archives import archives_in_folder
 from lagoa.sources.datasets import ARCHIVE_SCHEMA
 from tests import plain_files
+from tests.odd_data import write_datasets
 from tests.support import START, assert_same_rows, frame, report_name, zipped
 
 A, B, C, D = (report_name(lot) for lot in ("A", "B", "C", "D: 100% ação"))
@@ -59,7 +61,9 @@ def test_an_explicit_list_replaces_the_rule(spark, lake):
     assert landing_contents(lake) == {A: b"latest", "leia-me.txt": b"note"}
 
 
-def test_archives_can_lie_in_a_folder(spark, lake, tmp_path):
+@pytest.mark.parametrize("share_bytes", [100, 1 << 24])
+def test_archives_can_lie_in_a_folder(spark, lake, tmp_path, monkeypatch, share_bytes):
+    monkeypatch.setattr("lagoa.sources.archives.SHARE_BYTES", share_bytes)
     (tmp_path / "downloads").mkdir()
     for number, days, content in DOWNLOADS:
         path = tmp_path / "downloads" / f"{number}.zip"
@@ -74,3 +78,17 @@ def test_archives_can_lie_in_a_folder(spark, lake, tmp_path):
 def test_the_sample_archives(spark, sample_dir):
     archives = pq.read_table(f"{sample_dir}/source_archives.parquet").to_pylist()
     assert_same_rows(archive_extract(spark, sample_dir), plain_files.landed_listing(archives))
+
+
+def test_the_audit_accounts_for_every_download(spark, tmp_path):
+    obsolete = {"archive_id": 9, "fetched_at": START, "content": zipped((A, b"oldest"))}
+    data_dir = write_datasets(tmp_path, {"source_archives": [*ARCHIVES, obsolete]})
+    expected = [
+        (1, "in_use", 2, 1, 6),
+        (2, "in_use", 2, 1, 10),
+        (3, "in_use", 4, 2, 1),
+        (4, "no_report", 0, 0, 0),
+        *((number, "unreadable", 0, 0, 0) for number in (5, 6, 7, 8)),
+        (9, "superseded", 1, 0, 0),
+    ]
+    assert_same_rows(archive_audit(spark, data_dir), expected)

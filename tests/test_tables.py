@@ -6,8 +6,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from lagoa.sources.filesystem import Folder, task_filesystem
+from lagoa.sources.filesystem import Folder
 from lagoa.sources.tables import MissingTable, Table
+from lagoa.sources.task_io import task_filesystem
 from lagoa.sources.workspace import materialize, shared_folder
 from tests.support import assert_same_rows, executed_plan, frame, tuples
 
