@@ -11,7 +11,7 @@ from lagoa.analytics.holdings import OPERATION, holdings, over_months
 from lagoa.functions.arrays import median
 from lagoa.functions.months import month_index
 from lagoa.functions.text import has_digits
-from lagoa.model import SMALL_PROVIDER
+from lagoa.model import CNPJ_DIGITS, SMALL_PROVIDER
 from lagoa.operators.logistic import fit_logistic
 from lagoa.plans.silver import silver_rows
 from lagoa.sources.workspace import materialize
@@ -74,7 +74,7 @@ def _examples(silver: DataFrame) -> DataFrame:
         F.log2("reports").alias("tenure"),
         F.log(4.0, "total").alias("size"),
         (F.col("silence") > 1).alias("skipped_last_month"),
-        (~has_digits(F.col("cnpj"), 14)).alias("malformed_id"),
+        (~has_digits(F.col("cnpj"), CNPJ_DIGITS)).alias("malformed_id"),
     ).withColumn("steady_drop", F.least("recent_drop", "lasting_drop"))
 
 

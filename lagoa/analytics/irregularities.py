@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from lagoa.analytics.holdings import OPERATION, holdings, over_months
 from lagoa.functions.arrays import median
 from lagoa.functions.months import key_of_index
-from lagoa.plans.silver import silver_rows
+from lagoa.functions.numbers import sum_or_zero
+from lagoa.plans.deliveries import feed_rows
+from lagoa.plans.silver import dated, silver_rows
+from lagoa.sources.workspace import materialize
 
 BASELINE_MONTHS = 6
 MIN_BASELINE_REPORTS = 3
@@ -59,6 +62,31 @@ def anomalies(silver: DataFrame) -> DataFrame:
     )
 
 
+def awaited_reports(silver: DataFrame, feed: DataFrame) -> DataFrame:
+    """What each provider still owes for the month after the latest one in `silver`.
+
+    A provider is expected in every municipality where it had accesses in that latest month.
+    `missing_acessos` is what it had in those for which the feed holds no line yet, and so tells
+    how far the new month's totals fall short.
+    """
+    held = materialize(holdings(silver), "holdings")
+    expected = held.where(F.col("month") == held.select(F.max("month")).scalar()).select(
+        *OPERATION, key_of_index(F.col("month") + 1).alias("sk_tempo"), "total"
+    )
+    delivered = dated(feed, *OPERATION).groupBy(*OPERATION, "sk_tempo").count()
+    missing = F.isnull("count")
+    return (
+        expected.join(delivered, [*OPERATION, "sk_tempo"], "left")
+        .groupBy("cnpj", "sk_tempo")
+        .agg(
+            F.count("*").alias("expected_reports"),
+            F.count_if(missing).alias("missing_reports"),
+            sum_or_zero(F.when(missing, F.col("total"))).alias("missing_acessos"),
+        )
+        .where(F.col("missing_reports") > 0)
+    )
+
+
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the months that a provider skipped in a municipality, and estimate their accesses."""
     return skipped_months(silver_rows(spark, data_dir))
@@ -67,3 +95,8 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def access_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the monthly reports that jump or collapse against their recent level."""
     return anomalies(silver_rows(spark, data_dir))
+
+
+def outstanding_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the providers whose reports for the first month after the load are still incomplete."""
+    return awaited_reports(silver_rows(spark, data_dir), feed_rows(spark, data_dir))

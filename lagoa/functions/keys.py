@@ -1,5 +1,6 @@
 """Surrogate keys that are computed from a row alone, so facts need no lookup to get them."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -37,4 +38,17 @@ def hash_key(*columns: str) -> Column:
 
 def safe_hash_key(*columns: str) -> Column:
     """A 64-bit hash that also depends on which of the columns are null."""
-    return F.xxhash64(*(part for name in columns for part in (F.isnull(name), F.col(name))))
+    return F.xxhash64(*_with_null_marks(columns))
+
+
+def fingerprint(*columns: str) -> tuple[Column, Column]:
+    """Two differently seeded hashes that stand in for the values of some non-nested columns.
+
+    At 128 bits, the chance of any collision among a trillion different rows is about 1e-15.
+    """
+    parts = _with_null_marks(columns)
+    return F.xxhash64(*parts), F.xxhash64(F.lit(1), *parts)
+
+
+def _with_null_marks(columns: Sequence[str]) -> list[Column]:
+    return [part for name in columns for part in (F.isnull(name), F.col(name))]

@@ -51,6 +51,10 @@ ACCESS_MEDIA = (FIBRE, "Cabo Coaxial", "Cabo Metálico", "Rádio", "Satélite")
 SMALL_PROVIDER = "Pequeno Porte"
 NO_ECONOMIC_GROUP = "OUTROS"
 
+# The lengths of a provider's id and of a municipality's.
+CNPJ_DIGITS = 14
+IBGE_DIGITS = 7
+
 # What may change about a provider while its cnpj stays the same.
 PROVIDER_ATTRIBUTES = ("empresa", "grupo_economico", "porte_prestadora")
 

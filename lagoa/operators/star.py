@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
-from lagoa.functions.keys import all_filled
+from lagoa.functions.keys import all_filled, fingerprint
 from lagoa.session import run_together
 from lagoa.sources.tables import Notes, Table
 
@@ -69,6 +70,7 @@ class Star:
         if missing := sorted(named - set(source.columns)):
             raise InvalidStar(f"{self.name}: the source has no column {', '.join(missing)}")
         try:
+            self.with_keys(source.select(*self.grain)).select(*self.columns)
             self.fact(source, self.members(source))
         except AnalysisException as error:
             raise InvalidStar(f"{self.name}: {error.getMessage()}") from error
@@ -81,11 +83,27 @@ class Star:
         return rows.withColumns({dim.key: dim.key_value() for dim in self.dimensions})
 
     def groups(
-        self, source: DataFrame, measures: Mapping[str, Expression] | None = None
+        self,
+        source: DataFrame,
+        columns: Sequence[str] = (),
+        measures: Mapping[str, Expression] | None = None,
     ) -> DataFrame:
-        """One row per grain, with the star's own or other measures and every dimension key."""
-        aggregates = _named(measures or self.measures)
-        return self.with_keys(source.groupBy(*self.grain).agg(*aggregates))
+        """One row per grain: some of its `columns`, the dimension keys, and the measures.
+
+        This is the largest shuffle of a load. Grain columns that are not asked for, such as long
+        names, only have to keep groups apart, so they travel as one fingerprint.
+        """
+        shown = list(dict.fromkeys([*columns, *(dim.key for dim in self.dimensions)]))
+        hidden = [source.schema[name] for name in self.grain if name not in shown]
+        flat = [column.name for column in hidden if isinstance(column.dataType, AtomicType)]
+        nested = [column.name for column in hidden if column.name not in flat]
+        measures = measures or self.measures
+        return (
+            self.with_keys(source)
+            .groupBy(*shown, *nested, *(fingerprint(*flat) if flat else ()))
+            .agg(*_named(measures))
+            .select(*shown, *measures)
+        )
 
     def fact(
         self, source: DataFrame, members: Mapping[str, DataFrame], unique: bool = False
@@ -96,7 +114,7 @@ class Star:
         Only the dimensions' key columns are read. Spark broadcasts those that are small enough
         and otherwise shuffles, splitting the partitions of hot keys.
         """
-        rows = self.groups(source)
+        rows = self.groups(source, self.columns)
         for dimension in self.dimensions:
             keys = members[dimension.name].select(dimension.key)
             rows = rows.join(keys, dimension.key, "left_semi" if unique else "inner")

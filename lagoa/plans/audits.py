@@ -75,7 +75,7 @@ def orphans(star: Star, silver: DataFrame, members: Members) -> DataFrame:
 def reconcile(star: Star, silver: DataFrame, members: Members) -> DataFrame:
     """Per month: fact_acessos = silver_acessos - lost_acessos + added_acessos."""
     measures = {"silver_rows": F.count("*"), "total": sum_or_zero("acessos")}
-    groups = with_matches(star, star.groups(silver, measures), members)
+    groups = with_matches(star, star.groups(silver, ["ano", "mes", "regiao"], measures), members)
     copies = prod(F.col(dimension.name) for dimension in star.dimensions)
     total = F.col("total")
     return groups.groupBy("ano", "mes").agg(
@@ -91,7 +91,8 @@ def reconcile(star: Star, silver: DataFrame, members: Members) -> DataFrame:
 
 def join_steps(star: Star, silver: DataFrame, members: Members) -> DataFrame:
     """The fact's rows and accesses before any join (step 0) and after each dimension's."""
-    groups = with_matches(star, star.groups(silver, {"total": sum_or_zero("acessos")}), members)
+    totals = star.groups(silver, measures={"total": sum_or_zero("acessos")})
+    groups = with_matches(star, totals, members)
     names = [dimension.name for dimension in star.dimensions]
     copies_so_far = accumulate(map(F.col, names), mul, initial=F.lit(1))
     steps = (

@@ -108,7 +108,9 @@ def dim_tecnologia(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Aggregate silver at the fact's grain, before any dimension drops or repeats a group."""
-    return access_star().groups(silver_rows(spark, data_dir))
+    star = access_star()
+    groups = star.groups(silver_rows(spark, data_dir), star.grain)
+    return groups.select(*star.grain, *star.measures, "sk_tempo", "sk_tecnologia")
 
 
 def fato_acessos(spark: SparkSession, data_dir: str) -> DataFrame:

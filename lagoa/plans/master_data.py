@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagoa.model import PROVIDER_ATTRIBUTES
+from lagoa.functions.numbers import sum_or_zero
+from lagoa.model import CNPJ_DIGITS, PROVIDER_ATTRIBUTES
+from lagoa.operators.joins import join_null_safe
 from lagoa.operators.ranking import first_per_key
 from lagoa.operators.sequences import runs
 from lagoa.plans.deliveries import feed_rows, unique_lines
 from lagoa.plans.lake import Lake
 from lagoa.plans.silver import dated, region, silver_rows
 from lagoa.sources.tables import Table
+from lagoa.sources.workspace import materialize
 
 CURRENT_PROVIDERS = "dim_empresa_current"
 PROVIDER_HISTORY = "dim_empresa_history"
@@ -59,6 +62,45 @@ def provider_history(silver: DataFrame) -> DataFrame:
     )
 
 
+def totals_by_owner(silver: DataFrame, history: DataFrame) -> DataFrame:
+    """Monthly accesses by the economic group and size that each provider had at the time.
+
+    A provider's month matches exactly one dated version, so nothing is counted twice and a
+    takeover moves accesses only from its own month on.
+    """
+    months = (
+        dated(silver, "cnpj").groupBy("cnpj", "sk_tempo").agg(sum_or_zero("acessos").alias("total"))
+    )
+    month = F.col("sk_tempo")
+    valid = (F.col("valid_from") <= month) & (F.isnull("valid_to") | (month < F.col("valid_to")))
+    return (
+        join_null_safe(months, history, ["cnpj"], condition=valid)
+        .groupBy("sk_tempo", "grupo_economico", "porte_prestadora")
+        .agg(F.count("*").alias("providers"), F.sum("total").alias("total_acessos"))
+    )
+
+
+def miswritten_ids(silver: DataFrame) -> DataFrame:
+    """Each cnpj that is not 14 plain digits, with its repair and the rows that it splits off.
+
+    The repair keeps the digits and restores leading zeros; it is null without digits or with too
+    many. `confirmed` says whether other rows carry the repaired id, which makes it safe to apply.
+    """
+    digits = F.regexp_replace("cnpj", "[^0-9]", "")
+    repaired = F.when(F.length(digits).between(1, CNPJ_DIGITS), F.lpad(digits, CNPJ_DIGITS, "0"))
+    ids = materialize(
+        silver.where(F.isnotnull("cnpj"))
+        .groupBy("cnpj")
+        .agg(F.count("*").alias("row_count"), sum_or_zero("acessos").alias("total_acessos"))
+        .select("cnpj", repaired.alias("repaired_cnpj"), "row_count", "total_acessos"),
+        "ids",
+    )
+    well_written = F.equal_null("cnpj", "repaired_cnpj")
+    known = ids.where(well_written).select("repaired_cnpj", F.lit(True).alias("confirmed"))
+    checked = join_null_safe(ids.where(~well_written), known, ["repaired_cnpj"], "left")
+    return checked.fillna({"confirmed": False})
+
+
 def canonical_geography(silver: DataFrame) -> DataFrame:
     """Each municipality with its most frequent name and its most frequent real state."""
     votes = (
@@ -116,3 +158,15 @@ def dim_geo_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one geography row per municipality, settling conflicting spellings and states."""
     geography = canonical_geography(silver_rows(spark, data_dir))
     return Lake.scratch(spark).gold(CANONICAL_GEOGRAPHY).overwrite(geography).read()
+
+
+def accesses_by_owner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the provider history and total each month by who owned the providers then."""
+    silver = silver_rows(spark, data_dir)
+    history = Lake.scratch(spark).gold(PROVIDER_HISTORY).overwrite(provider_history(silver))
+    return totals_by_owner(silver, history.read())
+
+
+def provider_id_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose repairs for punctuated or shortened provider ids, which split a provider in gold."""
+    return miswritten_ids(silver_rows(spark, data_dir))

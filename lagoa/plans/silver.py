@@ -11,7 +11,7 @@ from lagoa.functions.keys import all_filled
 from lagoa.functions.months import is_calendar_month, is_month, is_report_year, month_key
 from lagoa.functions.numbers import parse_decimal_comma, parse_int
 from lagoa.functions.text import group_of, has_digits, quoted
-from lagoa.model import REGION_STATES
+from lagoa.model import CNPJ_DIGITS, IBGE_DIGITS, REGION_STATES
 from lagoa.operators.filters import where_computed
 from lagoa.plans.lake import MONTH, Lake
 from lagoa.session import built_once, run_together
@@ -52,8 +52,8 @@ def split_by_validity(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
         "ano": is_report_year(numbers["ano"]),
         "mes": is_month(numbers["mes"]),
         "uf": region().isNotNull(),
-        "codigo_ibge": has_digits(F.col("codigo_ibge"), 7),
-        "cnpj": has_digits(F.col("cnpj"), 14),
+        "codigo_ibge": has_digits(F.col("codigo_ibge"), IBGE_DIGITS),
+        "cnpj": has_digits(F.col("cnpj"), CNPJ_DIGITS),
         "tecnologia": F.isnotnull("tecnologia"),
         "acessos": numbers["acessos"] >= 0,
     }

@@ -19,6 +19,7 @@ from tests.support import assert_as_stated, database
 
 JOBS = [
     bronze.landing_file_selection,
+    bronze.landing_file_copies,
     silver.silver_load,
     silver.silver_validation,
     silver.speed_thousands_repair,
@@ -44,6 +45,8 @@ JOBS = [
     master_data.dim_empresa_current,
     master_data.dim_empresa_history,
     master_data.dim_geo_canonical,
+    master_data.accesses_by_owner,
+    master_data.provider_id_repairs,
     catalog.serve_list_tables,
     reports.sql_star_join,
     reports.sql_semi_anti,
@@ -79,6 +82,7 @@ JOBS = [
     growth.access_trend,
     irregularities.reporting_gaps,
     irregularities.access_anomalies,
+    irregularities.outstanding_reports,
     lookalikes.approx_similar_footprints,
     ownership.economic_group_components,
     ownership.group_succession_chains,
