@@ -13,117 +13,28 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from lagoa.analytics import (
-    census,
-    competition,
-    exit_risk,
-    forecast,
-    growth,
-    irregularities,
-    lookalikes,
-    ownership,
-    segments,
-    speeds,
-)
-from lagoa.operators.star import InvalidStar, Star, stored_members, write_star
-from lagoa.plans import audits, master_data, quality
-from lagoa.plans.bronze import rejected_files
+from lagoa.jobs import lake_reports, lake_streams
+from lagoa.operators.star import InvalidStar, Star, write_star
 from lagoa.plans.deliveries import restate_slices, upsert_lines
-from lagoa.plans.extract import unreadable_archives
-from lagoa.plans.gold import FACT, access_star
-from lagoa.plans.lake import Lake
-from lagoa.plans.load import TABLE_LAYERS, Load, NothingLanded, table_schemas, table_totals
+from lagoa.plans.gold import FACT
+from lagoa.plans.lake import LAYERS, Lake
+from lagoa.plans.load import TABLE_LAYERS, Load, NothingLanded, table_totals
 from lagoa.plans.refresh import refresh_gold
 from lagoa.plans.silver import conform
-from lagoa.serving import reports
 from lagoa.serving.catalog import PREVIEW_ROWS, Catalog
-from lagoa.serving.results import as_json, write_json_lines
+from lagoa.serving.requests import answer_requests, request_results
+from lagoa.serving.results import as_json, write_result
 from lagoa.serving.service import QueryService, RefusedStatement
 from lagoa.session import build_session
 from lagoa.sources.archives import archives_in_folder
-from lagoa.sources.datasets import ARCHIVE_SCHEMA, FEED_SCHEMA, FILE_SCHEMA
+from lagoa.sources.datasets import ARCHIVE_SCHEMA, FEED_SCHEMA, REQUEST_SCHEMA
 from lagoa.sources.tables import MissingTable, Table
-from lagoa.streaming import feed, files
-from lagoa.streaming.runtime import read_inbox
 
 log = logging.getLogger("lagoa")
 
-Report = Callable[[Lake], DataFrame]
-
-STREAMS = {
-    "files": (files.append_files, FILE_SCHEMA),
-    "lines": (feed.append_lines, FEED_SCHEMA),
-    "totals": (feed.track_totals, FEED_SCHEMA),
-    "days": (feed.monitor_days, FEED_SCHEMA),
-    "providers": (feed.extend_providers, FEED_SCHEMA),
-    "revisions": (feed.watch_revisions, FEED_SCHEMA),
-}
-
-_SILVER_ANALYSES = (
-    quality.repeated_plans,
-    master_data.latest_versions,
-    master_data.provider_history,
-    master_data.canonical_geography,
-    reports.coverage_grid,
-    census.heavy_providers,
-    competition.concentration,
-    competition.leader_spells,
-    growth.decompose_growth,
-    growth.entry_cohorts,
-    growth.fibre_progress,
-    growth.trend_lines,
-    irregularities.skipped_months,
-    irregularities.anomalies,
-    speeds.subscribed_speeds,
-    speeds.offered_speeds,
-    speeds.typical_speeds,
-    ownership.corporate_families,
-    ownership.succession_chains,
-    ownership.centrality,
-    lookalikes.similar_names,
-    lookalikes.similar_footprints,
-    forecast.forecast_accesses,
-    exit_risk.exit_risks,
-    segments.media_segments,
-)
-
-_STAR_AUDITS = (audits.key_conflicts, audits.orphans, audits.reconcile, audits.join_steps)
-
 _EXPECTED_FAILURES = (NothingLanded, MissingTable, RefusedStatement, InvalidStar, AnalysisException)
 
 
-def lake_reports() -> dict[str, Report]:
-    """Every audit, analysis and SQL report that runs on a stored lake, by name."""
-
-    def on_silver(analysis: Callable) -> Report:
-        return lambda lake: analysis(lake.silver().read())
-
-    def on_star(audit: Callable) -> Report:
-        def run(lake: Lake) -> DataFrame:
-            star = access_star()
-            return audit(star, lake.silver().read(), stored_members(star, lake.gold))
-
-        return run
-
-    def in_sql(name: str) -> Report:
-        def run(lake: Lake) -> DataFrame:
-            gold = Catalog(lake.spark, lake.gold_folder).tables
-            silver = reports.silver_tables(lake.silver().read())
-            return reports.run_report(lake.spark, name, gold | silver)
-
-        return run
-
-    return {
-        "schemas": table_schemas,
-        "rejected_files": rejected_files,
-        "unreadable_archives": unreadable_archives,
-        "cast_losses": lambda lake: quality.cast_losses(lake.bronze().read()),
-        **{audit.__name__: on_star(audit) for audit in _STAR_AUDITS},
-        **{analysis.__name__: on_silver(analysis) for analysis in _SILVER_ANALYSES},
-        **{name: in_sql(name) for name in reports.statement_names()},
-    }
-
-
 def load(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Replace bronze, silver and gold from archives or from landed files."""
     settings = {
@@ -152,9 +63,9 @@ def deliver(lake: Lake, options: argparse.Namespace) -> None:
 
 
 def stream(lake: Lake, options: argparse.Namespace) -> None:
-    """Follow the Parquet files that arrive in an inbox folder."""
-    start, schema = STREAMS[options.name]
-    start(lake, read_inbox(lake.spark, options.inbox, schema), options.interval).awaitTermination()
+    """Follow the report files or the Parquet files of rows that arrive in a folder."""
+    read, start = lake_streams()[options.name]
+    start(lake, read(lake.spark, options.inbox), options.interval).awaitTermination()
 
 
 def star(lake: Lake, options: argparse.Namespace) -> DataFrame:
@@ -179,11 +90,33 @@ def sql(lake: Lake, options: argparse.Namespace) -> DataFrame:
     return QueryService(lake.spark, lake.gold_folder).query(options.statement)
 
 
+def requests(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Answer a queue of SQL requests with their outcomes, or with their rows."""
+    answer = request_results if options.rows else answer_requests
+    queue = lake.spark.read.schema(REQUEST_SCHEMA).parquet(options.queue)
+    return answer(QueryService(lake.spark, lake.gold_folder), queue)
+
+
 def report(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Run an audit, an analysis or a standard SQL report."""
     return lake_reports()[options.name](lake)
 
 
+def export(lake: Lake, options: argparse.Namespace) -> None:
+    """Copy the served tables to plain folders that other tools can read."""
+    Catalog(lake.spark, lake.gold_folder).export(options.folder, options.format)
+
+
+def status(lake: Lake, _: argparse.Namespace) -> DataFrame:
+    """Show each table's version, the load that wrote it, and the folders it no longer uses."""
+    return lake.status()
+
+
+def compact(lake: Lake, options: argparse.Namespace) -> None:
+    """Rewrite a table that many small batches have been appended to."""
+    lake.table(options.layer, options.table).compact()
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lagoa", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -192,6 +125,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__)
         sub.add_argument("root", help="the root folder of the lake")
         sub.add_argument("--output", metavar="FOLDER", help="write the result to this new folder")
+        sub.add_argument("--format", default="json", help="what to write: json, csv, parquet, ...")
         sub.set_defaults(run=run)
         return sub
 
@@ -213,7 +147,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("--by-plan", action="store_true", help="replace plans, not whole slices")
 
     sub = command(stream)
-    sub.add_argument("name", choices=STREAMS)
+    sub.add_argument("name", choices=lake_streams())
     sub.add_argument("inbox")
     sub.add_argument("--interval", help="keep running, e.g. '1 minute'; else stop when caught up")
 
@@ -227,8 +161,19 @@ def build_parser() -> argparse.ArgumentParser:
     sub.add_argument("table")
     sub.add_argument("--limit", type=int, default=PREVIEW_ROWS)
     command(sql).add_argument("statement")
+    sub = command(requests)
+    sub.add_argument("queue", help="Parquet file or folder of request_id and body")
+    sub.add_argument("--rows", action="store_true", help="give the results, not their sizes")
     names = sorted(lake_reports())
     command(report).add_argument("name", choices=names, metavar="name", help=", ".join(names))
+
+    sub = command(export)
+    sub.add_argument("folder")
+    sub.set_defaults(format="parquet")
+    command(status)
+    sub = command(compact)
+    sub.add_argument("layer", choices=LAYERS)
+    sub.add_argument("table")
     return parser
 
 
@@ -239,7 +184,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         result = options.run(Lake(build_session("lagoa"), options.root), options)
         if result is not None and options.output:
-            write_json_lines(result, options.output)
+            write_result(result, options.output, options.format)
         elif result is not None:
             for row in as_json(result).toLocalIterator():
                 print(row.row_json)

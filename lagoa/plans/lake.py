@@ -4,9 +4,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lagoa.sources.filesystem import Folder
 from lagoa.sources.tables import Table
 from lagoa.sources.workspace import work_folder
 
+LAYERS = ("bronze", "silver", "gold", "quarantine", "control")
+
 BRONZE_TABLE = "acessos_banda_larga_fixa"
 SILVER_TABLE = "acessos"
 
@@ -69,3 +72,16 @@ class Lake:
 
     def table(self, layer: str, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{name}", self.file_format)
+
+    def status(self) -> DataFrame:
+        """Every published table: its version, the load behind it, and its unused folders."""
+        rows = [
+            (layer, name, version.number, version.notes.get("load"), table.unused_folders())
+            for layer in LAYERS
+            for name in Folder(self.spark, f"{self.root}/{layer}").subfolders()
+            if (version := (table := self.table(layer, name)).current())
+        ]
+        return self.spark.createDataFrame(
+            rows,
+            "layer string, table_name string, version int, load_id string, unused array<string>",
+        )

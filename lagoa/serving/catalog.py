@@ -1,5 +1,7 @@
 """The tables on offer: whatever finished tables lie directly inside a folder."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from lagoa.operators.profile import union_all
 from lagoa.plans.gold import load_gold
 from lagoa.plans.lake import Lake, without_bookkeeping
 from lagoa.plans.silver import silver_rows
-from lagoa.serving.results import as_json
+from lagoa.serving.results import as_json, write_result
+from lagoa.session import run_together
 from lagoa.sources.filesystem import Folder
 from lagoa.sources.tables import MissingTable, Table
 
@@ -35,6 +38,14 @@ class Catalog:
         """Any `limit` rows of a table."""
         return self.table(name).limit(limit)
 
+    def export(self, folder: str, file_format: str) -> None:
+        """Copy every table to a new, plain subfolder of `folder`, for tools outside the lake."""
+        copies = (
+            partial(write_result, rows, f"{folder}/{name}", file_format)
+            for name, rows in self.tables.items()
+        )
+        run_together(self.spark, copies)
+
     def sizes(self) -> DataFrame:
         """One row per table, with its numbers of columns and rows."""
         if not self.tables:

@@ -8,19 +8,43 @@ import re
 
 _QUOTED_OR_COMMENT = re.compile(r"""('[^']*'|"[^"]*"|`[^`]*`|--[^\r\n]*|/\*.*?\*/)""", re.DOTALL)
 
+# Functions that Spark has under another name.
+_FUNCTION_NAMES = {
+    "arg_max": "max_by",
+    "arg_min": "min_by",
+    "ends_with": "endswith",
+    "list_contains": "array_contains",
+    "list_sort": "array_sort",
+    "list_value": "array",
+    "quantile_cont": "percentile",
+    "regexp_matches": "regexp_like",
+    "starts_with": "startswith",
+    "strpos": "instr",
+    "unnest": "explode",
+}
+
+# Types that Spark lacks, or reads differently, when they are written without a size.
+_TYPE_NAMES = {
+    "DECIMAL": "DECIMAL(18, 3)",
+    "FLOAT8": "DOUBLE",
+    "HUGEINT": "DECIMAL(38, 0)",
+    "NUMERIC": "DECIMAL(18, 3)",
+    "TEXT": "STRING",
+    "VARCHAR": "STRING",
+}
+
+# After AS, the word "text" is as likely to name a column as a type.
 _SPELLINGS = {
     r"//": " DIV ",
     r"\*\s*EXCLUDE\s*\(": "* EXCEPT (",
-    r"::\s*(?:VARCHAR|TEXT)\b(?!\s*\()": "::STRING",
-    r"\bAS\s+VARCHAR\s*\)": "AS STRING)",
+    r"\bcount\s*\(\s*\)": "count(*)",
+    **{rf"\b{name}\s*\(": f"{own}(" for name, own in _FUNCTION_NAMES.items()},
+    **{rf"::\s*{name}\b(?!\s*\()": f"::{own}" for name, own in _TYPE_NAMES.items()},
+    **{rf"\bAS\s+{name}\s*\)": f"AS {own})" for name, own in _TYPE_NAMES.items() if name != "TEXT"},
 }
 
-# Function names, each with its parameters and its meaning in Spark SQL.
+# Functions that Spark lacks, each with its parameters and its meaning in Spark SQL.
 FUNCTIONS = {
-    "starts_with": ("text STRING, part STRING", "startswith(text, part)"),
-    "ends_with": ("text STRING, part STRING", "endswith(text, part)"),
-    "strpos": ("text STRING, part STRING", "instr(text, part)"),
-    "regexp_matches": ("text STRING, pattern STRING", "regexp_like(text, pattern)"),
     "regexp_full_match": (
         "text STRING, pattern STRING",
         r"regexp_like(text, concat(r'\A(?:', pattern, r')\z'))",

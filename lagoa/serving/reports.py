@@ -28,10 +28,13 @@ SPEED_RANGES = """
     AS ranges (range_no, above, up_to)
 """
 
+# The one statement that reads an `events` table rather than those of a lake.
+EVENT_REPORT = "event_property_summary"
 
-def statement_names() -> list[str]:
+
+def lake_statement_names() -> list[str]:
     stored = (files(__package__) / "statements").iterdir()
-    return sorted(file.name.removesuffix(".sql") for file in stored)
+    return sorted({file.name.removesuffix(".sql") for file in stored} - {EVENT_REPORT})
 
 
 def statement(name: str) -> str:
@@ -176,7 +179,7 @@ def sql_array(spark: SparkSession, data_dir: str) -> DataFrame:
 def sql_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise a member of the events' JSON properties, tolerating broken documents."""
     events = open_dataset(spark, data_dir, "events")
-    return run_report(spark, "event_property_summary", {"events": events})
+    return run_report(spark, EVENT_REPORT, {"events": events})
 
 
 def sql_cross_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lagoa.operators.joins import join_null_safe
 from lagoa.serving.catalog import stored_gold
 from lagoa.serving.reports import statement
 from lagoa.serving.results import as_json, by_position, write_json_lines
@@ -43,10 +44,10 @@ _BAD_REQUEST = {
 _FAILURES = (RefusedStatement, PySparkException, Py4JJavaError, RecursionError, UnicodeError)
 
 
-def statement_of(body: str) -> str | None:
+def statement_of(body: str | None) -> str | None:
     """The SQL text in a request's body, or None if the body is not as it must be."""
     try:
-        request = json.loads(body, parse_constant=int)
+        request = json.loads(body or "", parse_constant=int)
     except (ValueError, RecursionError):
         return None
     text = request.get("sql") if isinstance(request, dict) else None
@@ -64,7 +65,7 @@ def answer_requests(service: QueryService, requests: DataFrame) -> DataFrame:
         attempts = (partial(_attempt, service, body, _measure) for body in page)
         answered = pa.Table.from_pylist(run_together(spark, attempts), _OUTCOME)
         outcomes.append(spark.createDataFrame(answered).coalesce(1))
-    return requests.join(outcomes.read(), "body", "left").drop("body").fillna(_BAD_REQUEST)
+    return join_null_safe(requests, outcomes.read(), ["body"]).drop("body")
 
 
 def request_results(service: QueryService, requests: DataFrame) -> DataFrame:
@@ -89,9 +90,9 @@ def request_results(service: QueryService, requests: DataFrame) -> DataFrame:
     return asked.join(stored, "body_hash").drop("body_hash")
 
 
-def _pages(requests: DataFrame) -> Iterator[list[str]]:
+def _pages(requests: DataFrame) -> Iterator[list[str | None]]:
     """The distinct bodies in pages, of which there is at least one."""
-    bodies = requests.select("body").dropna().distinct().toLocalIterator()
+    bodies = requests.select("body").distinct().toLocalIterator()
     while True:
         page = [row.body for row in islice(bodies, PAGE_SIZE)]
         yield page
@@ -99,7 +100,7 @@ def _pages(requests: DataFrame) -> Iterator[list[str]]:
             return
 
 
-def _attempt(service: QueryService, body: str, run: Callable[[str, DataFrame], dict]) -> dict:
+def _attempt(service: QueryService, body: str | None, run: Callable[[str, DataFrame], dict]) -> dict:
     text = statement_of(body)
     if text is None:
         return {"body": body, **_BAD_REQUEST}

@@ -1,4 +1,4 @@
-"""Query results as JSON objects from column names to values, produced by the executors."""
+"""Query results as JSON objects or as files, produced by the executors."""
 
 import json
 from collections.abc import Iterator
@@ -6,6 +6,14 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_CSV_OPTIONS = {
+    "header": True,
+    "sep": ";",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def by_position(result: DataFrame) -> DataFrame:
     """The result under the names c0, c1, ..., which are distinct even where its own are not."""
@@ -25,6 +33,18 @@ def write_json_lines(result: DataFrame, folder: str) -> None:
     as_json(result).write.text(folder)
 
 
+def write_result(result: DataFrame, folder: str, file_format: str) -> None:
+    """Write a result to a folder that does not exist yet, in a form that other tools can read.
+
+    The format is 'json' for JSON lines, 'csv' for semicolon-separated files with headers, or any
+    other that the session knows, such as 'parquet', 'orc' or, where it is installed, 'delta'.
+    """
+    if file_format == "json":
+        write_json_lines(result, folder)
+    else:
+        result.write.save(folder, file_format, **(_CSV_OPTIONS if file_format == "csv" else {}))
+
+
 def iterate_rows(result: DataFrame) -> Iterator[dict]:
     """Hand a result to the caller row by row, fetching one partition at a time."""
     return (json.loads(row.row_json) for row in as_json(result).toLocalIterator())

@@ -25,6 +25,7 @@ from lagoa.sources.filesystem import Folder
 Notes = Mapping[str, Any]
 Partition = int | None
 
+_WRITE_PREFIX = "_write="
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -131,6 +132,23 @@ class Table:
         kept = [folder for folder in previous.folders if _partition_of(folder) not in partitions]
         return self._extend(previous, kept, rows, notes)
 
+    def compact(self) -> "Table":
+        """Rewrite the same rows into few files. A stream leaves one small folder per batch."""
+        current = self.current()
+        if current is None:
+            raise MissingTable(self.path)
+        rows = self.read() if current.partition_by else self.read().hint("rebalance")
+        return self.overwrite(rows, current.partition_by, current.notes)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of earlier versions and of failed writes, which a retention job may free."""
+        current = self.current()
+        used = set(current.folders if current else ())
+        partly_used = {folder.partition("/")[0] for folder in used}
+        writes = {name for name in self._folder.subfolders() if name.startswith(_WRITE_PREFIX)}
+        parts = {part for name in partly_used - used for part in self._partition_folders(name)}
+        return sorted((writes - partly_used) | (parts - used))
+
     def discard_own_superseded(self, keep_versions: int = 1) -> None:
         """Free the folders that this object wrote and that the latest versions no longer use."""
         latest = self.current().number
@@ -157,7 +175,7 @@ class Table:
         )
 
     def _write(self, rows: DataFrame, partition_by: str | None, file_format: str) -> list[str]:
-        name = f"_write={uuid.uuid4().hex}"
+        name = _WRITE_PREFIX + uuid.uuid4().hex
         target = f"{self.path}/{name}"
         if partition_by is None:
             rows.write.save(target, file_format)
@@ -170,10 +188,13 @@ class Table:
             rows.hint("rebalance", partition_by).write.save(
                 target, file_format, partitionBy=partition_by
             )
-            folders = [f"{name}/{part}" for part in Folder(self.spark, target).subfolders()]
+            folders = self._partition_folders(name)
         self._own_folders.update(folders)
         return folders
 
+    def _partition_folders(self, name: str) -> list[str]:
+        return [f"{name}/{part}" for part in Folder(self.spark, f"{self.path}/{name}").subfolders()]
+
     def _publish(self, version: Version) -> "Table":
         self._folder.publish_text(_pointer(version.number), json.dumps(asdict(version)))
         return self

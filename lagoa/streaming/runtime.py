@@ -1,4 +1,4 @@
-"""What all streams share: reading an inbox, starting from a checkpoint, and writing batches once."""
+"""What all streams share: reading an inbox, resuming from a checkpoint, writing batches once."""
 
 from collections.abc import Callable, Sequence
 
@@ -52,7 +52,10 @@ def start(
 
 def append_once(table: Table, rows: DataFrame, stream: str, batch_id: int) -> None:
     """Append a batch, unless the table's notes show that it was appended before a restart."""
-    if table.notes().get(stream, -1) < batch_id:
+    appended = table.notes().get(stream, -1)
+    if appended > batch_id:
+        raise RuntimeError(f"{table.path} is ahead of the checkpoint of {stream}; was that reset?")
+    if appended < batch_id:
         table.append(rows, notes={stream: batch_id})
     else:
         # The stream's state advances only if the batch is computed.

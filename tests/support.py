@@ -148,10 +148,14 @@ def stated_rows(connection, name):
 
 
 def assert_as_stated(result, connection, name):
-    """`result` has the columns and rows of the cross-check statement `name`."""
-    stated = connection.sql(duckdb_statement(name))
-    assert result.columns == stated.columns
-    assert_same_rows(result, stated.fetchall())
+    """`result` has the columns and rows of the cross-check statement `name`.
+
+    A star join can repeat a row thousands of times, so rows are fetched once with their number.
+    """
+    statement = duckdb_statement(name)
+    assert result.columns == connection.sql(statement).columns
+    stated = connection.sql(f"SELECT *, count(*) FROM ({statement}) GROUP BY ALL")
+    assert_same_rows(result.groupBy(*result.columns).count(), stated.fetchall())
 
 
 @contextmanager

@@ -1,12 +1,13 @@
 """The command line, from downloaded archives to answers."""
 
+import csv
 import json
 
 import pyarrow.parquet as pq
 import pytest
 
 from lagoa.cli import main
-from lagoa.sources.datasets import FEED_SCHEMA
+from lagoa.sources.datasets import FEED_SCHEMA, REQUEST_SCHEMA
 from tests.support import arrow_table, delivered, line, report_file, report_name, zipped
 
 TOTALS = "SELECT sk_tempo, sum(total_acessos) AS total FROM fato_acessos GROUP BY 1 ORDER BY 1"
@@ -39,13 +40,51 @@ def test_load_deliver_and_query(run, tmp_path):
     assert [row["published_acessos"] for row in run("preview", "revision_alerts")] == [4]
 
     run("deliver", inbox)
-    assert run("sql", TOTALS) == [{"sk_tempo": 202401, "total": 3}, {"sk_tempo": 202402, "total": 9}]
+    totals = [{"sk_tempo": 202401, "total": 3}, {"sk_tempo": 202402, "total": 9}]
+    assert run("sql", TOTALS) == totals
     assert [row["hhi"] for row in run("report", "concentration")] == [10_000, 10_000]
     assert [row["lost_acessos"] for row in run("report", "reconcile")] == [0, 0]
     assert run("report", "largest_holdings", "--output", tmp_path / "top") == []
     assert sum(len(part.read_text().splitlines()) for part in (tmp_path / "top").glob("part*")) == 2
 
 
+def test_requests_exports_and_status(spark, run, tmp_path):
+    landing, queue = tmp_path / "landing", tmp_path / "queue.parquet"
+    landing.mkdir()
+    (landing / report_name(2024)).write_bytes(report_file(line(empresa='" A; ""B"""')))
+    for load_id in ("first", "second"):
+        run("load", "--landing", landing, "--load-id", load_id)
+
+    pq.write_table(arrow_table([(1, json.dumps({"sql": TOTALS})), (2, "?")], REQUEST_SCHEMA), queue)
+    outcomes = {row["request_id"]: row["status"] for row in run("requests", queue)}
+    assert outcomes == {1: "ok", 2: "bad_request"}
+    (answer,) = run("requests", queue, "--rows")
+    assert json.loads(answer["row_json"]) == {"sk_tempo": 202401, "total": 10}
+
+    run("export", tmp_path / "plain")
+    assert pq.read_table(tmp_path / "plain" / "fato_acessos")["total_acessos"].to_pylist() == [10]
+    run("export", tmp_path / "text", "--format", "csv")
+    (part,) = (tmp_path / "text" / "dim_empresa").glob("part*")
+    providers = csv.DictReader(part.read_text().splitlines(), delimiter=";")
+    assert [row["empresa"] for row in providers] == [' A; "B"']
+
+    gold = [row for row in run("status") if row["layer"] == "gold"]
+    assert [(row["load_id"], len(row["unused"])) for row in gold] == [("second", 1)] * 5
+
+
+def test_a_landing_folder_is_followed_and_bronze_compacted(spark, run, lake, tmp_path):
+    landing = tmp_path / "landing"
+    (landing / "later").mkdir(parents=True)
+    (landing / report_name("Total")).write_bytes(report_file(line(mes=9)))
+    for month, folder in ((1, landing), (2, landing / "later")):
+        (folder / report_name(2024)).write_bytes(report_file(line(mes=month)))
+        run("stream", "landing", landing)
+    run("compact", "bronze", lake.bronze().name)
+    run("stream", "landing", landing)
+    assert len(lake.bronze().read().inputFiles()) == 1
+    assert sorted(row.mes for row in lake.bronze().read().collect()) == ["1", "2"]
+
+
 def test_failures_exit_with_one(run, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / report_name("Total")).write_text("Ano\n2024\n")

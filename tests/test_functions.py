@@ -34,7 +34,8 @@ def test_integers(spark):
         "-2147483648": -(2**31),
         "0" * 40 + "5": 5,
     }
-    unreadable = ["", " ", "n/d", "7,0", "1e3", "1.2.3", "1 2", "2147483648", "١٢", "\x011", "1\xa0"]
+    unreadable = ["", " ", "n/d", "7,0", "1e3", "1.2.3", "1 2", "2147483648", "-", ".5", "1 .5"]
+    unreadable += ["١٢", "\x011", "1\x01", "1\xa0"]
     expected = readable | dict.fromkeys([*unreadable, None])
     assert evaluate(spark, numbers.parse_int, expected) == expected
 
@@ -64,6 +65,14 @@ def test_rounding_goes_half_up(spark):
     assert evaluate(spark, lambda x: numbers.round_half_up(x, 2), expected, "double") == expected
 
 
+@pytest.mark.parametrize("kind", ["float", "double"])
+def test_rounding_agrees_with_the_built_in_at_every_magnitude(spark, kind):
+    thousandths = (F.col("id") % 20_001 - 10_000) / 1000
+    value = (thousandths + F.pow(10.0, F.col("id") % 23) - 1).cast(kind)
+    own, built_in = numbers.round_half_up(value, 2).cast(kind), F.round(value, 2)
+    assert spark.range(460_023).where(own.cast("string") != built_in.cast("string")).isEmpty()
+
+
 def test_calendar_keys_of_impossible_months(spark):
     expected = {3: 202403, 12: 202412, 0: 202400, 123: 202412, -1: None, None: None}
     key = evaluate(spark, lambda x: keys.year_month_key(F.lit(2024), x), expected, "int")

@@ -162,6 +162,11 @@ def test_only_single_read_only_queries_are_answered(spark, gold, unserved_data,
         "id::TEXT, id::varchar, CAST(id AS VARCHAR) || '!'",
         r"'it''s', 'a\b', regexp_matches(id::TEXT, '\d'), regexp_full_match(name, 'S|')",
         "starts_with(name, 'S'), ends_with(name, 'S'), strpos(name, 'o'), strip_accents(name)",
+        "count(), arg_max(id * 2, id), arg_min(id * 2, id), quantile_cont(id, 0.25)",
+        "list_sort(list_value(2, id, NULL)), list_contains(list_value(1, 2), id)",
+        "unnest(list_value(id, 7))",
+        "(id / 3)::NUMERIC, CAST(id / 3 AS DECIMAL), id::DECIMAL(4, 1), id::FLOAT8, id::HUGEINT",
+        "(SELECT text FROM (SELECT 'count()' AS text))",
     ],
 )
 def test_common_spellings_mean_what_they_do_in_another_engine(spark, gold, columns):

@@ -62,6 +62,19 @@ def test_a_missing_column_is_refused_before_anything_is_written(lake, sales, cha
     assert not Path(lake.root).exists()
 
 
+def test_a_key_must_follow_from_the_grain(lake, sales):
+    with pytest.raises(InvalidStar, match="shop"):
+        write_star(replace(SHOPS, grain=["units"]), sales, lake.gold)
+
+
+def test_grain_columns_that_are_not_shown_still_keep_groups_apart(spark):
+    texts = [("a", None), (None, "a"), ("a", ""), ("", "a"), ("ab", "c"), ("a", "bc"), (None, None)]
+    rows = [("s", *pair, tags, 1) for pair in texts for tags in ([1, None], [None, 1])]
+    source = frame(spark, rows * 2, "shop string, x string, y string, tags array<int>, units int")
+    star = replace(SHOPS, grain=["shop", "x", "y", "tags"])
+    assert tuples(star.groups(source)) == [("S", 2)] * len(rows)
+
+
 def test_a_renamed_provider_repeats_its_groups_unless_the_fact_is_unique(spark):
     lines = [line(acessos=1), line(acessos=2, mes=2, empresa="Novo Nome")]
     assert fact_totals(spark, lines, unique=False) == [1, 1, 2, 2]

@@ -10,7 +10,7 @@ from lagoa.plans.lake import SOURCE_FILE, without_bookkeeping
 from lagoa.sources.datasets import FEED_SCHEMA, FILE_SCHEMA, REPORT_SCHEMA
 from lagoa.streaming import feed
 from lagoa.streaming.files import append_files
-from lagoa.streaming.runtime import read_inbox
+from lagoa.streaming.runtime import append_once, read_inbox
 from tests.odd_data import odd_feed, odd_lines
 from tests.support import (
     START,
@@ -115,3 +115,11 @@ def test_each_file_loads_once_and_new_columns_widen_bronze(lake, tmp_path):
         [(0, "1", None), (0, "1", None), (1, "2", "x"), (3, "1", None), (3, "1", None)],
     )
     assert tuples(rejected_files(lake).select("file_id", "status")) == [(2, "clash")]
+
+
+def test_a_reset_checkpoint_fails_rather_than_skip_rows(spark, lake):
+    for batch_id in (0, 1, 1):
+        append_once(lake.bronze(), spark.range(1), "stream", batch_id)
+    with pytest.raises(RuntimeError, match="ahead of the checkpoint"):
+        append_once(lake.bronze(), spark.range(1), "stream", 0)
+    assert lake.bronze().read().count() == 2

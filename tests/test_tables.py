@@ -77,6 +77,15 @@ def test_only_folders_of_its_own_are_ever_discarded(spark, table):
     assert (foreign.count(), table.read().count()) == (1, 3)
 
 
+def test_unused_folders_are_those_that_the_table_does_not_read(spark, table):
+    first = table.overwrite(spark.range(1)).current()
+    second = table.overwrite(frame(spark, [(1, "a"), (2, "b")], YEARS), "year").current()
+    table.replace_partitions(frame(spark, [(2, "B")], YEARS), {2}, notes={"batch": 4})
+    assert table.unused_folders() == sorted([*first.folders, second.folders[1]])
+    assert_same_rows(table.compact().read(), [(1, "a"), (2, "B")])
+    assert (table.notes(), len(table.unused_folders())) == ({"batch": 4}, 3)
+
+
 def test_finished_folders_of_other_writers_are_readable(spark, table):
     Path(table.path, "_temporary").mkdir(parents=True)
     assert not table.exists()
