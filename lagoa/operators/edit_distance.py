@@ -1,94 +1,111 @@
 """All pairs of texts within two edits of each other: exact, over the whole texts.
 
-Candidates come from joins on signatures that two such texts must share, of two kinds:
-
-* Deletions: removing up to two characters from each text gives a common string. This is selective
-  however alike the texts are, but a text of length n has about n * n / 2 signatures.
-* Thirds: two edits leave one third of a text intact, close to its place (Pass-Join; Li, Deng, Wang
-  and Feng, 2011). That takes a dozen signatures, but a common third matches many texts.
-
-Short texts use deletions. Long texts use thirds, unless a third is shared by so many texts that
-deletions are cheaper; all texts that have that third then use deletions as well.
+Two edits leave one third of the longer text intact, and close to its place in the other (Pass-Join;
+Li, Deng, Wang and Feng, 2011). So each text signs its thirds as an *owner*, and as a *seeker* the
+few parts that could be another's third. Only owners and seekers of one signature are compared.
+
+A third such as " telecom ltda" is shared by a crowd, which must not be compared pair by pair.
+Cutting the shared third out of two texts keeps them within two edits, so the crowd signs the thirds
+of its `rest`, and so on. That ends when a signature has few owners, or when their rest is down to
+two characters and every pair is a match.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lagoa.operators.joins import join_null_safe
+from lagoa.operators.profile import union_all
 from lagoa.operators.spreading import spread
+from lagoa.sources.workspace import materialize
 
 MAX_DISTANCE = 2
-SHORT_LENGTH = 32
 
-# Where a third of one text can lie in another, as (the other's extra length, third, shift).
+# A signature is crowded with more owners than this for each character of their rest.
+OWNERS_PER_CHARACTER = 8
+
+# The parts that a text signs, as (the owner's extra length, third, shift of its place).
 _OWN_THIRDS = [(0, third, 0) for third in range(3)]
 _POSSIBLE_THIRDS = [
     (extra, third, shift)
     for extra in range(MAX_DISTANCE + 1)
     for third in range(3)
     for shift in range(-third, third + 1)
-    if abs(extra - shift) <= MAX_DISTANCE - third
+    if abs(extra + shift) <= MAX_DISTANCE - third
 ]
 
 
-def close_texts(texts: DataFrame, short_length: int = SHORT_LENGTH) -> DataFrame:
+def close_texts(texts: DataFrame, owners_per_character: float = OWNERS_PER_CHARACTER) -> DataFrame:
     """The pairs `text_a` < `text_b`, with their `distance`, among distinct values of `text`."""
-    long_texts = texts.where(F.length("text") > short_length)
-    owners, seekers = _thirds(long_texts, _OWN_THIRDS), _thirds(long_texts, _POSSIBLE_THIRDS)
-    crowded = (
-        owners.groupBy("signature")
-        .agg((F.count("*") > F.max(F.length("text")) ** 2 / 2).alias("crowded"))
-        .where("crowded")
+    texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()), "texts")
+    unsettled = texts.select(
+        "id",
+        F.explode(F.lit([True, False])).alias("owner"),
+        F.lit(0).cast("bigint").alias("signature"),
+        F.col("text").alias("rest"),
     )
-    by_thirds = _sharing_signature(
-        join_null_safe(owners, crowded, ["signature"], "left_anti"), seekers
+    candidates = []
+    while True:
+        signed = materialize(_sign_thirds(spread(unsettled, "id", "signature")), "signatures")
+        crowded = _crowded(signed, owners_per_character)
+        if crowded.isEmpty():
+            candidates.append(_close_rests(signed))
+            return _measured(union_all(candidates).distinct(), texts)
+        candidates.append(_close_rests(join_null_safe(signed, crowded, ["signature"], "left_anti")))
+        unsettled = join_null_safe(signed, crowded, ["signature"], "left_semi").distinct()
+
+
+def _sign_thirds(rows: DataFrame) -> DataFrame:
+    own, possible = (
+        F.expr(f"array({', '.join(f'array{place}' for place in places)})")
+        for places in (_OWN_THIRDS, _POSSIBLE_THIRDS)
     )
-    in_crowds = join_null_safe(seekers, crowded, ["signature"], "left_semi").select("text")
-    near_short = texts.where(F.length("text") <= short_length + MAX_DISTANCE)
-    variants = _deletions(near_short.union(in_crowds))
-    distance = F.levenshtein("text_a", "text_b", MAX_DISTANCE)
+    extra, third, shift = (F.col("place")[index] for index in range(3))
+    owner_length = F.col("length") + extra
+    start, stop = ((owner_length * bound / 3).cast("int") for bound in (third, third + 1))
+    at, size = F.col("at"), F.col("size")
+    signature = F.xxhash64("signature", owner_length, third, F.substring("rest", at, size))
     return (
-        by_thirds.union(_sharing_signature(variants, variants))
-        .distinct()
-        # As a generator the distance stays after the distinct, so each pair is measured once.
-        .withColumn("distance", F.explode(F.array(distance)))
-        .where(F.col("distance") >= 0)
+        rows.withColumn("length", F.length("rest"))
+        .withColumn("place", F.explode(F.when(F.col("owner"), own).otherwise(possible)))
+        .withColumns({"at": start + shift + 1, "size": stop - start})
+        .where((at >= 1) & (at + size - 1 <= F.col("length")))
+        .select(
+            "id",
+            "owner",
+            signature.alias("signature"),
+            F.overlay("rest", F.lit(""), at, size).alias("rest"),
+        )
     )
 
 
-def _thirds(texts: DataFrame, places: list[tuple[int, int, int]]) -> DataFrame:
-    extra, third, shift = (F.col("place")[index] for index in range(3))
-    length = F.length("text") - extra
-    start, stop = ((length * bound / 3).cast("int") for bound in (third, third + 1))
-    part = F.substring("text", start + shift + 1, stop - start)
-    every_place = F.expr(f"array({', '.join(f'array{place}' for place in places)})")
-    return texts.withColumn("place", F.explode(every_place)).select(
-        "text", F.xxhash64(length, third, part).alias("signature")
+def _crowded(signed: DataFrame, owners_per_character: float) -> DataFrame:
+    length = F.length("rest")
+    return (
+        signed.where(F.col("owner") & (length > MAX_DISTANCE))
+        .groupBy("signature")
+        .agg((F.count("*") > F.max(length) * owners_per_character).alias("crowded"))
+        .where("crowded")
     )
 
 
-def _deletions(texts: DataFrame) -> DataFrame:
-    """Each text with up to two characters removed. The position past the end removes nothing."""
-
-    def without(text: str, position: str) -> Column:
-        return F.overlay(text, F.lit(""), position, 1)
-
+def _close_rests(signed: DataFrame) -> DataFrame:
+    seekers = signed.where(~F.col("owner")).select(
+        "signature", F.col("id").alias("other_id"), F.col("rest").alias("other_rest")
+    )
+    close = F.levenshtein("rest", "other_rest", MAX_DISTANCE) >= 0
     return (
-        spread(texts.where(F.isnotnull("text")).distinct(), "text")
-        .withColumn("first", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
-        .withColumn("shorter", without("text", "first"))
-        .withColumn("second", F.explode(F.sequence("first", F.length("shorter") + 1)))
-        .select("text", F.xxhash64(without("shorter", "second")).alias("signature"))
+        signed.where("owner")
+        .join(seekers, "signature")
+        .where((F.col("id") != F.col("other_id")) & close)
+        .select(F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"))
     )
 
 
-def _sharing_signature(left: DataFrame, right: DataFrame) -> DataFrame:
-    # Spark's size estimate does not see that texts have many signatures, so it must not broadcast.
-    return (
-        left.hint("merge")
-        .join(right.withColumnRenamed("text", "other"), "signature")
-        .where(F.col("text") != F.col("other"))
-        .select(
-            F.least("text", "other").alias("text_a"), F.greatest("text", "other").alias("text_b")
-        )
-    )
+def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select("id", "text").toDF(f"id_{side}", side), f"id_{side}")
+    return pairs.select(
+        F.least("a", "b").alias("text_a"),
+        F.greatest("a", "b").alias("text_b"),
+        F.levenshtein("a", "b", MAX_DISTANCE).alias("distance"),
+    ).where(F.col("distance") >= 0)

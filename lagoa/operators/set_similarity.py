@@ -77,7 +77,9 @@ def _signatures(members: DataFrame) -> DataFrame:
     size, own_class = F.col("size"), F.col("own_class")
     smallest_of_class = F.pow(2.0, F.length(F.bin(size)) - own_class.cast("int")).cast("bigint")
     colours = F.ceil(smallest_of_class / 4)
-    must_share = F.ceil(F.when(own_class, size / 2).otherwise((size + smallest_of_class) / 3))
+    half_or_minimum = F.greatest(F.ceil(size / 2), F.lit(MIN_SIZE))
+    smallest_partner = F.when(own_class, half_or_minimum).otherwise(smallest_of_class)
+    must_share = F.ceil((size + smallest_partner) / 3)
     item = F.xxhash64("item")
     later_items = F.slice("items", F.col("index") + 2, F.array_size("items"))
     return (

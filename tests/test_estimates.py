@@ -135,7 +135,9 @@ def test_exits_rank_above_other_operations(spark, sample_dir, month):
 
 
 def test_mixes_are_the_shares_of_the_five_media(spark, data_dir):
-    shares = ", ".join(f"sum(if(meio_de_acesso = '{m}', acessos, 0)) / sum(acessos)" for m in ACCESS_MEDIA)
+    shares = ", ".join(
+        f"sum(if(meio_de_acesso = '{name}', acessos, 0)) / sum(acessos)" for name in ACCESS_MEDIA
+    )
     expected = ask(
         data_dir,
         f"""SELECT codigo_ibge, [{shares}] FROM silver

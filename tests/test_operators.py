@@ -23,9 +23,9 @@ def mutated(chance, text, alphabet):
     return text
 
 
-@pytest.mark.parametrize("short_length", [3, 8, 32])
-def test_close_texts_finds_every_pair(spark, short_length):
-    chance, alphabet = random.Random(short_length), "abç😀"
+@pytest.mark.parametrize(("seed", "owners_per_character"), [(3, 0.4), (8, 2), (32, 8)])
+def test_close_texts_finds_every_pair(spark, seed, owners_per_character):
+    chance, alphabet = random.Random(seed), "abç😀"
     stems = ["".join(chance.choices(alphabet, k=length)) for length in (2, 4, 8, 9, 32, 33, 35, 90)]
     texts = {mutated(chance, stem, alphabet) for stem in stems for _ in range(15)}
     # So many texts share the first third that they count as a crowd.
@@ -33,8 +33,16 @@ def test_close_texts_finds_every_pair(spark, short_length):
     texts |= {mutated(chance, "sameabababab", alphabet) for _ in range(40)}
     pairs = itertools.combinations(sorted(texts), 2)
     expected = [(a, b, distance) for a, b in pairs if (distance := edit_distance(a, b)) <= 2]
-    found = close_texts(frame(spark, [(text,) for text in texts], "text string"), short_length)
-    assert_same_rows(found, expected)
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    assert_same_rows(close_texts(rows, owners_per_character), expected)
+
+
+def test_close_texts_refines_crowds_down_to_the_last_characters(spark):
+    texts = ["".join(letters) for n in range(7) for letters in itertools.product("ab", repeat=n)]
+    pairs = itertools.combinations(sorted(texts), 2)
+    expected = [(a, b, distance) for a, b in pairs if (distance := edit_distance(a, b)) <= 2]
+    rows = frame(spark, [(text,) for text in texts], "text string")
+    assert_same_rows(close_texts(rows, owners_per_character=0), expected)
 
 
 @pytest.mark.parametrize("seed", [1, 2])
