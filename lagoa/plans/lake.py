@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lagoa.session import JOB_DEFAULTS, fill_defaults
 from lagoa.sources.filesystem import Folder
 from lagoa.sources.tables import Table
 from lagoa.sources.workspace import work_folder
@@ -42,6 +43,9 @@ class Lake:
     root: str
     file_format: str = "parquet"
 
+    def __post_init__(self) -> None:
+        fill_defaults(self.spark, JOB_DEFAULTS)
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
         """An empty lake in the shared scratch space, kept until the application ends."""

@@ -17,6 +17,9 @@ JOB_DEFAULTS = {
     # One provider may hold a third of all rows: split its join partition even if the step after
     # the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only ever interprets a method above this size, which parsing files of some twenty
+    # columns would generate. Spark then uses several smaller ones instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 MAX_CONCURRENT_ACTIONS = 8

@@ -26,8 +26,7 @@ _SCHEMAS = {
 def open_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open a job's input, with its declared schema where it has one.
 
-    Every job starts here, so this is also where a session that was built elsewhere gets the
-    `JOB_DEFAULTS` that it leaves unset.
+    As with opening a lake, the session gets those `JOB_DEFAULTS` that it leaves unset.
     """
     fill_defaults(spark, JOB_DEFAULTS)
     reader = spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else spark.read
