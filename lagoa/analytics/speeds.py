@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoa.functions.numbers import sum_or_zero
-from lagoa.operators.filters import where_computed
+from lagoa.operators.computed import where_computed
 from lagoa.operators.joins import join_null_safe
 from lagoa.operators.quantiles import weighted_percentiles
 from lagoa.plans.silver import dated, in_service, silver_rows

@@ -16,15 +16,10 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def describe_columns(rows: DataFrame) -> DataFrame:
     """One row per column: its name, its type and the number of rows that fill it."""
-    columns = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.expr(f"count({quoted(name)}) AS filled_rows"),
-        )
-        for name, data_type in rows.dtypes
-    )
-    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+    names, types = (F.lit(list(texts)) for texts in zip(*rows.dtypes))
+    counts = ", ".join(f"count({quoted(name)})" for name in rows.columns)
+    described = F.arrays_zip(names.alias("column_name"), types.alias("data_type"), "filled_rows")
+    return rows.selectExpr(f"array({counts}) AS filled_rows").select(F.inline(described))
 
 
 def profile_text_columns(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from lagoa.functions.keys import all_filled, fingerprint
+from lagoa.operators.computed import with_computed
 from lagoa.session import run_together
 from lagoa.sources.tables import Notes, Table
 
@@ -37,7 +38,8 @@ class Dimension:
 
     def members(self, source: DataFrame) -> DataFrame:
         rows = source.where(all_filled(*self.required)).select(*self.attributes)
-        return rows.distinct().select("*", *_named(self.derived))
+        derived = {name: _column(expression) for name, expression in self.derived.items()}
+        return with_computed(rows.distinct(), derived)
 
     def key_value(self) -> Column:
         """The key, from any row that has the columns it is made of."""
@@ -80,7 +82,8 @@ class Star:
         return {dimension.name: dimension.members(source) for dimension in self.dimensions}
 
     def with_keys(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumns({dim.key: dim.key_value() for dim in self.dimensions})
+        keys = {dim.key: dim.key_value() for dim in self.dimensions if dim.key in dim.derived}
+        return with_computed(rows, keys)
 
     def groups(
         self,
@@ -101,7 +104,7 @@ class Star:
         return (
             self.with_keys(source)
             .groupBy(*shown, *nested, *(fingerprint(*flat) if flat else ()))
-            .agg(*_named(measures))
+            .agg(*(_column(measure).alias(name) for name, measure in measures.items()))
             .select(*shown, *measures)
         )
 
@@ -162,7 +165,3 @@ def write_star(star: Star, source: DataFrame, table: TableByName, unique: bool =
 
 def _column(expression: Expression) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression
-
-
-def _named(expressions: Mapping[str, Expression]) -> list[Column]:
-    return [_column(expression).alias(name) for name, expression in expressions.items()]

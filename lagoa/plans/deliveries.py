@@ -99,7 +99,7 @@ def _merge(
         contested = join_null_safe(merged_earlier, keys, key, "left_semi")
         lines = lines.unionByName(contested, allowMissingColumns=True)
     kept = join_null_safe(stored, keys, key, "left_anti")
-    merged = kept.unionByName(winners(lines), allowMissingColumns=True)
+    merged = kept.unionByName(winners(lines).hint("rebalance", MONTH), allowMissingColumns=True)
     return silver.replace_partitions(merged, months)
 
 

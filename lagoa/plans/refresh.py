@@ -66,6 +66,7 @@ def _months_behind(table: Table, silver: Table, source: Version) -> set[Partitio
 
 
 def _store(table: Table, rows: DataFrame, months: set[Partition] | None, sources: dict) -> Table:
+    rows = rows.hint("rebalance", MONTH)
     if months is None:
         return table.overwrite(rows, MONTH, {_BUILT_FROM: sources})
     return table.replace_partitions(rows, months, {_BUILT_FROM: sources})

@@ -12,7 +12,7 @@ from lagoa.functions.months import is_calendar_month, is_month, is_report_year,
 from lagoa.functions.numbers import parse_decimal_comma, parse_int
 from lagoa.functions.text import group_of, has_digits, quoted
 from lagoa.model import CNPJ_DIGITS, IBGE_DIGITS, REGION_STATES
-from lagoa.operators.filters import where_computed
+from lagoa.operators.computed import where_computed
 from lagoa.plans.lake import MONTH, Lake
 from lagoa.session import built_once, run_together
 from lagoa.sources.datasets import open_dataset

@@ -18,21 +18,23 @@ PREVIEW_ROWS = 10
 
 
 class Catalog:
-    """The tables of a folder as they were when the catalog was opened, by lower-cased name."""
+    """The tables of a folder as they were when the catalog was opened. Names match in any case."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         stored = (Table(spark, f"{folder}/{name}") for name in Folder(spark, folder).subfolders())
         self.tables = {
-            table.name.lower(): without_bookkeeping(table.read())
-            for table in stored
-            if table.exists()
+            table.name: without_bookkeeping(table.read()) for table in stored if table.exists()
         }
+        self._names = {name.lower(): name for name in self.tables}
+
+    def __contains__(self, name: str) -> bool:
+        return name.lower() in self._names
 
     def table(self, name: str) -> DataFrame:
-        if name.lower() not in self.tables:
+        if name not in self:
             raise MissingTable(f"no table is served under the name {name!r}")
-        return self.tables[name.lower()]
+        return self.tables[self._names[name.lower()]]
 
     def preview(self, name: str, limit: int = PREVIEW_ROWS) -> DataFrame:
         """Any `limit` rows of a table."""

@@ -66,7 +66,7 @@ class QueryService:
         kind = plan.nodeName()
         if kind == "View":
             view = plan.desc().identifier()
-            if view.database().isDefined() or view.table().lower() not in self.catalog.tables:
+            if view.database().isDefined() or view.table() not in self.catalog:
                 raise RefusedStatement(f"{view.unquotedString()} is not a served table")
             return
         if kind == "ScriptTransformation":

@@ -7,7 +7,8 @@ then names the subfolders that make up the table:
     acessos/_write=5f0c.../_month=202401/part-....parquet
     acessos/_versions/0000000007.json
 
-A table takes one writer at a time and any number of readers.
+A table takes one writer at a time and any number of readers. Writing never shuffles: each task makes
+one file per partition that it holds. Give few or scattered rows a "rebalance" hint first.
 """
 
 import json
@@ -137,7 +138,7 @@ class Table:
         current = self.current()
         if current is None:
             raise MissingTable(self.path)
-        rows = self.read() if current.partition_by else self.read().hint("rebalance")
+        rows = self.read().hint("rebalance", *filter(None, [current.partition_by]))
         return self.overwrite(rows, current.partition_by, current.notes)
 
     def unused_folders(self) -> list[str]:
@@ -183,11 +184,7 @@ class Table:
         else:
             if not isinstance(rows.schema[partition_by].dataType, IntegralType):
                 raise ValueError(f"the partition column {partition_by} must hold integers")
-            # Rebalancing gathers small partitions into few files and splits large ones over
-            # many tasks.
-            rows.hint("rebalance", partition_by).write.save(
-                target, file_format, partitionBy=partition_by
-            )
+            rows.write.save(target, file_format, partitionBy=partition_by)
             folders = self._partition_folders(name)
         self._own_folders.update(folders)
         return folders

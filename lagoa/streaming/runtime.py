@@ -73,12 +73,13 @@ def upsert(
     They are replaced by `changes`, or by what `new_rows` makes of the changes and their partitions.
     Changes carry totals rather than increments, so a batch that is repeated does no harm.
     """
+    column = table.current().partition_by
     changes.persist()
     try:
-        if partitions := partitions_of(changes, table.current().partition_by):
+        if partitions := partitions_of(changes, column):
             kept = join_null_safe(table.read(partitions), changes.select(*keys), keys, "left_anti")
             added = new_rows(changes, partitions) if new_rows else changes
-            table.replace_partitions(kept.unionByName(added), partitions)
+            table.replace_partitions(kept.unionByName(added).hint("rebalance", column), partitions)
             table.discard_own_superseded(keep_versions=10)
     finally:
         changes.unpersist()
