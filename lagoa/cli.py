@@ -126,6 +126,7 @@ def build_parser() -> argparse.ArgumentParser:
         sub.add_argument("root", help="the root folder of the lake")
         sub.add_argument("--output", metavar="FOLDER", help="write the result to this new folder")
         sub.add_argument("--format", default="json", help="what to write: json, csv, parquet, ...")
+        sub.add_argument("--ui", action="store_true", help="serve Spark's web page while running")
         sub.set_defaults(run=run)
         return sub
 
@@ -181,8 +182,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = build_session("lagoa", {"spark.ui.enabled": str(options.ui).lower()})
     try:
-        result = options.run(Lake(build_session("lagoa"), options.root), options)
+        result = options.run(Lake(spark, options.root), options)
         if result is not None and options.output:
             write_result(result, options.output, options.format)
         elif result is not None:

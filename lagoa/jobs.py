@@ -88,7 +88,7 @@ def lake_streams() -> dict[str, tuple[Reader, Stream]]:
     """Every stream, with the reader of the folder that it follows."""
     read_feed = partial(read_inbox, schema=FEED_SCHEMA)
     return {
-        "landing": (files.read_landing, files.append_files),
+        "landing": (files.read_landing, partial(files.append_files, ids_repeat=False)),
         "files": (partial(read_inbox, schema=FILE_SCHEMA), files.append_files),
         "lines": (read_feed, feed.append_lines),
         "totals": (read_feed, feed.track_totals),

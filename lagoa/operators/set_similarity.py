@@ -15,6 +15,7 @@ as neither can be more than twice the other, each set signs for its own class an
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lagoa.functions.keys import fingerprint
 from lagoa.operators.joins import join_null_safe, join_tiled
 from lagoa.operators.spreading import spread
 from lagoa.sources.workspace import materialize
@@ -26,9 +27,46 @@ MIN_SIZE = 3
 def similar_sets(members: DataFrame) -> DataFrame:
     """The pairs `owner_a` < `owner_b`, with their `shared` items and `similarity`.
 
-    `members` holds distinct rows of `owner` and `item`. Sets below `MIN_SIZE` take no part.
+    `members` holds distinct rows of `owner` and `item`. Sets below `MIN_SIZE` take no part. Of
+    equal sets only one, their `leader`, is compared; its matches then hold for all of them.
     """
-    members = materialize(_with_size_and_popularity(members), "members")
+    owners = materialize(_with_leaders(members), "owners")
+    is_leader = F.col("owner") == F.col("leader")
+    among_leaders = _similar_leaders(
+        join_null_safe(members, owners.where(is_leader).drop("leader"), ["owner"])
+    )
+    among_equals = owners.where(~is_leader).selectExpr(
+        "leader", "leader AS other_leader", "size AS shared", "1D AS similarity"
+    )
+    one_side = (
+        join_null_safe(owners, among_leaders.unionByName(among_equals.distinct()), ["leader"])
+        .withColumn("equal_sets", F.col("leader") == F.col("other_leader"))
+        .drop("leader", "size")
+        .withColumnsRenamed({"owner": "other", "other_leader": "leader"})
+    )
+    return (
+        join_tiled(owners, one_side, "leader", tile_by="owner")
+        .where(~F.col("equal_sets") | (F.col("owner") < F.col("other")))
+        .select(
+            F.least("owner", "other").alias("owner_a"),
+            F.greatest("owner", "other").alias("owner_b"),
+            "shared",
+            "similarity",
+        )
+    )
+
+
+def _with_leaders(members: DataFrame) -> DataFrame:
+    """Each `owner` with the `size` of its set and the smallest owner of an equal one."""
+    contents = F.array(*map(F.bit_xor, fingerprint("item"))).alias("contents")
+    sets = members.groupBy("owner").agg(F.count("*").alias("size"), contents)
+    sets = sets.where(F.col("size") >= MIN_SIZE)
+    leaders = sets.groupBy("contents").agg(F.min("owner").alias("leader"))
+    return join_null_safe(sets, leaders, ["contents"]).drop("contents")
+
+
+def _similar_leaders(members: DataFrame) -> DataFrame:
+    members = materialize(_with_popularity(members), "members")
     signatures = materialize(_signatures(members), "signatures")
     larger = signatures.where("own_class").select("signature", "owner", "size")
     smaller = signatures.select(
@@ -51,20 +89,18 @@ def similar_sets(members: DataFrame) -> DataFrame:
         .count()
         .where(shared * 3 >= size + other_size)
         .select(
-            F.least("owner", "other").alias("owner_a"),
-            F.greatest("owner", "other").alias("owner_b"),
+            F.col("owner").alias("leader"),
+            F.col("other").alias("other_leader"),
             shared.alias("shared"),
             (shared / (size + other_size - shared)).alias("similarity"),
         )
     )
 
 
-def _with_size_and_popularity(members: DataFrame) -> DataFrame:
-    """Add each set's size and each item's popularity, on a scale of at most 256 levels."""
-    sizes = members.groupBy("owner").agg(F.count("*").alias("size"))
+def _with_popularity(members: DataFrame) -> DataFrame:
+    """Add each item's popularity, on a scale of at most 256 levels."""
     levels = members.groupBy("item").agg(F.floor(F.log2(F.count("*")) * 4).alias("level"))
-    sized = join_null_safe(members, sizes.where(F.col("size") >= MIN_SIZE), ["owner"])
-    return join_null_safe(sized, levels, ["item"])
+    return join_null_safe(members, levels, ["item"])
 
 
 def _signatures(members: DataFrame) -> DataFrame:

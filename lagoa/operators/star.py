@@ -69,6 +69,7 @@ class Star:
         named = set(self.grain)
         for dimension in self.dimensions:
             named.update(dimension.attributes, dimension.required)
+            named.update({dimension.key} - set(dimension.derived))
         if missing := sorted(named - set(source.columns)):
             raise InvalidStar(f"{self.name}: the source has no column {', '.join(missing)}")
         try:

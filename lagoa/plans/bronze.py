@@ -206,9 +206,8 @@ def _with_place_in_file(malformed: DataFrame, files: LandedFiles) -> DataFrame:
     if not files.one_piece_each:
         # A piece that another follows splits into the header, its own lines and an empty rest.
         own_lines = F.array_size(delimited.decoded_lines(F.col("content"))) - 2
-        earlier = (
-            Window.partitionBy("file_id").orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-        )
+        in_file = Window.partitionBy("file_id").orderBy("piece")
+        earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
         offsets = files.pieces.select("file_id", "piece", own_lines.alias("own_lines")).select(
             "file_id", "piece", F.sum("own_lines").over(earlier).alias("lines_before")
         )

@@ -107,8 +107,8 @@ def sql_star_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sql_semi_anti(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the providers that have facts but none over fibre."""
-    return _on_gold(spark, data_dir, "providers_without_fibre", unique=False)
+    """List the providers that have facts but none over fibre. Repeated facts would add nothing."""
+    return _on_gold(spark, data_dir, "providers_without_fibre", unique=True)
 
 
 def sql_filter_case(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -100,7 +100,9 @@ def _pages(requests: DataFrame) -> Iterator[list[str | None]]:
             return
 
 
-def _attempt(service: QueryService, body: str | None, run: Callable[[str, DataFrame], dict]) -> dict:
+def _attempt(
+    service: QueryService, body: str | None, run: Callable[[str, DataFrame], dict]
+) -> dict:
     text = statement_of(body)
     if text is None:
         return {"body": body, **_BAD_REQUEST}

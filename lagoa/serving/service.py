@@ -4,8 +4,10 @@ The tables are views in a session of the service's own, and Spark's parser and a
 statement is and what it reads before any of it runs.
 """
 
+import re
 import threading
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from lagoa.functions.text import quoted
@@ -20,6 +22,9 @@ _SETTINGS = {
     "spark.sql.ansi.doubleQuotedIdentifiers": "true",
 }
 
+# Every query has one of these words.
+_QUERY_WORD = re.compile(r"\b(?:SELECT|FROM|VALUES|TABLE)\b", re.IGNORECASE)
+
 # Built-in functions that call arbitrary Java methods.
 _UNSAFE_FUNCTIONS = ("java_method", "reflect", "try_reflect")
 
@@ -28,7 +33,7 @@ _SELF_CONTAINED = {"CTERelationRef", "LocalRelation", "OneRowRelation", "Range",
 
 
 class RefusedStatement(ValueError):
-    """A statement is valid SQL, but not a single query over the served tables."""
+    """A statement is not a single query over the served tables."""
 
 
 class QueryService:
@@ -44,17 +49,27 @@ class QueryService:
 
     def query(self, statement: str) -> DataFrame:
         """The lazy result of a query. Anything else raises, without having been run."""
-        if dialect.bare_code(statement).count(";") > 1:
-            raise RefusedStatement("only one statement is accepted at a time")
         self._define(dialect.functions_named(statement))
         statement = dialect.to_spark_sql(statement)
-        # `spark.sql` runs a command on sight. After DESCRIBE QUERY the grammar takes nothing but
-        # a query, and that query is only analyzed.
-        self._session.sql(f"DESCRIBE QUERY\n{statement}")
+        self._check_is_query(statement)
         result = self._session.sql(statement)
         self._check_sources(result._jdf.queryExecution().analyzed())
         return result
 
+    def _check_is_query(self, statement: str) -> None:
+        code = dialect.bare_code(statement)
+        if code.count(";") > 1:
+            raise RefusedStatement("only one statement is accepted at a time")
+        if not _QUERY_WORD.search(code):
+            raise RefusedStatement("the text holds no query")
+        # `spark.sql` runs a command on sight. After DESCRIBE QUERY the grammar takes nothing but
+        # a query, and that query is only analyzed.
+        try:
+            self._session.sql(f"DESCRIBE QUERY {statement}")
+        except ParseException as error:
+            reason = error.getMessage().strip().partition("\n")[0]
+            raise RefusedStatement(f"not a single read-only query: {reason}") from error
+
     def _define(self, functions: set[str]) -> None:
         with self._defining:
             for name in functions - self._defined:

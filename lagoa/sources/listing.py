@@ -28,7 +28,8 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     Unlike Spark's file sources this also sees empty files, which a load has to report, and it keeps
     no list of files in the application. Tasks share the subfolders, and no file is opened.
     """
-    root = spark.range(0, 1, 1, 1).select(F.lit(Folder(spark, folder).location()).alias("file_path"))
+    location = Folder(spark, folder).location()
+    root = spark.range(0, 1, 1, 1).select(F.lit(location).alias("file_path"))
     top_level = map_files(root, lambda entry: _inside(entry, recursive=False), _ENTRY)
     entries = map_files(
         spread(top_level, "file_path"),

@@ -7,8 +7,8 @@ then names the subfolders that make up the table:
     acessos/_write=5f0c.../_month=202401/part-....parquet
     acessos/_versions/0000000007.json
 
-A table takes one writer at a time and any number of readers. Writing never shuffles: each task makes
-one file per partition that it holds. Give few or scattered rows a "rebalance" hint first.
+A table takes one writer at a time and any number of readers. Writing never shuffles: each task
+makes one file per partition that it holds. Give few or scattered rows a "rebalance" hint first.
 """
 
 import json
@@ -62,11 +62,16 @@ class Table:
         self.file_format = file_format
         self._folder = Folder(spark, self.path)
         self._own_folders: set[str] = set()
+        self._last_seen: Version | None = None
 
     def current(self) -> Version | None:
-        """The latest published version, if there is one."""
-        pointer = self._folder.last_match("_versions/[0-9]*.json")
-        return self.version(int(pointer.removesuffix(".json"))) if pointer else None
+        """The latest published version, if there is one. Pointers are listed only once."""
+        if self._last_seen is None:
+            pointer = self._folder.last_match("_versions/[0-9]*.json")
+            self._last_seen = self.version(int(pointer.removesuffix(".json"))) if pointer else None
+        while self._last_seen and self._folder.contains(_pointer(self._last_seen.number + 1)):
+            self._last_seen = self.version(self._last_seen.number + 1)
+        return self._last_seen
 
     def version(self, number: int) -> Version:
         return Version(**json.loads(self._folder.read_text(_pointer(number))))
@@ -194,6 +199,7 @@ class Table:
 
     def _publish(self, version: Version) -> "Table":
         self._folder.publish_text(_pointer(version.number), json.dumps(asdict(version)))
+        self._last_seen = version
         return self
 
     def _require_partitions(self, version: Version | None) -> None:

@@ -25,7 +25,7 @@ from lagoa.plans.lake import FIRST_RECEIVED, MONTH, NEW_PROVIDER, STREAMED, YEAR
 from lagoa.plans.silver import conform, silver_rows, with_month
 from lagoa.sources.datasets import open_dataset
 from lagoa.sources.tables import Partition, Table
-from lagoa.streaming.runtime import append_once, backfill, start, upsert
+from lagoa.streaming.runtime import KEPT_VERSIONS, append_once, backfill, start, upsert
 
 DELIVERED_LINES = "delivered_lines"
 LIVE_TOTALS = "live_totals"
@@ -168,7 +168,7 @@ def extend_providers(lake: Lake, feed: DataFrame, interval: str | None = None) -
         known = loaded.select("cnpj", F.lit(False).alias(NEW_PROVIDER)).distinct()
         added = join_null_safe(unseen, known, ["cnpj"], "left").fillna({NEW_PROVIDER: True})
         table.replace_partitions(added.withColumn(STREAMED, F.lit(1)), {1})
-        table.discard_own_superseded(keep_versions=10)
+        table.discard_own_superseded(KEPT_VERSIONS)
 
     arrivals = feed.where(F.isnotnull("cnpj")).select(
         *_MEMBER, F.col("received_at").alias(FIRST_RECEIVED)

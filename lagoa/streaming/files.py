@@ -1,5 +1,6 @@
 """Report files, appended to bronze as they land."""
 
+from contextlib import nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lagoa.model import REPORT_COLUMNS
+from lagoa.operators.spreading import fill_cores
 from lagoa.plans.bronze import FILE_LAYOUTS, as_columns, file_layouts, split_lines, table_columns
 from lagoa.plans.lake import SOURCE_FILE, Lake
 from lagoa.session import run_together
 from lagoa.sources.datasets import REPORT_SCHEMA, open_dataset
 from lagoa.sources.landing import LandedFiles, only_reports
-from lagoa.streaming.runtime import BATCH_BYTES, append_once, backfill, start
+from lagoa.sources.tables import Table
+from lagoa.streaming.runtime import BATCH_BYTES, append_once, backfill, persisted, start
 
+_STREAM = "append_files"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -27,41 +31,47 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def append_files(lake: Lake, files: DataFrame, interval: str | None = None) -> StreamingQuery:
+def append_files(
+    lake: Lake, files: DataFrame, interval: str | None = None, ids_repeat: bool = True
+) -> StreamingQuery:
     """Load a stream of files (file_id, file_path, content) into bronze, each file_id once.
 
+    The checkpoint sees to that across restarts. Only if `ids_repeat` in the source itself must
+    the files also be shuffled past a record of all ids.
+
     New columns widen the table. Every file's layout is recorded, so `rejected_files` reports on
     this stream as it does on a full load.
     """
-    name = "append_files"
-    schema = StructType.fromDDL(f"{SOURCE_FILE} bigint, {REPORT_SCHEMA}")
-    bronze, layout_log = lake.bronze().create_if_missing(schema), lake.control(FILE_LAYOUTS)
+    lake.bronze().create_if_missing(StructType.fromDDL(f"{SOURCE_FILE} bigint, {REPORT_SCHEMA}"))
+    load = partial(_load_batch, lake.bronze(), lake.control(FILE_LAYOUTS))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            landed = LandedFiles.from_rows(batch)
-            layouts = file_layouts(landed.heads)
-            columns = table_columns(layouts)
-            source = F.col("file_id").alias(SOURCE_FILE)
-            rows = as_columns(split_lines(landed, columns), columns, keep=[source])
-            run_together(
-                lake.spark,
-                [
-                    partial(append_once, bronze, rows, name, batch_id),
-                    partial(append_once, layout_log, layouts, name, batch_id),
-                ],
-            )
-        finally:
-            batch.unpersist()
-
-    reports = only_reports(files).dropDuplicates(["file_id"])
-    return start(lake, name, reports, write, interval)
+        with persisted(batch) if ids_repeat else nullcontext():
+            load(LandedFiles.from_rows(fill_cores(batch, "file_id")), batch_id)
+
+    reports = only_reports(files)
+    if ids_repeat:
+        reports = reports.dropDuplicates(["file_id"])
+    return start(lake, _STREAM, reports, write, interval)
+
+
+def _load_batch(bronze: Table, layout_log: Table, landed: LandedFiles, batch_id: int) -> None:
+    layouts = file_layouts(landed.heads)
+    columns = table_columns(layouts)
+    source = F.col("file_id").alias(SOURCE_FILE)
+    rows = as_columns(split_lines(landed, columns), columns, keep=[source])
+    run_together(
+        bronze.spark,
+        [
+            partial(append_once, bronze, rows, _STREAM, batch_id),
+            partial(append_once, layout_log, layouts, _STREAM, batch_id),
+        ],
+    )
 
 
 def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landed files into bronze; return its rows with the file that each came from."""
     lake = Lake.scratch(spark)
     files = open_dataset(spark, data_dir, "landing_files")
-    backfill(files, "landed_at", partial(append_files, lake))
+    backfill(files, "landed_at", partial(append_files, lake, ids_repeat=False))
     return lake.bronze().read().select(F.col(SOURCE_FILE).alias("file_id"), *REPORT_COLUMNS)

@@ -1,6 +1,7 @@
 """What all streams share: reading an inbox, resuming from a checkpoint, writing batches once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,9 @@ from lagoa.sources.workspace import work_folder
 BATCH_BYTES = 256 * 1024**3
 BACKFILL_BATCHES = 3
 
+# A stream frees the data of its own earlier batches, but gives readers this many batches to finish.
+KEPT_VERSIONS = 10
+
 # State lives on disk rather than on the heap, and each batch uploads only what it changed.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,6 +54,16 @@ def start(
         return writer.start(checkpointLocation=f"{lake.root}/checkpoints/{name}")
 
 
+@contextmanager
+def persisted(batch: DataFrame) -> Iterator[None]:
+    """Keep the output of a stateful step, so that reading it again does not redo the step."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
+
+
 def append_once(table: Table, rows: DataFrame, stream: str, batch_id: int) -> None:
     """Append a batch, unless the table's notes show that it was appended before a restart."""
     appended = table.notes().get(stream, -1)
@@ -74,15 +88,12 @@ def upsert(
     Changes carry totals rather than increments, so a batch that is repeated does no harm.
     """
     column = table.current().partition_by
-    changes.persist()
-    try:
+    with persisted(changes):
         if partitions := partitions_of(changes, column):
             kept = join_null_safe(table.read(partitions), changes.select(*keys), keys, "left_anti")
             added = new_rows(changes, partitions) if new_rows else changes
             table.replace_partitions(kept.unionByName(added).hint("rebalance", column), partitions)
-            table.discard_own_superseded(keep_versions=10)
-    finally:
-        changes.unpersist()
+            table.discard_own_superseded(KEPT_VERSIONS)
 
 
 def backfill(

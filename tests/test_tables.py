@@ -44,6 +44,12 @@ def test_a_reader_keeps_its_version(spark, table):
     assert (earlier.count(), table.read().count()) == (3, 5)
 
 
+def test_an_open_table_sees_what_others_publish(spark, table):
+    table.overwrite(spark.range(1))
+    Table(spark, table.path).overwrite(spark.range(2)).overwrite(spark.range(3))
+    assert table.append(spark.range(1)).read().count() == 4
+
+
 def test_partitions_are_read_and_replaced_alone(spark, table):
     table.overwrite(frame(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")], YEARS), "year")
     first, untouched = table.current(), table.read({1}).inputFiles()
