@@ -77,6 +77,9 @@ def lake_reports() -> dict[str, Report]:
         "rejected_files": rejected_files,
         "unreadable_archives": unreadable_archives,
         "archive_yields": lambda lake: archive_yields(lake.control(ARCHIVE_MEMBERS).read()),
+        "distinct_counts": partial(_on_silver, _distinct_counts),
+        "totals_by_owner": partial(_on_silver, _totals_by_owner),
+        "bands_by_range": partial(_on_silver, _bands_by_range),
         **{analysis.__name__: partial(_on_bronze, analysis) for analysis in _BRONZE_ANALYSES},
         **{analysis.__name__: partial(_on_silver, analysis) for analysis in _SILVER_ANALYSES},
         **{audit.__name__: partial(_on_star, audit) for audit in _STAR_AUDITS},
@@ -114,3 +117,15 @@ def _on_star(audit: Callable, lake: Lake) -> DataFrame:
 def _in_sql(name: str, lake: Lake) -> DataFrame:
     gold = Catalog(lake.spark, lake.gold_folder).tables
     return reports.run_report(lake.spark, name, gold | reports.silver_tables(lake.silver().read()))
+
+
+def _distinct_counts(silver: DataFrame) -> DataFrame:
+    return census.distinct_counts(census.monthly_sketches(silver))
+
+
+def _totals_by_owner(silver: DataFrame) -> DataFrame:
+    return master_data.totals_by_owner(silver, master_data.provider_history(silver))
+
+
+def _bands_by_range(silver: DataFrame) -> DataFrame:
+    return reports.bands_by_range(silver, silver.sparkSession.sql(reports.SPEED_RANGES))

@@ -3,10 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def shuffle_width(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, for steps that must not be coalesced."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The partitions for a step that is never coalesced: as configured, or else one per core."""
+    spark = rows.sparkSession
+    configured = spark.conf.get(SHUFFLE_PARTITIONS, None)
+    return int(configured or spark.sparkContext.defaultParallelism)
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

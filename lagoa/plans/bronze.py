@@ -108,7 +108,8 @@ def load_bronze(
     bronze = lake.bronze()
     actions = [partial(_warn_of_rejected_files, lake)]
     if strict:
-        well_formed = F.array_size("fields") == F.col("width")
+        # From plain equality Spark would infer a filter on `width` that decodes each file again.
+        well_formed = F.array_size("fields").eqNullSafe(F.col("width"))
         malformed = _with_place_in_file(lines.where(~well_formed), files)
         actions.append(partial(lake.quarantine(MALFORMED_LINES).overwrite, malformed, notes=notes))
         lines = lines.where(well_formed)

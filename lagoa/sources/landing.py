@@ -17,7 +17,7 @@ from lagoa.sources.filesystem import Folder
 from lagoa.sources.listing import list_files
 from lagoa.sources.task_io import map_files, task_filesystem, write_file
 
-PIECE_BYTES = 8 * 1024 * 1024
+PIECE_BYTES = 4 * 1024 * 1024
 TASK_BYTES = 256 * 1024 * 1024
 
 _PIECE = pa.schema(

@@ -16,7 +16,7 @@ from lagoa.session import run_together
 from lagoa.sources.datasets import REPORT_SCHEMA, open_dataset
 from lagoa.sources.landing import LandedFiles, only_reports
 from lagoa.sources.tables import Table
-from lagoa.streaming.runtime import BATCH_BYTES, append_once, backfill, persisted, start
+from lagoa.streaming.runtime import FOLDER_OPTIONS, append_once, backfill, persisted, start
 
 _STREAM = "append_files"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -24,9 +24,7 @@ _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """The files of up to 2 GB that appear anywhere below a landing folder, as a stream."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-    files = reader.load(folder, recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES)
-    return files.select(
+    return spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **FOLDER_OPTIONS).select(
         F.xxhash64("path").alias("file_id"), F.col("path").alias("file_path"), "content"
     )
 

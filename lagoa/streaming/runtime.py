@@ -9,13 +9,20 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from lagoa.operators.joins import join_null_safe
+from lagoa.operators.spreading import SHUFFLE_PARTITIONS, shuffle_width
 from lagoa.plans.lake import Lake
 from lagoa.session import scoped_defaults
 from lagoa.sources.filesystem import Folder
 from lagoa.sources.tables import Partition, Table, partitions_of
 from lagoa.sources.workspace import work_folder
 
-BATCH_BYTES = 256 * 1024**3
+FOLDER_OPTIONS = {
+    "recursiveFileLookup": True,
+    "maxBytesPerTrigger": 256 * 1024**3,
+    # A moved file keeps its old time, and Spark would skip it if that lay over a week back.
+    "maxFileAge": "36500d",
+}
+
 BACKFILL_BATCHES = 3
 
 # A stream frees the data of its own earlier batches, but gives readers this many batches to finish.
@@ -33,8 +40,7 @@ STATE_DEFAULTS = {
 
 def read_inbox(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The Parquet files that appear anywhere below a folder, as a stream of bounded batches."""
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.load(folder, "parquet", schema, **FOLDER_OPTIONS)
 
 
 def start(
@@ -116,11 +122,12 @@ def backfill(
     inbox.create()
     arrivals = read_inbox(spark, inbox.path, history.schema)
     queue = sorted(waiting.subfolders(), key=lambda name: int(name.partition("=")[2]))
-    for period in queue:
-        folder.rename(f"waiting/{period}", f"inbox/{period}")
-        stream(arrivals).awaitTermination()
-    if not queue:
-        stream(arrivals).awaitTermination()
+    with scoped_defaults(spark, {SHUFFLE_PARTITIONS: str(shuffle_width(history))}):
+        for period in queue:
+            folder.rename(f"waiting/{period}", f"inbox/{period}")
+            stream(arrivals).awaitTermination()
+        if not queue:
+            stream(arrivals).awaitTermination()
 
 
 def _period(history: DataFrame, arrival: str, count: int) -> Column:

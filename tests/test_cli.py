@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 
 import pyarrow.parquet as pq
 import pytest
@@ -78,6 +79,8 @@ def test_a_landing_folder_is_followed_and_bronze_compacted(spark, run, lake, tmp
     (landing / report_name("Total")).write_bytes(report_file(line(mes=9)))
     for month, folder in ((1, landing), (2, landing / "later")):
         (folder / report_name(2024)).write_bytes(report_file(line(mes=month)))
+        # The file that arrives second carries a time from years before the first.
+        os.utime(folder / report_name(2024), (0, 1_700_000_000 // month))
         run("stream", "landing", landing)
     run("compact", "bronze", lake.bronze().name)
     run("stream", "landing", landing)
