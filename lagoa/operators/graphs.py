@@ -11,19 +11,21 @@ from lagoa.operators.joins import join_null_safe
 from lagoa.sources.workspace import materialize
 
 STEPS_PER_CHECKPOINT = 5
+ORDERED_STEPS = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """The `component` of each `node` that undirected edges (a, b) link to some other node.
 
-    Every node merges into whichever of itself and its neighbours hashes lowest, with a new hash
-    each time. That shrinks any graph by a constant factor per step, however long its chains
-    (randomised contraction; Bögeholz, Brand and Todor, 2020).
+    Every node merges into the lowest of itself and its neighbours. Two steps go by the nodes' own
+    order, which finishes cliques and stars. The later ones go by a new hash each, which shrinks any
+    graph by a constant factor per step, however long its chains (randomised contraction; Bögeholz,
+    Brand and Todor, 2020).
     """
     merges: list[DataFrame] = []
     edges = _stored_links(edges)
     while not edges.isEmpty():
-        merge = _lowest_neighbours(edges, seed=len(merges))
+        merge = _lowest_neighbours(edges, step=len(merges))
         merges.append(merge)
         for end in ("a", "b"):
             joined = join_null_safe(edges, merge.withColumnRenamed("node", end), [end])
@@ -100,10 +102,14 @@ def _stored_links(edges: DataFrame) -> DataFrame:
     return materialize(ordered.where(F.col("a") != F.col("b")).distinct(), "links")
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    ranks = (F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("id")) for end in ("a", "b"))
+def _lowest_neighbours(edges: DataFrame, step: int) -> DataFrame:
+    def rank(end: str) -> Column:
+        shuffled = F.xxhash64(F.lit(step), end) if step >= ORDERED_STEPS else F.lit(0)
+        return F.struct(shuffled.alias("shuffled"), F.col(end).alias("id"))
+
+    lower = F.least(rank("a"), rank("b"))
     return (
-        edges.select(F.least(*ranks).alias("lower"), F.explode(F.array("a", "b")).alias("node"))
+        edges.select(lower.alias("lower"), F.explode(F.array("a", "b")).alias("node"))
         .groupBy("node")
         .agg(F.min("lower")["id"].alias("component"))
     )

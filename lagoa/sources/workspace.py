@@ -4,8 +4,12 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lagoa.session import scoped_defaults
 from lagoa.sources.filesystem import Folder
 
+# Once rows are stored, nothing reads the shuffles that led to them, so their disk is freed at once.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -24,13 +28,14 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_folder(spark)).create_scratch(f"lagoa-{label}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute `rows` once into the shared scratch space and continue from there.
 
     This cuts lineage, survives lost executors, and tells Spark the real size of the rows, so
-    that it broadcasts them only when they are in fact small.
+    that it broadcasts them only when they are in fact small. `options` go to the Parquet writer.
     """
     spark = rows.sparkSession
     path = work_folder(spark, label)
-    rows.write.mode("append").parquet(path)
+    with scoped_defaults(spark, _FREE_SHUFFLES):
+        rows.write.mode("append").options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
