@@ -1,15 +1,13 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lagoa.session import scoped_defaults
 from lagoa.sources.filesystem import Folder
 
-# Once rows are stored, nothing reads the shuffles that led to them, so their disk is freed at once.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -28,6 +26,11 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_folder(spark)).create_scratch(f"lagoa-{label}")
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within the block, a write frees its shuffle files as it ends: nothing will read them again."""
+    return scoped_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """Compute `rows` once into the shared scratch space and continue from there.
 
@@ -36,6 +39,6 @@ def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, label)
-    with scoped_defaults(spark, _FREE_SHUFFLES):
+    with freeing_shuffles(spark):
         rows.write.mode("append").options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
