@@ -8,7 +8,7 @@ from lagoa.functions.keys import all_filled
 from lagoa.functions.months import CALENDAR_MONTHS, month_index
 from lagoa.model import NO_ECONOMIC_GROUP
 from lagoa.operators.graphs import bipartite_page_rank, connected_components, follow_chains
-from lagoa.operators.joins import join_null_safe
+from lagoa.operators.joins import join_null_safe, join_tiled
 from lagoa.operators.ranking import first_per_key
 from lagoa.plans.silver import bronze_rows, dated, in_service, silver_rows
 from lagoa.sources.workspace import materialize
@@ -56,15 +56,15 @@ def succession_chains(silver: DataFrame) -> DataFrame:
         "memberships",
     )
     last_months = memberships.groupBy(_GROUP).agg(F.max("month").alias("month"))
-    month_after = memberships.select(
-        "cnpj", (F.col("month") - 1).alias("month"), F.col(_GROUP).alias("successor")
-    )
-    moves = (
-        join_null_safe(memberships, last_months, [_GROUP, "month"], "left_semi")
-        .join(month_after, ["cnpj", "month"])
-        .groupBy(_GROUP, "successor")
-        .count()
-    )
+
+    def provider_in(month: Column) -> Column:
+        return F.struct("cnpj", month.alias("month")).alias("provider_month")
+
+    leaving = join_null_safe(memberships, last_months, [_GROUP, "month"], "left_semi")
+    leaving = leaving.select(provider_in(F.col("month") + 1), _GROUP)
+    arriving = memberships.select(provider_in(F.col("month")), F.col(_GROUP).alias("successor"))
+    moves = join_tiled(leaving, arriving, "provider_month", tile_by=_GROUP)
+    moves = moves.groupBy(_GROUP, "successor").count()
     successors = first_per_key(moves, [_GROUP], [F.desc("count"), "successor"])
     links = last_months.join(successors, _GROUP, "left").select(_GROUP, "successor")
     chains = follow_chains(links, _GROUP, "successor", max_hops=CALENDAR_MONTHS)

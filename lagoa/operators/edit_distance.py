@@ -1,111 +1,62 @@
 """All pairs of texts within two edits of each other: exact, over the whole texts.
 
-Two edits leave one third of the longer text intact, and close to its place in the other (Pass-Join;
-Li, Deng, Wang and Feng, 2011). So each text signs its thirds as an *owner*, and as a *seeker* the
-few parts that could be another's third. Only owners and seekers of one signature are compared.
-
-A third such as " telecom ltda" is shared by a crowd, which must not be compared pair by pair.
-Cutting the shared third out of two texts keeps them within two edits, so the crowd signs the thirds
-of its `rest`, and so on. That ends when a signature has few owners, or when their rest is down to
-two characters and every pair is a match.
+An edit destroys at most three of a text's trigrams, so two close texts each have at most six that
+the other lacks. With all trigrams in one order, they must therefore share two of their first eight
+(Wang, Li and Feng, 2012). Each text signs the 28 pairs of its eight rarest trigrams, and only texts
+with a signature in common are compared. An ending such as " telecom ltda" is frequent, and so signs
+only where a name has little else.
 """
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagoa.operators.joins import join_null_safe
-from lagoa.operators.profile import union_all
-from lagoa.operators.spreading import spread
+from lagoa.operators.joins import join_null_safe, join_tiled
 from lagoa.sources.workspace import materialize
 
 MAX_DISTANCE = 2
 
-# A signature is crowded with more owners than this for each character of their rest.
-OWNERS_PER_CHARACTER = 8
+_GRAM = 3
+_SIGNING_GRAMS = _GRAM * MAX_DISTANCE + 2
 
-# The parts that a text signs, as (the owner's extra length, third, shift of its place).
-_OWN_THIRDS = [(0, third, 0) for third in range(3)]
-_POSSIBLE_THIRDS = [
-    (extra, third, shift)
-    for extra in range(MAX_DISTANCE + 1)
-    for third in range(3)
-    for shift in range(-third, third + 1)
-    if abs(extra + shift) <= MAX_DISTANCE - third
-]
 
-
-def close_texts(texts: DataFrame, owners_per_character: float = OWNERS_PER_CHARACTER) -> DataFrame:
+def close_texts(texts: DataFrame) -> DataFrame:
     """The pairs `text_a` < `text_b`, with their `distance`, among distinct values of `text`."""
-    texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()), "texts")
-    unsettled = texts.select(
-        "id",
-        F.explode(F.lit([True, False])).alias("owner"),
-        F.lit(0).cast("bigint").alias("signature"),
-        F.col("text").alias("rest"),
-    )
-    candidates = []
-    while True:
-        signed = materialize(_sign_thirds(spread(unsettled, "id", "signature")), "signatures")
-        crowded = _crowded(signed, owners_per_character)
-        if crowded.isEmpty():
-            candidates.append(_close_rests(signed))
-            return _measured(union_all(candidates).distinct(), texts)
-        candidates.append(_close_rests(join_null_safe(signed, crowded, ["signature"], "left_anti")))
-        unsettled = join_null_safe(signed, crowded, ["signature"], "left_semi").distinct()
-
-
-def _sign_thirds(rows: DataFrame) -> DataFrame:
-    own, possible = (
-        F.expr(f"array({', '.join(f'array{place}' for place in places)})")
-        for places in (_OWN_THIRDS, _POSSIBLE_THIRDS)
-    )
-    extra, third, shift = (F.col("place")[index] for index in range(3))
-    owner_length = F.col("length") + extra
-    start, stop = ((owner_length * bound / 3).cast("int") for bound in (third, third + 1))
-    at, size = F.col("at"), F.col("size")
-    signature = F.xxhash64("signature", owner_length, third, F.substring("rest", at, size))
+    signed = materialize(signatures(texts), "signatures")
+    a, b = F.col("text_a"), F.col("text_b")
+    left, right = (signed.toDF("signature", f"text_{side}", f"length_{side}") for side in "ab")
+    distance = F.levenshtein(a, b, MAX_DISTANCE)
+    possible = (F.abs(F.col("length_a") - F.col("length_b")) <= MAX_DISTANCE) & (a < b)
     return (
-        rows.withColumn("length", F.length("rest"))
-        .withColumn("place", F.explode(F.when(F.col("owner"), own).otherwise(possible)))
-        .withColumns({"at": start + shift + 1, "size": stop - start})
-        .where((at >= 1) & (at + size - 1 <= F.col("length")))
-        .select(
-            "id",
-            "owner",
-            signature.alias("signature"),
-            F.overlay("rest", F.lit(""), at, size).alias("rest"),
-        )
+        join_tiled(left, right, "signature", tile_by="text_a")
+        .where(possible & (distance >= 0))
+        .select(a, b)
+        .distinct()
+        .withColumn("distance", distance)
     )
 
 
-def _crowded(signed: DataFrame, owners_per_character: float) -> DataFrame:
-    length = F.length("rest")
-    return (
-        signed.where(F.col("owner") & (length > MAX_DISTANCE))
-        .groupBy("signature")
-        .agg((F.count("*") > F.max(length) * owners_per_character).alias("crowded"))
-        .where("crowded")
-    )
-
-
-def _close_rests(signed: DataFrame) -> DataFrame:
-    seekers = signed.where(~F.col("owner")).select(
-        "signature", F.col("id").alias("other_id"), F.col("rest").alias("other_rest")
+def signatures(texts: DataFrame) -> DataFrame:
+    """Up to 28 rows of (signature, text, length) for each text."""
+    texts = materialize(texts.select(F.monotonically_increasing_id().alias("id"), "text"), "texts")
+    margin = F.lit("\0" * (_GRAM - 1))
+    padded = texts.select("id", F.concat(margin, "text", margin).alias("text"))
+    starts = F.sequence(F.lit(1), F.length("text") - _GRAM + 1)
+    own = F.array_distinct(F.transform(starts, lambda start: F.substring("text", start, _GRAM)))
+    grams = padded.select("id", F.explode(own).alias("gram"))
+    ranked = join_null_safe(grams, grams.groupBy("gram").count(), ["gram"])
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"]
+    # Two fillers that all texts have, last in the order, let very short texts meet too.
+    signing = F.slice(F.concat(rarest_first, F.lit(["1", "2"])), 1, _SIGNING_GRAMS)
+    pairs = (
+        f"if(size(grams) > {second}, xxhash64(grams[{first}], grams[{second}]), NULL)"
+        for first, second in combinations(range(_SIGNING_GRAMS), 2)
     )
-    close = F.levenshtein("rest", "other_rest", MAX_DISTANCE) >= 0
+    signature = F.explode(F.array_compact(F.expr(f"array({', '.join(pairs)})")))
     return (
-        signed.where("owner")
-        .join(seekers, "signature")
-        .where((F.col("id") != F.col("other_id")) & close)
-        .select(F.least("id", "other_id").alias("id_a"), F.greatest("id", "other_id").alias("id_b"))
+        ranked.groupBy("id")
+        .agg(signing.alias("grams"))
+        .join(texts, "id")
+        .select(signature.alias("signature"), "text", F.length("text").alias("length"))
     )
-
-
-def _measured(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    for side in ("a", "b"):
-        pairs = pairs.join(texts.select("id", "text").toDF(f"id_{side}", side), f"id_{side}")
-    return pairs.select(
-        F.least("a", "b").alias("text_a"),
-        F.greatest("a", "b").alias("text_b"),
-        F.levenshtein("a", "b", MAX_DISTANCE).alias("distance"),
-    ).where(F.col("distance") >= 0)

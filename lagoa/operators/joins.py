@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagoa.operators.spreading import shuffle_width, spread
+from lagoa.sources.workspace import materialize
 
 ROWS_PER_TILE = 256
-VALUES_PER_BLOCK = 1024
 
 
 def join_null_safe(
@@ -77,23 +77,19 @@ def join_ranges(
 def fill_grid(cells: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Add a row of nulls for each combination of occurring axis values that `cells` lacks.
 
-    The longest axis stays distributed. Each other axis is packed into blocks of about
-    `VALUES_PER_BLOCK` values, which grid rows fetch by number and unpack. `cells` has no null on
-    an axis and is read several times, so it should be stored.
+    The first axis should be the longest. It is spread over all tasks and crossed with the stored
+    combinations of the others, which Spark broadcasts only if they are small. `cells` has no null
+    on an axis and is read several times, so it should be stored.
     """
-    lengths = cells.agg(*(F.count_distinct(axis).alias(axis) for axis in axes)).first()
-    longest, *others = sorted(axes, key=lambda axis: -lengths[axis])
-    grid = spread(cells.select(longest).distinct(), longest)
-    for axis in others:
-        count = lengths[axis] // VALUES_PER_BLOCK + 1
-        blocks = cells.groupBy(F.pmod(F.hash(axis), F.lit(count)).alias("_block")).agg(
-            F.collect_set(axis).alias("_values")
-        )
-        numbered = grid.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(count - 1))))
-        grid = join_null_safe(numbered, blocks, ["_block"]).select(
-            *grid.columns, F.explode("_values").alias(axis)
-        )
-    return grid.join(cells, list(axes), "left")
+    return _combinations(cells, axes).join(cells, list(axes), "left")
+
+
+def _combinations(cells: DataFrame, axes: Sequence[str]) -> DataFrame:
+    values = cells.select(axes[0]).distinct()
+    if len(axes) == 1:
+        return values
+    others = _combinations(cells, axes[1:]).hint("rebalance")
+    return spread(values, axes[0]).crossJoin(materialize(others, "axes"))
 
 
 def _magnitude(number: Column) -> Column:

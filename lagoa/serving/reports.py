@@ -56,13 +56,13 @@ def silver_tables(silver: DataFrame) -> dict[str, DataFrame]:
 
 def coverage_grid(silver: DataFrame) -> DataFrame:
     """Providers and access months for every year, municipality and medium; 0 where unserved."""
-    axes = ["ano", "codigo_ibge", "meio_de_acesso"]
     served = (
         dated(silver, "codigo_ibge", "meio_de_acesso")
-        .groupBy(*axes)
+        .groupBy("ano", "codigo_ibge", "meio_de_acesso")
         .agg(F.count_distinct("cnpj").alias("providers"), F.sum("acessos").alias("access_months"))
     )
-    return fill_grid(materialize(served, "cells"), axes).fillna(0, ["providers", "access_months"])
+    grid = fill_grid(materialize(served, "cells"), ["codigo_ibge", "meio_de_acesso", "ano"])
+    return grid.select(served.columns).fillna(0, ["providers", "access_months"])
 
 
 def bands_by_range(silver: DataFrame, ranges: DataFrame) -> DataFrame:

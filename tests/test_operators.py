@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lagoa.operators import graphs, joins
-from lagoa.operators.edit_distance import close_texts
+from lagoa.operators.edit_distance import close_texts, signatures
 from lagoa.operators.logistic import fit_logistic
 from lagoa.operators.quantiles import weighted_percentiles
 from lagoa.operators.sequences import join_as_of, runs
@@ -23,26 +23,33 @@ def mutated(chance, text, alphabet):
     return text
 
 
-@pytest.mark.parametrize(("seed", "owners_per_character"), [(3, 0.4), (8, 2), (32, 8)])
-def test_close_texts_finds_every_pair(spark, seed, owners_per_character):
+@pytest.mark.parametrize("seed", [3, 8, 32])
+def test_close_texts_finds_every_pair(spark, seed):
     chance, alphabet = random.Random(seed), "abç😀"
     stems = ["".join(chance.choices(alphabet, k=length)) for length in (2, 4, 8, 9, 32, 33, 35, 90)]
     texts = {mutated(chance, stem, alphabet) for stem in stems for _ in range(15)}
-    # So many texts share the first third that they count as a crowd.
     texts |= {"same" + "".join(chance.choices(alphabet[:2], k=8)) for _ in range(200)}
     texts |= {mutated(chance, "sameabababab", alphabet) for _ in range(40)}
     pairs = itertools.combinations(sorted(texts), 2)
     expected = [(a, b, distance) for a, b in pairs if (distance := edit_distance(a, b)) <= 2]
     rows = frame(spark, [(text,) for text in texts], "text string")
-    assert_same_rows(close_texts(rows, owners_per_character), expected)
+    assert_same_rows(close_texts(rows), expected)
 
 
-def test_close_texts_refines_crowds_down_to_the_last_characters(spark):
+def test_close_texts_finds_every_pair_of_very_short_texts(spark):
     texts = ["".join(letters) for n in range(7) for letters in itertools.product("ab", repeat=n)]
     pairs = itertools.combinations(sorted(texts), 2)
     expected = [(a, b, distance) for a, b in pairs if (distance := edit_distance(a, b)) <= 2]
     rows = frame(spark, [(text,) for text in texts], "text string")
-    assert_same_rows(close_texts(rows, owners_per_character=0), expected)
+    assert_same_rows(close_texts(rows), expected)
+
+
+def test_a_shared_ending_neither_multiplies_nor_crowds_signatures(spark):
+    chance = random.Random(0)
+    stems = {"".join(chance.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(10_000)}
+    signed = signatures(frame(spark, [(f"{stem} telecom ltda",) for stem in stems], "text string"))
+    rows, largest = signed.groupBy("signature").count().agg(F.sum("count"), F.max("count")).first()
+    assert rows == 28 * len(stems) and largest < 20
 
 
 @pytest.mark.parametrize("seed", [1, 2])
@@ -134,8 +141,7 @@ def test_ranges_may_overlap_be_negative_or_be_infinite(spark):
     assert_same_rows(joins.join_ranges(rows, table, "x", "low", "high"), expected)
 
 
-def test_a_grid_is_complete_when_axes_span_several_blocks(spark, monkeypatch):
-    monkeypatch.setattr(joins, "VALUES_PER_BLOCK", 2)
+def test_a_grid_is_complete(spark):
     cells = {(n % 3, n % 7, n % 5): n for n in range(12)}
     rows = frame(spark, [(*at, n) for at, n in cells.items()], "a int, b int, c int, n int")
     expected = [(*at, cells.get(at)) for at in itertools.product(range(3), range(7), range(5))]
