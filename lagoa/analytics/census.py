@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from lagoa.analytics.holdings import OPERATION
 from lagoa.plans.lake import Lake
 from lagoa.plans.silver import bronze_rows, dated, silver_rows
+from lagoa.session import scoped_defaults
+from lagoa.sources.tables import Table
 
 PROVIDER_SKETCHES = "provider_sketches"
 
 # 2**14 registers: a sketch of at most 16 KB, with a standard error of 0.8 percent.
 SKETCH_BITS = 14
 
+# Past so many groups a task sorts its rows instead of updating sketches in place. These hold
+# 27 states for twelve years in 128 MB at most.
+_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 HEAVY_PERCENT = 1
 
 _COUNTED = {"providers": ("cnpj",), "operations": OPERATION}
@@ -19,9 +25,7 @@ _COUNTED = {"providers": ("cnpj",), "operations": OPERATION}
 
 def monthly_sketches(silver: DataFrame) -> DataFrame:
     """HyperLogLog sketches of the providers and of the operations, per state and month."""
-    # Sketches are aggregated by sorting once a task has seen many groups, so repeats are first
-    # removed by the much cheaper hash aggregation.
-    operations = dated(silver, "uf", *OPERATION).select("uf", "ano", "mes", *OPERATION).distinct()
+    operations = dated(silver, "uf", *OPERATION)
     return operations.groupBy("uf", "ano", "mes").agg(
         *(
             F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS).alias(name)
@@ -30,6 +34,12 @@ def monthly_sketches(silver: DataFrame) -> DataFrame:
     )
 
 
+def store_sketches(table: Table, silver: DataFrame) -> DataFrame:
+    """Write and return the `monthly_sketches`. Tasks sketch their rows, so no row is shuffled."""
+    with scoped_defaults(silver.sparkSession, _SKETCHES_IN_MEMORY):
+        return table.overwrite(monthly_sketches(silver)).read()
+
+
 def distinct_counts(sketches: DataFrame) -> DataFrame:
     """Estimates per state for each month, each year and all time, from the sketches alone."""
     periods = [["uf", "ano", "mes"], ["uf", "ano"], ["uf"]]
@@ -53,7 +63,7 @@ def heavy_providers(rows: DataFrame, percent: float = HEAVY_PERCENT) -> DataFram
 def approx_distinct_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store monthly sketches and estimate distinct providers and operations from them."""
     table = Lake.scratch(spark).control(PROVIDER_SKETCHES)
-    return distinct_counts(table.overwrite(monthly_sketches(silver_rows(spark, data_dir))).read())
+    return distinct_counts(store_sketches(table, silver_rows(spark, data_dir)))
 
 
 def approx_heavy_providers(spark: SparkSession, data_dir: str) -> DataFrame:

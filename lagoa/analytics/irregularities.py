@@ -8,8 +8,7 @@ from lagoa.functions.arrays import median
 from lagoa.functions.months import key_of_index
 from lagoa.functions.numbers import sum_or_zero
 from lagoa.plans.deliveries import feed_rows
-from lagoa.plans.silver import dated, silver_rows
-from lagoa.sources.workspace import materialize
+from lagoa.plans.silver import dated, in_service, silver_rows
 
 BASELINE_MONTHS = 6
 MIN_BASELINE_REPORTS = 3
@@ -69,10 +68,9 @@ def awaited_reports(silver: DataFrame, feed: DataFrame) -> DataFrame:
     `missing_acessos` is what it had in those for which the feed holds no line yet, and so tells
     how far the new month's totals fall short.
     """
-    held = materialize(holdings(silver), "holdings")
-    expected = held.where(F.col("month") == held.select(F.max("month")).scalar()).select(
-        *OPERATION, key_of_index(F.col("month") + 1).alias("sk_tempo"), "total"
-    )
+    latest = in_service(dated(silver, *OPERATION)).agg(F.max("sk_tempo")).first()[0]
+    held = holdings(silver).where(F.col("sk_tempo") == F.lit(latest))
+    expected = held.select(*OPERATION, key_of_index(F.col("month") + 1).alias("sk_tempo"), "total")
     delivered = dated(feed, *OPERATION).groupBy(*OPERATION, "sk_tempo").count()
     missing = F.isnull("count")
     return (

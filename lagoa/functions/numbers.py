@@ -4,6 +4,7 @@ Spark copies an expression into every filter that tests it, so the readers name
 only once.
 """
 
+import math
 import re
 import string
 
@@ -35,23 +36,13 @@ def parse_decimal_comma(text: Column, thousands_separator: str | None = None) ->
     """
     if thousands_separator:
         text = _ungrouped(text, thousands_separator)
-    number = F.replace(text, F.lit(","), F.lit(".")).cast("float")
-    return finite(F.when(text.rlike(_DECIMAL), number))
+    number = F.replace(text, F.lit(","), F.lit(".")).try_cast("float")
+    return F.when(text.rlike(_DECIMAL), finite(number))
 
 
 def finite(number: Column) -> Column:
     """The number, or null in place of NaN and the infinities."""
-    # Dividing by infinity leaves a finite number as its own remainder, and any other as NaN.
-    return F.nanvl(number % F.expr("float('infinity')"), F.lit(None))
-
-
-def round_half_up(number: Column, digits: int) -> Column:
-    """Spark's `round` as a double. Only ties and huge values take its detour through text."""
-    scaled = number * 10.0**digits
-    nearest = F.rint(scaled)
-    clear = F.abs(scaled - nearest) + F.abs(scaled) * 1e-12 < 0.5
-    # Adding 0.0 drops the sign of a zero, as `round` does.
-    return F.when(clear, nearest / 10.0**digits + 0.0).otherwise(F.round(number, digits))
+    return F.when(F.abs(number) < math.inf, number)
 
 
 def clamp(number: Column, lowest: float, highest: float) -> Column:

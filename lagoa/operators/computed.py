@@ -10,6 +10,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_COSTLY = "costly"
+
 
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like `withColumns`, but later filters test the new columns instead of recomputing them."""
@@ -18,6 +20,16 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows
 
 
+def mark_costly(rows: DataFrame, column: str) -> DataFrame:
+    """Note in a `column` that these rows are computed on the fly. A stored table drops the note."""
+    return rows.withMetadata(column, {_COSTLY: True})
+
+
 def where_computed(rows: DataFrame, condition: Column) -> DataFrame:
-    """Like `where`, but tested on the columns once they have been computed."""
+    """Like `where`, but rows marked as costly are tested once their columns have been computed.
+
+    For other rows it is a plain filter, which reaches the scan.
+    """
+    if not any(_COSTLY in field.metadata for field in rows.schema):
+        return rows.where(condition)
     return with_computed(rows, {"_kept": condition}).where("_kept").drop("_kept")

@@ -47,21 +47,15 @@ def key_conflicts(star: Star, silver: DataFrame, members: Members) -> DataFrame:
 
 
 def orphans(star: Star, silver: DataFrame, members: Members) -> DataFrame:
-    """What each null or unmatched key costs the fact. Only the orphaned rows are grouped."""
-    names = [dimension.name for dimension in star.dimensions]
-    groups = (
-        with_matches(star, star.with_keys(silver), members)
-        .where(F.array_contains(F.array(*names), 0))
-        .groupBy(*star.grain, *names)
-        .agg(F.count("*").alias("silver_rows"), F.sum("acessos").alias("acessos"))
-    )
+    """What each null or unmatched key costs the fact. Rows are grouped before any join."""
+    measures = {"silver_rows": F.count("*"), "acessos": F.sum("acessos")}
+    groups = with_matches(star, star.groups(silver, measures=measures), members)
     keys = (
         F.struct(*_labelled_key(dimension), F.col(dimension.name).alias("matches"))
         for dimension in star.dimensions
     )
     return (
-        star.with_keys(groups)
-        .select(F.inline(F.array(*keys)), "silver_rows", "acessos")
+        groups.select(F.inline(F.array(*keys)), "silver_rows", "acessos")
         .where(F.col("matches") == 0)
         .groupBy("dimension", "key_value")
         .agg(

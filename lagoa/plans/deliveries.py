@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lagoa.functions.keys import all_filled
 from lagoa.functions.numbers import sum_or_zero
 from lagoa.model import PLAN_KEY, SILVER_COLUMNS, SLICE_KEY
+from lagoa.operators.computed import mark_costly
 from lagoa.operators.joins import join_null_safe
 from lagoa.operators.ranking import first_per_key
 from lagoa.plans.lake import MONTH, Lake
@@ -117,7 +118,7 @@ def _set_aside(quarantine: Table, lines: DataFrame) -> None:
 
 def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines, typed like silver rows."""
-    return conform(open_dataset(spark, data_dir, "acessos_feed"))
+    return mark_costly(conform(open_dataset(spark, data_dir, "acessos_feed")), "ano")
 
 
 def monthly_lake(spark: SparkSession, data_dir: str) -> Lake:

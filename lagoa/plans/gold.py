@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lagoa.functions.keys import hash_key, year_month_key
 from lagoa.functions.months import half_year, quarter
-from lagoa.functions.numbers import round_half_up
 from lagoa.model import PROVIDER_ATTRIBUTES, SILVER_COLUMNS
 from lagoa.operators.star import Dimension, Star, write_dimensions, write_fact
 from lagoa.plans.lake import Lake
@@ -68,9 +67,9 @@ def access_star() -> Star:
         columns=[*(dimension.key for dimension in dimensions), "tipo_pessoa", "tipo_produto"],
         measures={
             "total_acessos": F.sum("acessos"),
-            "velocidade_media": round_half_up(F.avg("velocidade"), 2),
-            "velocidade_minima": round_half_up(F.min("velocidade"), 2).cast("float"),
-            "velocidade_maxima": round_half_up(F.max("velocidade"), 2).cast("float"),
+            "velocidade_media": F.round(F.avg("velocidade"), 2),
+            "velocidade_minima": F.round(F.min("velocidade"), 2),
+            "velocidade_maxima": F.round(F.max("velocidade"), 2),
         },
     )
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from lagoa.functions.numbers import has_fraction, parse_decimal_comma, parse_int
 from lagoa.model import PLAN_KEY
-from lagoa.operators.joins import join_null_safe
 from lagoa.operators.profile import profile_text_columns
 from lagoa.plans.silver import bronze_rows, silver_rows
 
@@ -29,20 +28,15 @@ def cast_losses(bronze: DataFrame) -> DataFrame:
 
 
 def repeated_plans(silver: DataFrame) -> DataFrame:
-    """The plans with several lines in a month. One distinct count means plain copies.
-
-    Nearly all plans have one line. Those are ruled out by counting 8-byte hashes, so that only
-    the rest goes through the two shuffles of whole keys that an exact distinct count takes.
-    """
-    lines = silver.withColumn("plan_hash", F.xxhash64(*PLAN_KEY))
-    shared = lines.groupBy("plan_hash").count().where(F.col("count") > 1)
+    """The plans with several lines in a month. One distinct count means plain copies."""
     return (
-        join_null_safe(lines, shared, ["plan_hash"], "left_semi")
+        silver.groupBy(*PLAN_KEY, "acessos")
+        .count()
         .groupBy(*PLAN_KEY)
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("acessos").alias("distinct_counts"),
-            F.sum("acessos").alias("total_acessos"),
+            F.sum("count").alias("row_count"),
+            F.count("acessos").alias("distinct_counts"),
+            F.sum(F.col("acessos") * F.col("count")).alias("total_acessos"),
             F.max("acessos").alias("max_acessos"),
         )
         .where(F.col("row_count") > 1)

@@ -12,7 +12,7 @@ from lagoa.functions.months import is_calendar_month, is_month, is_report_year,
 from lagoa.functions.numbers import parse_decimal_comma, parse_int
 from lagoa.functions.text import group_of, has_digits, quoted
 from lagoa.model import CNPJ_DIGITS, IBGE_DIGITS, REGION_STATES
-from lagoa.operators.computed import where_computed
+from lagoa.operators.computed import mark_costly, where_computed
 from lagoa.plans.lake import MONTH, Lake
 from lagoa.session import built_once, run_together
 from lagoa.sources.datasets import open_dataset
@@ -72,7 +72,13 @@ def with_month(rows: DataFrame) -> DataFrame:
 
 
 def dated(rows: DataFrame, *required: str) -> DataFrame:
-    """The typed rows with a real month, added as sk_tempo, and all `required` columns filled."""
+    """The typed rows with a real month, added as sk_tempo, and all `required` columns filled.
+
+    In a table laid out by month, later filters on sk_tempo skip whole partitions.
+    """
+    if MONTH in rows.columns:
+        usable = rows.where(all_filled(*required) & (F.col(MONTH) > 0))
+        return usable.withColumn("sk_tempo", F.col(MONTH))
     year, month = F.col("ano"), F.col("mes")
     usable = where_computed(rows.where(all_filled(*required)), is_calendar_month(year, month))
     return usable.withColumn("sk_tempo", month_key(year, month))
@@ -116,7 +122,7 @@ def bronze_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze dataset, conformed on the fly: a job parses only the columns that it uses."""
-    return conform(bronze_rows(spark, data_dir))
+    return mark_costly(conform(bronze_rows(spark, data_dir)), "ano")
 
 
 def silver_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,9 +156,9 @@ def overwrite_with_new_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Migrate an all-text table, at its own path, to typed rows laid out by year; sum each year."""
     table = Lake.scratch(spark).silver().overwrite(bronze_rows(spark, data_dir))
     table.overwrite(conform(table.read()), partition_by="ano")
-    table.discard_own_superseded()
     return (
-        table.read()
+        Table(spark, table.path)
+        .read()
         .groupBy("ano")
         .agg(
             F.count("*").alias("row_count"),

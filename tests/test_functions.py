@@ -60,17 +60,10 @@ def test_thousands_separators(spark):
     assert evaluate(spark, lambda x: numbers.parse_decimal_comma(x, "."), expected) == expected
 
 
-def test_rounding_goes_half_up(spark):
-    expected = {0.125: 0.13, -0.125: -0.13, 1.005: 1.01, 300.0: 300.0, None: None}
-    assert evaluate(spark, lambda x: numbers.round_half_up(x, 2), expected, "double") == expected
-
-
-@pytest.mark.parametrize("kind", ["float", "double"])
-def test_rounding_agrees_with_the_built_in_at_every_magnitude(spark, kind):
-    thousandths = (F.col("id") % 20_001 - 10_000) / 1000
-    value = (thousandths + F.pow(10.0, F.col("id") % 23) - 1).cast(kind)
-    own, built_in = numbers.round_half_up(value, 2).cast(kind), F.round(value, 2)
-    assert spark.range(460_023).where(own.cast("string") != built_in.cast("string")).isEmpty()
+def test_only_finite_numbers_stay(spark):
+    expected = {1.5: 1.5, -1e308: -1e308, float("inf"): None, float("-inf"): None, None: None}
+    assert evaluate(spark, numbers.finite, expected, "double") == expected
+    assert spark.range(1).select(numbers.finite(F.lit(float("nan")))).first()[0] is None
 
 
 def test_calendar_keys_of_impossible_months(spark):
