@@ -15,14 +15,16 @@ from pyspark.sql import DataFrame
 
 from lagoa.jobs import lake_reports, lake_streams
 from lagoa.operators.star import InvalidStar, Star, write_star
+from lagoa.plans.conformed import BrokenStar, load_conformed_star
 from lagoa.plans.deliveries import restate_slices, upsert_lines
 from lagoa.plans.gold import FACT
 from lagoa.plans.lake import LAYERS, Lake
 from lagoa.plans.load import TABLE_LAYERS, Load, NothingLanded, table_totals
 from lagoa.plans.refresh import refresh_gold
+from lagoa.plans.reload import reload_changed
 from lagoa.plans.silver import conform
 from lagoa.serving.catalog import PREVIEW_ROWS, Catalog
-from lagoa.serving.requests import answer_requests, request_results
+from lagoa.serving.requests import TIME_LIMIT_SECONDS, answer_requests, request_results
 from lagoa.serving.results import as_json, write_result
 from lagoa.serving.service import QueryService, RefusedStatement
 from lagoa.session import build_session
@@ -32,28 +34,36 @@ from lagoa.sources.tables import MissingTable, Table
 
 log = logging.getLogger("lagoa")
 
-_EXPECTED_FAILURES = (NothingLanded, MissingTable, RefusedStatement, InvalidStar, AnalysisException)
+_EXPECTED_FAILURES = (
+    NothingLanded,
+    MissingTable,
+    RefusedStatement,
+    InvalidStar,
+    BrokenStar,
+    AnalysisException,
+)
 
 
 def load(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Replace bronze, silver and gold from archives or from landed files."""
-    settings = {
-        name: getattr(options, name)
-        for name in ("load_id", "strict", "thousands_separator", "by_month", "unique_fact")
-        if getattr(options, name)
-    }
-    run = Load(lake, **settings)
+    run = Load(lake, **_load_settings(options))
     if options.landing:
         run.from_folder(options.landing, options.stop_after)
     else:
-        if options.archives:
-            archives = archives_in_folder(lake.spark, options.archives)
-        else:
-            archives = lake.spark.read.schema(ARCHIVE_SCHEMA).parquet(options.archive_table)
-        run.from_archives(archives, options.file, options.stop_after)
+        run.from_archives(_archives(lake, options), options.file, options.stop_after)
     return table_totals(lake)
 
 
+def update(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    """Like load, but unpack and parse only the reports that are new or republished."""
+    return reload_changed(lake, _archives(lake, options), **_load_settings(options))
+
+
+def conformed(lake: Lake, _: argparse.Namespace) -> None:
+    """Add to gold a second star, whose totals equal silver's under any join."""
+    load_conformed_star(lake, lake.silver().read())
+
+
 def deliver(lake: Lake, options: argparse.Namespace) -> None:
     """Merge delivered lines into silver and refresh the affected months of gold."""
     lines = conform(lake.spark.read.schema(FEED_SCHEMA).parquet(options.feed))
@@ -64,8 +74,7 @@ def deliver(lake: Lake, options: argparse.Namespace) -> None:
 
 def stream(lake: Lake, options: argparse.Namespace) -> None:
     """Follow the report files or the Parquet files of rows that arrive in a folder."""
-    read, start = lake_streams()[options.name]
-    start(lake, read(lake.spark, options.inbox), options.interval).awaitTermination()
+    lake_streams()[options.name](lake, options.inbox, options.interval).awaitTermination()
 
 
 def star(lake: Lake, options: argparse.Namespace) -> DataFrame:
@@ -86,7 +95,7 @@ def preview(lake: Lake, options: argparse.Namespace) -> DataFrame:
 
 
 def sql(lake: Lake, options: argparse.Namespace) -> DataFrame:
-    """Run one read-only query over the served tables."""
+    """Run one read-only query, SHOW TABLES or DESCRIBE over the served tables."""
     return QueryService(lake.spark, lake.gold_folder).query(options.statement)
 
 
@@ -94,7 +103,7 @@ def requests(lake: Lake, options: argparse.Namespace) -> DataFrame:
     """Answer a queue of SQL requests with their outcomes, or with their rows."""
     answer = request_results if options.rows else answer_requests
     queue = lake.spark.read.schema(REQUEST_SCHEMA).parquet(options.queue)
-    return answer(QueryService(lake.spark, lake.gold_folder), queue)
+    return answer(QueryService(lake.spark, lake.gold_folder), queue, options.time_limit)
 
 
 def report(lake: Lake, options: argparse.Namespace) -> DataFrame:
@@ -103,12 +112,12 @@ def report(lake: Lake, options: argparse.Namespace) -> DataFrame:
 
 
 def export(lake: Lake, options: argparse.Namespace) -> None:
-    """Copy the served tables to plain folders that other tools can read."""
+    """Copy the served tables to another folder, in any format."""
     Catalog(lake.spark, lake.gold_folder).export(options.folder, options.format)
 
 
 def status(lake: Lake, _: argparse.Namespace) -> DataFrame:
-    """Show each table's version, the load that wrote it, and the folders it no longer uses."""
+    """Show the load that wrote each table, and the leftover folders that nothing reads."""
     return lake.status()
 
 
@@ -117,6 +126,17 @@ def compact(lake: Lake, options: argparse.Namespace) -> None:
     lake.table(options.layer, options.table).compact()
 
 
+def _archives(lake: Lake, options: argparse.Namespace) -> DataFrame:
+    if options.archives:
+        return archives_in_folder(lake.spark, options.archives)
+    return lake.spark.read.schema(ARCHIVE_SCHEMA).parquet(options.archive_table)
+
+
+def _load_settings(options: argparse.Namespace) -> dict:
+    names = ("load_id", "strict", "thousands_separator", "by_month", "unique_fact")
+    return {name: value for name in names if (value := getattr(options, name, None))}
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lagoa", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -130,18 +150,24 @@ def build_parser() -> argparse.ArgumentParser:
         sub.set_defaults(run=run)
         return sub
 
-    sub = command(load)
-    source = sub.add_mutually_exclusive_group(required=True)
-    source.add_argument("--archives", metavar="FOLDER", help="downloaded zip archives")
-    source.add_argument("--archive-table", metavar="PARQUET", help="archives held as rows")
+    def loading(run: Callable):
+        sub = command(run)
+        sub.add_argument("--thousands-separator", metavar="CHAR", help="understand it in speeds")
+        sub.add_argument("--unique-fact", action="store_true", help="never repeat a fact group")
+        source = sub.add_mutually_exclusive_group(required=True)
+        source.add_argument("--archives", metavar="FOLDER", help="downloaded zip archives")
+        source.add_argument("--archive-table", metavar="PARQUET", help="archives held as rows")
+        return sub, source
+
+    sub, source = loading(load)
     source.add_argument("--landing", metavar="FOLDER", help="report files, already unpacked")
     sub.add_argument("--file", action="append", help="unpack only this name; may be repeated")
     sub.add_argument("--load-id", help="name the load; the same id again resumes it")
     sub.add_argument("--stop-after", choices=TABLE_LAYERS, default=FACT, metavar="TABLE")
     sub.add_argument("--strict", action="store_true", help="quarantine bad lines and rows")
-    sub.add_argument("--thousands-separator", metavar="CHAR", help="understand it in speeds")
     sub.add_argument("--by-month", action="store_true", help="lay silver out for deliveries")
-    sub.add_argument("--unique-fact", action="store_true", help="never repeat a fact group")
+    loading(update)
+    command(conformed)
 
     sub = command(deliver)
     sub.add_argument("feed", help="Parquet file or folder of delivered lines")
@@ -165,6 +191,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(requests)
     sub.add_argument("queue", help="Parquet file or folder of request_id and body")
     sub.add_argument("--rows", action="store_true", help="give the results, not their sizes")
+    sub.add_argument("--time-limit", type=float, default=TIME_LIMIT_SECONDS, metavar="SECONDS")
     names = sorted(lake_reports())
     command(report).add_argument("name", choices=names, metavar="name", help=", ".join(names))
 
@@ -183,8 +210,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session("lagoa", {"spark.ui.enabled": str(options.ui).lower()})
+    lake = Lake(spark, options.root, read_only=options.run in (report, status))
     try:
-        result = options.run(Lake(spark, options.root), options)
+        result = options.run(lake, options)
         if result is not None and options.output:
             write_result(result, options.output, options.format)
         elif result is not None:

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from lagoa.analytics import (
@@ -20,12 +20,12 @@ from lagoa.analytics import (
 )
 from lagoa.operators.profile import profile_text_columns
 from lagoa.operators.star import stored_members
-from lagoa.plans import audits, master_data, quality
+from lagoa.plans import audits, extract, master_data, quality
 from lagoa.plans.bronze import rejected_files
-from lagoa.plans.extract import ARCHIVE_MEMBERS, archive_yields, unreadable_archives
 from lagoa.plans.gold import access_star
 from lagoa.plans.lake import Lake, without_bookkeeping
 from lagoa.plans.load import table_schemas
+from lagoa.plans.reload import silver_by_file
 from lagoa.serving import reports
 from lagoa.serving.catalog import Catalog
 from lagoa.sources.datasets import FEED_SCHEMA, FILE_SCHEMA
@@ -33,8 +33,7 @@ from lagoa.streaming import feed, files
 from lagoa.streaming.runtime import read_inbox
 
 Report = Callable[[Lake], DataFrame]
-Reader = Callable[[SparkSession, str], DataFrame]
-Stream = Callable[[Lake, DataFrame, str | None], StreamingQuery]
+Stream = Callable[[Lake, str, str | None], StreamingQuery]
 
 _BRONZE_ANALYSES = (quality.cast_losses, profile_text_columns, audits.technology_keys)
 
@@ -75,8 +74,10 @@ def lake_reports() -> dict[str, Report]:
     return {
         "schemas": table_schemas,
         "rejected_files": rejected_files,
-        "unreadable_archives": unreadable_archives,
-        "archive_yields": lambda lake: archive_yields(lake.control(ARCHIVE_MEMBERS).read()),
+        "unreadable_archives": extract.unreadable_archives,
+        "unlandable_members": extract.unlandable_members,
+        "archive_yields": _archive_yields,
+        "silver_by_file": silver_by_file,
         "distinct_counts": partial(_on_silver, _distinct_counts),
         "totals_by_owner": partial(_on_silver, _totals_by_owner),
         "bands_by_range": partial(_on_silver, _bands_by_range),
@@ -87,20 +88,29 @@ def lake_reports() -> dict[str, Report]:
     }
 
 
-def lake_streams() -> dict[str, tuple[Reader, Stream]]:
-    """Every stream, with the reader of the folder that it follows."""
-    read_feed = partial(read_inbox, schema=FEED_SCHEMA)
+def lake_streams() -> dict[str, Stream]:
+    """Every stream, as a function of the lake, the folder that it follows, and its interval."""
     return {
-        "landing": (files.read_landing, partial(files.append_files, ids_repeat=False)),
-        "files": (partial(read_inbox, schema=FILE_SCHEMA), files.append_files),
-        "lines": (read_feed, feed.append_lines),
-        "totals": (read_feed, feed.track_totals),
-        "days": (read_feed, feed.monitor_days),
-        "providers": (read_feed, feed.extend_providers),
-        "revisions": (read_feed, feed.watch_revisions),
+        "landing": files.follow_landing,
+        "files": partial(_on_inbox, files.append_files, FILE_SCHEMA),
+        "lines": partial(_on_inbox, feed.append_lines, FEED_SCHEMA),
+        "totals": partial(_on_inbox, feed.track_totals, FEED_SCHEMA),
+        "days": partial(_on_inbox, feed.monitor_days, FEED_SCHEMA),
+        "providers": partial(_on_inbox, feed.extend_providers, FEED_SCHEMA),
+        "revisions": partial(_on_inbox, feed.watch_revisions, FEED_SCHEMA),
     }
 
 
+def _on_inbox(
+    stream: Callable, schema: str, lake: Lake, folder: str, interval: str | None
+) -> StreamingQuery:
+    return stream(lake, read_inbox(lake.spark, folder, schema), interval)
+
+
+def _archive_yields(lake: Lake) -> DataFrame:
+    return extract.archive_yields(lake.control(extract.ARCHIVE_MEMBERS).read())
+
+
 def _on_bronze(analysis: Callable, lake: Lake) -> DataFrame:
     return analysis(without_bookkeeping(lake.bronze().read()))
 
@@ -120,7 +130,8 @@ def _in_sql(name: str, lake: Lake) -> DataFrame:
 
 
 def _distinct_counts(silver: DataFrame) -> DataFrame:
-    return census.distinct_counts(census.monthly_sketches(silver))
+    table = Lake.scratch(silver.sparkSession).control(census.PROVIDER_SKETCHES)
+    return census.distinct_counts(census.store_sketches(table, silver))
 
 
 def _totals_by_owner(silver: DataFrame) -> DataFrame:

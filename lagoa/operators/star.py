@@ -18,6 +18,9 @@ from lagoa.sources.tables import Notes, Table
 Expression = Column | str
 TableByName = Callable[[str], Table]
 
+# The note in which a stored fact says whether it holds each group only once.
+UNIQUE = "unique"
+
 
 class InvalidStar(ValueError):
     """A specification does not fit its source."""
@@ -154,7 +157,7 @@ def write_fact(
 ) -> Table:
     """Replace the fact table, matching against the dimensions as they are stored."""
     fact = star.fact(source, stored_members(star, table), unique)
-    return table(star.name).overwrite(fact, notes=notes)
+    return table(star.name).overwrite(fact, notes={**(notes or {}), UNIQUE: unique})
 
 
 def write_star(star: Star, source: DataFrame, table: TableByName, unique: bool = False) -> Table:

@@ -13,7 +13,7 @@ from lagoa.model import HEADER_NAMES, REPORT_COLUMNS
 from lagoa.operators.joins import join_null_safe
 from lagoa.operators.spreading import fill_cores
 from lagoa.plans.extract import LANDED_FILES
-from lagoa.plans.lake import Lake
+from lagoa.plans.lake import SOURCE_FILE, Lake
 from lagoa.session import built_once, run_together
 from lagoa.sources.datasets import open_dataset
 from lagoa.sources.landing import (
@@ -31,9 +31,6 @@ log = logging.getLogger(__name__)
 FILE_LAYOUTS = "file_layouts"
 MALFORMED_LINES = "malformed_lines"
 
-# More different headers than this mean that data lines are being taken for headers.
-MAX_COLUMNS = 10_000
-
 
 def file_layouts(heads: DataFrame, header_names: Mapping[str, str] = HEADER_NAMES) -> DataFrame:
     """One row per file: its encoding, its `headers`, their column `names`, and a `status`.
@@ -48,46 +45,49 @@ def file_layouts(heads: DataFrame, header_names: Mapping[str, str] = HEADER_NAME
 def table_columns(layouts: DataFrame) -> list[str]:
     """The standard columns, then every further one that an accepted file brings."""
     names = layouts.where(F.col("status") == "ok").select(F.explode("names").alias("name"))
-    found = names.distinct().limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"the files name more than {MAX_COLUMNS} different columns")
-    return [*REPORT_COLUMNS, *sorted({row.name for row in found} - set(REPORT_COLUMNS))]
+    found = {row.name for row in names.distinct().collect()}
+    return [*REPORT_COLUMNS, *sorted(found - set(REPORT_COLUMNS))]
 
 
-def split_lines(
-    files: LandedFiles, columns: Sequence[str], header_names: Mapping[str, str] = HEADER_NAMES
-) -> DataFrame:
+def split_lines(files: LandedFiles, header_names: Mapping[str, str] = HEADER_NAMES) -> DataFrame:
     """One row per data line of the accepted files.
 
-    A row has the `line`, its `fields`, the `width` of its header, and `places`: for each of
-    `columns`, the index of its field, or -1 if the file lacks it.
+    A row has the `line`, its `fields` and the `width` of its header. `places` tells which field
+    holds each standard column, -1 if none does, and `further` which holds each other column of its
+    own file.
     """
-    places = F.transform(
-        F.lit(list(columns)), lambda name: (F.array_position("names", name) - 1).cast("int")
-    )
-    accepted = _decoded(files.pieces, header_names).select(
-        "file_id",
-        "piece",
-        places.alias("places"),
-        F.array_size("names").alias("width"),
-        F.when(F.col("status") == "ok", F.col("lines")).alias("lines"),
-    )
+
+    def place(name: Column) -> Column:
+        return (F.array_position("names", name) - 1).cast("int")
+
+    standard = F.lit(list(REPORT_COLUMNS))
+    further = F.array_except("names", standard)
+    layout = {
+        "places": F.transform(standard, place),
+        "further": F.map_from_arrays(further, F.transform(further, place)),
+        "width": F.array_size("names"),
+    }
+    accepted = F.when(F.col("status") == "ok", F.col("lines"))
     return (
-        accepted.select(
-            "file_id", "piece", "places", "width", F.posexplode_outer("lines").alias("row", "line")
-        )
+        _decoded(files.pieces, header_names)
+        .withColumns({**layout, "lines": accepted})
+        .select("file_id", "piece", *layout, F.posexplode_outer("lines").alias("row", "line"))
         .where((F.col("row") > 0) & delimited.is_data_line(F.col("line")))
         .withColumn("fields", delimited.split_fields(F.col("line")))
     )
 
 
-def as_columns(lines: DataFrame, columns: Sequence[str], keep: Sequence[Column] = ()) -> DataFrame:
-    """Split lines as named text columns, null where a field is empty or missing."""
-    values = (
-        F.expr(f"nullif(get(fields, places[{index}]), '') AS {quoted(name)}")
-        for index, name in enumerate(columns)
-    )
-    return lines.select(*keep, *values)
+def as_columns(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Split lines as named text columns, null where a field is empty or missing, and their file."""
+
+    def value(name: str) -> str:
+        if name in REPORT_COLUMNS:
+            place = f"places[{REPORT_COLUMNS.index(name)}]"
+        else:
+            place = f"further[string(X'{name.encode().hex()}')]"
+        return f"nullif(get(fields, {place}), '') AS {quoted(name)}"
+
+    return lines.selectExpr(*map(value, columns), f"file_id AS {quoted(SOURCE_FILE)}")
 
 
 def load_bronze(
@@ -104,7 +104,7 @@ def load_bronze(
     """
     layouts = lake.control(FILE_LAYOUTS).overwrite(file_layouts(files.heads, header_names)).read()
     columns = table_columns(layouts)
-    lines = split_lines(files, columns, header_names)
+    lines = split_lines(files, header_names)
     bronze = lake.bronze()
     actions = [partial(_warn_of_rejected_files, lake)]
     if strict:

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lagoa.functions.numbers import sum_or_zero
@@ -11,7 +11,6 @@ from lagoa.functions.text import base_name
 from lagoa.operators.ranking import first_per_key
 from lagoa.operators.spreading import fill_cores
 from lagoa.plans.lake import Lake
-from lagoa.session import run_together
 from lagoa.sources.archives import list_members, readable_members, unpack_members
 from lagoa.sources.datasets import open_dataset
 from lagoa.sources.landing import is_report_name
@@ -23,6 +22,9 @@ log = logging.getLogger(__name__)
 ARCHIVE_MEMBERS = "archive_members"
 LANDED_FILES = "landed_files"
 
+# The longest file name that local file systems and HDFS take.
+MAX_NAME_BYTES = 255
+
 
 def land_archives(
     lake: Lake,
@@ -36,18 +38,31 @@ def land_archives(
     archive_id and then to the last in the archive. Later stages load the files in the returned
     table, so whatever else lies in the landing folder does not count.
     """
-    members = lake.control(ARCHIVE_MEMBERS).overwrite(list_members(archives)).read()
-    unpacked = unpack_members(archives, _latest(members, file_names), lake.landing_folder)
-    landed, unreadable = run_together(
-        lake.spark,
-        [
-            lambda: lake.control(LANDED_FILES).overwrite(unpacked, notes=notes),
-            unreadable_archives(lake).count,
-        ],
+    members = members_to_land(lake, archives, file_names)
+    unpacked = unpack_members(archives, members, lake.landing_folder)
+    return lake.control(LANDED_FILES).overwrite(unpacked, notes=notes)
+
+
+def members_to_land(
+    lake: Lake, archives: DataFrame, file_names: Collection[str] | None = None
+) -> DataFrame:
+    """Verify and record all members, warn of what cannot land, and return those that should."""
+    faults = Observation()
+    listed = list_members(archives).observe(
+        faults, F.count("error").alias("unreadable"), F.count_if(_is_overlong()).alias("overlong")
     )
-    if unreadable:
-        log.warning("%d archives are unreadable; see control/%s", unreadable, ARCHIVE_MEMBERS)
-    return landed
+    members = lake.control(ARCHIVE_MEMBERS).overwrite(listed).read()
+    if faults.get["unreadable"]:
+        log.warning("some archives are unreadable; see the report unreadable_archives")
+    if faults.get["overlong"]:
+        log.warning("some members have names too long to land; see the report unlandable_members")
+    return _latest(members, file_names)
+
+
+def unlandable_members(lake: Lake) -> DataFrame:
+    """The members that the last extraction skipped because no file can have so long a name."""
+    members = lake.control(ARCHIVE_MEMBERS).read()
+    return members.where(_is_overlong()).select("archive_id", "member_path", "size_bytes")
 
 
 def unreadable_archives(lake: Lake) -> DataFrame:
@@ -64,7 +79,7 @@ def archive_yields(members: DataFrame) -> DataFrame:
     Its `status` is 'unreadable', 'no_report', 'superseded' if later downloads replace all of its
     reports, or 'in_use'. Only downloads in use are needed to rebuild the lake.
     """
-    is_report = is_report_name(base_name("member_path"))
+    is_report = is_report_name(base_name("member_path")) & ~_is_overlong()
     listed = members.groupBy("archive_id").agg(
         F.count("error").alias("errors"), F.count_if(is_report).alias("listed_reports")
     )
@@ -91,12 +106,16 @@ def archive_yields(members: DataFrame) -> DataFrame:
 def _latest(members: DataFrame, file_names: Collection[str] | None = None) -> DataFrame:
     named = readable_members(members).withColumn("file_name", base_name("member_path"))
     return first_per_key(
-        named.where(_is_wanted(F.col("file_name"), file_names)),
+        named.where(_is_wanted(F.col("file_name"), file_names) & ~_is_overlong()),
         ["file_name"],
         [F.desc("fetched_at"), F.desc("archive_id"), F.desc("position")],
     )
 
 
+def _is_overlong() -> Column:
+    return F.octet_length(base_name("member_path")) > MAX_NAME_BYTES
+
+
 def _is_wanted(name: Column, file_names: Collection[str] | None) -> Column:
     return is_report_name(name) if file_names is None else name.isin(*file_names)
 

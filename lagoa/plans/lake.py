@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lagoa.session import JOB_DEFAULTS, fill_defaults
 from lagoa.sources.filesystem import Folder
 from lagoa.sources.tables import Table
 from lagoa.sources.workspace import work_folder
@@ -14,17 +13,18 @@ LAYERS = ("bronze", "silver", "gold", "quarantine", "control")
 BRONZE_TABLE = "acessos_banda_larga_fixa"
 SILVER_TABLE = "acessos"
 
-# Columns that loads and streams keep for themselves, and that readers are not shown.
-MONTH = "_month"
-YEAR = "_year"
-SOURCE_FILE = "_file_id"
-STREAMED = "_streamed"
-FIRST_RECEIVED = "_first_received_at"
-NEW_PROVIDER = "_new_provider"
+# Columns that loads and streams keep for themselves, and that readers are not shown. No header of
+# a report can give such a name, because its hyphens become underscores.
+MONTH = "lake-month"
+YEAR = "lake-year"
+BUCKET = "lake-bucket"
+SOURCE_FILE = "lake-file"
+FIRST_RECEIVED = "lake-first-received"
+NEW_PROVIDER = "lake-new-provider"
 
 
 def without_bookkeeping(rows: DataFrame) -> DataFrame:
-    return rows.drop(MONTH, YEAR, SOURCE_FILE, STREAMED, FIRST_RECEIVED, NEW_PROVIDER)
+    return rows.drop(MONTH, YEAR, BUCKET, SOURCE_FILE, FIRST_RECEIVED, NEW_PROVIDER)
 
 
 @dataclass(frozen=True)
@@ -42,9 +42,7 @@ class Lake:
     spark: SparkSession
     root: str
     file_format: str = "parquet"
-
-    def __post_init__(self) -> None:
-        fill_defaults(self.spark, JOB_DEFAULTS)
+    read_only: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -75,17 +73,15 @@ class Lake:
         return self.table("control", name)
 
     def table(self, layer: str, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{layer}/{name}", self.file_format)
+        return Table(self.spark, f"{self.root}/{layer}/{name}", self.file_format, self.read_only)
 
     def status(self) -> DataFrame:
-        """Every published table: its version, the load behind it, and its unused folders."""
+        """Every stored table: the load behind it, and the leftovers for a retention job."""
         rows = [
-            (layer, name, version.number, version.notes.get("load"), table.unused_folders())
+            (layer, name, state.notes.get("load"), table.leftovers())
             for layer in LAYERS
             for name in Folder(self.spark, f"{self.root}/{layer}").subfolders()
-            if (version := (table := self.table(layer, name)).current())
+            if (state := (table := self.table(layer, name)).state())
         ]
-        return self.spark.createDataFrame(
-            rows,
-            "layer string, table_name string, version int, load_id string, unused array<string>",
-        )
+        schema = "layer string, table_name string, load_id string, leftovers array<string>"
+        return self.spark.createDataFrame(rows, schema)

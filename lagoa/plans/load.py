@@ -17,7 +17,7 @@ from lagoa.plans.lake import BRONZE_TABLE, SILVER_TABLE, Lake, without_bookkeepi
 from lagoa.plans.silver import INVALID_ROWS, conform, load_silver
 from lagoa.sources.datasets import REPORT_SCHEMA
 from lagoa.sources.landing import LandedFiles
-from lagoa.sources.tables import Table
+from lagoa.sources.tables import Notes, Table
 
 log = logging.getLogger(__name__)
 
@@ -59,7 +59,7 @@ class Load:
         """Land the archives' reports and load them. Returns the names of the tables built."""
         landed = self.lake.control(LANDED_FILES)
         if not self._finished(landed):
-            land_archives(self.lake, archives, file_names, self._notes)
+            land_archives(self.lake, archives, file_names, self.notes)
         files = LandedFiles.from_listing(landed.read())
         if not files.count:
             raise NothingLanded("no readable archive holds a report file")
@@ -74,7 +74,7 @@ class Load:
 
     def from_files(self, files: LandedFiles, stop_after: str = FACT) -> list[str]:
         """Build the unfinished tables up to and including `stop_after`, and name them."""
-        lake, notes, star = self.lake, self._notes, access_star()
+        lake, notes, star = self.lake, self.notes, access_star()
         order = list(TABLE_LAYERS)
         due = [name for name in self._unfinished() if order.index(name) <= order.index(stop_after)]
         log.info("load %s builds %s", self.load_id, ", ".join(due) or "nothing")
@@ -90,8 +90,18 @@ class Load:
         return due
 
     @property
-    def _notes(self) -> dict[str, str]:
-        return {"load": self.load_id}
+    def notes(self) -> Notes:
+        """What each table of this load is published with."""
+        options = [self.strict, self.thousands_separator, self.by_month, self.unique_fact]
+        return {"load": self.load_id, "options": options}
+
+    def continues(self) -> str | None:
+        """The id of the load whose bronze and silver this one could update file by file."""
+        lake = self.lake
+        tables = (lake.control(LANDED_FILES), lake.bronze(), lake.silver())
+        earlier = tables[0].notes().get("load")
+        alike = all(table.notes() == {**self.notes, "load": earlier} for table in tables)
+        return earlier if alike and not (self.strict or self.by_month) else None
 
     def _finished(self, table: Table, quarantine: str | None = None) -> bool:
         if quarantine and self.strict and not self._finished(self.lake.quarantine(quarantine)):

@@ -62,6 +62,11 @@ def provider_history(silver: DataFrame) -> DataFrame:
     )
 
 
+def valid_in(month: Column) -> Column:
+    """Whether a version of the `provider_history` holds in a month."""
+    return (F.col("valid_from") <= month) & (F.isnull("valid_to") | (month < F.col("valid_to")))
+
+
 def totals_by_owner(silver: DataFrame, history: DataFrame) -> DataFrame:
     """Monthly accesses by the economic group and size that each provider had at the time.
 
@@ -71,10 +76,8 @@ def totals_by_owner(silver: DataFrame, history: DataFrame) -> DataFrame:
     months = (
         dated(silver, "cnpj").groupBy("cnpj", "sk_tempo").agg(sum_or_zero("acessos").alias("total"))
     )
-    month = F.col("sk_tempo")
-    valid = (F.col("valid_from") <= month) & (F.isnull("valid_to") | (month < F.col("valid_to")))
     return (
-        join_null_safe(months, history, ["cnpj"], condition=valid)
+        join_null_safe(months, history, ["cnpj"], condition=valid_in(F.col("sk_tempo")))
         .groupBy("sk_tempo", "grupo_economico", "porte_prestadora")
         .agg(F.count("*").alias("providers"), F.sum("total").alias("total_acessos"))
     )

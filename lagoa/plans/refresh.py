@@ -1,6 +1,6 @@
 """Gold, kept in step with a silver table that is laid out by month.
 
-Each table notes the versions that it was built from, and the fact is published last. A refresh
+Each table notes the silver months that it was built from, and the fact is published last. A refresh
 can therefore stop anywhere: the next one sees the same backlog and completes it.
 
 Unaffected silver months are not even read. The dimensions come from a much smaller table of the
@@ -8,107 +8,122 @@ attribute combinations that occur in each month, which also tells the months tha
 """
 
 from dataclasses import replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoa.operators.joins import join_null_safe
 from lagoa.operators.profile import union_all
-from lagoa.operators.star import Dimension, Star, stored_members
+from lagoa.operators.star import UNIQUE, Dimension, Star, stored_members
 from lagoa.plans.deliveries import feed_rows, monthly_lake, restate_slices
-from lagoa.plans.gold import DIMENSIONS, FACT, access_star
-from lagoa.plans.lake import MONTH, SILVER_TABLE, Lake
+from lagoa.plans.gold import FACT, access_star
+from lagoa.plans.lake import MONTH, Lake
 from lagoa.session import run_together
-from lagoa.sources.tables import Partition, Table, Version, partitions_of
+from lagoa.sources.tables import Notes, Partition, State, Table, partitions_of
 
 MONTHLY_MEMBERS = "monthly_members"
+MATCHED_KEYS = "matched_keys"
 
 _BUILT_FROM = "built_from"
 
 
 def refresh_gold(lake: Lake) -> set[Partition]:
-    """Bring the dimensions and the unique fact up to date; return the months that were rebuilt.
+    """Bring the dimensions and the fact up to date; return the months that were rebuilt.
 
-    The first refresh of a lake builds every month.
+    The first refresh of a lake builds every month. The fact stays unique or not, as it was loaded;
+    a lake without a fact gets a unique one.
     """
     silver, fact = lake.silver(), lake.gold(FACT)
-    source = silver.current()
+    source = silver.state()
     if source is None or source.partition_by != MONTH:
         raise ValueError("a refresh needs a silver table that is laid out by month")
-    months = _months_behind(fact, silver, source)
+    months = _months_behind(fact, source)
     if months == set():
         return months
 
-    star = access_star()
-    usage = _refresh_monthly_members(lake, star, source)
+    star, unique = access_star(), fact.notes().get(UNIQUE, True)
+    steps = [partial(_refresh_monthly_members, lake, star, source)]
+    if months is not None:
+        steps.append(partial(_keys_behind_fact, lake, star, unique))
+    usage, *before = run_together(lake.spark, steps)
     writes = [
         partial(lake.gold(dimension.name).overwrite, dimension.members(_of(dimension, usage)))
         for dimension in star.dimensions
     ]
     run_together(lake.spark, writes)
     if months is not None:
-        months |= _months_using_changed_keys(lake, star, usage)
+        months |= _months_using_changed_keys(star, usage, *before, _key_counts(lake, star, unique))
 
     by_month = replace(star, grain=[*star.grain, MONTH], columns=[*star.columns, MONTH])
-    rows = by_month.fact(silver.read(months, source), stored_members(star, lake.gold), unique=True)
-    versions = {name: lake.gold(name).current().number for name in DIMENSIONS}
-    _store(fact, rows, months, {SILVER_TABLE: source.number, **versions})
+    rows = by_month.fact(silver.read(months), stored_members(star, lake.gold), unique)
+    _store(fact, rows, months, {_BUILT_FROM: source.stamps, UNIQUE: unique})
     return source.partitions() if months is None else months
 
 
-def _months_behind(table: Table, silver: Table, source: Version) -> set[Partition] | None:
+def _months_behind(table: Table, source: State) -> set[Partition] | None:
     """The months in which silver has changed since `table` was built; None if it never was."""
     built_from = table.notes().get(_BUILT_FROM)
-    if built_from is None:
-        return None
-    return source.partitions_changed_since(silver.version(built_from[SILVER_TABLE]))
+    return None if built_from is None else source.partitions_changed_since(built_from)
 
 
-def _store(table: Table, rows: DataFrame, months: set[Partition] | None, sources: dict) -> Table:
-    rows = rows.hint("rebalance", MONTH)
+def _store(table: Table, rows: DataFrame, months: set[Partition] | None, notes: Notes) -> Table:
     if months is None:
-        return table.overwrite(rows, MONTH, {_BUILT_FROM: sources})
-    return table.replace_partitions(rows, months, {_BUILT_FROM: sources})
+        return table.overwrite(rows, MONTH, notes)
+    return table.replace_partitions(rows, months, notes)
 
 
-def _refresh_monthly_members(lake: Lake, star: Star, source: Version) -> DataFrame:
+def _refresh_monthly_members(lake: Lake, star: Star, source: State) -> DataFrame:
+    """Find all dimensions' combinations in one pass. No two dimensions share an attribute."""
     table = lake.control(MONTHLY_MEMBERS)
-    months = _months_behind(table, lake.silver(), source)
-    silver = lake.silver().read(months, source)
-    combinations = (
-        silver.select(MONTH, *dimension.attributes)
-        .distinct()
-        .withColumn("dimension", F.lit(dimension.name))
-        for dimension in star.dimensions
+    months = _months_behind(table, source)
+    sets = [[MONTH, *dimension.attributes] for dimension in star.dimensions]
+    names = (F.when(F.grouping(dim.attributes[0]) == 0, dim.name) for dim in star.dimensions)
+    rows = (
+        lake.silver()
+        .read(months)
+        .groupingSets(sets, *dict.fromkeys(column for columns in sets for column in columns))
+        .agg(F.coalesce(*names).alias("dimension"))
     )
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), combinations)
-    return _store(table, rows, months, {SILVER_TABLE: source.number}).read()
+    return _store(table, rows, months, {_BUILT_FROM: source.stamps}).read()
 
 
 def _of(dimension: Dimension, usage: DataFrame) -> DataFrame:
     return usage.where(F.col("dimension") == dimension.name)
 
 
-def _months_using_changed_keys(lake: Lake, star: Star, usage: DataFrame) -> set[Partition]:
-    """The months with a key that entered or left its dimension since the fact was built."""
-    built_from = lake.gold(FACT).notes()[_BUILT_FROM]
-
-    def months(dimension: Dimension) -> DataFrame:
-        table, key = lake.gold(dimension.name), dimension.key
-        before = table.read(version=table.version(built_from[dimension.name]))
-        changed = (
-            before.select(key, F.lit(False).alias("now"))
-            .unionByName(table.read().select(key, F.lit(True).alias("now")))
-            .where(F.isnotnull(key))
-            .groupBy(key)
-            .agg((F.min("now") == F.max("now")).alias("on_one_side"))
-            .where("on_one_side")
-        )
-        used = _of(dimension, usage).select(MONTH, dimension.key_value().alias(key))
-        return join_null_safe(used, changed, [key], "left_semi").select(MONTH)
+def _key_counts(lake: Lake, star: Star, unique: bool) -> DataFrame:
+    """How many `copies` of a fact group each `key` of each stored `dimension` makes."""
+    keys = union_all(
+        lake.gold(dimension.name)
+        .read()
+        .select(F.lit(dimension.name), F.col(dimension.key).cast("string"))
+        .toDF("dimension", "key")
+        for dimension in star.dimensions
+    )
+    copies = F.lit(1) if unique else F.count("*")
+    return keys.where(F.isnotnull("key")).groupBy("dimension", "key").agg(copies.alias("copies"))
+
 
-    return partitions_of(union_all(map(months, star.dimensions)), MONTH)
+def _keys_behind_fact(lake: Lake, star: Star, unique: bool) -> DataFrame:
+    """The key counts that the stored fact was built with, saved before the dimensions change."""
+    saved, notes = lake.control(MATCHED_KEYS), lake.gold(FACT).notes()
+    if saved.notes() != notes:
+        saved.overwrite(_key_counts(lake, star, unique), notes=notes)
+    return saved.read()
+
+
+def _months_using_changed_keys(
+    star: Star, usage: DataFrame, before: DataFrame, now: DataFrame
+) -> set[Partition]:
+    changed = before.unionByName(now).groupBy(now.columns).count().where(F.col("count") == 1)
+    used = union_all(
+        _of(dimension, usage).select(
+            MONTH, "dimension", dimension.key_value().cast("string").alias("key")
+        )
+        for dimension in star.dimensions
+    )
+    return partitions_of(join_null_safe(used, changed, ["dimension", "key"], "left_semi"), MONTH)
 
 
 def fact_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

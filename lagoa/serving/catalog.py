@@ -2,6 +2,7 @@
 
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,15 +23,30 @@ class Catalog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        stored = (Table(spark, f"{folder}/{name}") for name in Folder(spark, folder).subfolders())
-        self.tables = {
-            table.name: without_bookkeeping(table.read()) for table in stored if table.exists()
-        }
+        self.folder = folder
+        self._editions = self._stored_editions()
+        self.tables = {name: without_bookkeeping(self._open(name).read()) for name in self._editions}
         self._names = {name.lower(): name for name in self.tables}
 
     def __contains__(self, name: str) -> bool:
         return name.lower() in self._names
 
+    def is_outdated(self) -> bool:
+        """Whether a table was replaced, added or removed since the catalog was opened."""
+        return self._stored_editions() != self._editions
+
+    def names(self) -> DataFrame:
+        """One row per table, with its `table_name`."""
+        names = pa.array(list(self.tables), pa.string())
+        return self.spark.createDataFrame(pa.table({"table_name": names}))
+
+    def columns(self, name: str) -> DataFrame:
+        """The `column_name`, `position` from 1 and `data_type` of each column of a table."""
+        names, types = zip(*self.table(name).dtypes)
+        places = pa.array(range(1, len(names) + 1), pa.int32())
+        described = pa.table({"column_name": names, "position": places, "data_type": types})
+        return self.spark.createDataFrame(described)
+
     def table(self, name: str) -> DataFrame:
         if name not in self:
             raise MissingTable(f"no table is served under the name {name!r}")
@@ -62,6 +78,13 @@ class Catalog:
             for name, rows in self.tables.items()
         )
 
+    def _open(self, name: str) -> Table:
+        return Table(self.spark, f"{self.folder}/{name}", read_only=True)
+
+    def _stored_editions(self) -> dict:
+        names = Folder(self.spark, self.folder).subfolders()
+        return {name: edition for name in names if (edition := self._open(name).edition())}
+
 
 def stored_gold(spark: SparkSession, data_dir: str, unique: bool = False) -> str:
     """Build the gold tables of the bronze dataset in a new lake and return their folder."""

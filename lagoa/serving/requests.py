@@ -9,7 +9,7 @@ from itertools import islice
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lagoa.operators.joins import join_null_safe
@@ -17,15 +17,17 @@ from lagoa.serving.catalog import stored_gold
 from lagoa.serving.reports import statement
 from lagoa.serving.results import as_json, by_position, write_json_lines
 from lagoa.serving.service import QueryService, RefusedStatement
-from lagoa.session import run_together
+from lagoa.session import cancelled_after, run_together
 from lagoa.sources.datasets import open_dataset
 from lagoa.sources.filesystem import Folder
-from lagoa.sources.tables import Table
+from lagoa.sources.tables import MissingTable
 from lagoa.sources.workspace import work_folder
 
 # Statements must be planned by the application, which holds this many of them at a time.
 PAGE_SIZE = 1000
 
+TIME_LIMIT_SECONDS = 3600
+
 _OUTCOME = pa.schema(
     {
         "body": pa.string(),
@@ -41,7 +43,21 @@ _BAD_REQUEST = {
     "message": "the body must be a JSON object with the statement as its string member 'sql'",
 }
 
-_FAILURES = (RefusedStatement, PySparkException, Py4JJavaError, RecursionError, UnicodeError)
+_FAILURES = (
+    RefusedStatement,
+    MissingTable,
+    PySparkException,
+    Py4JJavaError,
+    RecursionError,
+    TimeoutError,
+    UnicodeError,
+)
+
+# A monotonically increasing id is a partition's number, followed by so many bits for a row's place.
+_PLACE_BITS = 33
+
+# Computes the result of a request's body, and returns further members of its outcome.
+_Run = Callable[[str, DataFrame], dict]
 
 
 def statement_of(body: str | None) -> str | None:
@@ -54,40 +70,61 @@ def statement_of(body: str | None) -> str | None:
     return text if isinstance(text, str) else None
 
 
-def answer_requests(service: QueryService, requests: DataFrame) -> DataFrame:
+def answer_requests(
+    service: QueryService, requests: DataFrame, time_limit: float = TIME_LIMIT_SECONDS
+) -> DataFrame:
     """Run every request to its end; report its status and the size of its result.
 
-    Equal bodies are run once, several at a time, and one's failure does not affect the others.
+    Equal bodies are run once, several at a time. One that fails, or is cancelled after `time_limit`
+    seconds, does not affect the others.
     """
-    spark = requests.sparkSession
-    outcomes = Table(spark, work_folder(spark, "outcomes"))
-    for page in _pages(requests):
-        attempts = (partial(_attempt, service, body, _measure) for body in page)
-        answered = pa.Table.from_pylist(run_together(spark, attempts), _OUTCOME)
-        outcomes.append(spark.createDataFrame(answered).coalesce(1))
-    return join_null_safe(requests, outcomes.read(), ["body"]).drop("body")
+    outcomes = _outcomes(service, requests, _measure, time_limit)
+    return join_null_safe(requests, outcomes, ["body"]).drop("body")
 
 
-def request_results(service: QueryService, requests: DataFrame) -> DataFrame:
-    """Every row of every successful request as JSON. `row_order` sorts them as the query did."""
+def request_results(
+    service: QueryService, requests: DataFrame, time_limit: float = TIME_LIMIT_SECONDS
+) -> DataFrame:
+    """Like `answer_requests`, but with every row of every result as JSON.
+
+    `row_no` counts from 1 in the query's order. A request without rows, be its result empty or its
+    status not 'ok', has a single row numbered 0, whose `message` says what went wrong if anything.
+    """
     spark = requests.sparkSession
     results = work_folder(spark, "results")
 
     def store(body: str, result: DataFrame) -> dict:
         name = hashlib.sha256(body.encode()).hexdigest()
-        rows = as_json(result).withColumn("row_order", F.monotonically_increasing_id())
+        rows = as_json(result).withColumn("row_id", F.monotonically_increasing_id())
         # Readers skip a folder whose name starts with a point, so a failed result never shows.
         rows.withColumn("body_hash", F.lit(name)).write.parquet(f"{results}/.{name}")
         Folder(spark, results).rename(f".{name}", name)
         return {}
 
-    for page in _pages(requests):
-        run_together(spark, (partial(_attempt, service, body, store) for body in page))
-    stored = spark.read.schema("body_hash string, row_order bigint, row_json string").parquet(
-        results, recursiveFileLookup=True
+    outcomes = _outcomes(service, requests, store, time_limit)
+    asked = join_null_safe(requests, outcomes, ["body"]).withColumn("body_hash", F.sha2("body", 256))
+    stored = spark.read.schema("body_hash string, row_id bigint, row_json string")
+    stored = stored.parquet(results, recursiveFileLookup=True).withColumns(
+        {"part": F.shiftright("row_id", _PLACE_BITS), "place": F.col("row_id") % 2**_PLACE_BITS}
     )
-    asked = requests.select("request_id", F.sha2("body", 256).alias("body_hash"))
-    return asked.join(stored, "body_hash").drop("body_hash")
+    # Results are joined part by part, so a large one is spread as widely as when it was computed.
+    so_far = F.sum("count").over(Window.partitionBy("body_hash").orderBy("part"))
+    parts = stored.groupBy("body_hash", "part").count().withColumn("before", so_far - F.col("count"))
+    rows = asked.join(parts, "body_hash", "left").join(stored, ["body_hash", "part"], "left")
+    row_no = F.zeroifnull(F.col("before") + F.col("place") + 1).alias("row_no")
+    return rows.select("request_id", row_no, "status", "row_json", "message")
+
+
+def _outcomes(service: QueryService, requests: DataFrame, run: _Run, time_limit: float) -> DataFrame:
+    spark = requests.sparkSession
+    folder = work_folder(spark, "outcomes")
+    for page in _pages(requests):
+        service.refresh()
+        attempts = (partial(_attempt, service, body, run, time_limit) for body in page)
+        answered = pa.Table.from_pylist(run_together(spark, attempts), _OUTCOME)
+        outcomes = spark.createDataFrame(answered)
+        outcomes.coalesce(1).write.mode("append").parquet(folder)
+    return spark.read.schema(outcomes.schema).parquet(folder)
 
 
 def _pages(requests: DataFrame) -> Iterator[list[str | None]]:
@@ -100,16 +137,16 @@ def _pages(requests: DataFrame) -> Iterator[list[str | None]]:
             return
 
 
-def _attempt(
-    service: QueryService, body: str | None, run: Callable[[str, DataFrame], dict]
-) -> dict:
+def _attempt(service: QueryService, body: str | None, run: _Run, time_limit: float) -> dict:
     text = statement_of(body)
     if text is None:
         return {"body": body, **_BAD_REQUEST}
     try:
-        return {"body": body, "status": "ok", **run(body, service.query(text))}
+        with cancelled_after(service.catalog.spark, time_limit):
+            return {"body": body, "status": "ok", **run(body, service.plan(text))}
     except _FAILURES as failure:
-        reason = str(failure).strip().partition("\n")[0] or type(failure).__name__
+        cause = failure.java_exception if isinstance(failure, Py4JJavaError) else failure
+        reason = str(cause).strip().partition("\n")[0] or type(failure).__name__
         return {"body": body, "status": "error", "message": reason}
 
 
@@ -123,14 +160,20 @@ def _measure(body: str, result: DataFrame) -> dict:
 
 def serve_sql_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the queued requests over the gold tables, refusing all but read-only queries."""
-    gold = stored_gold(spark, data_dir)
-    return answer_requests(QueryService(spark, gold), open_dataset(spark, data_dir, "sql_requests"))
+    service = QueryService(spark, stored_gold(spark, data_dir), discovery=False)
+    return answer_requests(service, open_dataset(spark, data_dir, "sql_requests"))
+
+
+def serve_rows_or_reason(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each queued query its full rows, a mark for an empty result, or why it failed."""
+    service = QueryService(spark, stored_gold(spark, data_dir), discovery=False)
+    return request_results(service, open_dataset(spark, data_dir, "sql_requests"))
 
 
 def serve_any_statement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the full result of each queued read-only query, one JSON object per row."""
-    gold = stored_gold(spark, data_dir)
-    return request_results(QueryService(spark, gold), open_dataset(spark, data_dir, "sql_requests"))
+    """Give rows or a reason for each queued statement, SHOW TABLES and DESCRIBE included."""
+    service = QueryService(spark, stored_gold(spark, data_dir))
+    return request_results(service, open_dataset(spark, data_dir, "sql_requests"))
 
 
 def serve_result_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,15 @@
-"""Ad-hoc SQL over the served tables, limited to single read-only queries.
+"""Ad-hoc Spark SQL over the served tables, limited to single read-only statements.
 
-The tables are views in a session of the service's own, and Spark's parser and analyzer tell what a
-statement is and what it reads before any of it runs.
+The tables are views in a session of the service's own. A statement goes to Spark unchanged, whose
+parser and analyzer tell what it is and what it reads before any of it runs.
 """
 
-import re
 import threading
 
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from lagoa.functions.text import quoted
-from lagoa.serving import dialect
 from lagoa.serving.catalog import Catalog
 
 _SETTINGS = {
@@ -19,12 +17,10 @@ _SETTINGS = {
     "spark.sql.variable.substitute": "false",
     "spark.sql.caseSensitive": "false",
     "spark.sql.ansi.enabled": "true",
-    "spark.sql.ansi.doubleQuotedIdentifiers": "true",
+    # A hint could force a broadcast of the fact, or all of its rows into one task.
+    "spark.sql.optimizer.disableHints": "true",
 }
 
-# Every query has one of these words.
-_QUERY_WORD = re.compile(r"\b(?:SELECT|FROM|VALUES|TABLE)\b", re.IGNORECASE)
-
 # Built-in functions that call arbitrary Java methods.
 _UNSAFE_FUNCTIONS = ("java_method", "reflect", "try_reflect")
 
@@ -37,45 +33,74 @@ class RefusedStatement(ValueError):
 
 
 class QueryService:
-    """Answers queries over the tables of a folder, known by their bare names in any case."""
+    """Answers queries over the tables of a folder, known by their bare names in any case.
+
+    Each statement sees the tables as they are when it arrives. With `discovery`, `SHOW TABLES` and
+    `DESCRIBE <table>` are answered too, from the served tables alone.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, discovery: bool = True):
         self._session = _restricted_session(spark)
-        self._defined: set[str] = set()
-        self._defining = threading.Lock()
-        self.catalog = Catalog(self._session, folder)
-        for name, rows in self.catalog.tables.items():
-            rows.createTempView(quoted(name))
+        self._parser = self._session._jsparkSession.sessionState().sqlParser()
+        self._discovery = discovery
+        self._refreshing = threading.Lock()
+        self.catalog = self._serve(Catalog(self._session, folder))
 
     def query(self, statement: str) -> DataFrame:
         """The lazy result of a query. Anything else raises, without having been run."""
-        self._define(dialect.functions_named(statement))
-        statement = dialect.to_spark_sql(statement)
-        self._check_is_query(statement)
+        self.refresh()
+        return self.plan(statement)
+
+    def refresh(self) -> None:
+        """Pick up the tables that were replaced, added or removed since the last time."""
+        with self._refreshing:
+            if self.catalog.is_outdated():
+                current = self._serve(Catalog(self._session, self.catalog.folder))
+                for name in (name for name in self.catalog.tables if name not in current):
+                    self._session.catalog.dropTempView(name)
+                self.catalog = current
+
+    def plan(self, statement: str) -> DataFrame:
+        """Like `query`, but over the tables as of the last `refresh`."""
+        parsed = self._parser.parsePlan(statement)
+        if statement.count(";") > 1 and self._separators(statement) > 1:
+            raise RefusedStatement("only one statement is accepted at a time")
+        if self._discovery and parsed.nodeName() == "ShowTables":
+            return self._show_tables(parsed)
+        if self._discovery and parsed.nodeName() == "DescribeRelation":
+            return self.catalog.columns(parsed.relation().multipartIdentifier().mkString("."))
+        # `spark.sql` runs a command on sight. After DESCRIBE QUERY the grammar takes nothing but
+        # a query.
+        if not self._parses_as(f"DESCRIBE QUERY {statement}", "DescribeQueryCommand"):
+            raise RefusedStatement(f"only read-only queries are accepted, not {parsed.nodeName()}")
         result = self._session.sql(statement)
         self._check_sources(result._jdf.queryExecution().analyzed())
         return result
 
-    def _check_is_query(self, statement: str) -> None:
-        code = dialect.bare_code(statement)
-        if code.count(";") > 1:
-            raise RefusedStatement("only one statement is accepted at a time")
-        if not _QUERY_WORD.search(code):
-            raise RefusedStatement("the text holds no query")
-        # `spark.sql` runs a command on sight. After DESCRIBE QUERY the grammar takes nothing but
-        # a query, and that query is only analyzed.
+    def _serve(self, catalog: Catalog) -> Catalog:
+        for name, rows in catalog.tables.items():
+            rows.createOrReplaceTempView(quoted(name))
+        return catalog
+
+    def _parses_as(self, statement: str, kind: str) -> bool:
         try:
-            self._session.sql(f"DESCRIBE QUERY {statement}")
-        except ParseException as error:
-            reason = error.getMessage().strip().partition("\n")[0]
-            raise RefusedStatement(f"not a single read-only query: {reason}") from error
-
-    def _define(self, functions: set[str]) -> None:
-        with self._defining:
-            for name in functions - self._defined:
-                parameters, body = dialect.FUNCTIONS[name]
-                self._session.sql(f"CREATE TEMPORARY FUNCTION {name}({parameters}) RETURN {body}")
-                self._defined.add(name)
+            return self._parser.parsePlan(statement).nodeName() == kind
+        except ParseException:
+            return False
+
+    def _separators(self, statement: str) -> int:
+        """The semicolons that Spark's lexer finds outside of literals, names and comments."""
+        jvm = self._session._jvm
+        runtime = jvm.org.antlr.v4.runtime
+        lexer = jvm.org.apache.spark.sql.catalyst.parser.SqlBaseLexer
+        tokens = runtime.CommonTokenStream(lexer(runtime.CharStreams.fromString(statement.upper())))
+        tokens.fill()
+        return len(tokens.getTokens(0, tokens.size() - 1, lexer.SEMICOLON) or ())
+
+    def _show_tables(self, parsed) -> DataFrame:
+        if parsed.pattern().isDefined() or "CurrentNamespace" not in parsed.namespace().nodeName():
+            raise RefusedStatement("SHOW TABLES takes no database or pattern here")
+        return self.catalog.names()
 
     def _check_sources(self, plan) -> None:
         kind = plan.nodeName()

@@ -1,5 +1,7 @@
 """Session settings, and running independent Spark actions side by side."""
 
+import threading
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -51,6 +53,31 @@ def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterato
             spark.conf.unset(key)
 
 
+@contextmanager
+def cancelled_after(spark: SparkSession, seconds: float) -> Iterator[None]:
+    """Cancel this thread's jobs, and raise `TimeoutError`, if the block takes longer than that."""
+    context, tag = spark.sparkContext, f"limit-{uuid.uuid4().hex}"
+    ended, overdue = threading.Event(), threading.Event()
+
+    def watch() -> None:
+        # A query may start further jobs, so cancelling once is not enough.
+        while not ended.wait(1 if overdue.is_set() else seconds):
+            overdue.set()
+            context.cancelJobsWithTag(tag)
+
+    context.addJobTag(tag)
+    threading.Thread(target=watch, daemon=True).start()
+    try:
+        yield
+    except Exception as failure:
+        if overdue.is_set():
+            raise TimeoutError(f"cancelled after {seconds:g} seconds") from failure
+        raise
+    finally:
+        ended.set()
+        context.removeJobTag(tag)
+
+
 def built_once(build: Callable[..., T]) -> Callable[..., T]:
     """Keep the expressions that `build` returns for as long as the application runs.
 

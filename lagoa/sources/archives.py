@@ -38,6 +38,7 @@ _MEMBER = pa.schema(
         "position": pa.int32(),
         "member_path": pa.string(),
         "size_bytes": pa.int64(),
+        "sha256": pa.string(),
         "error": pa.string(),
     }
 )
@@ -137,12 +138,7 @@ def _members(archive: dict) -> list[dict]:
         with _opened(archive) as bundle:
             entries = list(enumerate(bundle.infolist()))
             members = [
-                {
-                    **origin,
-                    "position": position,
-                    "member_path": entry.filename,
-                    "size_bytes": sum(map(len, _blocks(bundle, entry))),
-                }
+                {**origin, "position": position, **_measured(bundle, entry)}
                 for position, entry in entries[archive["share"] :: archive["shares"]]
             ]
     except damage as error:
@@ -150,6 +146,12 @@ def _members(archive: dict) -> list[dict]:
     return members or [origin]
 
 
+def _measured(bundle: zipfile.ZipFile, entry: zipfile.ZipInfo) -> dict:
+    digest = hashlib.sha256()
+    size = sum(map(len, _blocks(bundle, entry, digest)))
+    return {"member_path": entry.filename, "size_bytes": size, "sha256": digest.hexdigest()}
+
+
 def _unpack(archive: dict, location: str) -> Iterator[dict]:
     with _opened(archive) as bundle:
         for member in archive["wanted"]:
@@ -164,9 +166,8 @@ def _unpack(archive: dict, location: str) -> Iterator[dict]:
             }
 
 
-def _blocks(bundle: zipfile.ZipFile, entry: zipfile.ZipInfo, digest=None) -> Iterator[bytes]:
+def _blocks(bundle: zipfile.ZipFile, entry: zipfile.ZipInfo, digest) -> Iterator[bytes]:
     with bundle.open(entry) as stream:
         while block := stream.read(_BLOCK_BYTES):
-            if digest:
-                digest.update(block)
+            digest.update(block)
             yield block

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lagoa.model import REPORT_COLUMNS
-from lagoa.session import JOB_DEFAULTS, fill_defaults
 
 REPORT_SCHEMA = ", ".join(f"{name} string" for name in REPORT_COLUMNS)
 FEED_SCHEMA = (
@@ -24,10 +23,6 @@ _SCHEMAS = {
 
 
 def open_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open a job's input, with its declared schema where it has one.
-
-    As with opening a lake, the session gets those `JOB_DEFAULTS` that it leaves unset.
-    """
-    fill_defaults(spark, JOB_DEFAULTS)
+    """Open a job's input, with its declared schema where it has one."""
     reader = spark.read.schema(_SCHEMAS[name]) if name in _SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")

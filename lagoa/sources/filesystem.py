@@ -31,17 +31,16 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def subfolders(self) -> list[str]:
-        """The names of the folders directly inside, sorted; none if this folder is missing."""
-        if not self._fs.exists(self._root):
-            return []
-        entries = self._fs.listStatus(self._root)
-        return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
+    def modified_at(self) -> int:
+        return self._fs.getFileStatus(self._root).getModificationTime()
+
+    def entries(self) -> list[str]:
+        """The names of the files and folders directly inside; none if this folder is missing."""
+        return sorted(entry.getPath().getName() for entry in self._listed())
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest name that matches a glob pattern."""
-        matches = self._fs.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def subfolders(self) -> list[str]:
+        """Those of the `entries` that are folders."""
+        return sorted(entry.getPath().getName() for entry in self._listed() if entry.isDirectory())
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
@@ -70,5 +69,8 @@ class Folder:
     def remove(self, name: str) -> None:
         self._fs.delete(self._child(name), True)
 
+    def _listed(self):
+        return self._fs.listStatus(self._root) if self._fs.exists(self._root) else ()
+
     def _child(self, name: str):
         return self._as_path(self._root, name)

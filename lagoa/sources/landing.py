@@ -35,6 +35,11 @@ def is_report_name(name: Column) -> Column:
     return selected
 
 
+def id_of_path() -> Column:
+    """The `file_id` of a file that is known only by its `file_path`."""
+    return F.xxhash64("file_path").alias("file_id")
+
+
 def only_reports(files: DataFrame) -> DataFrame:
     """The rows whose file_path ends in the name of a report."""
     return files.where(is_report_name(base_name("file_path")))
@@ -111,7 +116,7 @@ class LandedFiles:
         Files that the listing gives no file_id are known by a hash of their path.
         """
         if "file_id" not in listing.columns:
-            listing = listing.withColumn("file_id", F.xxhash64("file_path"))
+            listing = listing.withColumn("file_id", id_of_path())
         size = F.col("size_bytes")
         count, total, largest = listing.agg(F.count("*"), F.sum(size), F.max(size)).first()
         cores = listing.sparkSession.sparkContext.defaultParallelism

@@ -1,24 +1,26 @@
-"""Tables addressed by path and replaced without ever being seen half written.
+"""Tables as plain Parquet folders, with a safe commit step.
 
 Spark's own overwrite empties the target first, so a failed job loses the table and a job cannot
-replace the table that it reads. Here every write goes to a new subfolder, and a small pointer file
-then names the subfolders that make up the table:
+replace the table that it reads. Here a write goes to a work folder beside the table, and only
+finished data is renamed into place:
 
-    acessos/_write=5f0c.../_month=202401/part-....parquet
-    acessos/_versions/0000000007.json
+    gold/fato_acessos/part-....parquet         just the current rows, for any reader
+    gold/fato_acessos/_table.json              the schema, and notes on which job wrote them
+    gold/_work/fato_acessos/<stamp>/new, old   a write under way, and what it replaced
 
-A table takes one writer at a time and any number of readers. Writing never shuffles: each task
-makes one file per partition that it holds. Give few or scattered rows a "rebalance" hint first.
+The renames are written down before they start, so the next job can complete them after a crash.
+A table takes one writer at a time. Writing never shuffles: each task makes one file per partition
+that it holds. Give few or scattered rows a "rebalance" hint first.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StructField, StructType
 
 from lagoa.functions.text import quoted
 from lagoa.sources.filesystem import Folder
@@ -26,7 +28,8 @@ from lagoa.sources.filesystem import Folder
 Notes = Mapping[str, Any]
 Partition = int | None
 
-_WRITE_PREFIX = "_write="
+_STATE = "_table.json"
+_MOVES = "moves.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -35,178 +38,201 @@ class MissingTable(LookupError):
 
 
 @dataclass(frozen=True)
-class Version:
-    """The content of a pointer file. `notes` say which load or stream batch it reflects."""
+class State:
+    """What a table says of itself. `stamps` name the last write to each partition folder.
+
+    A table without partitions has one stamp, under the empty name.
+    """
 
-    number: int
     file_format: str
     schema: dict
     partition_by: str | None
-    folders: list[str]
+    stamps: dict[str, str]
     notes: dict
 
     def partitions(self) -> set[Partition]:
-        return {_partition_of(folder) for folder in self.folders}
+        return set(map(_partition_of, self.stamps))
+
+    def folders_of(self, partitions: Collection[Partition]) -> list[str]:
+        return [folder for folder in self.stamps if _partition_of(folder) in partitions]
 
-    def partitions_changed_since(self, earlier: "Version") -> set[Partition]:
-        return {_partition_of(folder) for folder in set(self.folders) ^ set(earlier.folders)}
+    def partitions_changed_since(self, stamps: Mapping[str, str]) -> set[Partition]:
+        return {_partition_of(folder) for folder, _ in self.stamps.items() ^ stamps.items()}
 
 
 class Table:
-    """A stored table. Finished Parquet, ORC or Delta folders of other writers can be read too."""
+    """A stored table. Finished Parquet, ORC or Delta folders of other writers can be read too.
+
+    Replaced data is deleted if this object wrote it. What other runs wrote is left in the work
+    folder; see `leftovers`. A reader beside a running writer should be `read_only`, so that it
+    leaves the writer's renames alone.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, file_format: str = "parquet"):
+    def __init__(
+        self, spark: SparkSession, path: str, file_format: str = "parquet", read_only: bool = False
+    ):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self.name = self.path.rpartition("/")[2]
         self.file_format = file_format
+        self._read_only = read_only
         self._folder = Folder(spark, self.path)
-        self._own_folders: set[str] = set()
-        self._last_seen: Version | None = None
-
-    def current(self) -> Version | None:
-        """The latest published version, if there is one. Pointers are listed only once."""
-        if self._last_seen is None:
-            pointer = self._folder.last_match("_versions/[0-9]*.json")
-            self._last_seen = self.version(int(pointer.removesuffix(".json"))) if pointer else None
-        while self._last_seen and self._folder.contains(_pointer(self._last_seen.number + 1)):
-            self._last_seen = self.version(self._last_seen.number + 1)
-        return self._last_seen
-
-    def version(self, number: int) -> Version:
-        return Version(**json.loads(self._folder.read_text(_pointer(number))))
+        parent, _, self.name = self._folder.location().rpartition("/")
+        self._parent = Folder(spark, parent)
+        self._work = Folder(spark, f"{parent}/_work/{self.name}")
+        self._last_written: State | None = None
+        self._own_entries: set[str] = set()
+
+    def state(self) -> State | None:
+        """None if the folder is missing or another tool wrote it."""
+        if not self._read_only and self._work.contains(_MOVES):
+            self._move(json.loads(self._work.read_text(_MOVES)))
+        if self._folder.contains(_STATE):
+            return State(**json.loads(self._folder.read_text(_STATE)))
+        return None
 
     def notes(self) -> Notes:
-        current = self.current()
-        return current.notes if current else {}
+        state = self.state()
+        return state.notes if state else {}
 
     def exists(self) -> bool:
-        return bool(self.current() or self._foreign_format())
+        return bool(self.state() or self._foreign_format())
 
-    def read(
-        self, partitions: Collection[Partition] | None = None, version: Version | None = None
-    ) -> DataFrame:
-        """The rows of the current or a given version, from all or only some partitions.
+    def edition(self) -> State | int | None:
+        """A value that changes with the table's data, and is None while there is no table."""
+        return self.state() or (self._foreign_format() and self._folder.modified_at())
 
-        The result keeps reading that version, whatever is published afterwards.
-        """
-        version = version or self.current()
-        if version is None:
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """All rows, or those of some partitions. Read again once they have been replaced."""
+        state = self.state() if partitions is None else self._laid_out(partitioned=True)
+        if state is None:
             return self._read_foreign()
-        folders = version.folders
-        if partitions is not None:
-            self._require_partitions(version)
-            folders = [folder for folder in folders if _partition_of(folder) in partitions]
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.format(version.file_format).schema(schema)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if version.partition_by is None or not paths:
-            return reader.load(paths)
-        return reader.load(paths, basePath=self.path).selectExpr(*map(quoted, schema.names))
+        if partitions is None:
+            return self._scan(state, [""])
+        return self._scan(state, state.folders_of(partitions))
 
-    def create_if_missing(self, schema: StructType, partition_by: str | None = None) -> "Table":
-        """Publish an empty table unless there is one already."""
-        if self.current():
+    def create_if_missing(
+        self, schema: StructType, partition_by: str | None = None, notes: Notes | None = None
+    ) -> "Table":
+        """Make an empty table unless there is one already."""
+        if self.state():
             return self
-        return self._publish(Version(1, self.file_format, schema.jsonValue(), partition_by, [], {}))
+        state = State(self.file_format, _described(schema), partition_by, {}, dict(notes or {}))
+        return self._commit(uuid.uuid4().hex, state)
 
     def overwrite(
         self, rows: DataFrame, partition_by: str | None = None, notes: Notes | None = None
     ) -> "Table":
         """Replace data, schema and layout. `rows` may be derived from this very table."""
-        previous = self.current()
-        folders = self._write(rows, partition_by, self.file_format)
-        number = previous.number + 1 if previous else 1
-        schema = rows.schema.jsonValue()
-        return self._publish(
-            Version(number, self.file_format, schema, partition_by, folders, dict(notes or {}))
-        )
+        state = State(self.file_format, _described(rows.schema), partition_by, {}, {})
+        return self._commit(*self._stage(rows, state, notes))
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> "Table":
         """Add rows. Columns that the table lacks are added, and are null in its earlier rows."""
-        previous = self.current()
-        if previous is None:
+        if self.state() is None:
             return self.overwrite(rows, notes=notes)
-        return self._extend(previous, previous.folders, rows, notes)
+        state = self._laid_out(partitioned=False)
+        return self._commit(*self._stage(rows, _widened(state, rows.schema), notes), replaced=[])
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], notes: Notes | None = None
     ) -> "Table":
         """Put `rows` in the place of the given partitions, which may also end up empty."""
-        previous = self.current()
-        self._require_partitions(previous)
-        kept = [folder for folder in previous.folders if _partition_of(folder) not in partitions]
-        return self._extend(previous, kept, rows, notes)
+        state = self._laid_out(partitioned=True)
+        replaced = state.folders_of(partitions)
+        kept = {name: state.stamps[name] for name in state.stamps.keys() - replaced}
+        stamp, state = self._stage(rows, replace(_widened(state, rows.schema), stamps=kept), notes)
+        if not kept.items() <= state.stamps.items():
+            raise ValueError(f"rows belong to partitions of {self.path} that were to be kept")
+        return self._commit(stamp, state, replaced)
+
+    def replace_rows(self, keys: DataFrame, rows: DataFrame, notes: Notes | None = None) -> "Table":
+        """Put `rows` in the place of those that match `keys`, rewriting only their files.
+
+        The table ends with the columns of `rows`.
+        """
+        state = replace(self._laid_out(partitioned=False), schema=_described(rows.schema))
+        placed = self._scan(state, [""]).select("_metadata.file_name", *keys.columns)
+        holding = placed.join(keys, keys.columns, "left_semi").select("file_name").distinct()
+        files = [row.file_name for row in holding.collect()]
+        kept = self._scan(state, files).join(keys, keys.columns, "left_anti")
+        rows = rows.union(kept.selectExpr(*map(quoted, rows.columns)))
+        return self._commit(*self._stage(rows, state, notes), files)
 
     def compact(self) -> "Table":
-        """Rewrite the same rows into few files. A stream leaves one small folder per batch."""
-        current = self.current()
-        if current is None:
+        """Rewrite the same rows into few files. A stream leaves small ones with every batch."""
+        state = self.state()
+        if state is None:
             raise MissingTable(self.path)
-        rows = self.read().hint("rebalance", *filter(None, [current.partition_by]))
-        return self.overwrite(rows, current.partition_by, current.notes)
-
-    def unused_folders(self) -> list[str]:
-        """The folders of earlier versions and of failed writes, which a retention job may free."""
-        current = self.current()
-        used = set(current.folders if current else ())
-        partly_used = {folder.partition("/")[0] for folder in used}
-        writes = {name for name in self._folder.subfolders() if name.startswith(_WRITE_PREFIX)}
-        parts = {part for name in partly_used - used for part in self._partition_folders(name)}
-        return sorted((writes - partly_used) | (parts - used))
-
-    def discard_own_superseded(self, keep_versions: int = 1) -> None:
-        """Free the folders that this object wrote and that the latest versions no longer use."""
-        latest = self.current().number
-        recent = range(max(1, latest - keep_versions + 1), latest + 1)
-        in_use = {folder for number in recent for folder in self.version(number).folders}
-        for folder in self._own_folders - in_use:
-            self._folder.remove(folder)
-        self._own_folders &= in_use
-
-    def _extend(
-        self, previous: Version, kept: list[str], rows: DataFrame, notes: Notes | None
-    ) -> "Table":
-        schema = _widened(StructType.fromJson(previous.schema), rows.schema)
-        added = self._write(rows, previous.partition_by, previous.file_format)
-        return self._publish(
-            Version(
-                number=previous.number + 1,
-                file_format=previous.file_format,
-                schema=schema.jsonValue(),
-                partition_by=previous.partition_by,
-                folders=kept + added,
-                notes={**previous.notes, **(notes or {})},
-            )
-        )
-
-    def _write(self, rows: DataFrame, partition_by: str | None, file_format: str) -> list[str]:
-        name = _WRITE_PREFIX + uuid.uuid4().hex
-        target = f"{self.path}/{name}"
-        if partition_by is None:
-            rows.write.save(target, file_format)
-            folders = [name]
+        rows = self.read().hint("rebalance", *filter(None, [state.partition_by]))
+        return self.overwrite(rows, state.partition_by, state.notes)
+
+    def leftovers(self) -> list[str]:
+        """The folders of failed writes and of other runs' replaced data, which nothing reads."""
+        return [f"{self._work.path}/{name}" for name in self._work.subfolders()]
+
+    def _scan(self, state: State, entries: Sequence[str]) -> DataFrame:
+        schema = StructType.fromJson(state.schema)
+        reader = self.spark.read.format(state.file_format).schema(schema)
+        paths = [f"{self.path}/{entry}" for entry in entries]
+        if state.partition_by is None or not paths:
+            return reader.load(paths)
+        return reader.load(paths, basePath=self.path).selectExpr(*map(quoted, schema.names))
+
+    def _stage(self, rows: DataFrame, state: State, notes: Notes | None) -> tuple[str, State]:
+        """Write rows to a new work folder; return its stamp, and `state` with the write added."""
+        stamp, column = uuid.uuid4().hex, state.partition_by
+        if column and not isinstance(rows.schema[column].dataType, IntegralType):
+            raise ValueError(f"the partition column {column} must hold integers")
+        staged = self._staged(stamp)
+        rows.write.save(staged.path, state.file_format, partitionBy=column)
+        stamps = state.stamps | dict.fromkeys(staged.subfolders() if column else [""], stamp)
+        return stamp, replace(state, stamps=stamps, notes={**state.notes, **(notes or {})})
+
+    def _staged(self, stamp: str) -> Folder:
+        return Folder(self.spark, f"{self._work.path}/{stamp}/new")
+
+    def _commit(self, stamp: str, state: State, replaced: Sequence[str] | None = None) -> "Table":
+        """Swap staged data for the `replaced` files or partitions, or else for the whole table."""
+        if self.state() != self._last_written:
+            self._own_entries = set()
+        staged, work = self._staged(stamp), f"_work/{self.name}/{stamp}"
+        staged.publish_text(_STATE, json.dumps(asdict(state)))
+        coming = set(staged.entries())
+        if replaced is None:
+            leaving = set(self._folder.entries())
+            swaps = [("", self._parent.contains(self.name), True)]
         else:
-            if not isinstance(rows.schema[partition_by].dataType, IntegralType):
-                raise ValueError(f"the partition column {partition_by} must hold integers")
-            rows.write.save(target, file_format, partitionBy=partition_by)
-            folders = self._partition_folders(name)
-        self._own_folders.update(folders)
-        return folders
-
-    def _partition_folders(self, name: str) -> list[str]:
-        return [f"{name}/{part}" for part in Folder(self.spark, f"{self.path}/{name}").subfolders()]
-
-    def _publish(self, version: Version) -> "Table":
-        self._folder.publish_text(_pointer(version.number), json.dumps(asdict(version)))
-        self._last_seen = version
+            Folder(self.spark, f"{self._work.path}/{stamp}/old").create()
+            leaving, coming = {*replaced, _STATE}, coming - {"_SUCCESS"}
+            names = sorted(leaving | coming, key=lambda name: name == _STATE)
+            swaps = [(f"/{name}", name in leaving, name in coming) for name in names]
+        moves = []
+        for entry, leaves, comes in swaps:
+            if leaves:
+                moves.append((self.name + entry, f"{work}/old{entry}"))
+            if comes:
+                moves.append((f"{work}/new{entry}", self.name + entry))
+        moves.append((f"_work/{self.name}/{_MOVES}", f"{work}/{_MOVES}"))
+        self._work.publish_text(_MOVES, json.dumps(moves))
+        self._move(moves)
+
+        if leaving <= self._own_entries:
+            self._work.remove(stamp)
+        self._last_written, self._own_entries = state, (self._own_entries - leaving) | coming
         return self
 
-    def _require_partitions(self, version: Version | None) -> None:
-        if version is None:
+    def _move(self, moves: Sequence[Sequence[str]]) -> None:
+        for source, target in moves:
+            if not self._parent.contains(target):
+                self._parent.rename(source, target)
+
+    def _laid_out(self, partitioned: bool) -> State:
+        state = self.state()
+        if state is None:
             raise MissingTable(self.path)
-        if version.partition_by is None:
-            raise ValueError(f"{self.path} is not partitioned")
+        if bool(state.partition_by) != partitioned:
+            raise ValueError(f"{self.path} is {'not ' if partitioned else ''}partitioned")
+        return state
 
     def _foreign_format(self) -> str | None:
         if self._folder.contains("_delta_log"):
@@ -225,19 +251,21 @@ def partitions_of(rows: DataFrame, column: str) -> set[Partition]:
     return {row[0] for row in rows.select(column).distinct().collect()}
 
 
-def _pointer(number: int) -> str:
-    return f"_versions/{number:010d}.json"
-
-
 def _partition_of(folder: str) -> Partition:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else int(value)
 
 
-def _widened(stored: StructType, incoming: StructType) -> StructType:
-    """The stored columns followed by the new ones. A column cannot change its type."""
+def _described(fields: Collection[StructField]) -> dict:
+    return StructType([StructField(field.name, field.dataType) for field in fields]).jsonValue()
+
+
+def _widened(state: State, incoming: StructType) -> State:
+    """The state with the new columns after the stored ones. A column cannot change its type."""
+    stored = StructType.fromJson(state.schema)
     types = {field.name: field.dataType.simpleString() for field in stored}
     for field in incoming:
         if types.get(field.name) not in (None, field.dataType.simpleString()):
             raise ValueError(f"column {field.name} is stored as {types[field.name]}")
-    return StructType([*stored, *(field for field in incoming if field.name not in types)])
+    added = (field for field in incoming if field.name not in types)
+    return replace(state, schema=_described([*stored, *added]))

@@ -8,7 +8,7 @@ RocksDB and spread over the cluster by line id or after a partial aggregation.
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -16,16 +16,24 @@ from pyspark.sql.types import StructType
 from lagoa.functions.keys import all_filled
 from lagoa.functions.numbers import sum_or_zero
 from lagoa.model import PROVIDER_ATTRIBUTES, SILVER_COLUMNS, SLICE_KEY
-from lagoa.operators.joins import join_null_safe
 from lagoa.operators.ranking import first_per_key
 from lagoa.operators.star import write_dimensions
 from lagoa.plans.deliveries import latest_first
 from lagoa.plans.gold import access_star
-from lagoa.plans.lake import FIRST_RECEIVED, MONTH, NEW_PROVIDER, STREAMED, YEAR, Lake
+from lagoa.plans.lake import BUCKET, FIRST_RECEIVED, MONTH, NEW_PROVIDER, YEAR, Lake
 from lagoa.plans.silver import conform, silver_rows, with_month
 from lagoa.sources.datasets import open_dataset
-from lagoa.sources.tables import Partition, Table
-from lagoa.streaming.runtime import KEPT_VERSIONS, append_once, backfill, start, upsert
+from lagoa.sources.tables import Partition, Table, partitions_of
+from lagoa.streaming.runtime import (
+    append_once,
+    backfill,
+    bucket_notes,
+    bucket_of,
+    persisted,
+    rewrite_touched,
+    start,
+    upsert,
+)
 
 DELIVERED_LINES = "delivered_lines"
 LIVE_TOTALS = "live_totals"
@@ -38,6 +46,9 @@ LATE_AFTER = "INTERVAL 24 HOURS"
 _MEMBER = ("cnpj", *PROVIDER_ATTRIBUTES)
 _ALERT_KEY = ("delivery_id", *SLICE_KEY)
 
+# The bucket of the providers that came with the load rather than with the feed.
+_LOADED = -1
+
 
 def append_lines(lake: Lake, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
     """Conform the delivered lines and append each, once, to silver/delivered_lines."""
@@ -50,8 +61,13 @@ def append_lines(lake: Lake, feed: DataFrame, interval: str | None = None) -> St
     return start(lake, DELIVERED_LINES, lines, write, interval)
 
 
-def track_totals(lake: Lake, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
-    """Keep gold/live_totals: for each slice, the figures of its most recently sent delivery."""
+def track_totals(
+    lake: Lake, feed: DataFrame, interval: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
+    """Keep gold/live_totals: for each slice, the figures of its most recently sent delivery.
+
+    Each month is stored in so many `buckets`, and a batch reads and rewrites only those it touches.
+    """
     deliveries = with_month(
         _each_line_once(feed, *_ALERT_KEY, "sent_at", "acessos", "velocidade")
         .where(all_filled(*SLICE_KEY))
@@ -63,17 +79,20 @@ def track_totals(lake: Lake, feed: DataFrame, interval: str | None = None) -> St
             F.max("sent_at").alias("sent_at"),
         )
     )
-    table = lake.gold(LIVE_TOTALS).create_if_missing(deliveries.schema, MONTH)
-
-    def winners(changed: DataFrame, months: set[Partition]) -> DataFrame:
-        # A delivery's time can only advance, so only a changed one can displace the holder.
-        # Where the holder itself has changed, its row with more lines is the newer.
-        holders = table.read(months).join(changed, list(SLICE_KEY), "left_semi")
-        order = [*latest_first("delivery_id"), F.desc("line_count")]
-        return first_per_key(holders.unionByName(changed), SLICE_KEY, order)
+    schema = deliveries.withColumnRenamed(MONTH, BUCKET).schema
+    table = lake.gold(LIVE_TOTALS).create_if_missing(schema, BUCKET, bucket_notes(feed, buckets))
+    # A municipality's id starts with its state's, so the usual delivery falls into one bucket.
+    bucket = bucket_of(table, "cnpj", F.substring("codigo_ibge", 1, 2), within=F.col(MONTH))
+    deliveries = deliveries.withColumn(BUCKET, bucket).drop(MONTH)
 
     def write(changed: DataFrame, _: int) -> None:
-        upsert(table, changed, SLICE_KEY, winners)
+        def winners(holders: DataFrame, _: set[Partition]) -> DataFrame:
+            # A delivery's time can only advance, so only a changed one can displace the holder.
+            # Where the holder itself has changed, its row with more lines is the newer.
+            order = [*latest_first("delivery_id"), F.desc("line_count")]
+            return first_per_key(holders.unionByName(changed), SLICE_KEY, order)
+
+        rewrite_touched(table, changed, winners)
 
     return start(lake, LIVE_TOTALS, deliveries, write, interval)
 
@@ -139,46 +158,41 @@ def watch_revisions(lake: Lake, feed: DataFrame, interval: str | None = None) ->
     return start(lake, REVISION_ALERTS, delivered, write, interval)
 
 
-def extend_providers(lake: Lake, feed: DataFrame, interval: str | None = None) -> StreamingQuery:
+def extend_providers(
+    lake: Lake, feed: DataFrame, interval: str | None = None, buckets: int | None = None
+) -> StreamingQuery:
     """Add unseen providers, and unseen versions of known ones, to the stored dim_empresa.
 
-    The table is the only state: taking the earliest arrival twice gives the same row. Batches
-    rewrite the added members (partition 1) and leave those of the load (partition 0) alone.
+    The table is the only state: taking the earliest arrival twice gives the same row. Added members
+    are stored in so many `buckets`. A batch rewrites only those in which a member is new or turns
+    out to have arrived earlier, and never the members of the load.
     """
     table = lake.gold("dim_empresa")
     stored = table.read()
-    if STREAMED not in stored.columns:
+    if BUCKET not in stored.columns:
         bookkeeping = {
-            STREAMED: F.lit(0),
+            BUCKET: F.lit(_LOADED),
             FIRST_RECEIVED: F.lit(None).cast("timestamp_ntz"),
             NEW_PROVIDER: F.lit(False),
         }
-        table.overwrite(stored.withColumns(bookkeeping), STREAMED, table.notes())
+        notes = {**table.notes(), **bucket_notes(feed, buckets)}
+        table.overwrite(stored.withColumns(bookkeeping), BUCKET, notes)
+    bucket = bucket_of(table, *_MEMBER)
 
     def write(lines: DataFrame, _: int) -> None:
-        loaded = table.read({0}).select(*_MEMBER)
-        seen = (
-            table.read({1})
-            .select(*lines.columns)
-            .unionByName(lines)
-            .groupBy(*_MEMBER)
-            .agg(F.min(FIRST_RECEIVED).alias(FIRST_RECEIVED))
-        )
-        unseen = join_null_safe(seen, loaded, _MEMBER, "left_anti")
-        known = loaded.select("cnpj", F.lit(False).alias(NEW_PROVIDER)).distinct()
-        added = join_null_safe(unseen, known, ["cnpj"], "left").fillna({NEW_PROVIDER: True})
-        table.replace_partitions(added.withColumn(STREAMED, F.lit(1)), {1})
-        table.discard_own_superseded(KEPT_VERSIONS)
-
-    arrivals = feed.where(F.isnotnull("cnpj")).select(
-        *_MEMBER, F.col("received_at").alias(FIRST_RECEIVED)
-    )
+        seen = lines.groupBy(*_MEMBER).agg(F.min("received_at").alias("received_at"))
+        with persisted(seen):
+            touched = partitions_of(seen.withColumn(BUCKET, bucket), BUCKET)
+            changes = _changed_members(table.read({_LOADED, *touched}), seen)
+            upsert(table, changes.withColumn(BUCKET, bucket), _MEMBER)
+
+    arrivals = feed.where(F.isnotnull("cnpj")).select(*_MEMBER, "received_at")
     return start(lake, "extend_providers", arrivals, write, interval)
 
 
 def added_providers(lake: Lake) -> DataFrame:
     """The members that the feed added: when each first arrived, and whether its cnpj was new."""
-    members = lake.gold("dim_empresa").read({1})
+    members = lake.gold("dim_empresa").read().where(F.col(BUCKET) != _LOADED)
     return members.select(
         *_MEMBER,
         F.col(FIRST_RECEIVED).alias("first_received_at"),
@@ -186,6 +200,24 @@ def added_providers(lake: Lake) -> DataFrame:
     )
 
 
+def _changed_members(stored: DataFrame, seen: DataFrame) -> DataFrame:
+    """The members of a batch that are new, or were received earlier than is on record."""
+    loaded, received = F.col("loaded"), F.col("received_at")
+    members = (
+        stored.join(seen, "cnpj", "left_semi")
+        .unionByName(seen, allowMissingColumns=True)
+        .groupBy(*_MEMBER)
+        .agg(
+            F.bool_or(F.col(BUCKET).eqNullSafe(_LOADED)).alias("loaded"),
+            F.min(FIRST_RECEIVED).alias("on_record"),
+            F.min(received).alias("received_at"),
+        )
+        .withColumn(NEW_PROVIDER, ~F.bool_or(loaded).over(Window.partitionBy("cnpj")))
+    )
+    changed = ~loaded & (F.isnull("on_record") | (received < F.col("on_record")))
+    return members.where(changed).select(*_MEMBER, received.alias(FIRST_RECEIVED), NEW_PROVIDER)
+
+
 def _each_line_once(feed: DataFrame, *columns: str) -> DataFrame:
     return conform(feed).select("line_id", *columns).dropDuplicates(["line_id"])
 

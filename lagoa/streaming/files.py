@@ -1,5 +1,10 @@
-"""Report files, appended to bronze as they land."""
+"""Report files, appended to bronze as they land.
 
+New columns widen the table. Every file's layout is recorded, so `rejected_files` reports on these
+streams as it does on a full load.
+"""
+
+from collections.abc import Callable
 from contextlib import nullcontext
 from functools import partial
 
@@ -12,36 +17,49 @@ from lagoa.model import REPORT_COLUMNS
 from lagoa.operators.spreading import fill_cores
 from lagoa.plans.bronze import FILE_LAYOUTS, as_columns, file_layouts, split_lines, table_columns
 from lagoa.plans.lake import SOURCE_FILE, Lake
-from lagoa.session import run_together
 from lagoa.sources.datasets import REPORT_SCHEMA, open_dataset
-from lagoa.sources.landing import LandedFiles, only_reports
-from lagoa.sources.tables import Table
+from lagoa.sources.landing import PIECE_BYTES, LandedFiles, only_reports
+from lagoa.sources.listing import list_files
 from lagoa.streaming.runtime import FOLDER_OPTIONS, append_once, backfill, persisted, start
 
-_STREAM = "append_files"
+_ROW_STREAM = "append_files"
+_FOLDER_STREAM = "follow_landing"
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of up to 2 GB that appear anywhere below a landing folder, as a stream."""
-    return spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **FOLDER_OPTIONS).select(
-        F.xxhash64("path").alias("file_id"), F.col("path").alias("file_path"), "content"
-    )
+def follow_landing(
+    lake: Lake, folder: str, interval: str | None = None, piece_bytes: int = PIECE_BYTES
+) -> StreamingQuery:
+    """Load the reports that appear anywhere below a folder, except those already in bronze.
+
+    Only paths and sizes are streamed. Tasks then read each file in pieces, as in a full load, so
+    it may have any size.
+    """
+    load, known = _batch_loader(lake, _FOLDER_STREAM), lake.control(FILE_LAYOUTS)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # An empty file starts a batch, but Spark gives no row for it.
+        empty = list_files(batch.sparkSession, folder).where(F.col("size_bytes") == 0)
+        files = only_reports(batch.unionByName(empty.select(batch.columns)))
+        if known.exists():
+            files = files.join(known.read(), "file_path", "left_anti")
+        with persisted(files):
+            load(LandedFiles.from_listing(files, piece_bytes), batch_id)
+
+    arrivals = lake.spark.readStream.load(folder, "binaryFile", _BINARY_FILE, **FOLDER_OPTIONS)
+    listing = arrivals.select(F.col("path").alias("file_path"), F.col("length").alias("size_bytes"))
+    return start(lake, _FOLDER_STREAM, listing, write, interval)
 
 
 def append_files(
     lake: Lake, files: DataFrame, interval: str | None = None, ids_repeat: bool = True
 ) -> StreamingQuery:
-    """Load a stream of files (file_id, file_path, content) into bronze, each file_id once.
+    """Load a stream of files held as rows (file_id, file_path, content), each file_id once.
 
     The checkpoint sees to that across restarts. Only if `ids_repeat` in the source itself must
     the files also be shuffled past a record of all ids.
-
-    New columns widen the table. Every file's layout is recorded, so `rejected_files` reports on
-    this stream as it does on a full load.
     """
-    lake.bronze().create_if_missing(StructType.fromDDL(f"{SOURCE_FILE} bigint, {REPORT_SCHEMA}"))
-    load = partial(_load_batch, lake.bronze(), lake.control(FILE_LAYOUTS))
+    load = _batch_loader(lake, _ROW_STREAM)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch) if ids_repeat else nullcontext():
@@ -50,21 +68,21 @@ def append_files(
     reports = only_reports(files)
     if ids_repeat:
         reports = reports.dropDuplicates(["file_id"])
-    return start(lake, _STREAM, reports, write, interval)
-
-
-def _load_batch(bronze: Table, layout_log: Table, landed: LandedFiles, batch_id: int) -> None:
-    layouts = file_layouts(landed.heads)
-    columns = table_columns(layouts)
-    source = F.col("file_id").alias(SOURCE_FILE)
-    rows = as_columns(split_lines(landed, columns), columns, keep=[source])
-    run_together(
-        bronze.spark,
-        [
-            partial(append_once, bronze, rows, _STREAM, batch_id),
-            partial(append_once, layout_log, layouts, _STREAM, batch_id),
-        ],
-    )
+    return start(lake, _ROW_STREAM, reports, write, interval)
+
+
+def _batch_loader(lake: Lake, stream: str) -> Callable[[LandedFiles, int], None]:
+    schema = StructType.fromDDL(REPORT_SCHEMA).add(SOURCE_FILE, "long")
+    bronze, layout_log = lake.bronze().create_if_missing(schema), lake.control(FILE_LAYOUTS)
+
+    def load(landed: LandedFiles, batch_id: int) -> None:
+        layouts = file_layouts(landed.heads)
+        rows = as_columns(split_lines(landed), table_columns(layouts))
+        # A file counts as loaded once its layout is recorded, so its rows go first.
+        append_once(bronze, rows, stream, batch_id)
+        append_once(layout_log, layouts, stream, batch_id)
+
+    return load
 
 
 def stream_landing_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from lagoa.operators.spreading import SHUFFLE_PARTITIONS, shuffle_width
 from lagoa.plans.lake import Lake
 from lagoa.session import scoped_defaults
 from lagoa.sources.filesystem import Folder
-from lagoa.sources.tables import Partition, Table, partitions_of
+from lagoa.sources.tables import Notes, Partition, Table, partitions_of
 from lagoa.sources.workspace import work_folder
 
 FOLDER_OPTIONS = {
@@ -25,8 +26,7 @@ FOLDER_OPTIONS = {
 
 BACKFILL_BATCHES = 3
 
-# A stream frees the data of its own earlier batches, but gives readers this many batches to finish.
-KEPT_VERSIONS = 10
+_BUCKETS = "buckets"
 
 # State lives on disk rather than on the heap, and each batch uploads only what it changed.
 STATE_DEFAULTS = {
@@ -82,6 +82,17 @@ def append_once(table: Table, rows: DataFrame, stream: str, batch_id: int) -> No
         rows.write.save(format="noop", mode="append")
 
 
+def rewrite_touched(
+    table: Table, changes: DataFrame, merge: Callable[[DataFrame, set[Partition]], DataFrame]
+) -> None:
+    """Replace the partitions that `changes` belong to by what `merge` makes of their rows."""
+    column = table.state().partition_by
+    with persisted(changes):
+        if partitions := partitions_of(changes, column):
+            merged = merge(table.read(partitions), partitions)
+            table.replace_partitions(merged.hint("rebalance", column), partitions)
+
+
 def upsert(
     table: Table,
     changes: DataFrame,
@@ -93,13 +104,24 @@ def upsert(
     They are replaced by `changes`, or by what `new_rows` makes of the changes and their partitions.
     Changes carry totals rather than increments, so a batch that is repeated does no harm.
     """
-    column = table.current().partition_by
-    with persisted(changes):
-        if partitions := partitions_of(changes, column):
-            kept = join_null_safe(table.read(partitions), changes.select(*keys), keys, "left_anti")
-            added = new_rows(changes, partitions) if new_rows else changes
-            table.replace_partitions(kept.unionByName(added).hint("rebalance", column), partitions)
-            table.discard_own_superseded(KEPT_VERSIONS)
+
+    def merge(stored: DataFrame, partitions: set[Partition]) -> DataFrame:
+        kept = join_null_safe(stored, changes.select(*keys), keys, "left_anti")
+        return kept.unionByName(new_rows(changes, partitions) if new_rows else changes)
+
+    rewrite_touched(table, changes, merge)
+
+
+def bucket_notes(rows: DataFrame, buckets: int | None) -> Notes:
+    """The note that fixes a new table's number of buckets, by default from the cluster's size."""
+    return {_BUCKETS: buckets or isqrt(shuffle_width(rows)) + 1}
+
+
+def bucket_of(table: Table, *keys: Column | str, within: Column | None = None) -> Column:
+    """A partition by a hash of `keys`, with separate ones for each value `within`."""
+    buckets = table.notes()[_BUCKETS]
+    bucket = F.pmod(F.hash(*keys), F.lit(buckets))
+    return bucket if within is None else within * buckets + bucket
 
 
 def backfill(

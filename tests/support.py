@@ -175,7 +175,7 @@ def settings(spark, values):
 
 @contextmanager
 def power_cut(before_publishing=None, after_publishing=None):
-    """Make the block fail just before or after a table is pointed to its newly written data."""
+    """Make the block fail just before or after a table commits to its newly written data."""
     publish = Folder.publish_text
 
     def fail_or_publish(folder, name, text):

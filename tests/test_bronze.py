@@ -7,6 +7,7 @@ import pytest
 
 from lagoa.model import REPORT_COLUMNS
 from lagoa.plans import bronze
+from lagoa.plans.lake import SOURCE_FILE
 from lagoa.plans.silver import load_silver
 from lagoa.sources.datasets import FILE_SCHEMA
 from lagoa.sources.landing import LandedFiles
@@ -89,9 +90,9 @@ def test_further_columns_reach_silver_and_rejected_files_are_reported(spark, lak
     stored = bronze.load_bronze(lake, LandedFiles.from_rows(frame(spark, FILES, FILE_SCHEMA)))
     further = ["", "a.b", "c`d", "fields", "file_id", "line", "situacao_cadastral", "âmbito"]
     columns = [*REPORT_COLUMNS, *further]
-    assert stored.read().columns == columns
+    assert stored.read().columns == [*columns, SOURCE_FILE]
     expected = plain_files.bronze_rows(plain_files.read_reports(FILES), columns)
-    assert_same_rows(stored.read(), expected)
+    assert_same_rows(stored.read().drop(SOURCE_FILE), expected)
     assert load_silver(lake, stored.read(), by_month=True).read().columns[16:24] == further
     assert_same_rows(
         bronze.rejected_files(lake).select("file_id", "status"),
@@ -99,6 +100,15 @@ def test_further_columns_reach_silver_and_rejected_files_are_reported(spark, lak
     )
 
 
+def test_thousands_of_headerless_files_do_not_stop_the_good_one(spark):
+    contents = [report_file(line()), *(f"a{n};b{n}\n".encode() for n in range(5_001))]
+    rows = [(n, report_name(n), START, content) for n, content in enumerate(contents)]
+    files = LandedFiles.from_rows(frame(spark, rows, FILE_SCHEMA))
+    assert len(bronze.table_columns(bronze.file_layouts(files.heads))) == 16 + 10_002
+    (only_line,) = bronze.split_lines(files).collect()
+    assert (only_line.places, only_line.further) == (list(range(16)), {})
+
+
 def test_a_strict_load_loses_no_line(spark, lake):
     files = LandedFiles.from_rows(frame(spark, FILES, FILE_SCHEMA))
     loaded = bronze.load_bronze(lake, files, strict=True).read().count()

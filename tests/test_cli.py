@@ -63,14 +63,15 @@ def test_requests_exports_and_status(spark, run, tmp_path):
     assert json.loads(answer["row_json"]) == {"sk_tempo": 202401, "total": 10}
 
     run("export", tmp_path / "plain")
-    assert pq.read_table(tmp_path / "plain" / "fato_acessos")["total_acessos"].to_pylist() == [10]
+    for folder in (tmp_path / "plain", tmp_path / "lake" / "gold"):
+        assert pq.read_table(folder / "fato_acessos")["total_acessos"].to_pylist() == [10]
     run("export", tmp_path / "text", "--format", "csv")
     (part,) = (tmp_path / "text" / "dim_empresa").glob("part*")
     providers = csv.DictReader(part.read_text().splitlines(), delimiter=";")
     assert [row["empresa"] for row in providers] == [' A; "B"']
 
     gold = [row for row in run("status") if row["layer"] == "gold"]
-    assert [(row["load_id"], len(row["unused"])) for row in gold] == [("second", 1)] * 5
+    assert [(row["load_id"], len(row["leftovers"])) for row in gold] == [("second", 1)] * 5
 
 
 def test_a_landing_folder_is_followed_and_bronze_compacted(spark, run, lake, tmp_path):
@@ -88,6 +89,19 @@ def test_a_landing_folder_is_followed_and_bronze_compacted(spark, run, lake, tmp
     assert sorted(row.mes for row in lake.bronze().read().collect()) == ["1", "2"]
 
 
+def test_update_and_the_conformed_star(run, tmp_path):
+    downloads = tmp_path / "downloads"
+    downloads.mkdir()
+    for month in (1, 2):
+        report = (report_name(month), report_file(line(mes=month)))
+        (downloads / f"{month}.zip").write_bytes(zipped(report))
+        actions = {row["file_name"]: row["action"] for row in run("update", "--archives", downloads)}
+    assert actions == {report_name(1): "unchanged", report_name(2): "new"}
+    run("conformed")
+    assert run("sql", "SELECT sum(total_acessos) AS total FROM conformed_acessos") == [{"total": 20}]
+    assert len(run("sql", "SHOW TABLES")) == 10
+
+
 def test_failures_exit_with_one(run, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing" / report_name("Total")).write_text("Ano\n2024\n")

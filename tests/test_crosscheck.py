@@ -11,7 +11,17 @@ from lagoa.analytics import (
     ownership,
     speeds,
 )
-from lagoa.plans import audits, bronze, deliveries, gold, master_data, quality, sales, silver
+from lagoa.plans import (
+    audits,
+    bronze,
+    conformed,
+    deliveries,
+    gold,
+    master_data,
+    quality,
+    sales,
+    silver,
+)
 from lagoa.serving import catalog, reports, requests
 from lagoa.streaming import feed
 from tests.odd_data import write_datasets, write_odd_datasets
@@ -31,6 +41,7 @@ JOBS = [
     gold.fact_groups,
     gold.fato_acessos,
     gold.fato_acessos_unique,
+    conformed.gold_conformed_star,
     sales.star_from_spec,
     quality.silver_cast_losses,
     quality.repeated_report_lines,

@@ -9,7 +9,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from lagoa.plans.extract import archive_audit, archive_extract, land_archives, unreadable_archives
+from lagoa.plans.extract import (
+    archive_audit,
+    archive_extract,
+    land_archives,
+    unlandable_members,
+    unreadable_archives,
+)
 from lagoa.sources.archives import archives_in_folder
 from lagoa.sources.datasets import ARCHIVE_SCHEMA
 from tests import plain_files
@@ -55,6 +61,14 @@ def test_the_latest_readable_member_of_each_name_lands(spark, lake):
     assert sorted(row.archive_id for row in unreadable_archives(lake).collect()) == [5, 6, 7, 8]
 
 
+def test_a_name_too_long_to_land_is_reported_and_stops_nothing(spark, lake):
+    overlong = report_name("ç" * 150)
+    archives = frame(spark, [(1, START, zipped((overlong, b"1"), (A, b"2")))], ARCHIVE_SCHEMA)
+    land_archives(lake, archives)
+    assert landing_contents(lake) == {A: b"2"}
+    assert_same_rows(unlandable_members(lake), [(1, overlong, 1)])
+
+
 def test_an_explicit_list_replaces_the_rule(spark, lake):
     archives = frame(spark, ARCHIVES, ARCHIVE_SCHEMA)
     land_archives(lake, archives, file_names=[A, "leia-me.txt", "absent.csv"])

@@ -40,7 +40,7 @@ def archive_of(spark, lot, *lines):
 
 def versions(lake):
     tables = {name: lake.table(layer, name) for name, layer in load.TABLE_LAYERS.items()}
-    return {name: table.current().number for name, table in tables.items() if table.exists()}
+    return {name: table.state().stamps for name, table in tables.items() if table.exists()}
 
 
 def fact_totals(lake):
@@ -100,6 +100,15 @@ def test_every_column_of_every_layer_is_described(spark, sample_dir, sample_repo
     assert_same_rows(load.describe_layers(spark, sample_dir), expected)
 
 
+def test_no_header_is_taken_for_bookkeeping(spark, tmp_path):
+    content = b"_Month;-Year;_file_id;lake-month;Lake File\n1;2;3;4;5\n"
+    data_dir = write_datasets(tmp_path, {"landing_files": [(1, report_name(1), START, content)]})
+    described = load.describe_layers(spark, data_dir).where("filled_rows > 0")
+    names = ["_month", "_year", "_file_id", "lake_month", "lake_file"]
+    expected = [(table, name, "string", 1) for table in (BRONZE_TABLE, SILVER_TABLE) for name in names]
+    assert_same_rows(described, expected)
+
+
 def test_a_new_load_replaces_everything_and_ignores_stale_files(spark, lake):
     Load(lake).from_archives(archive_of(spark, "old", line(mes=1, acessos=5)))
     Load(lake).from_archives(archive_of(spark, "new: 100%", line(mes=2), line(mes=2)))
@@ -122,9 +131,10 @@ def test_a_stopped_load_resumes_without_redoing_finished_tables(spark, lake):
     archives = archive_of(spark, 1, line())
     built = Load(lake, "monday").from_archives(archives, stop_after="dim_geo")
     assert built == list(versions(lake)) == [BRONZE_TABLE, SILVER_TABLE, "dim_tempo", "dim_geo"]
+    stopped = versions(lake)
     assert Load(lake, "monday").from_archives(archives) == ["dim_empresa", "dim_tecnologia", FACT]
     assert Load(lake, "monday").from_archives(archives) == []
-    assert versions(lake) == dict.fromkeys(load.TABLE_LAYERS, 1)
+    assert versions(lake) | stopped == versions(lake)
     assert fact_totals(lake) == [(202401, 10)]
 
 
@@ -137,6 +147,6 @@ def test_a_half_written_table_is_not_taken_as_finished(spark, lake, victim, redo
     run = Load(lake, strict=True)
     with power_cut(before_publishing=victim):
         run.from_archives(archives)
-    assert list(Path(lake.root).glob(f"*/{victim}/*/*.parquet"))
+    assert list(Path(lake.root).glob(f"*/_work/{victim}/*/new/*.parquet"))
     assert run.from_archives(archives) == redone
     assert fact_totals(lake) == [(202401, 10)]

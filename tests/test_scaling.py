@@ -5,14 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from lagoa.analytics import census, forecast, irregularities
 from lagoa.analytics.holdings import holdings
-from lagoa.operators.joins import join_null_safe
+from lagoa.operators.joins import fill_grid, join_null_safe
 from lagoa.operators.ranking import first_per_key
 from lagoa.operators.spreading import shuffle_width, spread
-from lagoa.plans import bronze
+from lagoa.plans import audits, bronze, quality
+from lagoa.plans.deliveries import feed_rows, monthly_lake
 from lagoa.plans.gold import access_star
+from lagoa.plans.lake import MONTH, Lake
 from lagoa.plans.silver import silver_rows
 from lagoa.serving import reports
+from lagoa.session import JOB_DEFAULTS
 from lagoa.sources.datasets import open_dataset
 from lagoa.sources.landing import LandedFiles
 from tests.support import executed_plan, line, settings, silver_frame
@@ -24,6 +28,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
+LONG_PLANS = {"spark.sql.maxMetadataStringLength": "1000"}
 
 
 @pytest.fixture
@@ -34,7 +39,7 @@ def skewed(spark):
 
 
 def columns_read(result):
-    with settings(result.sparkSession, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with settings(result.sparkSession, LONG_PLANS):
         (schema,) = re.findall(r"ReadSchema: struct<(.*)>", executed_plan(result))
     return set(re.findall(r"(\w+):", schema))
 
@@ -52,7 +57,7 @@ def test_a_dimension_reads_only_its_own_columns(spark, sample_dir):
 
 def test_lines_are_parsed_without_a_shuffle_or_python(spark, sample_dir):
     files = LandedFiles.from_rows(open_dataset(spark, sample_dir, "landing_files"))
-    plan = executed_plan(bronze.as_columns(bronze.split_lines(files, ["ano"]), ["ano"]))
+    plan = executed_plan(bronze.as_columns(bronze.split_lines(files), ["ano"]))
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
@@ -91,7 +96,45 @@ def test_spreading_outlasts_an_aggregation_by_the_same_key(skewed):
     assert len(set(tasks.collect())) == shuffle_width(skewed)
 
 
-@pytest.mark.parametrize("job", [reports.sql_cross_join, reports.sql_range_join, reports.sql_asof])
-def test_grids_ranges_and_as_of_matches_are_joins_on_equality(spark, sample_dir, job):
+@pytest.mark.parametrize("job", [reports.sql_range_join, reports.sql_asof])
+def test_ranges_and_as_of_matches_are_joins_on_equality(spark, sample_dir, job):
     with settings(spark, AS_IF_LARGE):
         assert not re.search("Cartesian|NestedLoop", executed_plan(job(spark, sample_dir)))
+
+
+def test_all_tasks_share_in_building_a_grid_even_without_a_broadcast(spark, skewed):
+    cells = skewed.select("key", (F.col("id") % 7).alias("kind")).distinct()
+    with settings(spark, AS_IF_LARGE):
+        # With only the axes selected, Spark drops the join that follows the grid.
+        grid = fill_grid(cells, ["key", "kind"])
+        shares = [row[1] for row in grid.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 7_000 and max(shares) < 2 * 7_000 / shuffle_width(cells)
+
+
+@pytest.mark.parametrize("job", [audits.fact_orphans, quality.repeated_report_lines])
+def test_audits_scan_silver_once_and_aggregate_before_any_shuffle(spark, sample_dir, job):
+    with settings(spark, AS_IF_LARGE | LONG_PLANS):
+        before_scan, _ = executed_plan(job(spark, sample_dir)).split("acessos_bronze.parquet")
+    assert "partial_" in before_scan.rpartition("Exchange")[2]
+
+
+def test_sketches_are_made_before_the_only_shuffle(spark, sample_dir):
+    plan = executed_plan(census.monthly_sketches(silver_rows(spark, sample_dir)))
+    _, before_shuffle = plan.split("Exchange")
+    assert "partial_hll_sketch_agg" in before_shuffle
+
+
+def test_reports_on_stored_silver_read_only_the_months_they_need(spark, sample_dir):
+    silver = monthly_lake(spark, sample_dir).silver().read()
+    series = forecast._fitted_series(silver, F.lit(2025 * 12 + 5), forecast.HORIZON)
+    awaited = irregularities.awaited_reports(silver, feed_rows(spark, sample_dir))
+    with settings(spark, LONG_PLANS):
+        for result, bound in ((series, "<= 6"), (awaited, "= 202512")):
+            scan = rf"PartitionFilters: \[[^]]*{MONTH}[^]]*{bound}.*GreaterThan\(acessos,0\)"
+            assert re.search(scan, executed_plan(result))
+
+
+def test_opening_data_leaves_the_session_as_it_is(spark, sample_dir, tmp_path):
+    session = spark.newSession()
+    Lake(session, str(tmp_path)).silver().overwrite(silver_rows(session, sample_dir).limit(1))
+    assert not any(session.conf.get(key, None) for key in JOB_DEFAULTS)

@@ -8,21 +8,27 @@ import pyarrow.parquet as pq
 import pytest
 
 from lagoa.crosscheck import duckdb_statement
+from lagoa.model import REPORT_COLUMNS
 from lagoa.plans.gold import DIMENSIONS, FACT
-from lagoa.serving import catalog, requests
+from lagoa.plans.lake import MONTH
+from lagoa.serving import catalog, discovery, in_place, requests
 from lagoa.serving.catalog import Catalog
 from lagoa.serving.results import iterate_rows, write_json_lines
 from lagoa.serving.service import QueryService
 from lagoa.sources.datasets import REQUEST_SCHEMA
 from lagoa.sources.tables import MissingTable, Table
-from tests.support import assert_same_rows, database, frame, tuples
+from tests.support import assert_same_rows, database, executed_plan, frame, tuples
 
 # Statements with their numbers of rows and columns.
 ACCEPTED = {
     "SELECT * FROM towns": (3, 2),
     "select TOWNS.id from Towns order by 1 ; -- done; really": (3, 1),
     "/* a; b; */ SELECT id, id FROM towns -- DROP TABLE towns;;": (3, 2),
-    'SELECT "name" FROM "towns" WHERE name LIKE \'%;%;%\'': (1, 1),
+    "SELECT `name` FROM `towns` WHERE name LIKE '%;%;%'": (1, 1),
+    "SELECT * FROM (SELECT 1 AS numeric) t": (1, 1),
+    "WITH starts_with(a) AS (SELECT 1) SELECT * FROM starts_with": (1, 1),
+    "/* a /* b */ c; */ SELECT id FROM towns;": (3, 1),
+    r"SELECT id FROM plain WHERE string(id) RLIKE r'^\d{2}$'": (2, 1),
     "SELECT 1 FROM towns a, towns b WHERE a.id = b.id": (3, 1),
     "SELECT 1 FROM towns WHERE length('FROM towns') = 10": (3, 1),
     "WITH towns AS (SELECT 1 AS one) SELECT * FROM towns": (1, 1),
@@ -30,7 +36,7 @@ ACCEPTED = {
     "SELECT (SELECT max(id) FROM towns), map(1, 2), NULL": (1, 3),
     "SELECT * FROM nothing JOIN towns USING (id) ORDER BY id": (0, 2),
     "SELECT * FROM towns LIMIT 0": (0, 2),
-    "SELECT 'C:\\' AS path, 'it''s; fine;' AS remark": (1, 2),
+    "SELECT r'C:\\' AS path, 'it''s; fine;' AS remark": (1, 2),
     "VALUES (1), (1)": (2, 1),
 }
 
@@ -86,11 +92,11 @@ BAD_BODIES = [
 def gold(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("gold")
     towns = [(1, 'São "A"; B;\n', 7), (2, None, 7), (3, "", 8)]
-    rows = frame(spark, towns, "id int, name string, _month int")
-    Table(spark, f"{folder}/towns").overwrite(rows, "_month")
+    rows = frame(spark, towns, f"id int, name string, `{MONTH}` int")
+    Table(spark, f"{folder}/towns").overwrite(rows, MONTH)
     Table(spark, f"{folder}/nothing").overwrite(spark.range(0))
     spark.range(12).write.parquet(f"{folder}/plain")
-    (folder / "half_written" / "_write=0").mkdir(parents=True)
+    (folder / "half_written" / "_temporary").mkdir(parents=True)
     (folder / "notes.txt").write_text("not a table")
     return str(folder)
 
@@ -145,7 +151,8 @@ def test_only_single_read_only_queries_are_answered(spark, gold, unserved_data,
         **{body(statement): ("ok", *size) for statement, size in ACCEPTED.items()},
     }
     bodies = list(expected)
-    answers = requests.answer_requests(QueryService(spark, gold), queue(spark, bodies)).collect()
+    service = QueryService(spark, gold, discovery=False)
+    answers = requests.answer_requests(service, queue(spark, bodies)).collect()
     assert {bodies[row.request_id]: row[1:4] for row in answers} == expected
     assert all((row.message is None) == (row.status == "ok") for row in answers)
     assert not trace.exists()
@@ -154,25 +161,37 @@ def test_only_single_read_only_queries_are_answered(spark, gold, unserved_data,
     assert spark.catalog.functionExists("reflect")
 
 
-@pytest.mark.parametrize(
-    "columns",
-    [
-        "id // 2, -id // 2, 'http://x'",
-        "* EXCLUDE (name)",
-        "id::TEXT, id::varchar, CAST(id AS VARCHAR) || '!'",
-        r"'it''s', 'a\b', regexp_matches(id::TEXT, '\d'), regexp_full_match(name, 'S|')",
-        "starts_with(name, 'S'), ends_with(name, 'S'), strpos(name, 'o'), strip_accents(name)",
-        "count(), arg_max(id * 2, id), arg_min(id * 2, id), quantile_cont(id, 0.25)",
-        "list_sort(list_value(2, id, NULL)), list_contains(list_value(1, 2), id)",
-        "unnest(list_value(id, 7))",
-        "(id / 3)::NUMERIC, CAST(id / 3 AS DECIMAL), id::DECIMAL(4, 1), id::FLOAT8, id::HUGEINT",
-        "(SELECT text FROM (SELECT 'count()' AS text))",
-    ],
-)
-def test_common_spellings_mean_what_they_do_in_another_engine(spark, gold, columns):
-    service, statement = QueryService(spark, gold), f"SELECT {columns} FROM towns"
-    other = database(towns=service.catalog.table("towns").toArrow())
-    assert_same_rows(service.query(statement), other.sql(statement).fetchall())
+def test_only_served_tables_can_be_discovered(spark, gold, unserved_data):
+    service = QueryService(spark, gold)
+    assert tuples(service.query(" show Tables ;")) == [("nothing",), ("plain",), ("towns",)]
+    for statement in ("DESCRIBE towns", "desc table `TOWNS`; -- please"):
+        assert tuples(service.query(statement)) == [("id", 1, "int"), ("name", 2, "string")]
+    for name in ("catalog_table", "global_temp.shared_view", "absent"):
+        with pytest.raises(MissingTable, match=name):
+            service.query(f"DESCRIBE {name}")
+
+
+def test_an_open_service_sees_replaced_and_added_tables(spark, lake):
+    lake.gold("first").overwrite(spark.range(1))
+    service = QueryService(spark, lake.gold_folder)
+    lake.gold("first").overwrite(spark.range(2).toDF("n"))
+    lake.gold("second").overwrite(spark.range(3))
+    assert tuples(service.query("SELECT count(n) FROM first, second")) == [(6,)]
+
+
+def test_hints_are_ignored(spark, gold):
+    result = QueryService(spark, gold).query("SELECT /*+ REPARTITION(1) */ * FROM plain")
+    assert "Exchange" not in executed_plan(result)
+
+
+def test_a_runaway_request_is_cancelled_alone(spark, gold):
+    endless = body("SELECT max(hash(id)) FROM range(0, 1000000000000000, 1, 1)")
+    waiting = queue(spark, [endless, body("FROM towns")])
+    answers = requests.answer_requests(QueryService(spark, gold), waiting, time_limit=6)
+    assert_same_rows(
+        answers.select("request_id", "status", "message"),
+        [(0, "error", "cancelled after 6 seconds"), (1, "ok", None)],
+    )
 
 
 @pytest.mark.parametrize("distinct", [0, 4, 5])
@@ -184,17 +203,26 @@ def test_every_request_is_answered_however_the_pages_fall(spark, gold, monkeypat
     assert_same_rows(answers.select("request_id", "row_count"), enumerate(limits))
 
 
-def test_full_results_keep_their_order_and_failures_leave_no_rows(spark, gold):
-    descending = body("SELECT id FROM plain ORDER BY id DESC")
-    bodies = [descending, body("SELECT 1 / (id - 11) FROM plain"), None, descending]
+def test_each_request_gets_its_rows_in_order_or_a_mark_or_a_reason(spark, gold):
+    ascending = body("SELECT id FROM range(0, 40, 1, 5) WHERE id NOT BETWEEN 8 AND 20 ORDER BY id")
+    failing = [body("SELECT 1 / (id - 11) FROM plain"), body("SELECT receita FROM towns")]
+    bodies = [ascending, ascending, body("FROM nothing"), *failing, None]
     results = requests.request_results(QueryService(spark, gold), queue(spark, bodies))
-    assert tuples(results.orderBy("request_id", "row_order").drop("row_order")) == [
-        (request_id, f'{{"id":{n}}}') for request_id in (0, 3) for n in range(11, -1, -1)
+    results = sorted(results.collect())
+    numbered = list(enumerate([*range(8), *range(21, 40)], start=1))
+    assert [row[:4] for row in results] == [
+        *((request, row_no, "ok", f'{{"id":{n}}}') for request in (0, 1) for row_no, n in numbered),
+        (2, 0, "ok", None),
+        (3, 0, "error", None),
+        (4, 0, "error", None),
+        (5, 0, "bad_request", None),
     ]
+    assert all((row.message is None) == (row.status == "ok") for row in results)
+    assert "DIVIDE_BY_ZERO" in results[-3].message and "receita" in results[-2].message
 
 
 def test_json_keeps_nulls_and_text_and_the_last_of_equal_names(spark, gold, tmp_path):
-    statement = 'SELECT 0 AS id, name AS "a.b", id FROM towns ORDER BY 3'
+    statement = "SELECT 0 AS id, name AS `a.b`, id FROM towns ORDER BY 3"
     result = QueryService(spark, gold).query(statement)
     expected = [{"id": 1, "a.b": 'São "A"; B;\n'}, {"id": 2, "a.b": None}, {"id": 3, "a.b": ""}]
     assert list(iterate_rows(result)) == expected
@@ -205,8 +233,8 @@ def test_json_keeps_nulls_and_text_and_the_last_of_equal_names(spark, gold, tmp_
 
 
 def test_sample_requests_get_the_results_of_another_engine(spark, sample_dir, sample_gold):
-    expected = {}
-    for request in pq.read_table(f"{sample_dir}/sql_requests.parquet").to_pylist():
+    expected, waiting = {}, pq.read_table(f"{sample_dir}/sql_requests.parquet").to_pylist()
+    for request in waiting:
         try:
             statement = json.loads(request["body"])["sql"].strip()
             result = sample_gold.execute("FROM query(?)", [statement]).fetchall()
@@ -219,7 +247,11 @@ def test_sample_requests_get_the_results_of_another_engine(spark, sample_dir, sa
     counts = [(request_id, len(rows)) for request_id, (_, rows) in expected.items()]
     assert_same_rows(answers.select("request_id", "row_count"), counts)
 
-    results = requests.serve_any_statement(spark, sample_dir).collect()
+    responses = requests.serve_rows_or_reason(spark, sample_dir).collect()
+    assert len({row.request_id for row in responses}) == len(waiting)
+    any_statement = requests.serve_any_statement(spark, sample_dir)
+    assert_same_rows(any_statement.drop("row_json", "message"), [row[:3] for row in responses])
+    results = [row for row in responses if row.row_no]
     assert Counter(row.request_id for row in results) == Counter(dict(counts))
     for request_id, (statement, rows) in expected.items():
         if "LIMIT" not in statement:
@@ -228,6 +260,30 @@ def test_sample_requests_get_the_results_of_another_engine(spark, sample_dir, sa
             assert_same_rows([[member[name] for name in names] for member in served], rows)
 
 
+def test_the_sample_schema_is_discovered(spark, sample_dir, sample_gold):
+    spark_types = {"VARCHAR": "string", "INTEGER": "int"}
+    expected = [
+        (table, name, position, spark_types.get(kind, kind.lower()), distinct)
+        for table in (*DIMENSIONS, FACT)
+        for position, (name, kind, *_) in enumerate(sample_gold.sql(f"DESC {table}").fetchall(), 1)
+        for distinct in sample_gold.sql(f"SELECT count(DISTINCT {name}) FROM {table}").fetchall()[0]
+    ]
+    assert_same_rows(discovery.serve_schema_discovery(spark, sample_dir), expected)
+
+
+def test_sample_gold_reads_in_place_after_each_of_two_runs(spark, sample_dir):
+    feed = pq.read_table(f"{sample_dir}/acessos_feed.parquet", columns=list(REPORT_COLUMNS))
+    expected = []
+    for run_no, tables in enumerate(({"acessos_bronze": feed}, {}), start=1):
+        connection = database(sample_dir, **tables)
+        for name in (*DIMENSIONS, FACT):
+            rows = connection.sql(duckdb_statement(name))
+            accesses = "sum(total_acessos)" if name == FACT else "NULL"
+            count, total = rows.aggregate(f"count(*), {accesses}").fetchall()[0]
+            expected.append((run_no, name, sorted(rows.columns), count, total, count))
+    assert_same_rows(in_place.gold_read_in_place(spark, sample_dir), expected)
+
+
 def test_sample_previews_show_real_rows(spark, sample_dir, sample_gold):
     previews = catalog.serve_table_preview(spark, sample_dir).collect()
     for name in (*DIMENSIONS, FACT):

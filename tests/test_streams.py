@@ -4,12 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from lagoa.crosscheck import duckdb_statement
-from lagoa.plans.bronze import FILE_LAYOUTS, rejected_files
+from lagoa.plans.bronze import FILE_LAYOUTS, load_bronze, rejected_files
 from lagoa.plans.gold import access_star
 from lagoa.plans.lake import SOURCE_FILE, without_bookkeeping
 from lagoa.sources.datasets import FEED_SCHEMA, FILE_SCHEMA, REPORT_SCHEMA
+from lagoa.sources.landing import LandedFiles
 from lagoa.streaming import feed
-from lagoa.streaming.files import append_files
+from lagoa.streaming.files import append_files, follow_landing
 from lagoa.streaming.runtime import append_once, read_inbox
 from tests.odd_data import odd_feed, odd_lines
 from tests.support import (
@@ -20,6 +21,7 @@ from tests.support import (
     delivered,
     line,
     power_cut,
+    report_file,
     report_name,
     silver_frame,
     tuples,
@@ -100,10 +102,13 @@ def test_an_extended_dimension_holds_each_member_once(lake, tmp_path):
     assert members.columns == ["cnpj", "empresa", "grupo_economico", "porte_prestadora"]
     assert_same_rows(members.select("empresa"), [(None,), ("Nova",)])
     assert tuples(feed.added_providers(lake).select("first_received_at")) == [(START,)]
+    before = lake.gold("dim_empresa").state()
+    inbox.receive([delivered(4, 3, 9, empresa="Nova")])
+    assert lake.gold("dim_empresa").state() == before
 
 
 def test_each_file_loads_once_and_new_columns_widen_bronze(lake, tmp_path):
-    contents = [b"Ano\n1\n1\n", b"Nota;Ano\nx;2\n", b"Ano;Ano\n3;3\n", b"Ano\n1\n1\n"]
+    contents = [b"Ano\n1\n1\n", b"_file_id;Ano\nx;2\n", b"Ano;Ano\n3;3\n", b"Ano\n1\n1\n"]
     files = [(n, report_name(1), START, content) for n, content in enumerate(contents)]
     inbox = Inbox(lake, tmp_path, append_files, FILE_SCHEMA)
     inbox.receive(files[:1] * 2)
@@ -111,12 +116,45 @@ def test_each_file_loads_once_and_new_columns_widen_bronze(lake, tmp_path):
         inbox.receive(files[:3])
     inbox.receive(files)
     assert_same_rows(
-        lake.bronze().read().select(SOURCE_FILE, "ano", "nota"),
+        lake.bronze().read().select(SOURCE_FILE, "ano", "_file_id"),
         [(0, "1", None), (0, "1", None), (1, "2", "x"), (3, "1", None), (3, "1", None)],
     )
     assert tuples(rejected_files(lake).select("file_id", "status")) == [(2, "clash")]
 
 
+def test_a_followed_folder_skips_what_was_loaded_and_reports_empty_files(spark, lake, tmp_path):
+    folder = tmp_path / "landing 100%"
+    folder.mkdir()
+
+    def catch_up():
+        follow_landing(lake, str(folder), piece_bytes=300).awaitTermination()
+
+    (folder / report_name("a ç")).write_bytes(report_file(line(acessos=0)))
+    load_bronze(lake, LandedFiles.from_folder(spark, str(folder)))
+    (folder / report_name("b")).write_bytes(report_file(*(line(acessos=n) for n in range(1, 30))))
+    with power_cut(before_publishing=FILE_LAYOUTS):
+        catch_up()
+    catch_up()
+    (folder / report_name("empty")).write_bytes(b"")
+    catch_up()
+    assert_same_rows(lake.bronze().read().select("acessos"), [(str(n),) for n in range(30)])
+    assert tuples(rejected_files(lake).select("status")) == [("no_header",)]
+
+
+@pytest.mark.parametrize(
+    ("stream", "table"),
+    [(feed.track_totals, feed.LIVE_TOTALS), (feed.extend_providers, "dim_empresa")],
+)
+def test_one_line_rewrites_one_of_several_buckets(lake, tmp_path, stream, table):
+    load_lines(lake, [line()])
+    inbox = Inbox(lake, tmp_path, stream)
+    inbox.receive([delivered(n, n, 5, cnpj=n) for n in range(60)])
+    before = lake.gold(table).state().stamps
+    inbox.receive([delivered(99, 99, 6, cnpj=99)])
+    (bucket,) = lake.gold(table).state().partitions_changed_since(before)
+    assert lake.gold(table).read({bucket}).count() < 40
+
+
 def test_a_reset_checkpoint_fails_rather_than_skip_rows(spark, lake):
     for batch_id in (0, 1, 1):
         append_once(lake.bronze(), spark.range(1), "stream", batch_id)

@@ -3,6 +3,7 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from lagoa.sources.filesystem import Folder
 from lagoa.sources.tables import MissingTable, Table
 from lagoa.sources.task_io import task_filesystem
 from lagoa.sources.workspace import materialize, shared_folder
-from tests.support import assert_same_rows, executed_plan, frame, tuples
+from tests.support import assert_same_rows, database, executed_plan, frame, tuples
 
 YEARS = "year int, name string"
 
@@ -36,12 +37,36 @@ def test_a_failed_replacement_leaves_the_old_table(spark, table):
     with pytest.raises(Exception, match="lost"):
         table.overwrite(failing)
     assert_same_rows(table.read(), [(0,), (1,), (2,)])
+    assert_same_rows(spark.read.parquet(table.path), [(0,), (1,), (2,)])
 
 
-def test_a_reader_keeps_its_version(spark, table):
-    earlier = table.overwrite(spark.range(3)).read()
-    table.overwrite(spark.range(5))
-    assert (earlier.count(), table.read().count()) == (3, 5)
+@pytest.mark.parametrize("partition_by", [None, "year"])
+def test_plain_readers_see_only_what_the_last_run_wrote(spark, table, partition_by):
+    table.overwrite(spark.range(3).withColumn("old", F.lit(1)), "old")
+    rows = [(1, "a"), (2, "b")]
+    Table(spark, table.path).overwrite(frame(spark, rows, YEARS), partition_by)
+    plain = spark.read.parquet(table.path)
+    assert sorted(plain.columns) == sorted(pq.read_table(table.path).schema.names) == ["name", "year"]
+    assert_same_rows(plain.select("year", "name"), rows)
+    every_file = database().sql(f"SELECT year, name FROM '{table.path}/**/*.parquet'")
+    assert_same_rows(every_file.fetchall(), rows)
+
+
+@pytest.mark.parametrize("renames_done", range(2, 8))
+def test_a_commit_cut_off_between_renames_is_completed(spark, table, monkeypatch, renames_done):
+    table.overwrite(frame(spark, [(1, "a"), (2, "b"), (3, "c")], YEARS), "year")
+    rename, allowed = Folder.rename, iter(range(renames_done))
+
+    def rename_until_cut(folder, name, new_name):
+        next(allowed)
+        rename(folder, name, new_name)
+
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(Folder, "rename", rename_until_cut)
+        table.replace_partitions(frame(spark, [(2, "B"), (4, "D")], YEARS), {2, 3, 4}, {"batch": 1})
+    reopened = Table(spark, table.path)
+    assert reopened.notes() == {"batch": 1}
+    assert_same_rows(reopened.read(), [(1, "a"), (2, "B"), (4, "D")])
 
 
 def test_an_open_table_sees_what_others_publish(spark, table):
@@ -52,14 +77,24 @@ def test_an_open_table_sees_what_others_publish(spark, table):
 
 def test_partitions_are_read_and_replaced_alone(spark, table):
     table.overwrite(frame(spark, [(1, "a"), (2, "b"), (3, "c"), (None, "d")], YEARS), "year")
-    first, untouched = table.current(), table.read({1}).inputFiles()
+    first, untouched = table.state().stamps, table.read({1}).inputFiles()
     table.replace_partitions(frame(spark, [(2, "B"), (4, "E")], YEARS), {2, 3, 4})
     assert_same_rows(table.read(), [(1, "a"), (2, "B"), (4, "E"), (None, "d")])
     assert tuples(table.read({None})) == [(None, "d")]
     assert tuples(table.read({3})) == []
     assert table.read({1}).inputFiles() == untouched
-    assert table.current().partitions_changed_since(first) == {2, 3, 4}
+    assert table.state().partitions_changed_since(first) == {2, 3, 4}
     assert "PartitionFilters: [isnotnull(year" in executed_plan(table.read().where("year = 2"))
+    with pytest.raises(ValueError, match="were to be kept"):
+        table.replace_partitions(frame(spark, [(1, "stray")], YEARS), {2})
+
+
+def test_replacing_rows_rewrites_only_their_files(spark, table):
+    untouched = table.append(frame(spark, [(1, "a")], YEARS)).read().inputFiles()
+    table.append(frame(spark, [(2, "b"), (3, "c")], YEARS).coalesce(1))
+    table.replace_rows(frame(spark, [(2,)], "year int"), frame(spark, [(4, "d")], YEARS))
+    assert_same_rows(table.read(), [(1, "a"), (3, "c"), (4, "d")])
+    assert set(untouched) < set(table.read().inputFiles())
 
 
 def test_an_empty_partitioned_table_keeps_its_schema(spark, table):
@@ -76,20 +111,18 @@ def test_appending_adds_columns_but_never_retypes_them(spark, table):
         table.append(frame(spark, [("3",)], "year string"))
 
 
-def test_only_folders_of_its_own_are_ever_discarded(spark, table):
-    foreign = Table(spark, table.path).overwrite(spark.range(1)).read()
-    table.overwrite(spark.range(2)).overwrite(spark.range(3)).discard_own_superseded()
-    assert len(list(Path(table.path).glob("_write=*"))) == 2
-    assert (foreign.count(), table.read().count()) == (1, 3)
+def test_replaced_data_is_deleted_only_by_the_run_that_wrote_it(spark, table):
+    Table(spark, table.path).overwrite(spark.range(7))
+    table.append(spark.range(1)).overwrite(spark.range(2)).overwrite(spark.range(3))
+    left = spark.read.parquet(*(f"{folder}/old" for folder in table.leftovers()))
+    assert (left.count(), table.read().count()) == (8, 3)
 
 
-def test_unused_folders_are_those_that_the_table_does_not_read(spark, table):
-    first = table.overwrite(spark.range(1)).current()
-    second = table.overwrite(frame(spark, [(1, "a"), (2, "b")], YEARS), "year").current()
+def test_compacting_keeps_rows_and_notes(spark, table):
+    table.overwrite(frame(spark, [(1, "a"), (2, "b")], YEARS), "year")
     table.replace_partitions(frame(spark, [(2, "B")], YEARS), {2}, notes={"batch": 4})
-    assert table.unused_folders() == sorted([*first.folders, second.folders[1]])
     assert_same_rows(table.compact().read(), [(1, "a"), (2, "B")])
-    assert (table.notes(), len(table.unused_folders())) == ({"batch": 4}, 3)
+    assert (table.notes(), table.leftovers()) == ({"batch": 4}, [])
 
 
 def test_finished_folders_of_other_writers_are_readable(spark, table):
