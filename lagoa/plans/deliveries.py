@@ -100,7 +100,8 @@ def _merge(
         contested = join_null_safe(merged_earlier, keys, key, "left_semi")
         lines = lines.unionByName(contested, allowMissingColumns=True)
     kept = join_null_safe(stored, keys, key, "left_anti")
-    merged = kept.unionByName(winners(lines).hint("rebalance", MONTH), allowMissingColumns=True)
+    won = winners(lines).hint("rebalance", F.col(MONTH))
+    merged = kept.unionByName(won, allowMissingColumns=True)
     return silver.replace_partitions(merged, months)
 
 

@@ -163,7 +163,7 @@ class Table:
         state = self.state()
         if state is None:
             raise MissingTable(self.path)
-        rows = self.read().hint("rebalance", *filter(None, [state.partition_by]))
+        rows = self.read().hint("rebalance", *map(quoted, filter(None, [state.partition_by])))
         return self.overwrite(rows, state.partition_by, state.notes)
 
     def leftovers(self) -> list[str]:

@@ -90,7 +90,7 @@ def rewrite_touched(
     with persisted(changes):
         if partitions := partitions_of(changes, column):
             merged = merge(table.read(partitions), partitions)
-            table.replace_partitions(merged.hint("rebalance", column), partitions)
+            table.replace_partitions(merged.hint("rebalance", F.col(column)), partitions)
 
 
 def upsert(
