@@ -59,7 +59,8 @@ def test_requests_exports_and_status(spark, run, tmp_path):
     pq.write_table(arrow_table([(1, json.dumps({"sql": TOTALS})), (2, "?")], REQUEST_SCHEMA), queue)
     outcomes = {row["request_id"]: row["status"] for row in run("requests", queue)}
     assert outcomes == {1: "ok", 2: "bad_request"}
-    (answer,) = run("requests", queue, "--rows")
+    answer, refusal = sorted(run("requests", queue, "--rows"), key=lambda row: row["request_id"])
+    assert (refusal["row_no"], refusal["status"]) == (0, "bad_request") and refusal["message"]
     assert json.loads(answer["row_json"]) == {"sk_tempo": 202401, "total": 10}
 
     run("export", tmp_path / "plain")
