@@ -3,16 +3,17 @@
 from collections.abc import Mapping
 from math import prod
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagoa.functions.numbers import clamp
+from lagoa.sources.workspace import materialize
 
 MAX_CELLS = 1_000_000
 
 _RIDGE = 1.0
-_MAX_STEPS = 200
 
 
 def fit_logistic(examples: DataFrame, features: Mapping[str, int], label: str) -> Column:
@@ -28,23 +29,19 @@ def fit_logistic(examples: DataFrame, features: Mapping[str, int], label: str) -
         F.coalesce(clamp(F.col(name).cast("double"), 0, top).cast("int"), F.lit(0))
         for name, top in features.items()
     ]
-    counts = examples.groupBy(*levels).agg(F.count("*"), F.count_if(label)).collect()
-    cells = np.array(sorted(counts), dtype=float).reshape(-1, len(features) + 2)
-    tops = np.array(list(features.values()))
-    design = np.column_stack([np.ones(len(cells)), cells[:, :-2] / tops])
-    intercept, *weights = _newton(design, trials=cells[:, -2], successes=cells[:, -1])
-    terms = (level * float(weight / top) for level, weight, top in zip(levels, weights, tops))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(float(intercept)))))
-
-
-def _newton(design: np.ndarray, trials: np.ndarray, successes: np.ndarray) -> np.ndarray:
-    weights = np.zeros(design.shape[1])
-    for _ in range(_MAX_STEPS):
-        chance = 1 / (1 + np.exp(-design @ weights))
-        gradient = design.T @ (successes - trials * chance) - _RIDGE * weights
-        curvature = (design.T * (trials * chance * (1 - chance))) @ design
-        step = np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), gradient)
-        weights += step / max(1.0, np.abs(step).max())
-        if np.abs(step).max() < 1e-10:
-            break
-    return weights
+    scaled = [level / top for level, top in zip(levels, features.values())]
+    cells = examples.select(F.array(*scaled).alias("x"), F.col(label).eqNullSafe(True).alias("y"))
+    # One made-up example of each label keeps the fit finite when a label never occurs.
+    prior = examples.sparkSession.range(2, numPartitions=1)
+    prior = prior.select(F.lit([0.0] * len(scaled)), F.col("id") == 1)
+    counts = materialize(cells.union(prior).groupBy("x", "y").count(), "cells")
+    ordered = counts.coalesce(1).sortWithinPartitions("x", "y")
+    model = LogisticRegression(
+        featuresCol="x",
+        labelCol="y",
+        weightCol="count",
+        regParam=_RIDGE / counts.agg(F.sum("count")).first()[0],
+        standardization=False,
+    ).fit(ordered.withColumns({"x": array_to_vector(F.col("x")), "y": F.col("y").cast("int")}))
+    terms = (value * float(weight) for value, weight in zip(scaled, model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
