@@ -22,11 +22,13 @@ SELECT
 FROM (
     SELECT
         *,
-        CASE WHEN ano BETWEEN 2000 AND 2099 AND mes BETWEEN 1 AND 12 THEN ano::BIGINT * 100 + mes END::INT
-            AS sk_tempo
+        CASE WHEN ano BETWEEN 2000 AND 2099 AND mes BETWEEN 1 AND 12
+            THEN ano::BIGINT * 100 + mes
+        END::INT AS sk_tempo
     FROM silver_load
 ) AS lines
 LEFT JOIN dim_geo_canonical AS geo ON geo.codigo_ibge = lines.codigo_ibge
 LEFT JOIN dim_empresa_history AS versions
-    ON versions.cnpj = lines.cnpj AND valid_from <= sk_tempo AND sk_tempo < coalesce(valid_to, 999999)
+    ON versions.cnpj = lines.cnpj
+    AND valid_from <= sk_tempo AND sk_tempo < coalesce(valid_to, 999999)
 GROUP BY ALL

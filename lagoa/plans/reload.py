@@ -108,8 +108,9 @@ def etl_reload_changed_files(spark: SparkSession, data_dir: str) -> DataFrame:
         actions = reload_changed(Lake(spark, lake.root), archives)
     except NothingLanded:
         actions = spark.createDataFrame([], _NO_ACTIONS)
+    after = silver_by_file(lake).withColumnRenamed("row_count", "rows_after")
     return (
         actions.join(before, "file_name", "left")
-        .join(silver_by_file(lake).withColumnRenamed("row_count", "rows_after"), "file_name", "left")
+        .join(after, "file_name", "left")
         .fillna(0, ["rows_before", "rows_after"])
     )

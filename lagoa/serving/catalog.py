@@ -25,7 +25,8 @@ class Catalog:
         self.spark = spark
         self.folder = folder
         self._editions = self._stored_editions()
-        self.tables = {name: without_bookkeeping(self._open(name).read()) for name in self._editions}
+        stored = map(self._open, self._editions)
+        self.tables = {table.name: without_bookkeeping(table.read()) for table in stored}
         self._names = {name.lower(): name for name in self.tables}
 
     def __contains__(self, name: str) -> bool:

@@ -102,20 +102,24 @@ def request_results(
         return {}
 
     outcomes = _outcomes(service, requests, store, time_limit)
-    asked = join_null_safe(requests, outcomes, ["body"]).withColumn("body_hash", F.sha2("body", 256))
+    asked = join_null_safe(requests, outcomes, ["body"])
+    asked = asked.withColumn("body_hash", F.sha2("body", 256))
     stored = spark.read.schema("body_hash string, row_id bigint, row_json string")
     stored = stored.parquet(results, recursiveFileLookup=True).withColumns(
         {"part": F.shiftright("row_id", _PLACE_BITS), "place": F.col("row_id") % 2**_PLACE_BITS}
     )
     # Results are joined part by part, so a large one is spread as widely as when it was computed.
     so_far = F.sum("count").over(Window.partitionBy("body_hash").orderBy("part"))
-    parts = stored.groupBy("body_hash", "part").count().withColumn("before", so_far - F.col("count"))
+    parts = stored.groupBy("body_hash", "part").count()
+    parts = parts.withColumn("before", so_far - F.col("count"))
     rows = asked.join(parts, "body_hash", "left").join(stored, ["body_hash", "part"], "left")
     row_no = F.zeroifnull(F.col("before") + F.col("place") + 1).alias("row_no")
     return rows.select("request_id", row_no, "status", "row_json", "message")
 
 
-def _outcomes(service: QueryService, requests: DataFrame, run: _Run, time_limit: float) -> DataFrame:
+def _outcomes(
+    service: QueryService, requests: DataFrame, run: _Run, time_limit: float
+) -> DataFrame:
     spark = requests.sparkSession
     folder = work_folder(spark, "outcomes")
     for page in _pages(requests):

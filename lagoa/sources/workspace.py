@@ -27,8 +27,9 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
-    """Within the block, a write frees its shuffle files as it ends: nothing will read them again."""
-    return scoped_defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+    """Within the block, a write frees its shuffle files as soon as it ends."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    return scoped_defaults(spark, {setting: "true"})
 
 
 def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:

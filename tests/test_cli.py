@@ -96,10 +96,11 @@ def test_update_and_the_conformed_star(run, tmp_path):
     for month in (1, 2):
         report = (report_name(month), report_file(line(mes=month)))
         (downloads / f"{month}.zip").write_bytes(zipped(report))
-        actions = {row["file_name"]: row["action"] for row in run("update", "--archives", downloads)}
+        files = run("update", "--archives", downloads)
+    actions = {row["file_name"]: row["action"] for row in files}
     assert actions == {report_name(1): "unchanged", report_name(2): "new"}
     run("conformed")
-    assert run("sql", "SELECT sum(total_acessos) AS total FROM conformed_acessos") == [{"total": 20}]
+    assert run("sql", "SELECT sum(total_acessos) AS n FROM conformed_acessos") == [{"n": 20}]
     assert len(run("sql", "SHOW TABLES")) == 10
 
 

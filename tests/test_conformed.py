@@ -2,7 +2,12 @@
 
 import pytest
 
-from lagoa.plans.conformed import BrokenStar, joined_star, load_conformed_star, verify_conformed_star
+from lagoa.plans.conformed import (
+    BrokenStar,
+    joined_star,
+    load_conformed_star,
+    verify_conformed_star,
+)
 from tests.support import assert_same_rows, line, silver_frame
 
 
@@ -20,7 +25,12 @@ def test_every_row_has_one_member_of_each_dimension_and_damage_is_noticed(spark,
     town = line()["municipio"]
     assert_same_rows(
         joined_star(lake).select("sk_tempo", "municipio", "version_no", "total_acessos"),
-        [(202401, town, 1, 3), (202402, town, 2, 4), (None, town, None, 24), (202402, None, None, 32)],
+        [
+            (202401, town, 1, 3),
+            (202402, town, 2, 4),
+            (None, town, None, 24),
+            (202402, None, None, 32),
+        ],
     )
     with pytest.raises(BrokenStar, match="in silver"):
         verify_conformed_star(lake, silver.where("acessos > 1"))

@@ -105,8 +105,8 @@ def test_no_header_is_taken_for_bookkeeping(spark, tmp_path):
     data_dir = write_datasets(tmp_path, {"landing_files": [(1, report_name(1), START, content)]})
     described = load.describe_layers(spark, data_dir).where("filled_rows > 0")
     names = ["_month", "_year", "_file_id", "lake_month", "lake_file"]
-    expected = [(table, name, "string", 1) for table in (BRONZE_TABLE, SILVER_TABLE) for name in names]
-    assert_same_rows(described, expected)
+    tables = (BRONZE_TABLE, SILVER_TABLE)
+    assert_same_rows(described, [(table, name, "string", 1) for table in tables for name in names])
 
 
 def test_a_new_load_replaces_everything_and_ignores_stale_files(spark, lake):

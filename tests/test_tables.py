@@ -46,7 +46,7 @@ def test_plain_readers_see_only_what_the_last_run_wrote(spark, table, partition_
     rows = [(1, "a"), (2, "b")]
     Table(spark, table.path).overwrite(frame(spark, rows, YEARS), partition_by)
     plain = spark.read.parquet(table.path)
-    assert sorted(plain.columns) == sorted(pq.read_table(table.path).schema.names) == ["name", "year"]
+    assert {*plain.columns} == {*pq.read_table(table.path).schema.names} == {"name", "year"}
     assert_same_rows(plain.select("year", "name"), rows)
     every_file = database().sql(f"SELECT year, name FROM '{table.path}/**/*.parquet'")
     assert_same_rows(every_file.fetchall(), rows)
