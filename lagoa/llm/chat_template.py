@@ -28,7 +28,7 @@ def unescape(text: Column) -> Column:
 
 
 def format_branches(turns: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
-    """One row for each branch of `reply_trees.best_branches`: its `formatted` text and `loss_spans`.
+    """One row per branch of `reply_trees.best_branches`: its `formatted` text and `loss_spans`.
 
     The spans are the (start, end) of the texts of `trained_roles`, in code points, the end
     exclusive. A null role or text is written as empty, and no text is shortened. Since a branch

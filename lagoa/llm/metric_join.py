@@ -3,7 +3,8 @@
 On unit vectors a cosine threshold is a Euclidean radius. Each vector's home is the cell of its
 nearest pivot. By the triangle inequality it can have a partner at home in another cell only if that
 cell's pivot is at most twice the radius farther away, and only then does it visit that cell. Of two
-cells just one sends visitors to the other, so every pair meets once (Sarma, He and Chaudhuri, 2014).
+cells just one sends visitors to the other, so every pair meets once (Das Sarma, He and
+Chaudhuri, 2014).
 
 Cells are joined independently, a large one in tiles. A tile returns its vectors' link counts and a
 spanning forest, never its pairs.
@@ -132,9 +133,9 @@ def _tiles(placed: DataFrame, cell_rows: int) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(resident, own + foreign).otherwise(own) - 1)
     return (
         join_null_safe(rows, strips.where(own > 0), _CELL)
-        .select(*_CELL, "point", "id", "copies", "vector", strip.alias("strip"), F.explode(partners))
-        .withColumns({"first": F.least("strip", "col"), "second": F.greatest("strip", "col")})
-        .drop("col")
+        .withColumns({"strip": strip, "other": F.explode(partners)})
+        .withColumns({"first": F.least("strip", "other"), "second": F.greatest("strip", "other")})
+        .select(*_CELL, "first", "second", "strip", "point", "id", "copies", "vector")
     )
 
 

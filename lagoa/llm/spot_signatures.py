@@ -132,7 +132,9 @@ def _pruned_sets(signed: DataFrame, ratio: Fraction) -> DataFrame:
     shortest_match = _ceil_times(F.col("size"), ratio)
     rarest = F.slice("keys", 1, (F.size("keys") - shortest_match + 1).cast("int"))
     partitions = F.sequence(F.floor(F.log2(shortest_match)), F.floor(F.log2("size")))
-    prefix = F.transform(partitions, lambda at: F.transform(rarest, lambda key: F.xxhash64(at, key)))
+    prefix = F.transform(
+        partitions, lambda partition: F.transform(rarest, lambda key: F.xxhash64(partition, key))
+    )
     return sets.where(F.size("keys") >= shortest_match).select(
         "id", "size", "keys", F.flatten(prefix).alias("prefix")
     )

@@ -27,7 +27,8 @@ def paths_of(turns):
 def read_back(chats):
     formatted = F.col("formatted")
     loss = texts_under_loss(formatted, F.col("loss_spans"))
-    return {row[0]: row[1:] for row in chats.select("conv_id", parse_turns(formatted), loss).collect()}
+    rows = chats.select("conv_id", parse_turns(formatted), loss).collect()
+    return {row[0]: row[1:] for row in rows}
 
 
 @pytest.mark.parametrize("best", [2, None])
@@ -78,7 +79,7 @@ def test_the_template_and_its_mask(spark):
 
 def test_any_roles_and_texts_read_back_exactly(spark):
     chance = random.Random(17)
-    parts = ["<", "|", "\\", "\n", ">", "<|im_end|>\n", "<|im_start|>assistant\n", "😀", "%", "+", " "]
+    parts = [*"<|\\\n>", "<|im_end|>\n", "<|im_start|>assistant\n", *"😀%+ "]
 
     def noise():
         return "".join(chance.choices(parts, k=chance.randint(0, 8)))
@@ -86,7 +87,7 @@ def test_any_roles_and_texts_read_back_exactly(spark):
     chats = [
         [(chance.choice(["assistant", noise()]), noise()) for _ in range(4)] for _ in range(300)
     ]
-    turns = [(n, 0, None, at, *turn) for n, chat in enumerate(chats) for at, turn in enumerate(chat)]
+    turns = [(n, 0, None, at, *chat[at]) for n, chat in enumerate(chats) for at in range(4)]
     assert read_back(format_branches(frame(spark, turns, TURNS))) == {
         n: (chat, [text for role, text in chat if role == "assistant"])
         for n, chat in enumerate(chats)

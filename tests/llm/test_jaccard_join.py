@@ -41,7 +41,7 @@ def test_divide_skip_finds_just_the_sets_with_the_needed_overlap(targets, query)
     needed = np.array([count for _, count, _ in targets], np.int64)
     wanted = np.array([is_wanted for _, _, is_wanted in targets], bool)
     assert list(lists.search(np.array(list(query), np.int64), needed, wanted)) == [
-        at for at, (keys, count, asked) in enumerate(targets) if asked and len(keys & query) >= count
+        at for at, (keys, n, asked) in enumerate(targets) if asked and len(keys & query) >= n
     ]
 
 
@@ -73,7 +73,8 @@ def test_equals_all_pairs_on_families_chains_and_odd_texts(spark):
 
 
 def test_a_pair_just_at_the_threshold_links_and_one_just_below_does_not(spark):
-    texts = [" ".join(f"{stem}{n}" for n in range(size)) for stem, size in zip("aabb", (7, 10, 69, 99))]
+    shapes = [("a", 7), ("a", 10), ("b", 69), ("b", 99)]
+    texts = [" ".join(f"{stem}{n}" for n in range(size)) for stem, size in shapes]
     found = jaccard_components(documents(spark, texts), shingle_words=1, threshold=0.7)
     assert sorted(found.collect()) == [(0, 7, 0), (1, 10, 0), (2, 69, 2), (3, 99, 3)]
 

@@ -13,7 +13,7 @@ def reshared(sizes, weights, budget):
     while True:
         rest = {source: weight for source, weight in weights.items() if source not in capped}
         level = (budget - sum(capped.values())) / sum(rest.values())
-        over = {source: 3 * sizes[source] for source in rest if level * rest[source] > 3 * sizes[source]}
+        over = {name: 3 * sizes[name] for name in rest if level * rest[name] > 3 * sizes[name]}
         if not over:
             return capped | {source: level * weight for source, weight in rest.items()}
         capped |= over
@@ -36,7 +36,7 @@ def test_sources_meet_their_capped_targets(corpus):
         sizes[source] += len(words_of(text))
     targets = reshared(sizes, dict(zip(sizes, (5, 2, 1, 5, 2, 1))), sizes.total())
     found = sorted(mix.report().collect())
-    assert [row[:2] for row in found] == [(at, len(words_of(text))) for at, text in enumerate(texts)]
+    assert [row[:2] for row in found] == list(enumerate(len(words_of(text)) for text in texts))
     for row in found:
         assert row.source_size == sizes[row.source]
         assert row.target == pytest.approx(targets[row.source])

@@ -66,7 +66,7 @@ def test_sequences_give_back_every_document(spark):
     for piece in pieces:
         assert piece.start == len(read_back[piece.doc_id])
         assert piece.piece == 0 or piece.length == 64
-        read_back[piece.doc_id] += joined[piece.sequence_id][piece.offset :][: piece.length].tolist()
+        read_back[piece.doc_id].extend(joined[piece.sequence_id][piece.offset :][: piece.length])
     assert read_back == {at: library.encode(text or "").ids + [0] for at, text in enumerate(texts)}
     assert [sum(piece.doc_id == at for piece in pieces) for at in (302, 303, 304)] == [1, 2, 2]
 
@@ -85,7 +85,8 @@ def test_packing_ignores_the_layout_and_skips_impossible_lengths(spark):
     found = sorted(pack(pieces, 10).collect())
     assert found == sorted(pack(pieces.repartition(3), 10).collect())
     assert len(sequences_of(found[:60], 10)) == 25
-    assert {(row.sequence_id, row.offset, row.rank) for row in found[60:]} == {(None, None, "extra")}
+    assert {(row.sequence_id, row.offset) for row in found[60:]} == {(None, None)}
+    assert {row.rank for row in found} == {"extra"}
 
 
 def test_no_documents(spark):

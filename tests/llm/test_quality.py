@@ -53,7 +53,8 @@ def test_gradients_equal_finite_differences(classifier):
 
     for layer, gradient in enumerate(network.gradients(cover(texts)[0], labels)):
         step = chance.normal(0, 1e-5, gradient.shape)
-        up, down = ([*network[:layer], network[layer] + s, *network[layer + 1 :]] for s in (step, -step))
+        up, down = list(network), list(network)
+        up[layer], down[layer] = network[layer] + step, network[layer] - step
         assert (loss(up) - loss(down)) / 2 == pytest.approx((gradient * step).sum(), abs=2e-9)
 
 

@@ -25,7 +25,8 @@ ORDINARY = [
 
 
 def plain_spans(text):
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", [m.span(2) for m in re.finditer(assign, text, re.I | re.A)], 6),
         ("access", [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text)], 20),
@@ -37,7 +38,8 @@ def plain_spans(text):
 
 def test_known_kinds_equal_the_plain_patterns(spark, tmp_path):
     chance = random.Random(10)
-    parts = ["token", "API_KEY", "paſſwd", "toKen", "=", ": ", '"', " ", "😀", "AKIA", "X7" * 4, HEX[:12]]
+    parts = ["token", "API_KEY", "paſſwd", "toKen", "=", ": ", '"', " ", "😀"]
+    parts += ["AKIA", "X7" * 4, HEX[:12]]
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 25))) for _ in range(1_500)]
     texts += [None, "", f"😀token={HEX}", "token=token=abcdef", f"{prose(chance, 50_000)} {HEX}"]
     with_clashing_columns(documents(spark, texts)).write.parquet(f"{tmp_path}/documents.parquet")
@@ -86,7 +88,8 @@ def test_bare_keys_are_found_and_ordinary_tokens_are_not(spark):
     assert not any(found[len(keys) :])
 
     parts = {part for token in tokens for part in re.split("[-_+/]", token)}
-    p_values = sorted(randomness_p_value(token) for token in {*tokens, *parts} if 20 <= len(token) < 40)
+    shortest = [token for token in {*tokens, *parts} if 20 <= len(token) < 40]
+    p_values = sorted(map(randomness_p_value, shortest))
     step_up = [p for rank, p in enumerate(p_values, 1) if p <= 0.05 * rank / len(p_values)]
     assert cutoffs[0] == step_up[-1]
 

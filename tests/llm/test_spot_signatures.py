@@ -4,7 +4,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from lagoa.llm.spot_signatures import ANCHORS, FILLERS, Spots, fingerprint, likeness, matching_classes
+from lagoa.llm.spot_signatures import (
+    ANCHORS,
+    FILLERS,
+    Spots,
+    fingerprint,
+    likeness,
+    matching_classes,
+)
 from lagoa.sources.workspace import materialize
 from tests.llm.corpora import (
     documents,
@@ -50,7 +57,8 @@ def test_likeness_equals_that_of_plain_signatures(spark, spots):
     texts = [prose(chance, size) for size in [*range(1, 40), 10_000]]
     pairs = [(text, edited(chance, text, 3)) for text in texts]
     pairs += [(None, ""), ("", "?!"), ("?!", "!?"), ("no anchors here", "No anchors, there")]
-    pairs += [("Home | The cat sat", "Login | THE Cat; sat"), ("the", "of the"), ("Der Bär", "der bär")]
+    pairs += [("Home | The cat sat", "Login | THE Cat; sat"), ("the", "of the")]
+    pairs += [("Der Bär", "der bär")]
     left, right = (spots.signatures(F.col(side)) for side in ("left", "right"))
     found = frame(spark, pairs, "left string, right string").select(
         F.size(left), likeness(left, right), fingerprint(left) == fingerprint(right)

@@ -48,7 +48,8 @@ def test_histogram_answers_totals_quantiles_and_limits_exactly(spark):
         for longer, kept in [cut_at(size)]
     ]
     limits = [0, 1, 10, 2048, 10**7]
-    assert sorted(truncated_totals(histogram, limits).collect()) == [(n, *cut_at(n)) for n in limits]
+    found = truncated_totals(histogram, limits).collect()
+    assert sorted(found) == [(limit, *cut_at(limit)) for limit in limits]
     assert dict(length_quantiles(histogram, [0, 0.07, 0.5, 0.995, 1]).collect()) == {
         0: sizes[0],
         0.07: sizes[6],
