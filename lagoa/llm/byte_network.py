@@ -28,7 +28,7 @@ _PADDING = 0xFF
 _CHUNKS_AT_ONCE = 16
 _TEXTS_PER_STEP = 48
 _CHUNKS_PER_TEXT = 2
-_LEARNING_RATE = 0.02
+_LEARNING_RATE = 0.01
 _WEIGHT_DECAY = 0.1
 
 
@@ -63,8 +63,12 @@ class ByteNetwork(NamedTuple):
         Without both labels there is nothing to learn, and every text gets the smoothed prior.
         """
         random = np.random.default_rng(seed)
+        # Wide random filters peak near zero on varied text and lower on repetitive text, which few
+        # examples suffice to learn. Padding starts at that peak, so that short is not repetitive.
+        filters = random.normal(-0.3, 0.3, (FILTER_BYTES, 256, FILTERS))
+        filters[:, _PADDING] = 0.1
         start = (
-            random.normal(0, 0.05, (FILTER_BYTES, 256, FILTERS)),
+            filters,
             random.normal(0, FILTERS**-0.5, (FILTERS, HIDDEN_UNITS)),
             np.zeros(HIDDEN_UNITS),
             np.zeros(HIDDEN_UNITS),
