@@ -239,7 +239,7 @@ def stream_silver_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_totals_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the live totals, where newer deliveries supersede older ones."""
     lake = _follow_feed(Lake.scratch(spark), data_dir, track_totals)
-    return lake.gold(LIVE_TOTALS).read().drop("sent_at", MONTH)
+    return lake.gold(LIVE_TOTALS).read().drop("sent_at", BUCKET)
 
 
 def stream_daily_windows(spark: SparkSession, data_dir: str) -> DataFrame:
