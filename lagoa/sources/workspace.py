@@ -1,13 +1,18 @@
 """Scratch space that every executor can reach and that outlives the loss of any of them."""
 
 import tempfile
+from collections.abc import Callable
 from contextlib import AbstractContextManager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lagoa.session import scoped_defaults
 from lagoa.sources.filesystem import Folder
 
+# The folders made during the innermost `materialize_and_free` of this thread.
+_made: ContextVar[list[tuple[Folder, str]]] = ContextVar("made")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -23,7 +28,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession, label: str) -> str:
     """A new folder in the shared scratch space, kept until the application ends."""
-    return Folder(spark, shared_folder(spark)).create_scratch(f"lagoa-{label}")
+    shared = Folder(spark, shared_folder(spark))
+    path = shared.create_scratch(f"lagoa-{label}")
+    _made.get([]).append((shared, path.rpartition("/")[2]))
+    return path
 
 
 def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -43,3 +51,17 @@ def materialize(rows: DataFrame, label: str, **options: str) -> DataFrame:
     with freeing_shuffles(spark):
         rows.write.mode("append").options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_free(build: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store the rows that `build` returns, then remove the scratch folders that it made."""
+    made: list[tuple[Folder, str]] = []
+    outer = _made.set(made)
+    try:
+        rows = build()
+    finally:
+        _made.reset(outer)
+    stored = materialize(rows, label)
+    for shared, name in made:
+        shared.remove(name)
+    return stored

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lagoa.sources.filesystem import Folder
 from lagoa.sources.tables import MissingTable, Table
 from lagoa.sources.task_io import task_filesystem
-from lagoa.sources.workspace import materialize, shared_folder
+from lagoa.sources.workspace import materialize, materialize_and_free, shared_folder
 from tests.support import assert_same_rows, database, executed_plan, frame, tuples
 
 YEARS = "year int, name string"
@@ -153,6 +153,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(location in path for path in materialize(spark.range(3), "test").inputFiles())
 
 
+def test_only_the_scratch_folders_of_the_step_itself_are_freed(spark):
+    earlier = materialize(spark.range(3), "earlier")
+    result = materialize_and_free(lambda: materialize(earlier.where("id > 0"), "passing"), "result")
+    assert (earlier.count(), result.count()) == (3, 2)
+    assert not any("passing" in name for name in Folder(spark, shared_folder(spark)).subfolders())
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
