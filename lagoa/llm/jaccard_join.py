@@ -18,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lagoa.llm import shards
 from lagoa.llm.arrays import as_lists, bounds, distinct, flat, list_lengths, positions
 from lagoa.llm.divide_skip import InvertedLists
 from lagoa.llm.linking import TILE_KEYS, exact_threshold, similarity_classes, with_component
+from lagoa.llm.shards import LARGE_ROWS, combine, grouped, map_rows, packets, part_number
 from lagoa.llm.word_blocks import BLOCK_WORDS, WordBlocks, word_fingerprints
 from lagoa.sources.datasets import open_dataset
+from lagoa.sources.workspace import materialize
 
 _FREQUENCIES = "shard long, part long, key array<long>, documents array<long>"
 
@@ -47,7 +48,8 @@ def jaccard_components(
     """
     ratio = exact_threshold(threshold)
     blocks = WordBlocks.of(docs, block_words=block_words)
-    profiles = shards.store(_shared_shingles(blocks, shingle_words, ratio), "shingles")
+    profiles = _shared_shingles(blocks, shingle_words, ratio)
+    profiles = materialize(profiles, "shingles", **LARGE_ROWS)
     sets = profiles.where((F.col("prefix") > 0) & F.isnotnull("doc_id")).select(
         F.col("doc_id").alias("id"),
         F.col("n_shingles").alias("size"),
@@ -78,7 +80,7 @@ def _shared_shingles(blocks: WordBlocks, width: int, ratio: Fraction) -> DataFra
     def count(block: pa.RecordBatch) -> Iterator[pa.Table]:
         keys, documents = np.unique(_shingle_sets(block, width)[0], return_counts=True)
         columns = {"key": keys, "documents": documents}
-        yield shards.packets(columns, n_shards, part=shards.part_number(block))
+        yield packets(columns, n_shards, part=part_number(block))
 
     def profile(block: pa.Table, frequencies: pa.Table) -> pa.Table:
         keys, sizes = _shingle_sets(block, width)
@@ -99,11 +101,11 @@ def _shared_shingles(blocks: WordBlocks, width: int, ratio: Fraction) -> DataFra
             }
         )
 
-    counts = shards.map_rows(blocks.rows, count, _FREQUENCIES)
-    repeated = shards.grouped(counts, "shard").applyInArrow(_repeated_keys, _FREQUENCIES)
+    counts = map_rows(blocks.rows, count, _FREQUENCIES)
+    repeated = grouped(counts, "shard").applyInArrow(_repeated_keys, _FREQUENCIES)
     return (
-        shards.grouped(blocks.rows, "part")
-        .cogroup(shards.grouped(shards.store(repeated, "frequencies"), "part"))
+        blocks.rows.groupBy("part")
+        .cogroup(grouped(materialize(repeated, "frequencies", **LARGE_ROWS), "part"))
         .applyInArrow(profile, "doc_id long, n_shingles long, keys array<long>, prefix long")
     )
 
@@ -115,7 +117,7 @@ def _shingle_sets(block: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndar
     padded = np.insert(word_fingerprints(block), np.repeat(np.cumsum(lengths), width), 0)
     keys = padded
     for step in range(1, width):
-        keys = shards.combine(keys[:-1], padded[step:])
+        keys = combine(keys[:-1], padded[step:])
     counts = np.maximum(lengths - width + 1, lengths > 0)
     sets = [distinct(keys[start : start + n]) for start, n in zip(bounds(lengths + width), counts)]
     return np.concatenate(sets), np.array([len(found) for found in sets], dtype=np.int64)
@@ -141,7 +143,7 @@ def _search(ratio: Fraction, queries: DataFrame, targets: DataFrame) -> DataFram
 
     # Both sides may be the same rows, which Spark tells apart only under new aliases.
     targets = targets.select(*(F.col(name).alias(name) for name in targets.columns))
-    tiles = shards.grouped(queries, "tile").cogroup(shards.grouped(targets, "tile"))
+    tiles = grouped(queries, "tile").cogroup(grouped(targets, "tile"))
     return tiles.applyInArrow(search_tile, "a long, b long")
 
 

@@ -10,7 +10,6 @@ unseen in training are one outcome, which gets the mass that discounting frees a
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +17,30 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagoa.llm import shards
 from lagoa.llm.arrays import bounds, flat
 from lagoa.llm.corpus import held_out
-from lagoa.llm.shards import Columns
+from lagoa.llm.shards import (
+    Columns,
+    Lookup,
+    combine,
+    grouped,
+    map_rows,
+    merged,
+    packets,
+    shard_of,
+    store,
+    unpacked,
+    with_lookups,
+)
 from lagoa.llm.word_blocks import WordBlocks, word_fingerprints
+from lagoa.operators.profile import union_all
 from lagoa.sources.datasets import open_dataset
 from lagoa.sources.workspace import materialize
 
+# The large shuffles are made in so many passes, which divides the disk that they need at a time.
+COUNTING_PASSES = 2
+SCORING_PASSES = 3
+
 _START, _END = 1, 2
 _NGRAMS = "shard long, context array<long>, suffix array<long>, count array<long>"
 _CONTEXT_SUMS = (
@@ -78,18 +93,20 @@ class KatzModel:
         tokens, vocabulary = counts.agg(F.sum("count"), F.count("*")).first()
         return cls(tuple(levels), corpus.shards, tokens or 0, vocabulary)
 
-    def score(self, corpus: WordBlocks, passes: int = 4) -> DataFrame:
+    def score(self, corpus: WordBlocks, passes: int = SCORING_PASSES) -> DataFrame:
         """One row per document, with `score`, the log10 probability of its whole text.
 
         `n_known` of its `n_tokens` were among the `train_tokens`. `base_score` is what unigram
-        counts plus one half would give, as a yardstick. The corpus is taken in so many `passes`,
-        which divides the shuffle files that exist at a time.
+        counts plus one half would give, as a yardstick. The number of `passes` changes no result.
 
         A null, empty or blank text is its end mark alone. Repeated rows and rows without an id are
         scored like any other. A model without training text knows only the unseen outcome and
         scores 0. No rows give no rows.
         """
-        tables = [table for at in self.levels for table in (_keyed(at.ngrams), at.contexts)]
+        tables = []
+        for level in self.levels:
+            tables.append(Lookup(level.ngrams, ["count"], _ngram_keys))
+            tables.append(Lookup(level.contexts, ["total", "backoff"]))
         discounts = [level.discounts for level in self.levels]
         tokens, vocabulary = self.tokens, self.vocabulary
 
@@ -119,9 +136,9 @@ class KatzModel:
         scored = []
         for index in range(passes):
             blocks = corpus.rows.where(F.pmod(F.xxhash64("part"), F.lit(passes)) == index)
-            scores = shards.with_lookups(blocks, tables, self.shards, ask, use, _SCORES)
+            scores = with_lookups(blocks, tables, self.shards, ask, use, _SCORES)
             scored.append(materialize(scores, "scores"))
-        return reduce(lambda done, more: done.union(more), scored)
+        return union_all(scored)
 
 
 def good_turing(counts_of_counts: Mapping[int, int], reliable_above: int) -> np.ndarray:
@@ -160,37 +177,34 @@ def _token_ngrams(block: pa.Table | pa.RecordBatch, order: int) -> Iterator[Colu
         context[bounds(lengths + 1)[:-1]] = _START
 
 
-def _with_key(ngrams: Columns) -> Columns:
-    return {"key": shards.combine(ngrams["context"], ngrams["suffix"])} | ngrams
-
+def _ngram_keys(ngrams: Columns) -> np.ndarray:
+    """Keys are cheaper to work out again than to store or send."""
+    return combine(ngrams["context"], ngrams["suffix"])
 
-def _keyed(ngrams: DataFrame, *extra: str) -> DataFrame:
-    """N-gram counts with their keys, which are cheaper to work out again than to store."""
-    names = ("key", "count", *extra)
 
-    def add_keys(shard: pa.RecordBatch) -> Iterator[pa.Table]:
-        columns = _with_key(shards.unpacked(shard))
-        yield pa.table({"shard": shard["shard"]} | {name: [columns[name]] for name in names})
-
-    schema = ", ".join(["shard long", *(f"{name} array<long>" for name in names)])
-    return shards.map_rows(ngrams, add_keys, schema)
+def _with_key(ngrams: Columns) -> Columns:
+    return {"key": _ngram_keys(ngrams)} | ngrams
 
 
 def _count_ngrams(corpus: WordBlocks, length: int) -> DataFrame:
     n_shards = corpus.shards
+    passes = min(COUNTING_PASSES, length, n_shards)
 
     def tally(ngrams: Columns) -> pa.Table:
-        return shards.packets(shards.merged(ngrams, ["count"]), n_shards).drop_columns("key")
+        return packets(merged(ngrams, ["count"]), n_shards).drop_columns("key")
+
+    def count_shards(index: int) -> DataFrame:
+        def count_block(block: pa.RecordBatch) -> Iterator[pa.Table]:
+            *_, ngrams = _token_ngrams(block, length)
+            counted = np.repeat(~flat(block["held_out"]), flat(block["lengths"]) + 1)
+            counted &= shard_of(ngrams["key"], n_shards) % passes == index
+            ngrams = {name: values[counted] for name, values in ngrams.items()}
+            yield tally(ngrams | {"count": np.ones_like(ngrams["key"])})
 
-    def count_block(block: pa.RecordBatch) -> Iterator[pa.Table]:
-        learned = np.repeat(~flat(block["held_out"]), flat(block["lengths"]) + 1)
-        *_, ngrams = _token_ngrams(block, length)
-        ngrams = {name: values[learned] for name, values in ngrams.items()}
-        yield tally(ngrams | {"count": np.ones_like(ngrams["key"])})
+        counts = grouped(map_rows(corpus.rows, count_block, _NGRAMS), "shard")
+        return counts.applyInArrow(lambda rows: tally(_with_key(unpacked(rows))), _NGRAMS)
 
-    counts = shards.grouped(shards.map_rows(corpus.rows, count_block, _NGRAMS), "shard")
-    totals = counts.applyInArrow(lambda rows: tally(_with_key(shards.unpacked(rows))), _NGRAMS)
-    return shards.store(totals, "ngrams")
+    return store(map(count_shards, range(passes)), "ngrams")
 
 
 def _counts_of_counts(ngrams: DataFrame, highest: int) -> dict[int, int]:
@@ -210,7 +224,7 @@ def _weigh_contexts(
     lower_discounts = lower.discounts if lower else discounts
 
     def tally(sums: Columns) -> pa.Table:
-        return shards.packets(shards.merged(sums, ["total", "freed", "covered"]), n_shards)
+        return packets(merged(sums, ["total", "freed", "covered"]), n_shards)
 
     def sum_shard(own: Columns, suffix: Callable[[str], np.ndarray]) -> pa.Table:
         return tally(
@@ -228,23 +242,23 @@ def _weigh_contexts(
         total = own["total"] + reserve
         uncovered = 1 - own["covered"] / np.maximum(shorter("total"), 1)
         backoff = (own["freed"] + reserve) / total / uncovered
-        return shards.packets({"key": own["key"], "total": total, "backoff": backoff}, n_shards)
+        return packets({"key": own["key"], "total": total, "backoff": backoff}, n_shards)
 
-    suffixes = _keyed(lower.ngrams, "context") if lower else None
+    suffixes = Lookup(lower.ngrams, ["count", "context"], _ngram_keys) if lower else None
     parts = _join_lower(ngrams, "suffix", suffixes, n_shards, sum_shard, _CONTEXT_SUMS)
-    sums = shards.grouped(parts, "shard").applyInArrow(
-        lambda rows: tally(shards.unpacked(rows)), _CONTEXT_SUMS
+    sums = grouped(parts, "shard").applyInArrow(
+        lambda rows: tally(unpacked(rows)), _CONTEXT_SUMS
     )
-    totals = lower.contexts.drop("backoff") if lower else None
-    sums = shards.store(sums, "context-sums")
+    totals = Lookup(lower.contexts, ["total"]) if lower else None
+    sums = store([sums], "context-sums")
     contexts = _join_lower(sums, "shorter", totals, n_shards, weigh_shard, _CONTEXTS)
-    return shards.store(contexts, "contexts")
+    return store([contexts], "contexts")
 
 
 def _join_lower(
     table: DataFrame,
     on: str,
-    lower: DataFrame | None,
+    lower: Lookup | None,
     n_shards: int,
     work: Callable[[Columns, Callable[[str], np.ndarray]], pa.Table],
     schema: str,
@@ -252,15 +266,15 @@ def _join_lower(
     """Do some `work` on each shard and the columns it refers to, which below unigrams are zero."""
 
     def alone(shard: pa.RecordBatch) -> Iterator[pa.Table]:
-        yield work(shards.unpacked(shard), lambda _: np.zeros_like(flat(shard[on])))
+        yield work(unpacked(shard), lambda _: np.zeros_like(flat(shard[on])))
 
     def joined(shard: pa.Table, found: Iterator[Columns]) -> pa.Table:
-        return work(shards.unpacked(shard), next(found).get)
+        return work(unpacked(shard), next(found).get)
 
     if lower is None:
-        return shards.map_rows(table, alone, schema)
+        return map_rows(table, alone, schema)
     holders = table.withColumnRenamed("shard", "part")
-    return shards.with_lookups(
+    return with_lookups(
         holders, [lower], n_shards, lambda shard: [flat(shard[on])], joined, schema
     )
 

@@ -3,14 +3,16 @@
 A corpus has about as many n-grams as words, and a shuffled row for each would weigh several times
 the text. So fingerprints travel as arrays: a packet is one row with the sorted, distinct `key`s
 that one task has for one `shard`, a range of the key space, and further arrays of the same length.
-A sharded table has one such row per shard.
+A sharded table has one such row per shard, and is stored in buckets so that it is never shuffled.
 
 Since keys are merged before they are sent, the most frequent key weighs no more in a packet than
 the rarest, and all shards get the same load.
 """
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from functools import reduce
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lagoa.llm.arrays import as_lists, bounds, distinct, flat, list_lengths, locate, run_starts
 from lagoa.operators.spreading import shuffle_width
-from lagoa.sources.workspace import materialize
+from lagoa.sources.workspace import freeing_shuffles, work_folder
 
 Columns = dict[str, np.ndarray]
 
@@ -33,6 +35,14 @@ LARGE_ROWS = {
 }
 
 
+class Lookup(NamedTuple):
+    """A sharded table, the `columns` wanted of it, and how its ascending keys follow from them."""
+
+    table: DataFrame
+    columns: Sequence[str]
+    keys: Callable[[Columns], np.ndarray] = itemgetter("key")
+
+
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The fingerprints of ordered pairs of fingerprints, mixed with SplitMix64's multipliers."""
     mixed = first.view(np.uint64) * np.uint64(0xBF58476D1CE4E5B9)
@@ -43,8 +53,23 @@ def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed.view(np.int64)
 
 
-def store(rows: DataFrame, label: str) -> DataFrame:
-    return materialize(rows, label, **LARGE_ROWS)
+def store(portions: Iterable[DataFrame], label: str, by: str = "shard") -> DataFrame:
+    """Write portions of rows to the shared scratch space, bucketed as `grouped` would deal them.
+
+    They are computed one after the other, so only one portion's shuffle files exist at a time.
+    """
+    portions = list(portions)
+    spark, buckets = portions[0].sparkSession, shuffle_width(portions[0])
+    name, path = f"lagoa_{uuid.uuid4().hex}", work_folder(spark, label)
+    try:
+        with freeing_shuffles(spark):
+            for rows in portions:
+                writer = rows.write.bucketBy(buckets, by).options(path=path, **LARGE_ROWS)
+                writer.saveAsTable(name, "parquet", "append")
+        return spark.table(name)
+    finally:
+        # Only the name goes: the files and the DataFrame over them stay.
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
 def map_rows(
@@ -73,7 +98,7 @@ def merged(columns: Columns, summed: Sequence[str]) -> Columns:
 
 def packets(columns: Columns, shards: int, **tags: int) -> pa.Table:
     """Split columns that are sorted by `key` into one row per shard, each with the same `tags`."""
-    shard = _shard_of(columns["key"], shards)
+    shard = shard_of(columns["key"], shards)
     starts = run_starts(shard)
     offsets = np.append(starts, len(shard))
     return pa.table(
@@ -95,7 +120,7 @@ def grouped(rows: DataFrame, *keys: str):
 
 def with_lookups(
     holders: DataFrame,
-    tables: Sequence[DataFrame],
+    lookups: Sequence[Lookup],
     shards: int,
     ask: Callable[[pa.RecordBatch], Iterable[np.ndarray]],
     use: Callable[[pa.Table, Iterator[Columns]], pa.Table],
@@ -103,41 +128,60 @@ def with_lookups(
 ) -> DataFrame:
     """Join large rows, each with its own `part` number, to sharded tables.
 
-    `ask` gives a holder's keys for each of `tables` in turn. `use` then gets the holder and, table
-    by table, the values at those keys, with zero for a key that the table lacks.
+    `ask` gives a holder's keys for each of `lookups` in turn. `use` then gets the holder and, table
+    by table, the values at those keys, with zero for a key that the table lacks. Only distinct keys
+    are shuffled, and back only their values, in the same order.
     """
-    entries = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        (rows.withColumn("table", F.lit(index).cast("long")) for index, rows in enumerate(tables)),
-    )
-    values = entries.drop("shard", "table", "key").dtypes
+    # Side by side rather than in a union, the tables stay in their buckets.
+    entries = holders.sparkSession.range(shards, numPartitions=1).toDF("shard")
+    entries = entries.repartition(shuffle_width(holders), "shard")
+    for index, (table, _, _) in enumerate(lookups):
+        arrays = (F.col(name).alias(f"{index}:{name}") for name in table.columns if name != "shard")
+        entries = entries.join(table.select("shard", *arrays).hint("merge"), "shard", "left")
+    wanted = [(lookup.columns, lookup.keys) for lookup in lookups]
+    types = {name: dict(table.dtypes)[name] for table, names, _ in lookups for name in names}
     address = "shard long, table long, part long"
 
     def request(holder: pa.RecordBatch) -> Iterator[pa.Table]:
         for index, keys in enumerate(ask(holder)):
             yield packets({"key": distinct(keys)}, shards, table=index, part=part_number(holder))
 
+    def reply(requests: pa.Table, entries: pa.Table) -> pa.Table:
+        replies, arrays = [], unpacked(entries)
+        for index, (names, keys_of) in enumerate(wanted):
+            asked = _of_table(requests, index)
+            held = {name.removeprefix(f"{index}:"): values for name, values in arrays.items()}
+            found, places = locate(keys_of(held), flat(asked["key"]))
+            offsets = bounds(list_lengths(asked["key"]))
+            answers = asked.drop_columns("key")
+            for name in names:
+                spread = np.zeros(len(found), held[name].dtype)
+                spread[found] = held[name][places]
+                answers = answers.append_column(name, as_lists(spread, offsets))
+            replies.append(answers)
+        return pa.concat_tables(replies, promote_options="default")
+
     def receive(holder: pa.Table, replies: pa.Table) -> pa.Table:
-        found = (
-            _at_keys(keys, replies.filter(pc.equal(replies["table"], index)), shards)
-            for index, keys in enumerate(ask(holder))
-        )
-        return use(holder, found)
-
-    requests = map_rows(holders, request, f"{address}, key array<long>")
-    replies = (
-        grouped(requests, "table", "shard")
-        .cogroup(grouped(entries, "table", "shard"))
-        .applyInArrow(_reply, ", ".join([address, *(f"{name} {kind}" for name, kind in values)]))
+        def found() -> Iterator[Columns]:
+            for index, keys in enumerate(ask(holder)):
+                answers = _of_table(replies, index).sort_by("shard")
+                places = np.unique(keys, return_inverse=True)[1]
+                yield {name: flat(answers[name])[places] for name in wanted[index][0]}
+
+        return use(holder, found())
+
+    requests = grouped(map_rows(holders, request, f"{address}, key array<long>"), "shard")
+    replies = requests.cogroup(entries.groupBy("shard")).applyInArrow(
+        reply, ", ".join([address, *(f"{name} {kind}" for name, kind in types.items())])
     )
-    return grouped(holders, "part").cogroup(grouped(replies, "part")).applyInArrow(receive, schema)
+    return holders.groupBy("part").cogroup(grouped(replies, "part")).applyInArrow(receive, schema)
 
 
 def part_number(holder: pa.Table | pa.RecordBatch) -> int:
     return holder["part"][0].as_py()
 
 
-def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
+def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> 32) + (1 << 31)) * shards >> 32
 
 
@@ -145,35 +189,5 @@ def _is_array(field: pa.Field) -> bool:
     return pa.types.is_list(field.type)
 
 
-def _reply(requests: pa.Table, entries: pa.Table) -> pa.Table:
-    """Values in the order of the request's keys, which so need not travel back."""
-    held = unpacked(entries)
-    found, places = locate(held.pop("key"), flat(requests["key"]))
-    offsets = bounds(list_lengths(requests["key"]))
-    replies = requests.select(["shard", "table", "part"])
-    for name, values in held.items():
-        if len(values):
-            lists = as_lists(_scattered(values[places], found), offsets)
-        else:
-            lists = as_lists(values, np.zeros_like(offsets))
-        replies = replies.append_column(name, lists)
-    return replies if entries.num_rows else replies.slice(0, 0)
-
-
-def _at_keys(keys: np.ndarray, replies: pa.Table, shards: int) -> Mapping[str, np.ndarray]:
-    asked, places = np.unique(keys, return_inverse=True)
-    answered = np.isin(_shard_of(asked, shards), replies["shard"].to_numpy())
-    return {
-        name: _scattered(values, answered)[places] if len(values) else _zeros(keys, values)
-        for name, values in unpacked(replies.sort_by("shard")).items()
-    }
-
-
-def _scattered(values: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    spread = _zeros(chosen, values)
-    spread[chosen] = values
-    return spread
-
-
-def _zeros(length_of: np.ndarray, type_of: np.ndarray) -> np.ndarray:
-    return np.zeros(len(length_of), dtype=type_of.dtype)
+def _of_table(rows: pa.Table, index: int) -> pa.Table:
+    return rows.filter(pc.equal(rows["table"], index))

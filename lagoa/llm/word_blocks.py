@@ -14,7 +14,7 @@ from lagoa.llm.arrays import as_lists, byte_slices, flat
 from lagoa.llm.corpus import document_id, document_text
 from lagoa.llm.shards import store
 
-BLOCK_WORDS = 750_000
+BLOCK_WORDS = 1_000_000
 _BYTES_PER_WORD = 6
 _SCHEMA = (
     "doc_ids array<long>, held_out array<boolean>, lengths array<long>, "
@@ -47,7 +47,8 @@ class WordBlocks:
         flag = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
         texts = docs.select(document_id(), flag.alias("held_out"), document_text())
         blocks = texts.mapInArrow(encode, _SCHEMA)
-        blocks = store(blocks.withColumn("part", F.monotonically_increasing_id()), "words")
+        blocks = blocks.withColumn("part", F.monotonically_increasing_id())
+        blocks = store([blocks], "words", by="part")
         tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
         return cls(blocks, tokens // block_words + 1)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lagoa.llm.katz import KatzModel, good_turing
 from lagoa.llm.word_blocks import WordBlocks
 from tests.llm.corpora import documents, ordered, with_clashing_columns, words_of
+from tests.support import executed_plan
 
 START, END, UNSEEN = " start", " end", " unseen"
 
@@ -82,7 +83,8 @@ def test_equals_the_textbook_model(spark, texts, order):
 
 def test_the_textbook_model_sums_to_one_in_every_kind_of_context(texts):
     probability, counts = plain_katz(texts, 3)
-    for context in [(START, START), ("w1", "w1"), (START, "always"), ("w1", UNSEEN), (UNSEEN, "w2")]:
+    seen = [(START, START), ("w1", "w1"), (START, "always")]
+    for context in [*seen, ("w1", UNSEEN), (UNSEEN, "w2")]:
         total = sum(probability((*context, word)) for word in [*counts, UNSEEN])
         assert total == pytest.approx(1, abs=1e-12)
 
@@ -104,6 +106,14 @@ def test_scores_another_corpus_with_odd_rows_through_mostly_empty_shards(spark):
     )
 
 
+def test_scoring_shuffles_neither_the_model_nor_the_corpus(spark, monkeypatch):
+    corpus = WordBlocks.of(documents(spark, ["a b", "b c"]))
+    monkeypatch.setattr("lagoa.llm.katz.materialize", lambda rows, _: rows)
+    plan = executed_plan(KatzModel.fit(corpus).score(corpus))
+    # The shard numbers, the requests and the replies.
+    assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 3
+
+
 def test_no_documents(spark):
     nothing = WordBlocks.of(documents(spark, []))
     model = KatzModel.fit(nothing)
