@@ -24,7 +24,7 @@ from lagoa.llm.linking import TILE_KEYS, exact_threshold, similarity_classes, wi
 from lagoa.llm.shards import LARGE_ROWS, combine, grouped, map_rows, packets, part_number
 from lagoa.llm.word_blocks import BLOCK_WORDS, WordBlocks, word_fingerprints
 from lagoa.sources.datasets import open_dataset
-from lagoa.sources.workspace import materialize
+from lagoa.sources.workspace import materialize, materialize_and_free
 
 _FREQUENCIES = "shard long, part long, key array<long>, documents array<long>"
 
@@ -47,17 +47,21 @@ def jaccard_components(
     and has no component. Other columns are ignored, and no rows give no rows.
     """
     ratio = exact_threshold(threshold)
-    blocks = WordBlocks.of(docs, block_words=block_words)
-    profiles = _shared_shingles(blocks, shingle_words, ratio)
-    profiles = materialize(profiles, "shingles", **LARGE_ROWS)
-    sets = profiles.where((F.col("prefix") > 0) & F.isnotnull("doc_id")).select(
-        F.col("doc_id").alias("id"),
-        F.col("n_shingles").alias("size"),
-        "keys",
-        F.slice("keys", 1, F.col("prefix").cast("int")).alias("prefix"),
-    )
-    classes = similarity_classes(sets, partial(_search, ratio), tile_keys)
-    return with_component(profiles.select("doc_id", "n_shingles"), "doc_id", classes)
+
+    def join() -> DataFrame:
+        blocks = WordBlocks.of(docs, block_words=block_words)
+        profiles = _shared_shingles(blocks, shingle_words, ratio)
+        profiles = materialize(profiles, "shingles", **LARGE_ROWS)
+        sets = profiles.where((F.col("prefix") > 0) & F.isnotnull("doc_id")).select(
+            F.col("doc_id").alias("id"),
+            F.col("n_shingles").alias("size"),
+            "keys",
+            F.slice("keys", 1, F.col("prefix").cast("int")).alias("prefix"),
+        )
+        classes = similarity_classes(sets, partial(_search, ratio), tile_keys)
+        return with_component(profiles.select("doc_id", "n_shingles"), "doc_id", classes)
+
+    return materialize_and_free(join, "near-duplicates")
 
 
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
