@@ -63,24 +63,30 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     by a hash of `doc_id` and `piece`, so reruns agree. Repeated rows each get a place. A row whose
     length is null or not within 1 and `capacity` gets nulls. No rows give no rows.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"), "pieces", compression="zstd")
+    pieces = pieces.drop("sequence_id", "offset").select(
+        F.monotonically_increasing_id().alias("row_id"),
+        "length",
+        F.xxhash64("doc_id", "piece").alias("shuffled"),
+        F.struct("*").alias("row"),
+    )
+    pieces = materialize(pieces, "pieces", compression="zstd")
     fitting = pieces.where(F.col("length").between(1, capacity))
     counts = dict(fitting.groupBy("length").count().collect())
     plan = np.array(list(_slots(counts, capacity)), np.int64).reshape(-1, len(_SLOT_COLUMNS))
     slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, plan.T))))
 
-    shuffled = F.xxhash64("doc_id", "piece").alias("shuffled")
-    rows = pieces.select(F.struct("*").alias("piece"), "length", shuffled)
+    rows = fitting.drop("row")
     ranked = with_running_totals(rows, ["shuffled"], {"rank": F.lit(1)}, within=F.col("length"))
     place = F.col("rank") - 1 - F.col("first_rank")
     in_slot = (ranked.length == slots.length) & (place >= 0) & (F.col("rank") <= F.col("end_rank"))
     sequences = F.call_function("div", F.col("end_rank") - F.col("first_rank"), "per_sequence")
     # Neighbours in rank, such as the copies of a repeated document, go to different sequences.
-    return ranked.join(F.broadcast(slots), in_slot, "left").select(
-        "piece.*",
+    places = ranked.join(F.broadcast(slots), in_slot).select(
+        "row_id",
         (F.col("first_sequence") + place % sequences).alias("sequence_id"),
         (slots["offset"] + F.call_function("div", place, sequences) * slots.length).alias("offset"),
     )
+    return pieces.join(places, "row_id", "left").select("row.*", "sequence_id", "offset")
 
 
 def assemble(packed: DataFrame) -> DataFrame:
