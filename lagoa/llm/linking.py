@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lagoa.operators.graphs import connected_components
+from lagoa.operators.joins import join_null_safe
 from lagoa.sources.workspace import materialize
 
 SMALL_TILE = 8
@@ -72,13 +73,13 @@ def with_component(rows: DataFrame, key: str, classes: DataFrame) -> DataFrame:
 def _without_copies(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One of each run of equal sets, told by a 128-bit digest, and links to it from the others."""
     owner = F.when(F.size("keys") < F.col("size"), F.col("id"))
-    digest = F.struct(*(F.xxhash64(F.lit(seed), "size", "keys", owner) for seed in (0, 1)))
-    sets = sets.withColumn("digest", digest)
-    firsts = sets.groupBy("digest").agg(F.min("id").alias("id"))
-    originals = materialize(sets.join(firsts, ["digest", "id"]).distinct(), "originals")
-    copies = sets.select("digest", F.col("id").alias("a"))
-    copies = copies.join(originals.select("digest", F.col("id").alias("b")), "digest")
-    return originals, copies.select("a", "b")
+    digest = {f"digest_{seed}": F.xxhash64(F.lit(seed), "size", "keys", owner) for seed in (0, 1)}
+    sets = sets.withColumns(digest)
+    firsts = sets.groupBy(*digest).agg(F.min("id").alias("first"))
+    copies = join_null_safe(sets.select("id", *digest), firsts, list(digest))
+    copies = materialize(copies.where(F.col("id") != F.col("first")), "copies")
+    originals = sets.join(copies, ["id", *digest], "left_anti").distinct()
+    return materialize(originals, "originals"), copies.select("id", "first").toDF("a", "b")
 
 
 def _cell_members(sets: DataFrame) -> DataFrame:
