@@ -44,6 +44,25 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[run_starts(ordered)]
 
 
+def sorting_order(keys: np.ndarray) -> np.ndarray:
+    """`np.argsort` of 64-bit integers, in half the time if they are hashes.
+
+    A plain sort with each key's place in its low bits leaves next to nothing for the exact sort.
+    """
+    low_bits = (1 << len(keys).bit_length()) - 1
+    nearly = np.sort(keys & ~low_bits | np.arange(len(keys))) & low_bits
+    return nearly[np.argsort(keys[nearly], kind="stable")]
+
+
+def dense_ranks(keys: np.ndarray) -> np.ndarray:
+    """The place of each key among the `distinct` ones."""
+    ranks = np.zeros(len(keys), np.intp)
+    if (keys != keys[:1]).any():
+        order = sorting_order(keys)
+        ranks[order[1:]] = np.cumsum(np.diff(keys[order]) != 0)
+    return ranks
+
+
 def locate(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Binary search: which of `wanted` are in `ordered`, and the places of those that are."""
     places = np.searchsorted(ordered, wanted)

@@ -197,9 +197,15 @@ def _count_ngrams(corpus: WordBlocks, length: int) -> DataFrame:
         def count_block(block: pa.RecordBatch) -> Iterator[pa.Table]:
             *_, ngrams = _token_ngrams(block, length)
             counted = np.repeat(~flat(block["held_out"]), flat(block["lengths"]) + 1)
-            counted &= shard_of(ngrams["key"], n_shards) % passes == index
-            ngrams = {name: values[counted] for name, values in ngrams.items()}
-            yield tally(ngrams | {"count": np.ones_like(ngrams["key"])})
+            if length == 1:
+                words, counts = np.unique(ngrams["suffix"][counted], return_counts=True)
+                ngrams = _with_key({"context": np.zeros_like(words), "suffix": words})
+            else:
+                counted &= shard_of(ngrams["key"], n_shards) % passes == index
+                due = np.flatnonzero(counted)
+                ngrams = {name: values[due] for name, values in ngrams.items()}
+                counts = np.ones(len(due), np.int64)
+            yield tally(ngrams | {"count": counts})
 
         counts = grouped(map_rows(corpus.rows, count_block, _NGRAMS), "shard")
         return counts.applyInArrow(lambda rows: tally(_with_key(unpacked(rows))), _NGRAMS)

@@ -20,7 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lagoa.llm.arrays import as_lists, bounds, distinct, flat, list_lengths, locate, run_starts
+from lagoa.llm.arrays import (
+    as_lists,
+    bounds,
+    dense_ranks,
+    distinct,
+    flat,
+    list_lengths,
+    locate,
+    run_starts,
+    sorting_order,
+)
 from lagoa.operators.spreading import shuffle_width
 from lagoa.sources.workspace import freeing_shuffles, work_folder
 
@@ -88,10 +98,11 @@ def map_rows(
 
 def merged(columns: Columns, summed: Sequence[str]) -> Columns:
     """One entry per `key`, in order. Columns that are not `summed` must follow from the key."""
-    order = np.argsort(columns["key"])
+    order = sorting_order(columns["key"])
     starts = run_starts(columns["key"][order])
+    firsts = order[starts]
     return {
-        name: np.add.reduceat(values[order], starts) if name in summed else values[order[starts]]
+        name: np.add.reduceat(values[order], starts) if name in summed else values[firsts]
         for name, values in columns.items()
     }
 
@@ -165,7 +176,7 @@ def with_lookups(
         def found() -> Iterator[Columns]:
             for index, keys in enumerate(ask(holder)):
                 answers = _of_table(replies, index).sort_by("shard")
-                places = np.unique(keys, return_inverse=True)[1]
+                places = dense_ranks(keys)
                 yield {name: flat(answers[name])[places] for name in wanted[index][0]}
 
         return use(holder, found())
