@@ -28,8 +28,10 @@ class InvertedLists:
         # All lists as one ascending array, so that many can be probed by a single search.
         self._postings = positions(self._lengths)[0] * self._sets + holders
 
-    def search(self, keys: np.ndarray, needed: np.ndarray, wanted: np.ndarray) -> Iterator[int]:
-        """Each `wanted` set that holds as many of `keys` as is `needed` of it, in order.
+    def search(
+        self, keys: np.ndarray, needed: np.ndarray, wanted: np.ndarray
+    ) -> Iterator[tuple[int, int]]:
+        """In order, each `wanted` set that holds as many of `keys` as is `needed`, and how many.
 
         The short lists are merged through a heap, and only the sets found often enough there are
         probed in the long lists. The caller may strike sets from `wanted` as results come.
@@ -45,8 +47,9 @@ class InvertedLists:
         short, long = np.split(lists, [len(lists) - n_long])
         probes = np.sort(long) * self._sets
         for holder, count in self._merge_skip(short, overlap - n_long, wanted):
-            if count + len(locate(self._postings, probes + holder)[1]) >= needed[holder]:
-                yield holder
+            count += len(locate(self._postings, probes + holder)[1])
+            if count >= needed[holder]:
+                yield holder, count
 
     def _merge_skip(
         self, lists: np.ndarray, least: int, wanted: np.ndarray

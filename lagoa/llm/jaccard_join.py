@@ -11,6 +11,7 @@ Shingles are compared by 64-bit fingerprints.
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,13 +21,33 @@ from pyspark.sql import functions as F
 
 from lagoa.llm.arrays import as_lists, bounds, distinct, flat, list_lengths, positions
 from lagoa.llm.divide_skip import InvertedLists
-from lagoa.llm.linking import TILE_KEYS, exact_threshold, similarity_classes, with_component
+from lagoa.llm.linking import (
+    TILE_KEYS,
+    exact_threshold,
+    similar_pairs,
+    similarity_classes,
+    with_component,
+)
 from lagoa.llm.shards import LARGE_ROWS, combine, grouped, map_rows, packets, part_number
 from lagoa.llm.word_blocks import BLOCK_WORDS, WordBlocks, word_fingerprints
+from lagoa.operators.joins import join_null_safe
 from lagoa.sources.datasets import open_dataset
 from lagoa.sources.workspace import materialize, materialize_and_free
 
 _FREQUENCIES = "shard long, part long, key array<long>, documents array<long>"
+_LINK = ("a", "b", "overlap", "union")
+
+
+class JaccardJoin(NamedTuple):
+    """The links between different sets, and the documents that each set stands for.
+
+    `pairs` has (doc_id, other_id, overlap, jaccard) for linked representatives, the lower id first.
+    `members` has (doc_id, n_shingles, representative_id, n_links): the lowest id with the same set,
+    and the number of other documents linked directly, copies included.
+    """
+
+    pairs: DataFrame
+    members: DataFrame
 
 
 def jaccard_components(
@@ -51,19 +72,42 @@ def jaccard_components(
     def join() -> DataFrame:
         blocks = WordBlocks.of(docs, block_words=block_words)
         profiles = _shared_shingles(blocks, shingle_words, ratio)
-        profiles = materialize(profiles, "shingles", **LARGE_ROWS)
-        sets = profiles.where((F.col("prefix") > 0) & F.isnotnull("doc_id")).select(
-            F.col("doc_id").alias("id"),
-            F.col("n_shingles").alias("size"),
-            "keys",
-            F.slice("keys", 1, F.col("prefix").cast("int")).alias("prefix"),
-        )
-        classes = similarity_classes(sets, partial(_search, ratio), tile_keys)
+        search = partial(_search, ratio, spanning=True)
+        classes = similarity_classes(_linkable_sets(profiles), search, tile_keys)
         return with_component(profiles.select("doc_id", "n_shingles"), "doc_id", classes)
 
     return materialize_and_free(join, "near-duplicates")
 
 
+def jaccard_pairs(
+    docs: DataFrame,
+    shingle_words: int = 5,
+    threshold: float = 0.75,
+    block_words: int = BLOCK_WORDS,
+    tile_keys: int = TILE_KEYS,
+) -> JaccardJoin:
+    """Every link behind the `jaccard_components`, with its similarity.
+
+    Copies are listed as members, not as pairs. A family of different near copies still has pairs
+    by the square of its size, so prefer the components where only the classes matter.
+
+    A null, empty or blank text is its own representative and has no links; a long one is used
+    whole. Of rows that share an id the lowest text counts, and rows without an id are left out.
+    Other columns are ignored, and no rows give no rows.
+    """
+    ratio = exact_threshold(threshold)
+    texts = _one_per_id(docs.select("doc_id", "text")).select("row.*")
+    profiles = _shared_shingles(WordBlocks.of(texts, block_words=block_words), shingle_words, ratio)
+    search = partial(_search, ratio, spanning=False)
+    links, copies = similar_pairs(_linkable_sets(profiles), search, tile_keys)
+    pairs = links.select("b", "a", "overlap", F.col("overlap") / F.col("union"))
+    pairs = materialize(pairs.toDF("doc_id", "other_id", "overlap", "jaccard"), "pairs")
+    members = profiles.join(copies.toDF("doc_id", "original"), "doc_id", "left").select(
+        "doc_id", "n_shingles", F.coalesce("original", "doc_id").alias("representative_id")
+    )
+    return JaccardJoin(pairs, _with_link_counts(materialize(members, "members"), pairs))
+
+
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """Keep the row with the lowest `doc_id` of each of the `jaccard_components`, unchanged.
 
@@ -71,10 +115,34 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """
     components = jaccard_components(docs, **options)
     dropped = components.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
+    kept = _one_per_id(docs).join(dropped, "doc_id", "left_anti")
+    return kept.select("row.*").union(docs.where(F.isnull("doc_id")))
+
+
+def _one_per_id(docs: DataFrame) -> DataFrame:
+    """Each `doc_id` with the `row` that has its lowest text."""
     rows = docs.where(F.isnotnull("doc_id")).select("doc_id", F.struct("*").alias("row"))
     copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    kept = rows.withColumn("copy", copy).where("copy = 1").join(dropped, "doc_id", "left_anti")
-    return kept.select("row.*").union(docs.where(F.isnull("doc_id")))
+    return rows.withColumn("copy", copy).where("copy = 1")
+
+
+def _with_link_counts(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    key = "representative_id"
+    sizes = members.groupBy(key).agg(F.count("*").alias("documents"))
+    ends = pairs.select("doc_id", "other_id").union(pairs.select("other_id", "doc_id"))
+    linked = join_null_safe(ends.toDF("linked_id", key), sizes, [key])
+    reached = sizes.union(linked.select("linked_id", "documents"))
+    counts = reached.groupBy(key).agg((F.sum("documents") - 1).alias("n_links"))
+    return join_null_safe(members, counts, [key])
+
+
+def _linkable_sets(profiles: DataFrame) -> DataFrame:
+    return profiles.where((F.col("prefix") > 0) & F.isnotnull("doc_id")).select(
+        F.col("doc_id").alias("id"),
+        F.col("n_shingles").alias("size"),
+        "keys",
+        F.slice("keys", 1, F.col("prefix").cast("int")).alias("prefix"),
+    )
 
 
 def _shared_shingles(blocks: WordBlocks, width: int, ratio: Fraction) -> DataFrame:
@@ -107,11 +175,12 @@ def _shared_shingles(blocks: WordBlocks, width: int, ratio: Fraction) -> DataFra
 
     counts = map_rows(blocks.rows, count, _FREQUENCIES)
     repeated = grouped(counts, "shard").applyInArrow(_repeated_keys, _FREQUENCIES)
-    return (
+    profiles = (
         blocks.rows.groupBy("part")
         .cogroup(grouped(materialize(repeated, "frequencies", **LARGE_ROWS), "part"))
         .applyInArrow(profile, "doc_id long, n_shingles long, keys array<long>, prefix long")
     )
+    return materialize(profiles, "shingles", **LARGE_ROWS)
 
 
 def _shingle_sets(block: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -140,21 +209,24 @@ def _repeated_keys(counts: pa.Table) -> pa.Table:
     return replies.filter(np.diff(offsets) > 0)
 
 
-def _search(ratio: Fraction, queries: DataFrame, targets: DataFrame) -> DataFrame:
+def _search(ratio: Fraction, queries: DataFrame, targets: DataFrame, spanning: bool) -> DataFrame:
+    """All links with their overlap and union, or just (a, b) of enough to span the classes."""
+    names = _LINK[:2] if spanning else _LINK
+
     def search_tile(queries: pa.Table, targets: pa.Table) -> pa.Table:
-        links = np.array(list(_spanning_links(queries, targets, ratio)), np.int64).reshape(-1, 2)
-        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+        links = np.array(list(_tile_links(queries, targets, ratio, spanning)), np.int64)
+        return pa.table(dict(zip(names, links.reshape(-1, len(_LINK)).T)))
 
     # Both sides may be the same rows, which Spark tells apart only under new aliases.
     targets = targets.select(*(F.col(name).alias(name) for name in targets.columns))
     tiles = grouped(queries, "tile").cogroup(grouped(targets, "tile"))
-    return tiles.applyInArrow(search_tile, "a long, b long")
+    return tiles.applyInArrow(search_tile, ", ".join(f"`{name}` long" for name in names))
 
 
-def _spanning_links(
-    queries: pa.Table, targets: pa.Table, ratio: Fraction
-) -> Iterator[tuple[int, int]]:
-    """The links of one tile, skipping targets that a query is already connected with."""
+def _tile_links(
+    queries: pa.Table, targets: pa.Table, ratio: Fraction, spanning: bool
+) -> Iterator[tuple[int, int, int, int]]:
+    """The links of one tile. If `spanning`, targets already connected with a query are skipped."""
     held = list_lengths(targets["keys"])
     lists = InvertedLists(flat(targets["keys"]), held)
     ids, sizes, groups = (targets[name].to_numpy() for name in ("id", "size", "group"))
@@ -165,10 +237,11 @@ def _spanning_links(
         needed = _ceil_times(sizes + query["size"], ratio / (1 + ratio))
         wanted = (groups < query["group"]) & (needed <= held)
         wanted &= target_labels != query_labels[index]
-        for found in lists.search(key_sets[index], needed, wanted):
-            yield query["id"], ids[found]
-            labels[labels == query_labels[index]] = target_labels[found]
-            wanted &= target_labels != target_labels[found]
+        for found, overlap in lists.search(key_sets[index], needed, wanted):
+            yield query["id"], ids[found], overlap, query["size"] + sizes[found] - overlap
+            if spanning:
+                labels[labels == query_labels[index]] = target_labels[found]
+                wanted &= target_labels != target_labels[found]
 
 
 def _ceil_times(counts: np.ndarray, ratio: Fraction) -> np.ndarray:

@@ -56,6 +56,22 @@ def similarity_classes(sets: DataFrame, search: Search, tile_keys: int = TILE_KE
     return lowest_reachable(links.unionByName(classes.toDF("a", "b")))
 
 
+def similar_pairs(
+    sets: DataFrame, search: Search, tile_keys: int = TILE_KEYS
+) -> tuple[DataFrame, DataFrame]:
+    """What `search` finds among the different `sets`, and links (a, b) from copies to originals.
+
+    Whole cells are searched, so a search that skips no target returns every similar pair.
+    """
+    originals, copies = _without_copies(sets)
+    members = _cell_members(originals)
+    shapes = members.groupBy("cell").agg(F.ceil(F.sum("weight") / tile_keys).alias("width"))
+    grid = join_null_safe(members, shapes, ["cell"])
+    grid = materialize(grid.withColumns({"group": F.col("id"), "height": F.col("width")}), "grid")
+    contents = originals.select("id", "size", "keys")
+    return search(*(side.join(contents, "id") for side in _grid_tiles(grid))).distinct(), copies
+
+
 def lowest_reachable(links: DataFrame) -> DataFrame:
     """The `component_id` of each `id` that links (a, b) connect with another."""
     nodes = materialize(connected_components(links), "components")

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lagoa.llm.divide_skip import InvertedLists
-from lagoa.llm.jaccard_join import drop_near_duplicates, jaccard_components
+from lagoa.llm.jaccard_join import drop_near_duplicates, jaccard_components, jaccard_pairs
 from tests.llm.corpora import (
     documents,
     edited,
@@ -41,7 +41,9 @@ def test_divide_skip_finds_just_the_sets_with_the_needed_overlap(targets, query)
     needed = np.array([count for _, count, _ in targets], np.int64)
     wanted = np.array([is_wanted for _, _, is_wanted in targets], bool)
     assert list(lists.search(np.array(list(query), np.int64), needed, wanted)) == [
-        at for at, (keys, n, asked) in enumerate(targets) if asked and len(keys & query) >= n
+        (at, len(keys & query))
+        for at, (keys, n, asked) in enumerate(targets)
+        if asked and len(keys & query) >= n
     ]
 
 
@@ -52,7 +54,8 @@ def test_divide_skip_skips_rightly_when_many_short_lists_must_agree():
     for query in holds:
         needed = np.full(60, int(query.sum() * 0.9))
         found = list(lists.search(np.flatnonzero(query), needed, np.ones(60, bool)))
-        assert found == np.flatnonzero((holds & query).sum(axis=1) >= needed).tolist()
+        overlaps = (holds & query).sum(axis=1)
+        assert found == [(at, overlaps[at]) for at in np.flatnonzero(overlaps >= needed)]
 
 
 def test_equals_all_pairs_on_families_chains_and_odd_texts(spark):
@@ -72,6 +75,28 @@ def test_equals_all_pairs_on_families_chains_and_odd_texts(spark):
     assert sorted(found.collect()) == all_pairs(texts)
 
 
+def test_pairs_and_members_hold_every_link(spark):
+    chance = random.Random(2)
+    base, long = prose(chance, 120), prose(chance, 20_000)
+    texts = [edited(chance, base, chance.choice([0, 0, 1, 2, 3, 5])) for _ in range(70)]
+    texts += [*texts[:5], long, edited(chance, long, 200), None, "", "", "a b", "A  b", "c"]
+    sets = [shingles(text) for text in texts]
+    firsts = [sets.index(found) if found else at for at, found in enumerate(sets)]
+    links = [
+        (a, b, len(left & right), len(left & right) / len(left | right))
+        for a, left in enumerate(sets)
+        for b, right in enumerate(sets)
+        if a < b and left and 4 * len(left & right) >= 3 * len(left | right)
+    ]
+    rows = [*enumerate(texts), (0, texts[0]), (1, "~ sorts after the first text"), (None, base)]
+    pairs, members = jaccard_pairs(with_clashing_columns(documents(spark, rows)), tile_keys=15_000)
+    assert sorted(pairs.collect()) == [link for link in links if set(link[:2]) <= set(firsts)]
+    assert sorted(members.collect()) == [
+        (at, len(found), firsts[at], sum(at in link[:2] for link in links))
+        for at, found in enumerate(sets)
+    ]
+
+
 def test_a_pair_just_at_the_threshold_links_and_one_just_below_does_not(spark):
     shapes = [("a", 7), ("a", 10), ("b", 69), ("b", 99)]
     texts = [" ".join(f"{stem}{n}" for n in range(size)) for stem, size in shapes]
@@ -92,6 +117,7 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
 
 def test_no_documents(spark):
     assert jaccard_components(documents(spark, [])).collect() == []
+    assert [rows.collect() for rows in jaccard_pairs(documents(spark, []))] == [[], []]
 
 
 def test_a_threshold_of_zero_is_refused(spark):
