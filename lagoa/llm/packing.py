@@ -75,8 +75,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     plan = np.array(list(_slots(counts, capacity)), np.int64).reshape(-1, len(_SLOT_COLUMNS))
     slots = pieces.sparkSession.createDataFrame(pa.table(dict(zip(_SLOT_COLUMNS, plan.T))))
 
-    rows = fitting.drop("row")
-    ranked = with_running_totals(rows, ["shuffled"], {"rank": F.lit(1)}, within=F.col("length"))
+    rows, order = fitting.drop("row"), ["shuffled", "row_id"]
+    ranked = with_running_totals(rows, order, {"rank": F.lit(1)}, within=F.col("length"))
     place = F.col("rank") - 1 - F.col("first_rank")
     in_slot = (ranked.length == slots.length) & (place >= 0) & (F.col("rank") <= F.col("end_rank"))
     sequences = F.call_function("div", F.col("end_rank") - F.col("first_rank"), "per_sequence")

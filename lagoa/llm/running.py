@@ -18,7 +18,8 @@ def with_running_totals(
 
     Sums start anew for each value of `within`, null included. Rows that tie in `order` are counted
     one after the other. The rows are range-partitioned, so a large group spans many ranges; each
-    range is summed alone and then raised by the totals of the ranges before it.
+    range is summed alone and then raised by the totals of the ranges before it. Tied rows share a
+    range, so where many can tie, `order` should end with a stored row id.
     """
     keyed = rows.select(
         F.struct("*").alias("row"),

@@ -70,8 +70,9 @@ def dismissal_cutoffs(docs: DataFrame, false_discovery_rate: float = 0.05) -> Cu
             yield pa.record_batch({"length_class": classes, "p": p_values})
 
     tokens = docs.select(F.explode(candidates(document_text())).alias("token")).distinct()
-    tested = materialize(tokens.mapInArrow(test, "length_class int, p double"), "candidates")
-    ranked = with_running_totals(tested, ["p"], {"rank": F.lit(1)}, within=F.col("length_class"))
+    tested = tokens.mapInArrow(test, "length_class int, p double")
+    tested = materialize(tested.withColumn("row_id", F.monotonically_increasing_id()), "candidates")
+    ranked = with_running_totals(tested, ["p", "row_id"], {"rank": F.lit(1)}, F.col("length_class"))
     rate = false_discovery_rate * F.pow(F.lit(_RATE_PER_DOUBLING), "length_class")
     dismissed = ranked.join(tested.groupBy("length_class").count(), "length_class").where(
         F.col("p") <= rate * F.col("rank") / F.col("count")

@@ -1,5 +1,8 @@
 import pytest
 
+from lagoa.session import scoped_defaults
+from lagoa.sources.workspace import materialize
+
 
 @pytest.fixture(scope="package", autouse=True)
 def few_partitions(spark):
@@ -8,3 +11,19 @@ def few_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     yield
     spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.fixture
+def fullest_ranges(spark, monkeypatch):
+    """For each running total computed in the test, the share of its rows in its fullest range."""
+    shares = []
+
+    def measured(rows, label):
+        stored = materialize(rows, label)
+        counts = [count for _, count in stored.groupBy("range").count().collect()]
+        shares.append(max(counts) / sum(counts))
+        return stored
+
+    monkeypatch.setattr("lagoa.llm.running.materialize", measured)
+    with scoped_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield shares

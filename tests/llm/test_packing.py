@@ -89,5 +89,11 @@ def test_packing_ignores_the_layout_and_skips_impossible_lengths(spark):
     assert {row.rank for row in found} == {"extra"}
 
 
+def test_pieces_without_an_id_are_ranked_by_many_tasks(spark, fullest_ranges):
+    pieces = frame(spark, [(None, 0, 5)] * 300, "doc_id long, piece int, length long")
+    assert len(sequences_of(pack(pieces, 10).collect(), 10)) == 150
+    assert max(fullest_ranges) < 0.5
+
+
 def test_no_documents(spark):
     assert packing_manifest(documents(spark, []), Vocabulary()).collect() == []

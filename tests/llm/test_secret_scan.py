@@ -104,6 +104,12 @@ def test_redaction_merges_overlaps_and_changes_nothing_else(spark):
     assert ordered(redacted.drop("text").collect()) == ordered(docs.drop("text").collect())
 
 
+def test_candidates_with_one_p_value_are_ranked_by_many_tasks(spark, fullest_ranges):
+    rulers = ["-" * length for length in range(2_600, 2_900)]
+    assert list(dismissal_cutoffs(documents(spark, rulers)).values()) == [0]
+    assert max(fullest_ranges) < 0.5
+
+
 def test_no_documents(spark):
     nothing = documents(spark, [])
     assert dismissal_cutoffs(nothing) == {} and with_secrets(nothing, {}).collect() == []
