@@ -13,6 +13,7 @@ import tiktoken
 import tokenizers
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
+SEGMENT_CHARS = 1 << 16
 
 # How byte-level BPE splits a text before it merges bytes.
 _BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -21,6 +22,8 @@ _PRINTABLE_BYTES = [*range(33, 127), *range(161, 173), *range(174, 256)]
 # Texts left to `tokenizers`: scripts whose classes may differ between Unicode versions, and long
 # unbroken runs, on which `tiktoken` backtracks.
 _UNUSUAL = r"[^\x00-\x{4FF}\x{2010}-\x{2027}\x{20AC}]|\S{200}|[\s\v\x{85}\x{A0}]{200}"
+# The last character before white space, after which that split always starts anew.
+_END_OF_RUN = re.compile(r"[^\s\u180e](?=[ \n])")
 
 
 class Vocabulary:
@@ -36,6 +39,10 @@ class Vocabulary:
         self._ranks = _merge_ranks(spec)
         added = (re.escape(token["content"]) for token in spec["added_tokens"])
         self._unusual = "|".join([_UNUSUAL, *added])
+        self._separable = bool(self._ranks) and not any(
+            token["rstrip"] or _END_OF_RUN.search(token["content"])
+            for token in spec["added_tokens"]
+        )
         self._general = self._fast = None
 
     def __getstate__(self) -> dict:
@@ -45,12 +52,23 @@ class Vocabulary:
         """The ids that `tokenizers` gives each whole text, with no special tokens added.
 
         With a plain byte-level vocabulary, ordinary texts get the same ids from `tiktoken`, which
-        is four times as fast.
+        is four times as fast. A long text is then also encoded in segments, cut where no token can
+        span, since `tokenizers` needs over a hundred bytes of memory for each byte it is given.
         """
-        unusual = pc.match_substring_regex(texts, self._unusual).to_pylist()
-        for text, is_unusual in zip(texts, unusual):
-            encode = self._encode_any if is_unusual or not self._ranks else self._encode_ordinary
-            yield np.array(encode(text.as_buffer().to_pybytes().decode(errors="replace")), "<u4")
+        for text, is_unusual in self._classified(texts):
+            if self._separable and len(text) > SEGMENT_CHARS:
+                segments = self._classified(pa.array(_segments(text)))
+                yield np.concatenate([self._ids(*segment) for segment in segments])
+            else:
+                yield self._ids(text, is_unusual)
+
+    def _classified(self, texts: pa.Array) -> Iterator[tuple[str, bool]]:
+        strings = (text.as_buffer().to_pybytes().decode(errors="replace") for text in texts)
+        return zip(strings, pc.match_substring_regex(texts, self._unusual).to_pylist())
+
+    def _ids(self, text: str, is_unusual: bool) -> np.ndarray:
+        encode = self._encode_any if is_unusual or not self._ranks else self._encode_ordinary
+        return np.array(encode(text), "<u4")
 
     def _encode_any(self, text: str) -> list[int]:
         self._general = self._general or tokenizers.Tokenizer.from_str(self._definition)
@@ -63,6 +81,14 @@ class Vocabulary:
         return self._fast.encode_ordinary(text)
 
 
+def _segments(text: str) -> Iterator[str]:
+    start = 0
+    while cut := _END_OF_RUN.search(text, start + SEGMENT_CHARS):
+        yield text[start : cut.end()]
+        start = cut.end()
+    yield text[start:]
+
+
 def _merge_ranks(spec: dict) -> dict[bytes, int] | None:
     """The ids by bytes, if this is plain byte-level BPE whose ids follow the order of merges."""
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}

@@ -7,7 +7,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from lagoa.llm.token_counts import length_histogram, length_quantiles, truncated_totals
-from lagoa.llm.tokenizer import Vocabulary
+from lagoa.llm.tokenizer import SEGMENT_CHARS, Vocabulary
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
 
@@ -16,7 +16,9 @@ def vocabulary_file(name):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_ids_are_those_of_the_tokenizers_library(name):
+@pytest.mark.parametrize("segment_chars", [SEGMENT_CHARS, 1])
+def test_ids_are_those_of_the_tokenizers_library(name, segment_chars, monkeypatch):
+    monkeypatch.setattr("lagoa.llm.tokenizer.SEGMENT_CHARS", segment_chars)
     chance = random.Random(3)
     codes = [*range(0x520), *range(0x2000, 0x2030), 0x20AC, 0x4E2D, 0x1F600]
     parts = [*"abe19 \n\t.'", "  ", "'s", "'ll", "the", "\r\n", "\x1c", "\x85", "\xa0"]
