@@ -11,7 +11,6 @@ spanning forest, never its pairs.
 """
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lagoa.llm.arrays import as_lists, bounds, flat, list_lengths
+from lagoa.llm.arrays import as_lists, bounds, flat
 from lagoa.llm.linking import lowest_reachable, with_component
 from lagoa.llm.shards import grouped
 from lagoa.operators.joins import join_null_safe
@@ -31,6 +30,7 @@ _CELL = [*_SPACE, "pivot"]
 # Added to the radius so that rounding never costs a visit.
 _MARGIN = 1e-6
 _ROWS_AT_ONCE = 1024
+_CELLS_PER_BATCH = 8
 
 
 def cosine_components(
@@ -39,8 +39,8 @@ def cosine_components(
     """Link rows of equal `label` whose `embedding`s have at least `min_cosine`, in doubles.
 
     Each row gives its `vec_id`, its `n_links` to other rows, its `component_id`, the lowest id that
-    links reach, and whether it is `kept` as that lowest. A label gets a pivot per `cell_rows`
-    vectors, from a sample of `max_pivots`; neither number changes the result.
+    links reach, and whether it is `kept` as that lowest. A label draws about one of its vectors
+    in `cell_rows` as a pivot, `max_pivots` at most; neither number changes the result.
 
     A row links with nothing if its id or label is null, or if its vector is null, empty, zero or
     holds a null or non-finite value. Vectors of different lengths never link. Equal vectors are
@@ -87,27 +87,33 @@ def _comparable(vectors: DataFrame) -> DataFrame:
 
 
 def _place(points: DataFrame, radius: float, cell_rows: int, max_pivots: int) -> DataFrame:
-    """Add each point's `home` pivot and the `pivots` of all cells that it goes to."""
-    sample = points.orderBy(F.xxhash64("id")).limit(max_pivots).select("vector").collect()
-    shared = points.sparkSession.sparkContext.broadcast([np.array(row.vector) for row in sample])
-    wanted = points.groupBy(_SPACE).agg(F.ceil(F.count("*") / cell_rows).alias("wanted"))
-    points = join_null_safe(points, wanted, _SPACE)
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shapes = np.stack([batch[name].to_numpy() for name in ("dimensions", "wanted")], axis=1)
-            for shape in np.unique(shapes, axis=0):
-                alike = batch.filter((shapes == shape).all(axis=1))
-                pivots = _unit(np.stack([np.resize(p, shape[0]) for p in shared.value[: shape[1]]]))
-                for start in range(0, len(alike), _ROWS_AT_ONCE):
-                    yield _with_cells(alike.slice(start, _ROWS_AT_ONCE), pivots, radius)
+    """Add each point's `home` pivot and the `pivots` of all cells that it goes to.
 
+    A space's points are dealt into batches of bounded size, each of which gets the space's pivots.
+    """
+    spaces = points.groupBy(_SPACE).agg(F.min("point").alias("space"), F.count("*").alias("crowd"))
+    points = join_null_safe(points, materialize(spaces, "spaces"), _SPACE)
+    crowd, lot = F.col("crowd"), F.xxhash64("space", "point")
+    wanted = F.least(F.ceil(crowd / cell_rows), F.lit(max_pivots))
+    is_pivot = (F.col("point") == F.col("space")) | (F.pmod(lot, crowd) < wanted - 1)
+    drawn = materialize(points.where(is_pivot), "pivots")
+
+    def place(batch: pa.Table, drawn: pa.Table) -> pa.Table:
+        pivots = _unit(_matrix(drawn.sort_by("point")[:max_pivots], _dimensions(drawn)))
+        starts = range(0, max(len(batch), 1), _ROWS_AT_ONCE)
+        runs = (batch.slice(start, _ROWS_AT_ONCE) for start in starts)
+        return pa.concat_tables(_with_cells(run, pivots, radius) for run in runs)
+
+    batches = F.ceil(crowd / (cell_rows * _CELLS_PER_BATCH))
+    points = points.withColumn("batch", F.pmod(lot, batches))
+    drawn = drawn.withColumn("batch", F.explode(F.sequence(F.lit(0), batches - 1)))
     added = {"home": F.lit(None).cast("long"), "pivots": F.lit(None).cast("array<long>")}
-    return points.mapInArrow(place, points.withColumns(added).schema)
+    met = grouped(points, "space", "batch").cogroup(grouped(drawn, "space", "batch"))
+    return met.applyInArrow(place, points.withColumns(added).schema)
 
 
-def _with_cells(points: pa.RecordBatch, pivots: np.ndarray, radius: float) -> pa.RecordBatch:
-    distances = _distances(_unit(_matrix(points)), pivots)
+def _with_cells(points: pa.Table, pivots: np.ndarray, radius: float) -> pa.Table:
+    distances = _distances(_unit(_matrix(points, pivots.shape[1])), pivots)
     home, others = distances.argmin(axis=1)[:, None], np.arange(len(pivots))
     at_home = np.take_along_axis(distances, home, axis=1)
     near = distances - at_home <= 2 * radius
@@ -141,7 +147,8 @@ def _tiles(placed: DataFrame, cell_rows: int) -> DataFrame:
 
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     left, right = (tile.filter(pc.equal(tile["strip"], tile[end])) for end in ("first", "second"))
-    linked = _unit(_matrix(left, tile)) @ _unit(_matrix(right, tile)).T >= min_cosine
+    rows, columns = (_unit(_matrix(side, _dimensions(tile))) for side in (left, right))
+    linked = rows @ columns.T >= min_cosine
     one_strip = tile["first"][0] == tile["second"][0]
     if one_strip:
         np.fill_diagonal(linked, False)
@@ -176,8 +183,11 @@ def _roots(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return rows, columns
 
 
-def _matrix(rows: pa.Table | pa.RecordBatch, like: pa.Table | None = None) -> np.ndarray:
-    dimensions = list_lengths((rows if like is None else like)["vector"])[0]
+def _dimensions(rows: pa.Table) -> int:
+    return rows["dimensions"][0].as_py()
+
+
+def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
     return flat(rows["vector"]).reshape(len(rows), dimensions)
 
 

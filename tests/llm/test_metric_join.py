@@ -42,14 +42,24 @@ def test_equals_all_pairs_across_many_cells_and_tiles(spark, min_cosine):
     assert sorted(found.collect()) == all_pairs(rows, min_cosine)
 
 
+def circle(spark, label):
+    """A thousand points, evenly spaced."""
+    angle = F.col("point") * (2 * math.pi / 1_000)
+    columns = {"vector": F.array(F.cos(angle), F.sin(angle)), "dimensions": F.lit(2)}
+    return spark.range(1_000, numPartitions=2).toDF("point").withColumns(columns | {"label": label})
+
+
 def test_only_points_near_a_boundary_are_replicated(spark):
-    angle = F.col("id") * (2 * math.pi / 1_000)
-    circle = {"vector": F.array(F.cos(angle), F.sin(angle)), "dimensions": F.lit(2)}
-    points = spark.range(1_000, numPartitions=2).withColumns(circle | {"label": F.lit(0)})
-    placed = metric_join._place(points, radius=0.01, cell_rows=100, max_pivots=10)
+    placed = metric_join._place(circle(spark, F.lit(0)), radius=0.01, cell_rows=100, max_pivots=10)
     assert 1_000 < placed.agg(F.sum(F.size("pivots"))).first()[0] < 1_100
 
 
+def test_a_label_in_a_region_of_its_own_is_still_split_into_cells(spark):
+    arcs = circle(spark, F.floor(F.col("point") / 100))
+    placed = metric_join._place(arcs, radius=0.001, cell_rows=10, max_pivots=100)
+    assert placed.select("label", "home").distinct().count() > 70
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]]
     rows = [(at, vector, 1) for at, vector in enumerate(unusable * 2)]
