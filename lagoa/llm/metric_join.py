@@ -34,13 +34,18 @@ _CELLS_PER_BATCH = 8
 
 
 def cosine_components(
-    vectors: DataFrame, min_cosine: float = 0.93, cell_rows: int = 1024, max_pivots: int = 1024
+    vectors: DataFrame,
+    min_cosine: float = 0.93,
+    cell_rows: int = 1024,
+    max_pivots: int = 1024,
+    strip_rows: int = 4096,
 ) -> DataFrame:
     """Link rows of equal `label` whose `embedding`s have at least `min_cosine`, in doubles.
 
     Each row gives its `vec_id`, its `n_links` to other rows, its `component_id`, the lowest id that
     links reach, and whether it is `kept` as that lowest. A label draws about one of its vectors
-    in `cell_rows` as a pivot, `max_pivots` at most; neither number changes the result.
+    in `cell_rows` as a pivot, `max_pivots` at most, and a tile compares two strips of about
+    `strip_rows`. None of these numbers changes the result.
 
     A row links with nothing if its id or label is null, or if its vector is null, empty, zero or
     holds a null or non-finite value. Vectors of different lengths never link. Equal vectors are
@@ -58,7 +63,7 @@ def cosine_components(
     )
     points = materialize(points, "points")
     placed = _place(points, math.sqrt(2 - 2 * min_cosine) + _MARGIN, cell_rows, max_pivots)
-    found = grouped(_tiles(materialize(placed, "cells"), cell_rows), *_CELL, "first", "second")
+    found = grouped(_tiles(materialize(placed, "cells"), strip_rows), *_CELL, "first", "second")
     found = found.applyInArrow(
         lambda tile: _join_tile(tile, min_cosine), "point long, links long, a long, b long"
     )
@@ -126,13 +131,13 @@ def _with_cells(points: pa.Table, pivots: np.ndarray, radius: float) -> pa.Table
     return points.append_column("home", pa.array(home.ravel())).append_column("pivots", visited)
 
 
-def _tiles(placed: DataFrame, cell_rows: int) -> DataFrame:
+def _tiles(placed: DataFrame, strip_rows: int) -> DataFrame:
     """Deal each cell into strips, residents before visitors, and pair strips up as tiles."""
     rows = placed.withColumn("pivot", F.explode("pivots"))
     resident = F.col("pivot") == F.col("home")
     strips = rows.groupBy(_CELL).agg(
-        F.ceil(F.count_if(resident) / cell_rows).alias("own"),
-        F.ceil(F.count_if(~resident) / cell_rows).alias("foreign"),
+        F.ceil(F.count_if(resident) / strip_rows).alias("own"),
+        F.ceil(F.count_if(~resident) / strip_rows).alias("foreign"),
     )
     own, foreign, lot = F.col("own"), F.col("foreign"), F.xxhash64("point")
     strip = F.when(resident, F.pmod(lot, own)).otherwise(own + F.pmod(lot, foreign))
@@ -148,7 +153,8 @@ def _tiles(placed: DataFrame, cell_rows: int) -> DataFrame:
 def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     left, right = (tile.filter(pc.equal(tile["strip"], tile[end])) for end in ("first", "second"))
     rows, columns = (_unit(_matrix(side, _dimensions(tile))) for side in (left, right))
-    linked = rows @ columns.T >= min_cosine
+    runs = np.array_split(rows, len(rows) // _ROWS_AT_ONCE + 1)
+    linked = np.concatenate([run @ columns.T >= min_cosine for run in runs])
     one_strip = tile["first"][0] == tile["second"][0]
     if one_strip:
         np.fill_diagonal(linked, False)
@@ -156,7 +162,7 @@ def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
     sides = zip((left, right), (right, left), (linked, linked.T), _roots(linked))
     for side, other, matrix, roots in sides:
         chosen = roots >= 0
-        links = matrix[chosen] @ other["copies"].to_numpy()
+        links = np.einsum("ij,j->i", matrix[chosen], other["copies"].to_numpy())
         results.append(
             pa.table(
                 {

@@ -38,7 +38,7 @@ def test_equals_all_pairs_across_many_cells_and_tiles(spark, min_cosine):
     ]
     shuffled = [vectors[at].tolist() for at in chance.permutation(len(vectors))]
     rows = [(at, vector, int(at % 5 == 0)) for at, vector in enumerate(shuffled)]
-    found = cosine_components(frame(spark, rows, VECTORS), min_cosine, cell_rows=25)
+    found = cosine_components(frame(spark, rows, VECTORS), min_cosine, cell_rows=25, strip_rows=25)
     assert sorted(found.collect()) == all_pairs(rows, min_cosine)
 
 
