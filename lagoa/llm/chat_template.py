@@ -8,10 +8,12 @@ URL-encoded.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lagoa.llm.corpus import document_text
+from lagoa.llm.reply_trees import best_branches, turns_as_replies
+from lagoa.sources.datasets import open_dataset
 
 TURN_START = "<|im_start|>"
 TURN_END = "<|im_end|>\n"
@@ -75,3 +77,10 @@ def texts_under_loss(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(
         loss_spans, lambda span: unescape(formatted.substr(span.start + 1, span.end - span.start))
     )
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged conversation as training text, with the spans of the assistant's turns."""
+    log = open_dataset(spark, data_dir, "conversations")
+    chats = format_branches(best_branches(turns_as_replies(log)))
+    return chats.select("conv_id", "formatted", "loss_spans")

@@ -12,13 +12,14 @@ from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoa.llm.corpus import document_id
 from lagoa.llm.linking import TILE_KEYS, exact_threshold, similarity_classes, with_component
 from lagoa.operators.joins import join_null_safe
 from lagoa.operators.spreading import shuffle_width
+from lagoa.sources.datasets import open_dataset
 from lagoa.sources.workspace import materialize
 
 # Articles and forms of "to be" and "to have" in English, German, French and Spanish.
@@ -171,3 +172,12 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 def _or_else(values: Column, fallback: Column) -> Column:
     return _let(values, lambda found: F.when(F.size(found) > 0, found).otherwise(fallback))
+
+
+def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, and its class among those that match by 75 %."""
+    signatures = Spots().signatures(F.col("text")).alias("signatures")
+    signed = open_dataset(spark, data_dir, "documents").select(document_id(), signatures)
+    return matching_classes(materialize(signed, "signed")).select(
+        "doc_id", fingerprint(F.col("signatures")).alias("fingerprint"), "component_id"
+    )
