@@ -9,7 +9,7 @@ order that fits the budget. Only ids and sizes are sorted, and everything is a S
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lagoa.llm.corpus import document_id, document_text, word_count
@@ -70,9 +70,18 @@ class Mix:
         Rows that are equal in id, source and text stand in for each other.
         """
         uses = self.schedule.groupBy("identity").agg(F.count("*").alias("uses"))
-        rows = docs.select(_identity(), F.struct("*").alias("row")).dropDuplicates(["identity"])
         repeated = F.explode(F.sequence(F.lit(1), "uses"))
-        return rows.join(uses, "identity").select("row", repeated).select("row.*")
+        return _by_identity(docs).join(uses, "identity").select("row", repeated).select("row.*")
+
+    def with_positions(self, docs: DataFrame) -> DataFrame:
+        """The rows of `apply`, with the `epoch` and `position` of each use added or replaced.
+
+        The rows below any position are a smaller mix in the same proportions, so a training run
+        that reads them in this order can stop anywhere.
+        """
+        uses = self.schedule.select("identity", "epoch", "position")
+        rows = _by_identity(docs.drop("epoch", "position"))
+        return join_null_safe(uses, rows, ["identity"]).select("row.*", "epoch", "position")
 
 
 def mix_sources(
@@ -115,11 +124,15 @@ def mix_sources(
     return Mix(sizes, targets, schedule)
 
 
-def _identity():
+def _identity() -> Column:
     content = F.xxhash64(F.isnull("source"), "source", F.isnull("text"), "text")
     return F.struct(document_id(), content.alias("content")).alias("identity")
 
 
+def _by_identity(docs: DataFrame) -> DataFrame:
+    return docs.select(_identity(), F.struct("*").alias("row")).dropDuplicates(["identity"])
+
+
 def _capped_targets(sources: DataFrame, budget: float, max_epochs: int) -> DataFrame:
     """Water filling: each source gets `level` words per weight, or its cap if that is less.
 

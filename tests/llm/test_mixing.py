@@ -61,6 +61,17 @@ def test_the_schedule_is_the_fair_queueing_order(corpus):
         time, epochs[row.source] = row.finish_time, row.epoch
 
 
+def test_the_first_half_of_the_mix_has_its_proportions(corpus):
+    docs, *_, mix = corpus
+    rows = mix.with_positions(with_clashing_columns(docs)).collect()
+    assert ordered(row[:5] for row in rows) == ordered(mix.apply(docs).collect())
+    targets = {row.source: row.target for row in mix.targets.collect()}
+    taken = Counter()
+    for row in (row for row in rows if row.position < sum(targets.values()) / 2):
+        taken[row.source] += len(words_of(row.text))
+    assert all(abs(taken[source] - target / 2) <= 25 for source, target in targets.items())
+
+
 def test_reruns_agree_whatever_the_layout(corpus):
     docs, *_, mix = corpus
     again = mix_sources(docs.repartition(5), cycled_weights())
