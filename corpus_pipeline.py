@@ -3,6 +3,9 @@
 Each stage is a function of (spark, docs, sf_dir) that works on all that its predecessor kept. All
 but the last return the columns of the documents. `sf_dir` holds `documents.parquet` and
 `labels.parquet`.
+
+In every stage, long texts are read whole, any column may be null, and no rows give no rows. Further
+columns, whatever their names, pass unchanged up to the last stage, which ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +18,11 @@ from lagoa.sources.workspace import materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. Without labelled documents it rejects nothing."""
+    """Drop what the quality classifier rejects. Without labelled documents it rejects nothing.
+
+    Only the text decides, so repeated rows share one fate and rows without an id are judged too.
+    A null text scores as the empty one, and a score of exactly 0.5 stays.
+    """
     classifier = quality.fit_classifier(docs, quality.training_labels(spark, sf_dir))
     return quality.drop_rejected(docs, classifier)
 
@@ -23,13 +30,18 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group linked by 75 % of their five-word shingles.
 
-    Texts without words link with nothing and stay. Of rows with one id, one stays.
+    Null texts, texts without words and rows without an id link with nothing and stay. Of rows with
+    one id, that with the lowest text stays.
     """
     return jaccard_join.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a placeholder. Every row stays; a changed text gets its `n_chars`."""
+    """Replace each secret by a placeholder, one for secrets that overlap.
+
+    Every row stays, repeated or not, and null or empty texts stay as they are. A changed text gets
+    its new `n_chars`.
+    """
     rows = docs.select(F.struct("*").alias("row"), "text")
     redacted = secret_scan.redact(rows, secret_scan.dismissal_cutoffs(docs))
     changed = F.col("text") != F.col("row.text")
@@ -41,7 +53,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out or repeat documents, up to three times, until sources weigh 5, 2, 1, 5, ...
 
-    The mix has about as many words as its input. The null source is the last source.
+    The mix has about as many words as its input. The null source is the last source. Null and
+    empty texts have no words, repeated rows each queue, and ties go by a hash of the row.
     """
     return mixing.mix_sources(docs, mixing.cycled_weights()).apply(docs)
 
@@ -50,6 +63,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """One row per piece, with its token `ids` and its place in a sequence of 2,048 tokens.
 
     A repeated document is packed each time, and a null or empty text is its end token alone.
+    Pieces of equal length are placed by a hash of their ids; rows without an id are packed too.
     """
     pieces = packing.cut_pieces(docs, Vocabulary())
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")))

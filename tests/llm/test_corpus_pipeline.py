@@ -3,7 +3,15 @@ from collections import Counter
 
 import corpus_pipeline
 from lagoa.sources.workspace import materialize
-from tests.llm.corpora import documents, edited, frame, prose, with_clashing_columns
+from tests.llm.corpora import (
+    DOCUMENTS,
+    documents,
+    edited,
+    frame,
+    ordered,
+    prose,
+    with_clashing_columns,
+)
 
 LABELS = "doc_id long, quality int"
 
@@ -38,6 +46,18 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert all(len(piece.ids) == 4 * piece.length for piece in results[4])
 
 
+def test_repeated_rows_that_are_null_throughout(spark, tmp_path):
+    frame(spark, [(None, None), (None, 0)], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    rows = [(None,) * 5] * 2 + [(None, "word", None, None, None)] * 2
+    docs = with_clashing_columns(frame(spark, rows, DOCUMENTS))
+    *kept, mixed, packed = (
+        stage(spark, docs, str(tmp_path)).collect() for _, stage in corpus_pipeline.STAGES
+    )
+    assert [ordered(found) for found in kept] == [ordered(docs.collect())] * 3
+    assert set(mixed) <= set(docs.collect()) and sum(row.text == "word" for row in mixed) == 2
+    assert sorted((row.sequence_id, row.length) for row in packed) == [(0, 1)] * 2 + [(0, 2)] * 2
+
+
 def test_no_documents(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     frame(spark, [], LABELS).write.parquet(f"{tmp_path}/labels.parquet")
