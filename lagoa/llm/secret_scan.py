@@ -80,18 +80,21 @@ def dismissal_cutoffs(docs: DataFrame, false_discovery_rate: float = 0.05) -> Cu
     return dict(dismissed.groupBy("length_class").agg(F.max("p")).collect())
 
 
-def with_secrets(docs: DataFrame, cutoffs: Cutoffs) -> DataFrame:
+def with_secrets(docs: DataFrame, cutoffs: Cutoffs, whole_matches: bool = False) -> DataFrame:
     """Add or replace `secrets`: the (kind, start, end) of each in the whole `text`, by start.
 
     Matches of one known kind do not overlap; different kinds may, and at equal starts come in the
     order of `KNOWN_KINDS`. A random token is added unless another span holds it. Null and empty
     texts have no secrets. Every row stays, repeated or not, with its other columns.
+
+    The span of an assignment is its value, or with `whole_matches` starts at the name before that.
     """
     span = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array((_spans(text, cutoffs) for text in _worth_reading(texts)), pa.list_(span))
+        found = (_spans(text, cutoffs, whole_matches) for text in _worth_reading(texts))
+        return pa.array(found, pa.list_(span))
 
     return docs.withColumn("secrets", scan(document_text()))
 
@@ -132,9 +135,9 @@ def _length_class(length: int) -> int:
     return (length // MIN_CANDIDATE).bit_length() - 1
 
 
-def _spans(text: str, cutoffs: Cutoffs) -> list[Span]:
+def _spans(text: str, cutoffs: Cutoffs, whole_matches: bool = False) -> list[Span]:
     known = [
-        Span(kind, *match.span(match.lastindex))
+        Span(kind, *match.span(0 if whole_matches else match.lastindex))
         for kind, (pattern, least) in KNOWN_KINDS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[match.lastindex]) >= least
@@ -153,7 +156,7 @@ def _spans(text: str, cutoffs: Cutoffs) -> list[Span]:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its secrets counted by kind, a digest of the known ones, and all `spans`."""
+    """Per document: its secrets counted by kind, a digest of the known matches, and all `spans`."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span.kind.isin(*kinds))
@@ -163,7 +166,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(places, ",")
 
     docs = open_dataset(spark, data_dir, "documents")
-    return with_secrets(docs, dismissal_cutoffs(docs)).select(
+    return with_secrets(docs, dismissal_cutoffs(docs), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in KNOWN_KINDS),
         F.sha2(listed(of_kinds(*KNOWN_KINDS)), 256).alias("base_sha256"),

@@ -28,7 +28,7 @@ def plain_spans(text):
     names = "password|passwd|secret|token|api_?key"
     assign = rf"""({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
-        ("assign", [m.span(2) for m in re.finditer(assign, text, re.I | re.A)], 6),
+        ("assign", [m.span() for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6], 6),
         ("access", [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text)], 20),
         ("hex", [m.span() for m in re.finditer("[0-9a-f]+", text)], 24),
     ]
@@ -53,6 +53,15 @@ def test_known_kinds_equal_the_plain_patterns(spark, tmp_path):
         assert [s for s in row.spans.split(",") if s and not s.startswith("random")] == spans
 
 
+def test_an_assignment_is_reported_whole_and_only_its_value_is_redacted(spark, tmp_path):
+    docs = documents(spark, [f'é Token = "{HEX}"', "password=short"])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = sorted(secret_findings(spark, str(tmp_path)).collect())
+    assert [row.spans for row in found] == ["assign:2:43,hex:11:43", ""]
+    redacted = [row.text for row in sorted(redact(docs, {}).collect())]
+    assert redacted == ['é Token = "[SECRET]"', "password=short"]
+
+
 @pytest.mark.parametrize("encoding", ENCODINGS)
 @pytest.mark.parametrize("length", [20, 64])
 def test_random_tokens_fail_the_battery_about_as_rarely_as_stated(encoding, length):
