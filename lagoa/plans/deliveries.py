@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lagoa.functions.keys import all_filled
 from lagoa.functions.numbers import sum_or_zero
 from lagoa.model import PLAN_KEY, SILVER_COLUMNS, SLICE_KEY
+from lagoa.operators.bloom import split_by_possible_match
 from lagoa.operators.computed import mark_costly
 from lagoa.operators.joins import join_null_safe
 from lagoa.operators.ranking import first_per_key
@@ -90,18 +91,22 @@ def slice_changes(silver: DataFrame, feed: DataFrame) -> DataFrame:
 def _merge(
     silver: Table, feed: DataFrame, key: Sequence[str], winners: Callable[[DataFrame], DataFrame]
 ) -> Table:
-    """Replace the rows of each delivered `key` by the `winners` among all lines ever delivered."""
+    """Replace the rows of each delivered `key` by the `winners` among all lines ever delivered.
+
+    Most stored rows of a month are in no delivered slice. They are copied without a shuffle.
+    """
     lines = with_month(feed).drop("received_at")
     months = partitions_of(lines, MONTH)
-    keys = lines.select(*key).distinct()
-    stored = silver.read(months)
+    # Judging by the feed's compressed size, Spark would broadcast hundreds of megabytes of keys.
+    keys = lines.select(*key).distinct().hint("merge")
+    stored, untouched = split_by_possible_match(silver.read(months), lines, SLICE_KEY)
     if "line_id" in stored.columns:
         merged_earlier = stored.where(F.isnotnull("line_id"))
         contested = join_null_safe(merged_earlier, keys, key, "left_semi")
         lines = lines.unionByName(contested, allowMissingColumns=True)
     kept = join_null_safe(stored, keys, key, "left_anti")
-    won = winners(lines).hint("rebalance", F.col(MONTH))
-    merged = kept.unionByName(won, allowMissingColumns=True)
+    moved = kept.unionByName(winners(lines), allowMissingColumns=True)
+    merged = untouched.unionByName(moved.hint("rebalance", F.col(MONTH)), allowMissingColumns=True)
     return silver.replace_partitions(merged, months)
 
 

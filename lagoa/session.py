@@ -2,6 +2,7 @@
 
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -26,6 +27,10 @@ JOB_DEFAULTS = {
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# How many open `scoped_defaults` blocks rely on each setting of each session.
+_holders: Counter[tuple[SparkSession, str]] = Counter()
+_holders_lock = threading.Lock()
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and sizing come from `settings` or from spark-submit."""
@@ -44,13 +49,23 @@ def fill_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]
 
 @contextmanager
 def scoped_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Like `fill_defaults`, for the length of a `with` block."""
-    filled = fill_defaults(spark, defaults)
+    """Like `fill_defaults`, for the length of a `with` block.
+
+    Where the blocks of several threads overlap, a setting stays until the last of them has ended.
+    """
+    with _holders_lock:
+        filled = fill_defaults(spark, defaults)
+        held = [key for key in defaults if key in filled or (spark, key) in _holders]
+        _holders.update((spark, key) for key in held)
     try:
         yield
     finally:
-        for key in filled:
-            spark.conf.unset(key)
+        with _holders_lock:
+            for key in held:
+                _holders[spark, key] -= 1
+                if not _holders[spark, key]:
+                    del _holders[spark, key]
+                    spark.conf.unset(key)
 
 
 @contextmanager

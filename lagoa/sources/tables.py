@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructField, StructType
 
 from lagoa.functions.text import quoted
+from lagoa.session import scoped_defaults
 from lagoa.sources.filesystem import Folder
 
 Notes = Mapping[str, Any]
@@ -32,6 +33,10 @@ _STATE = "_table.json"
 _MOVES = "moves.json"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# A task keeps a file open for each partition. Spark would otherwise sort the task's rows first, and
+# spill several times the table's size. It still sorts what is left once a task has met this many.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 class MissingTable(LookupError):
     """No finished table is stored at a path."""
@@ -184,7 +189,8 @@ class Table:
         if column and not isinstance(rows.schema[column].dataType, IntegralType):
             raise ValueError(f"the partition column {column} must hold integers")
         staged = self._staged(stamp)
-        rows.write.save(staged.path, state.file_format, partitionBy=column)
+        with scoped_defaults(rows.sparkSession, _UNSORTED_WRITES if column else {}):
+            rows.write.save(staged.path, state.file_format, partitionBy=column)
         stamps = state.stamps | dict.fromkeys(staged.subfolders() if column else [""], stamp)
         return stamp, replace(state, stamps=stamps, notes={**state.notes, **(notes or {})})
 

@@ -5,6 +5,7 @@ import math
 import os
 import re
 import warnings
+import uuid
 import zipfile
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -190,6 +191,27 @@ def power_cut(before_publishing=None, after_publishing=None):
         yield
 
 
+@contextmanager
+def stage_totals(spark):
+    """Once the block has ended, the rows that its jobs shuffled and the bytes that they spilled."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    totals = {"shuffled_rows": 0, "spilled_bytes": 0}
+    context.addJobTag(tag)
+    try:
+        yield totals
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    planned = {stage_id for job in jobs for stage_id in job.stageIds}
+    # Spark may already have forgotten the stages that it skipped.
+    for stage_id in filter(context.statusTracker().getStageInfo, planned):
+        stage = scala.statusStore().lastStageAttempt(stage_id)
+        totals["shuffled_rows"] += stage.shuffleWriteRecords()
+        totals["spilled_bytes"] += stage.diskBytesSpilled()
+
+
 def executed_plan(result):
     """The plan that adaptive execution ended up running for `result`, as text."""
     result.collect()
