@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from lagoa.llm.corpus import document_id
 from lagoa.llm.linking import TILE_KEYS, exact_threshold, similarity_classes, with_component
+from lagoa.operators.bloom import split_by_possible_match
 from lagoa.operators.joins import join_null_safe
 from lagoa.operators.spreading import shuffle_width
 from lagoa.sources.datasets import open_dataset
@@ -105,7 +106,8 @@ def matching_classes(
 
     Sets match from a likeness of `threshold`. They are partitioned by length, since only sets of
     similar length can match, and pruned to those that share a rare signature; see `linking`. No
-    match is lost. `signed` is read three times, so it should be stored.
+    match is lost. Signatures with one holder and rows without a match, which are most of both, are
+    kept out of the joins' shuffles. `signed` is read four times, so it should be stored.
 
     A row without signatures matches nothing, nor does one without an id, whose component is null.
     Rows that share an id are one node. Every row stays, and no rows give no rows.
@@ -113,7 +115,11 @@ def matching_classes(
     ratio = exact_threshold(threshold)
     sets = materialize(_pruned_sets(signed, ratio), "signatures")
     classes = similarity_classes(sets, partial(_matches, ratio), tile_keys)
-    return with_component(signed.drop("component_id"), "doc_id", classes)
+    linked = classes.select(F.col("id").alias("_id"))
+    rows = signed.drop("component_id").withColumn("_id", document_id())
+    candidates, alone = split_by_possible_match(rows, linked, ["_id"])
+    alone = alone.withColumn("component_id", F.col("_id"))
+    return with_component(candidates, "doc_id", classes).unionByName(alone).drop("_id")
 
 
 def _pruned_sets(signed: DataFrame, ratio: Fraction) -> DataFrame:
@@ -126,6 +132,8 @@ def _pruned_sets(signed: DataFrame, ratio: Fraction) -> DataFrame:
     )
     postings = postings.withColumn("key", F.explode("signatures")).drop("signatures")
     shared = postings.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
+    shared = materialize(shared, "shared-signatures")
+    postings, _ = split_by_possible_match(postings, shared, ["key"])
     rarest_first = F.sort_array(F.collect_set(F.struct("holders", "key")))["key"]
     sets = join_null_safe(postings, shared, ["key"]).groupBy("id", "size", "version")
     sets = sets.agg(rarest_first.alias("keys"))

@@ -22,6 +22,7 @@ from tests.llm.corpora import (
     prose,
     with_clashing_columns,
 )
+from tests.support import settings, stage_totals
 
 
 def plain_signatures(text, spots=Spots()):
@@ -87,5 +88,18 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
     ]
 
 
+def test_documents_without_a_match_are_not_shuffled(spark):
+    texts = [" ".join(f"the w{doc} x{at}" for at in range(20)) for doc in range(500)]
+    rows = signed(documents(spark, [*texts, texts[0]]))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with stage_totals(spark) as matching:
+            classes = matching_classes(rows)
+        with stage_totals(spark) as labelling:
+            found = {row.doc_id: row.component_id for row in classes.collect()}
+    assert found == {doc: doc % 500 for doc in range(501)}
+    # Each of the 10,000 signatures is shuffled once, to count its holders.
+    assert matching["shuffled_rows"] < 11_000 and labelling["shuffled_rows"] < 20
+
+
 def test_no_documents(spark):
     assert matching_classes(signed(documents(spark, []))).collect() == []
