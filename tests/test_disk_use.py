@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from lagoa.operators.bloom import MAX_BLOCKS, split_by_possible_match
 from lagoa.plans.deliveries import upsert_lines
+from lagoa.plans.gold import FACT
+from lagoa.plans.refresh import refresh_gold
 from lagoa.plans.silver import load_silver
 from lagoa.session import scoped_defaults
+from lagoa.sources.tables import Table
 from tests.support import (
     assert_same_rows,
     bronze_frame,
@@ -52,6 +55,22 @@ def test_an_upsert_neither_shuffles_nor_sorts_untouched_rows(spark, lake, short_
     assert totals["spilled_bytes"] == 0 and totals["shuffled_rows"] < 100
 
 
+def test_a_refresh_builds_the_fact_from_small_splits(spark, lake, short_of_memory, monkeypatch):
+    key, overwrite, splits = "spark.sql.files.maxPartitionBytes", Table.overwrite, {}
+
+    def watched(table, *arguments, **options):
+        splits[table.name] = spark.conf.get(key, None)
+        return overwrite(table, *arguments, **options)
+
+    load_silver(lake, many_providers(spark), by_month=True)
+    monkeypatch.setattr(Table, "overwrite", watched)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        with stage_totals(spark) as totals:
+            refresh_gold(lake)
+    assert lake.gold(FACT).read().count() == ROWS and totals["spilled_bytes"] == 0
+    assert splits[FACT] == "16m" and spark.conf.get(key, None) is None
+
+
 @pytest.mark.parametrize(("max_blocks", "most"), [(MAX_BLOCKS, 2_100), (1, 20_000)])
 def test_a_bloom_filter_misses_no_match_however_full(spark, max_blocks, most):
     wanted = spark.range(0, 20_000, 10).select(F.col("id").cast("int"))
