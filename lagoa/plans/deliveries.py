@@ -105,8 +105,7 @@ def _merge(
         contested = join_null_safe(merged_earlier, keys, key, "left_semi")
         lines = lines.unionByName(contested, allowMissingColumns=True)
     kept = join_null_safe(stored, keys, key, "left_anti")
-    moved = kept.unionByName(winners(lines), allowMissingColumns=True)
-    merged = untouched.unionByName(moved.hint("rebalance", F.col(MONTH)), allowMissingColumns=True)
+    merged = untouched.unionByName(kept).unionByName(winners(lines), allowMissingColumns=True)
     return silver.replace_partitions(merged, months)
 
 

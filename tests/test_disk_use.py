@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lagoa.operators.bloom import MAX_BLOCKS, split_by_possible_match
-from lagoa.plans.deliveries import upsert_lines
+from lagoa.plans.deliveries import restate_slices, upsert_lines
 from lagoa.plans.gold import FACT
 from lagoa.plans.refresh import refresh_gold
 from lagoa.plans.silver import load_silver
@@ -71,6 +71,15 @@ def test_a_refresh_builds_the_fact_from_small_splits(spark, lake, short_of_memor
     assert splits[FACT] == "16m" and spark.conf.get(key, None) is None
 
 
+def test_a_restatement_shuffles_each_delivered_line_once(spark, lake):
+    load_silver(lake, many_providers(spark), by_month=True)
+    feed = feed_frame(spark, [delivered(n, 1, 0, cnpj="0", mes=1) for n in range(1_000)])
+    with stage_totals(spark) as totals:
+        merged = restate_slices(lake, feed).read()
+    assert_same_rows(merged.groupBy("delivery_id").count(), [(None, ROWS - 1), (1, 1_000)])
+    assert 1_000 <= totals["shuffled_rows"] < 1_200
+
+
 @pytest.mark.parametrize(("max_blocks", "most"), [(MAX_BLOCKS, 2_100), (1, 20_000)])
 def test_a_bloom_filter_misses_no_match_however_full(spark, max_blocks, most):
     wanted = spark.range(0, 20_000, 10).select(F.col("id").cast("int"))
