@@ -10,7 +10,8 @@ finished data is renamed into place:
 
 The renames are written down before they start, so the next job can complete them after a crash.
 A table takes one writer at a time. Writing never shuffles: each task makes one file per partition
-that it holds. Give few or scattered rows a "rebalance" hint first.
+that it holds, up to 64 of them side by side so that its rows need no sorting. Give few or scattered
+rows a "rebalance" hint first.
 """
 
 import json

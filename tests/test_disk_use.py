@@ -9,7 +9,7 @@ from lagoa.operators.bloom import MAX_BLOCKS, split_by_possible_match
 from lagoa.plans.deliveries import restate_slices, upsert_lines
 from lagoa.plans.gold import FACT
 from lagoa.plans.refresh import refresh_gold
-from lagoa.plans.silver import load_silver
+from lagoa.plans.silver import load_silver, overwrite_with_new_schema
 from lagoa.session import scoped_defaults
 from lagoa.sources.tables import Table
 from tests.support import (
@@ -80,6 +80,21 @@ def test_a_restatement_shuffles_each_delivered_line_once(spark, lake):
     assert 1_000 <= totals["shuffled_rows"] < 1_200
 
 
+def test_a_migration_to_a_layout_by_year_spills_nothing(spark, tmp_path, short_of_memory):
+    rows = many_providers(spark).withColumn("ano", F.concat(F.lit("202"), "mes"))
+    rows.write.parquet(f"{tmp_path}/acessos_bronze.parquet")
+    with stage_totals(spark) as totals:
+        years = overwrite_with_new_schema(spark, str(tmp_path))
+    expected = [(year, ROWS // 3) for year in (2021, 2022, 2023)]
+    assert_same_rows(years.select("ano", "row_count"), expected)
+    assert totals == {"shuffled_rows": 0, "spilled_bytes": 0}
+
+
+def test_a_task_that_meets_very_many_partitions_writes_them_all(spark, lake):
+    rows = spark.range(0, 700, 1, 1).withColumn("year", F.col("id") % 70)
+    assert_same_rows(lake.silver().overwrite(rows, "year").read(), rows)
+
+
 @pytest.mark.parametrize(("max_blocks", "most"), [(MAX_BLOCKS, 2_100), (1, 20_000)])
 def test_a_bloom_filter_misses_no_match_however_full(spark, max_blocks, most):
     wanted = spark.range(0, 20_000, 10).select(F.col("id").cast("int"))
