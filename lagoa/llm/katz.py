@@ -10,6 +10,7 @@ unseen in training are one outcome, which gets the mass that discounting frees a
 
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,15 @@ from lagoa.llm.shards import (
     grouped,
     map_rows,
     merged,
+    packed,
     packets,
     shard_of,
     store,
     unpacked,
+    values_of,
     with_lookups,
 )
-from lagoa.llm.word_blocks import WordBlocks, word_fingerprints
+from lagoa.llm.word_blocks import WordBlocks, word_places
 from lagoa.operators.profile import union_all
 from lagoa.sources.datasets import open_dataset
 from lagoa.sources.workspace import materialize
@@ -42,18 +45,28 @@ COUNTING_PASSES = 2
 SCORING_PASSES = 3
 
 _START, _END = 1, 2
-_NGRAMS = "shard long, context array<long>, suffix array<long>, count array<long>"
+_NGRAMS = "shard long, context binary, suffix binary, count binary"
 _CONTEXT_SUMS = (
-    "shard long, key array<long>, shorter array<long>, "
-    "total array<long>, freed array<double>, covered array<double>"
+    "shard long, key binary, shorter binary, "
+    "total binary, freed array<double>, covered array<double>"
 )
-_CONTEXTS = "shard long, key array<long>, total array<long>, backoff array<double>"
+_CONTEXTS = "shard long, key binary, total binary, backoff array<double>"
 _SCORES = (
     "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
     "base_score double, score double"
 )
 
 
+class _Coded(NamedTuple):
+    """A key for each token of a block, as its place in a list of `keys` that may be far shorter."""
+
+    keys: np.ndarray
+    places: np.ndarray
+
+    def by_token(self) -> np.ndarray:
+        return self.keys[self.places]
+
+
 @dataclass(frozen=True)
 class Level:
     """The model's part for one order.
@@ -89,9 +102,9 @@ class KatzModel:
             lower = levels[-1] if levels else None
             contexts = _weigh_contexts(ngrams, discounts, lower, corpus.shards)
             levels.append(Level(ngrams, contexts, discounts))
-        counts = levels[0].ngrams.select(F.explode("count").alias("count"))
-        tokens, vocabulary = counts.agg(F.sum("count"), F.count("*")).first()
-        return cls(tuple(levels), corpus.shards, tokens or 0, vocabulary)
+        counts = _frequencies(levels[0].ngrams)
+        tokens, vocabulary = counts.agg(F.sum(F.col("times") * F.col("n")), F.sum("n")).first()
+        return cls(tuple(levels), corpus.shards, tokens or 0, vocabulary or 0)
 
     def score(self, corpus: WordBlocks, passes: int = SCORING_PASSES) -> DataFrame:
         """One row per document, with `score`, the log10 probability of its whole text.
@@ -111,11 +124,15 @@ class KatzModel:
         tokens, vocabulary = self.tokens, self.vocabulary
 
         def ask(block: pa.RecordBatch) -> Iterator[np.ndarray]:
-            for ngrams in _token_ngrams(block, len(discounts)):
-                yield from (ngrams["key"], ngrams["context"])
+            for ngrams, contexts in _token_ngrams(block, len(discounts)):
+                yield from (ngrams.keys, contexts.keys)
 
         def use(block: pa.Table, found: Iterator[Columns]) -> pa.Table:
-            seen = [(next(found)["count"], next(found), discount) for discount in discounts]
+            seen = []
+            for (ngrams, contexts), ratios in zip(_token_ngrams(block, len(discounts)), discounts):
+                counts = next(found)["count"][ngrams.places]
+                context = {name: values[contexts.places] for name, values in next(found).items()}
+                seen.append((counts, context, ratios))
             unigram_counts = seen[0][0]
             base = np.log10((unigram_counts + 0.5) / (tokens + 0.5 * (vocabulary + 1)))
             n_tokens = flat(block["lengths"]) + 1
@@ -165,16 +182,31 @@ def _probabilities(seen: list[tuple[np.ndarray, Columns, np.ndarray]]) -> np.nda
     return np.divide(own, context["total"], out=backed_off, where=counts > 0)
 
 
-def _token_ngrams(block: pa.Table | pa.RecordBatch, order: int) -> Iterator[Columns]:
-    """For each length up to `order`, the n-gram that ends at each token of a block."""
-    lengths = flat(block["lengths"])
-    suffix = np.insert(word_fingerprints(block), np.cumsum(lengths), _END)
-    context = np.zeros_like(suffix)
-    for _ in range(order):
-        ngrams = _with_key({"context": context, "suffix": suffix})
-        yield ngrams
-        suffix, context = ngrams["key"], np.roll(ngrams["key"], 1)
-        context[bounds(lengths + 1)[:-1]] = _START
+def _tokens(block: pa.Table | pa.RecordBatch) -> _Coded:
+    words, ends = flat(block["vocabulary"]), np.cumsum(flat(block["lengths"]))
+    places = np.insert(word_places(block), ends, len(words))
+    return _Coded(np.append(words, _END), places.astype(np.intp))
+
+
+def _token_ngrams(block: pa.Table | pa.RecordBatch, order: int) -> Iterator[tuple[_Coded, _Coded]]:
+    """For each length up to `order`, the n-gram that ends at each token, and its context.
+
+    Single words stay places in the block's vocabulary, so only that is sorted to look them up.
+    """
+    words, places = _tokens(block)
+    ngrams = _Coded(combine(np.zeros_like(words), words), places)
+    yield ngrams, _Coded(np.zeros(1, np.int64), np.zeros_like(places))
+    for _ in range(1, order):
+        contexts = _preceding(block, ngrams)
+        ngrams = _Coded(combine(contexts.by_token(), ngrams.by_token()), np.arange(len(places)))
+        yield ngrams, contexts
+
+
+def _preceding(block: pa.Table | pa.RecordBatch, ngrams: _Coded) -> _Coded:
+    """The n-gram that ends just before each token, or the start mark."""
+    places = np.roll(ngrams.places, 1)
+    places[bounds(flat(block["lengths"]) + 1)[:-1]] = len(ngrams.keys)
+    return _Coded(np.append(ngrams.keys, _START), places)
 
 
 def _ngram_keys(ngrams: Columns) -> np.ndarray:
@@ -191,16 +223,20 @@ def _count_ngrams(corpus: WordBlocks, length: int) -> DataFrame:
     passes = min(COUNTING_PASSES, length, n_shards)
 
     def tally(ngrams: Columns) -> pa.Table:
-        return packets(merged(ngrams, ["count"]), n_shards).drop_columns("key")
+        return packets(merged(ngrams, ["count"]), n_shards, packed).drop_columns("key")
 
     def count_shards(index: int) -> DataFrame:
         def count_block(block: pa.RecordBatch) -> Iterator[pa.Table]:
-            *_, ngrams = _token_ngrams(block, length)
             counted = np.repeat(~flat(block["held_out"]), flat(block["lengths"]) + 1)
             if length == 1:
-                words, counts = np.unique(ngrams["suffix"][counted], return_counts=True)
+                words, places = _tokens(block)
+                counts = np.bincount(places[counted], minlength=len(words))
+                words, counts = words[counts > 0], counts[counts > 0]
                 ngrams = _with_key({"context": np.zeros_like(words), "suffix": words})
             else:
+                *_, (shorter, _) = _token_ngrams(block, length - 1)
+                context = _preceding(block, shorter).by_token()
+                ngrams = _with_key({"context": context, "suffix": shorter.by_token()})
                 counted &= shard_of(ngrams["key"], n_shards) % passes == index
                 due = np.flatnonzero(counted)
                 ngrams = {name: values[due] for name, values in ngrams.items()}
@@ -213,9 +249,19 @@ def _count_ngrams(corpus: WordBlocks, length: int) -> DataFrame:
     return store(map(count_shards, range(passes)), "ngrams")
 
 
+def _frequencies(ngrams: DataFrame) -> DataFrame:
+    """Shard by shard, the number `n` of n-grams that were seen so many `times`."""
+
+    def of_shard(shard: pa.RecordBatch) -> Iterator[pa.Table]:
+        times, n = np.unique(values_of(shard["count"]), return_counts=True)
+        yield pa.table({"times": times, "n": n})
+
+    return map_rows(ngrams.select("count"), of_shard, "times long, n long")
+
+
 def _counts_of_counts(ngrams: DataFrame, highest: int) -> dict[int, int]:
-    counts = ngrams.select(F.explode("count").alias("times")).where(F.col("times") <= highest)
-    return dict(counts.groupBy("times").count().collect())
+    counts = _frequencies(ngrams).where(F.col("times") <= highest)
+    return dict(counts.groupBy("times").sum("n").collect())
 
 
 def _weigh_contexts(
@@ -230,7 +276,7 @@ def _weigh_contexts(
     lower_discounts = lower.discounts if lower else discounts
 
     def tally(sums: Columns) -> pa.Table:
-        return packets(merged(sums, ["total", "freed", "covered"]), n_shards)
+        return packets(merged(sums, ["total", "freed", "covered"]), n_shards, packed)
 
     def sum_shard(own: Columns, suffix: Callable[[str], np.ndarray]) -> pa.Table:
         return tally(
@@ -248,7 +294,7 @@ def _weigh_contexts(
         total = own["total"] + reserve
         uncovered = 1 - own["covered"] / np.maximum(shorter("total"), 1)
         backoff = (own["freed"] + reserve) / total / uncovered
-        return packets({"key": own["key"], "total": total, "backoff": backoff}, n_shards)
+        return packets({"key": own["key"], "total": total, "backoff": backoff}, n_shards, packed)
 
     suffixes = Lookup(lower.ngrams, ["count", "context"], _ngram_keys) if lower else None
     parts = _join_lower(ngrams, "suffix", suffixes, n_shards, sum_shard, _CONTEXT_SUMS)
@@ -272,7 +318,7 @@ def _join_lower(
     """Do some `work` on each shard and the columns it refers to, which below unigrams are zero."""
 
     def alone(shard: pa.RecordBatch) -> Iterator[pa.Table]:
-        yield work(unpacked(shard), lambda _: np.zeros_like(flat(shard[on])))
+        yield work(unpacked(shard), lambda _: np.zeros_like(values_of(shard[on])))
 
     def joined(shard: pa.Table, found: Iterator[Columns]) -> pa.Table:
         return work(unpacked(shard), next(found).get)
@@ -281,7 +327,7 @@ def _join_lower(
         return map_rows(table, alone, schema)
     holders = table.withColumnRenamed("shard", "part")
     return with_lookups(
-        holders, [lower], n_shards, lambda shard: [flat(shard[on])], joined, schema
+        holders, [lower], n_shards, lambda shard: [values_of(shard[on])], joined, schema
     )
 
 

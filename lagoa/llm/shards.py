@@ -7,6 +7,9 @@ A sharded table has one such row per shard, and is stored in buckets so that it
 
 Since keys are merged before they are sent, the most frequent key weighs no more in a packet than
 the rarest, and all shards get the same load.
+
+Sharded tables and lookups hold their integer arrays as binary values. The JVM copies those whole,
+whereas it converts an array element by element, to and from both Arrow and Parquet.
 """
 
 import uuid
@@ -26,7 +29,6 @@ from lagoa.llm.arrays import (
     dense_ranks,
     distinct,
     flat,
-    list_lengths,
     locate,
     run_starts,
     sorting_order,
@@ -35,6 +37,7 @@ from lagoa.operators.spreading import shuffle_width
 from lagoa.sources.workspace import freeing_shuffles, work_folder
 
 Columns = dict[str, np.ndarray]
+Packing = Callable[[np.ndarray, np.ndarray], pa.Array]
 
 # Parquet options for rows of several megabytes, of which a reader should hold only a few.
 LARGE_ROWS = {
@@ -107,7 +110,16 @@ def merged(columns: Columns, summed: Sequence[str]) -> Columns:
     }
 
 
-def packets(columns: Columns, shards: int, **tags: int) -> pa.Table:
+def packed(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Like `as_lists`, but each list of 64-bit integers is one binary value."""
+    if values.dtype != np.int64:
+        return as_lists(values, offsets)
+    ends = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    data = pa.py_buffer(np.ascontiguousarray(values, "<i8"))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, data])
+
+
+def packets(columns: Columns, shards: int, pack: Packing = as_lists, **tags: int) -> pa.Table:
     """Split columns that are sorted by `key` into one row per shard, each with the same `tags`."""
     shard = shard_of(columns["key"], shards)
     starts = run_starts(shard)
@@ -115,13 +127,21 @@ def packets(columns: Columns, shards: int, **tags: int) -> pa.Table:
     return pa.table(
         {"shard": shard[starts]}
         | {name: np.full(len(starts), tag, dtype=np.int64) for name, tag in tags.items()}
-        | {name: as_lists(values, offsets) for name, values in columns.items()}
+        | {name: pack(values, offsets) for name, values in columns.items()}
     )
 
 
 def unpacked(rows: pa.Table | pa.RecordBatch) -> Columns:
     """The arrays of some packets, put end to end."""
-    return {field.name: flat(rows[field.name]) for field in rows.schema if _is_array(field)}
+    return {field.name: values_of(rows[field.name]) for field in rows.schema if _is_array(field)}
+
+
+def values_of(arrays: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """The values of some `packed` arrays, put end to end. A null has none."""
+    if pa.types.is_list(arrays.type):
+        return flat(arrays)
+    parts = [np.frombuffer(array.as_buffer(), "<i8") for array in arrays if array.is_valid]
+    return parts[0] if len(parts) == 1 else np.concatenate([np.empty(0, np.int64), *parts])
 
 
 def grouped(rows: DataFrame, *keys: str):
@@ -155,20 +175,22 @@ def with_lookups(
 
     def request(holder: pa.RecordBatch) -> Iterator[pa.Table]:
         for index, keys in enumerate(ask(holder)):
-            yield packets({"key": distinct(keys)}, shards, table=index, part=part_number(holder))
+            asked = {"key": distinct(keys)}
+            yield packets(asked, shards, packed, table=index, part=part_number(holder))
 
     def reply(requests: pa.Table, entries: pa.Table) -> pa.Table:
         replies, arrays = [], unpacked(entries)
         for index, (names, keys_of) in enumerate(wanted):
             asked = _of_table(requests, index)
             held = {name.removeprefix(f"{index}:"): values for name, values in arrays.items()}
-            found, places = locate(keys_of(held), flat(asked["key"]))
-            offsets = bounds(list_lengths(asked["key"]))
+            keys = values_of(asked["key"])
+            found, places = locate(keys_of(held), keys)
+            offsets = bounds(pc.binary_length(asked["key"]).to_numpy() // keys.itemsize)
             answers = asked.drop_columns("key")
             for name in names:
                 spread = np.zeros(len(found), held[name].dtype)
                 spread[found] = held[name][places]
-                answers = answers.append_column(name, as_lists(spread, offsets))
+                answers = answers.append_column(name, packed(spread, offsets))
             replies.append(answers)
         return pa.concat_tables(replies, promote_options="default")
 
@@ -177,11 +199,11 @@ def with_lookups(
             for index, keys in enumerate(ask(holder)):
                 answers = _of_table(replies, index).sort_by("shard")
                 places = dense_ranks(keys)
-                yield {name: flat(answers[name])[places] for name in wanted[index][0]}
+                yield {name: values_of(answers[name])[places] for name in wanted[index][0]}
 
         return use(holder, found())
 
-    requests = grouped(map_rows(holders, request, f"{address}, key array<long>"), "shard")
+    requests = grouped(map_rows(holders, request, f"{address}, key binary"), "shard")
     replies = requests.cogroup(entries.groupBy("shard")).applyInArrow(
         reply, ", ".join([address, *(f"{name} {kind}" for name, kind in types.items())])
     )
@@ -197,7 +219,7 @@ def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _is_array(field: pa.Field) -> bool:
-    return pa.types.is_list(field.type)
+    return pa.types.is_list(field.type) or field.type in (pa.binary(), pa.large_binary())
 
 
 def _of_table(rows: pa.Table, index: int) -> pa.Table:

@@ -55,8 +55,13 @@ class WordBlocks:
 
 def word_fingerprints(block: pa.Table | pa.RecordBatch) -> np.ndarray:
     """All words of a block, document after document."""
+    return flat(block["vocabulary"])[word_places(block)]
+
+
+def word_places(block: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The same words as places in the block's vocabulary."""
     planes = np.frombuffer(block["words"][0].as_buffer(), np.uint8).reshape(4, -1)
-    return flat(block["vocabulary"])[planes.T.ravel().view("<i4")]
+    return planes.T.ravel().view("<i4")
 
 
 def _block(docs: pa.RecordBatch) -> pa.RecordBatch:

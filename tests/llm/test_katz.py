@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lagoa.llm.katz import KatzModel, good_turing
+from lagoa.llm.shards import with_lookups
 from lagoa.llm.word_blocks import WordBlocks
 from tests.llm.corpora import documents, ordered, with_clashing_columns, words_of
 from tests.support import executed_plan
@@ -114,6 +115,22 @@ def test_scoring_shuffles_neither_the_model_nor_the_corpus(spark, monkeypatch):
     assert plan.count("Exchange") == plan.count("REPARTITION_BY_NUM") == 3
 
 
+def test_counts_are_stored_as_bytes_and_each_word_is_looked_up_once(spark, monkeypatch):
+    asked = []
+
+    def watched(blocks, tables, shards, ask, *rest):
+        asked.extend(map(len, ask(blocks.toArrow())))
+        return with_lookups(blocks, tables, shards, ask, *rest)
+
+    corpus = WordBlocks.of(documents(spark, ["a b " * 500]))
+    model = KatzModel.fit(corpus)
+    monkeypatch.setattr("lagoa.llm.katz.with_lookups", watched)
+    assert model.score(corpus).select("n_tokens", "n_known").collect() == [(1_001, 1_001)]
+    # Two words and the end; the empty context; every bigram; the same three and the start.
+    assert asked == [3, 1, 1_001, 4]
+    assert {kind for _, kind in model.levels[1].ngrams.drop("shard").dtypes} == {"binary"}
+
+
 def test_no_documents(spark):
     nothing = WordBlocks.of(documents(spark, []))
     model = KatzModel.fit(nothing)
