@@ -4,7 +4,7 @@ Only the months that the deliveries mention are read and rewritten. Merged rows
 line, delivery and time of sending, so deliveries can be applied in any order and more than once.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,7 @@ from lagoa.plans.silver import bronze_rows, conform, load_silver, silver_rows, w
 from lagoa.session import run_together
 from lagoa.sources.datasets import open_dataset
 from lagoa.sources.tables import Table, partitions_of
+from lagoa.sources.workspace import materialize
 
 LINES_WITHOUT_SLICE = "lines_without_slice"
 
@@ -38,8 +39,8 @@ def unique_lines(feed: DataFrame, *columns: str) -> DataFrame:
 
 def upsert_lines(lake: Lake, feed: DataFrame) -> Table:
     """Let the most recently sent line of each plan and month replace that plan's silver rows."""
-    latest_line = partial(first_per_key, keys=PLAN_KEY, order=latest_first("line_id"))
-    return _merge(lake.silver(), feed, PLAN_KEY, latest_line)
+    plans = feed.select(*PLAN_KEY).distinct()
+    return _merge(lake.silver(), feed, plans, partial(_latest_line, feed))
 
 
 def restate_slices(lake: Lake, feed: DataFrame) -> Table:
@@ -51,7 +52,7 @@ def restate_slices(lake: Lake, feed: DataFrame) -> Table:
     silver, _ = run_together(
         lake.spark,
         [
-            partial(_merge, lake.silver(), feed.where(has_slice), SLICE_KEY, _latest_delivery),
+            partial(_restate, lake.silver(), feed.where(has_slice)),
             partial(_set_aside, lake.quarantine(LINES_WITHOUT_SLICE), feed.where(~has_slice)),
         ],
     )
@@ -88,31 +89,57 @@ def slice_changes(silver: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def _restate(silver: Table, feed: DataFrame) -> Table:
+    """Store one row per slice first: all steps but the copying of lines need no more than that."""
+    slices = materialize(_last_sent(feed), "slices")
+    winners = partial(_latest_delivery, feed, slices)
+    return _merge(silver, slices, slices.select(*SLICE_KEY), winners)
+
+
 def _merge(
-    silver: Table, feed: DataFrame, key: Sequence[str], winners: Callable[[DataFrame], DataFrame]
+    silver: Table,
+    slices: DataFrame,
+    keys: DataFrame,
+    winners: Callable[[DataFrame | None], DataFrame],
 ) -> Table:
-    """Replace the rows of each delivered `key` by the `winners` among all lines ever delivered.
+    """Replace the rows of the delivered `keys`, which lie in `slices`, by the `winners`.
 
+    `winners` is given the lines that earlier merges left under those keys, or None in a first one.
     Most stored rows of a month are in no delivered slice. They are copied without a shuffle.
     """
-    lines = with_month(feed).drop("received_at")
-    months = partitions_of(lines, MONTH)
-    # Judging by the feed's compressed size, Spark would broadcast hundreds of megabytes of keys.
-    keys = lines.select(*key).distinct().hint("merge")
-    stored, untouched = split_by_possible_match(silver.read(months), lines, SLICE_KEY)
+    months = partitions_of(with_month(slices), MONTH)
+    # Judging by their compressed size, Spark would broadcast hundreds of megabytes of keys.
+    keys = keys.hint("merge")
+    stored, untouched = split_by_possible_match(silver.read(months), slices, SLICE_KEY)
+    contested = None
     if "line_id" in stored.columns:
         merged_earlier = stored.where(F.isnotnull("line_id"))
-        contested = join_null_safe(merged_earlier, keys, key, "left_semi")
-        lines = lines.unionByName(contested, allowMissingColumns=True)
-    kept = join_null_safe(stored, keys, key, "left_anti")
-    merged = untouched.unionByName(kept).unionByName(winners(lines), allowMissingColumns=True)
+        contested = join_null_safe(merged_earlier, keys, keys.columns, "left_semi")
+    kept = join_null_safe(stored, keys, keys.columns, "left_anti")
+    merged = untouched.unionByName(kept).unionByName(winners(contested), allowMissingColumns=True)
     return silver.replace_partitions(merged, months)
 
 
-def _latest_delivery(lines: DataFrame) -> DataFrame:
+def _competing_lines(feed: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    lines = with_month(feed).drop("received_at")
+    return lines if earlier is None else lines.unionByName(earlier, allowMissingColumns=True)
+
+
+def _latest_line(feed: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    return first_per_key(_competing_lines(feed, earlier), PLAN_KEY, latest_first("line_id"))
+
+
+def _last_sent(lines: DataFrame) -> DataFrame:
+    """Each slice with the delivery that wins it among `lines`."""
     sent = lines.select(*SLICE_KEY, "delivery_id", "sent_at")
-    winners = first_per_key(sent, SLICE_KEY, latest_first("delivery_id"))
-    return lines.join(winners, [*SLICE_KEY, "delivery_id"], "left_semi").distinct()
+    return first_per_key(sent, SLICE_KEY, latest_first("delivery_id"))
+
+
+def _latest_delivery(feed: DataFrame, slices: DataFrame, earlier: DataFrame | None) -> DataFrame:
+    if earlier is not None:
+        slices = _last_sent(slices.unionByName(earlier.select(slices.columns)))
+    lines = _competing_lines(feed, earlier)
+    return lines.join(slices.hint("merge"), [*SLICE_KEY, "delivery_id"], "left_semi").distinct()
 
 
 def _set_aside(quarantine: Table, lines: DataFrame) -> None:

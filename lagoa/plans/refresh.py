@@ -21,6 +21,7 @@ from lagoa.plans.gold import FACT, access_star
 from lagoa.plans.lake import MONTH, Lake
 from lagoa.session import run_together, scoped_defaults
 from lagoa.sources.tables import Notes, Partition, State, Table, partitions_of
+from lagoa.sources.workspace import materialize
 
 MONTHLY_MEMBERS = "monthly_members"
 MATCHED_KEYS = "matched_keys"
@@ -50,13 +51,16 @@ def refresh_gold(lake: Lake) -> set[Partition]:
     if months is not None:
         steps.append(partial(_keys_behind_fact, lake, star, unique))
     usage, *before = run_together(lake.spark, steps)
+    # Most combinations recur month after month. One pass drops those repeats for all dimensions.
+    members = materialize(usage.drop(MONTH).distinct(), "members")
     writes = [
-        partial(lake.gold(dimension.name).overwrite, dimension.members(_of(dimension, usage)))
+        partial(lake.gold(dimension.name).overwrite, dimension.members(_of(dimension, members)))
         for dimension in star.dimensions
     ]
     run_together(lake.spark, writes)
     if months is not None:
-        months |= _months_using_changed_keys(star, usage, *before, _key_counts(lake, star, unique))
+        others = usage.where(~F.col(MONTH).isin(months))
+        months |= _months_using_changed_keys(star, others, *before, _key_counts(lake, star, unique))
 
     by_month = replace(star, grain=[*star.grain, MONTH], columns=[*star.columns, MONTH])
     rows = by_month.fact(silver.read(months), stored_members(star, lake.gold), unique)
@@ -121,12 +125,11 @@ def _months_using_changed_keys(
     star: Star, usage: DataFrame, before: DataFrame, now: DataFrame
 ) -> set[Partition]:
     changed = before.unionByName(now).groupBy(now.columns).count().where(F.col("count") == 1)
-    used = union_all(
-        _of(dimension, usage).select(
-            MONTH, "dimension", dimension.key_value().cast("string").alias("key")
-        )
+    keys = (
+        F.when(F.col("dimension") == dimension.name, dimension.key_value().cast("string"))
         for dimension in star.dimensions
     )
+    used = usage.select(MONTH, "dimension", F.coalesce(*keys).alias("key"))
     return partitions_of(join_null_safe(used, changed, ["dimension", "key"], "left_semi"), MONTH)
 
 

@@ -192,13 +192,13 @@ def power_cut(before_publishing=None, after_publishing=None):
 
 
 @contextmanager
-def stage_totals(spark):
-    """Once the block has ended, the rows that its jobs shuffled and the bytes that they spilled."""
+def stages_run(spark):
+    """Once the block has ended, Spark's counters for each stage of its jobs."""
     context, tag = spark.sparkContext, uuid.uuid4().hex
-    totals = {"shuffled_rows": 0, "spilled_bytes": 0}
+    stages = []
     context.addJobTag(tag)
     try:
-        yield totals
+        yield stages
     finally:
         context.removeJobTag(tag)
     scala = context._jsc.sc()
@@ -207,7 +207,16 @@ def stage_totals(spark):
     planned = {stage_id for job in jobs for stage_id in job.stageIds}
     # Spark may already have forgotten the stages that it skipped.
     for stage_id in filter(context.statusTracker().getStageInfo, planned):
-        stage = scala.statusStore().lastStageAttempt(stage_id)
+        stages.append(scala.statusStore().lastStageAttempt(stage_id))
+
+
+@contextmanager
+def stage_totals(spark):
+    """Once the block has ended, the rows that its jobs shuffled and the bytes that they spilled."""
+    totals = {"shuffled_rows": 0, "spilled_bytes": 0}
+    with stages_run(spark) as stages:
+        yield totals
+    for stage in stages:
         totals["shuffled_rows"] += stage.shuffleWriteRecords()
         totals["spilled_bytes"] += stage.diskBytesSpilled()
 

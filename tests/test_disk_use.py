@@ -1,4 +1,4 @@
-"""What loads, merges and refreshes may shuffle and spill."""
+"""What loads, merges and refreshes may read, shuffle and spill."""
 
 from contextlib import ExitStack
 
@@ -21,6 +21,7 @@ from tests.support import (
     line,
     settings,
     stage_totals,
+    stages_run,
 )
 
 SPILL_AFTER = "spark.shuffle.spill.numElementsForceSpillThreshold"
@@ -80,6 +81,29 @@ def test_a_restatement_shuffles_each_delivered_line_once(spark, lake):
     assert 1_000 <= totals["shuffled_rows"] < 1_200
 
 
+def test_a_restatement_reads_the_feed_three_times_at_most(spark, lake):
+    load_silver(lake, bronze_frame(spark, [line()]), by_month=True)
+    lines = feed_frame(spark, [delivered(n, 1, 0) for n in range(1_000)])
+    feed = lake.control("feed").overwrite(lines).read()
+    with stages_run(spark) as stages:
+        merged = restate_slices(lake, feed).read()
+    assert_same_rows(merged.groupBy("delivery_id").count(), [(1, 1_000)])
+    assert 1_000 <= sum(stage.inputRecords() for stage in stages) < 3_100
+
+
+def test_a_refresh_does_not_read_the_history_once_per_dimension(spark, lake):
+    months, providers = [(year, month) for year in (2022, 2023) for month in range(1, 13)], 50
+    lines = [line(ano=ano, mes=mes, cnpj=n) for ano, mes in months for n in range(providers)]
+    load_silver(lake, bronze_frame(spark, lines), by_month=True)
+    refresh_gold(lake)
+    restate_slices(lake, feed_frame(spark, [delivered(1, 1, 0)]))
+    with stages_run(spark) as stages:
+        assert refresh_gold(lake) == {202401}
+    history = len(months) * providers
+    assert lake.gold(FACT).read().count() == history + 1
+    assert history <= sum(stage.inputRecords() for stage in stages) < 3 * history
+
+
 def test_a_migration_to_a_layout_by_year_spills_nothing(spark, tmp_path, short_of_memory):
     rows = many_providers(spark).withColumn("ano", F.concat(F.lit("202"), "mes"))
     rows.write.parquet(f"{tmp_path}/acessos_bronze.parquet")
