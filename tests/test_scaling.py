@@ -12,14 +12,14 @@ from lagoa.operators.ranking import first_per_key
 from lagoa.operators.spreading import shuffle_width, spread
 from lagoa.plans import audits, bronze, quality
 from lagoa.plans.deliveries import feed_rows, monthly_lake
-from lagoa.plans.gold import access_star
+from lagoa.plans.gold import FACT, access_star
 from lagoa.plans.lake import MONTH, Lake
 from lagoa.plans.silver import silver_rows
 from lagoa.serving import reports
 from lagoa.session import JOB_DEFAULTS
 from lagoa.sources.datasets import open_dataset
 from lagoa.sources.landing import LandedFiles
-from tests.support import executed_plan, line, settings, silver_frame
+from tests.support import assert_same_rows, executed_plan, frame, line, settings, silver_frame
 
 # Settings under which a few thousand rows are planned as if they were terabytes.
 AS_IF_LARGE = {
@@ -118,6 +118,29 @@ def test_audits_scan_silver_once_and_aggregate_before_any_shuffle(spark, sample_
     assert "partial_" in before_scan.rpartition("Exchange")[2]
 
 
+def test_regional_providers_are_counted_without_multiplying_or_sorting_the_fact(spark):
+    business, household = "Pessoa Jurídica", "Pessoa Física"
+    rows = [
+        *[(202401, "A", "1", 7, business, 5)] * 2,
+        (202401, "A", "2", 7, household, 1),
+        (202401, "A", "3", None, None, None),
+        (202401, "A", None, 8, business, 100),
+        *[(202402, "A", place, 7, business, 1) for place in ("1", "2", "2", None)],
+        *[(None, None, place, None, household, None) for place in ("1", "2", "")],
+    ]
+    schema = (
+        "sk_tempo int, cnpj string, codigo_ibge string, sk_tecnologia int, "
+        "tipo_pessoa string, total_acessos bigint"
+    )
+    report, empty = (
+        reports.run_report(spark, "regional_providers", {FACT: frame(spark, facts, schema)})
+        for facts in (rows, [])
+    )
+    assert_same_rows(report, [(202401, "A", 3, 2, 111, 110), (None, None, 3, 0, None, None)])
+    assert_same_rows(empty, [])
+    assert not re.search("Expand|Sort|ObjectHashAggregate", executed_plan(report))
+
+
 def test_sketches_are_made_before_the_only_shuffle(spark, sample_dir):
     plan = executed_plan(census.monthly_sketches(silver_rows(spark, sample_dir)))
     _, before_shuffle = plan.split("Exchange")
