repeated_report_lines: group only the lines whose plan may repeat

Symptom: Looking for repeated plans held nearly every line in memory with its ten key columns, which spills on large inputs.
Evidence: Only 96 thousand plans repeat among 7.0 million lines, yet both aggregations shuffled over 6.9 million wide rows, and one task held up to 302 MB.
Fix: Count a 64-bit hash of each plan first, in tasks whose number follows the input, and let a bounded Bloom filter of the repeated hashes pick the lines for the same exact aggregation as before.
Effect: at 1 GB of input CPU 1701 -> 943 s, shuffle 7.11 -> 0.97 GB, spill 2.00 -> 0.00 GB, read 0.36 -> 0.67 GB, longest task 78 -> 26 s, peak JVM execution memory of a task 885 -> 101 MB; at 6 GB of input CPU 8480 -> 4497 s, shuffle 42.80 -> 5.94 GB, spill 12.01 -> 0.00 GB, read 2.17 -> 4.01 GB, longest task 69 -> 32 s, peak JVM execution memory of a task 1443 -> 403 MB; with hot keys, at 1 GB of input CPU 1937 -> 969 s, shuffle 7.12 -> 1.18 GB, spill 2.00 -> 0.00 GB, read 0.36 -> 0.67 GB, longest task 94 -> 24 s, peak JVM execution memory of a task 885 -> 159 MB.

@@ -5,8 +5,12 @@ from pyspark.sql import functions as F
 
 from lagoa.functions.numbers import has_fraction, parse_decimal_comma, parse_int
 from lagoa.model import PLAN_KEY
+from lagoa.operators.bloom import split_by_possible_match
 from lagoa.operators.profile import profile_text_columns
+from lagoa.operators.spreading import shuffle_width
 from lagoa.plans.silver import bronze_rows, silver_rows
+from lagoa.session import SMALL_SPLITS, scoped_defaults
+from lagoa.sources.workspace import materialize
 
 
 def cast_losses(bronze: DataFrame) -> DataFrame:
@@ -28,9 +32,16 @@ def cast_losses(bronze: DataFrame) -> DataFrame:
 
 
 def repeated_plans(silver: DataFrame) -> DataFrame:
-    """The plans with several lines in a month. One distinct count means plain copies."""
+    """The plans with several lines in a month. One distinct count means plain copies.
+
+    A well-formed report has one line per plan, so grouping all lines by plan would hold nearly all
+    of them in memory. A first pass over `silver` counts only the plans' hashes. A second groups the
+    lines whose hash may repeat, by their real values, so equal hashes cannot change the result.
+    """
+    lines = silver.select(*PLAN_KEY, "acessos", F.xxhash64(*PLAN_KEY).alias("plan_hash"))
+    suspects, _ = split_by_possible_match(lines, _repeated_hashes(lines), ["plan_hash"])
     return (
-        silver.groupBy(*PLAN_KEY, "acessos")
+        suspects.groupBy(*PLAN_KEY, "acessos")
         .count()
         .groupBy(*PLAN_KEY)
         .agg(
@@ -43,6 +54,20 @@ def repeated_plans(silver: DataFrame) -> DataFrame:
     )
 
 
+def _repeated_hashes(lines: DataFrame) -> DataFrame:
+    """Store the hashes that occur more than once, counting them in as many tasks as read them."""
+    repeated = lines.groupBy("plan_hash").count().where(F.col("count") > 1).select("plan_hash")
+    with scoped_defaults(lines.sparkSession, SMALL_SPLITS):
+        tasks = max(lines.rdd.getNumPartitions(), shuffle_width(lines))
+        partitioning = {
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(tasks),
+            # A hash takes about ten times its shuffled size in memory, so the usual 64 MB spill.
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+        }
+        with scoped_defaults(lines.sparkSession, partitioning):
+            return materialize(repeated, "repeated")
+
+
 def silver_cast_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which number texts the silver load silently nulls or truncates, and how often."""
     return cast_losses(bronze_rows(spark, data_dir))

@@ -19,7 +19,7 @@ from lagoa.operators.star import UNIQUE, Dimension, Star, stored_members
 from lagoa.plans.deliveries import feed_rows, monthly_lake, restate_slices
 from lagoa.plans.gold import FACT, access_star
 from lagoa.plans.lake import MONTH, Lake
-from lagoa.session import run_together, scoped_defaults
+from lagoa.session import SMALL_SPLITS, run_together, scoped_defaults
 from lagoa.sources.tables import Notes, Partition, State, Table, partitions_of
 from lagoa.sources.workspace import materialize
 
@@ -28,9 +28,6 @@ MATCHED_KEYS = "matched_keys"
 
 _BUILT_FROM = "built_from"
 
-# Spark's usual 128 MB hold some 15 million silver rows, whose groups one task would have to spill.
-_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
-
 
 def refresh_gold(lake: Lake) -> set[Partition]:
     """Bring the dimensions and the fact up to date; return the months that were rebuilt.
@@ -64,7 +61,7 @@ def refresh_gold(lake: Lake) -> set[Partition]:
 
     by_month = replace(star, grain=[*star.grain, MONTH], columns=[*star.columns, MONTH])
     rows = by_month.fact(silver.read(months), stored_members(star, lake.gold), unique)
-    with scoped_defaults(lake.spark, _SMALL_SPLITS):
+    with scoped_defaults(lake.spark, SMALL_SPLITS):
         _store(fact, rows, months, {_BUILT_FROM: source.stamps, UNIQUE: unique})
     return source.partitions() if months is None else months
 

@@ -25,6 +25,9 @@ JOB_DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# Spark's usual 128 MB hold some 15 million silver rows, whose groups one task would have to spill.
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 # How many open `scoped_defaults` blocks rely on each setting of each session.

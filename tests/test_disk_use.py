@@ -1,4 +1,4 @@
-"""What loads, merges and refreshes may read, shuffle and spill."""
+"""What loads, merges, refreshes and audits may read, shuffle and spill."""
 
 from contextlib import ExitStack
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lagoa.operators.bloom import MAX_BLOCKS, split_by_possible_match
 from lagoa.plans.deliveries import restate_slices, upsert_lines
 from lagoa.plans.gold import FACT
+from lagoa.plans.quality import repeated_plans, repeated_report_lines
 from lagoa.plans.refresh import refresh_gold
 from lagoa.plans.silver import load_silver, overwrite_with_new_schema
 from lagoa.session import scoped_defaults
@@ -20,6 +21,7 @@ from tests.support import (
     frame,
     line,
     settings,
+    silver_frame,
     stage_totals,
     stages_run,
 )
@@ -114,6 +116,47 @@ def test_a_migration_to_a_layout_by_year_spills_nothing(spark, tmp_path, short_o
     assert totals == {"shuffled_rows": 0, "spilled_bytes": 0}
 
 
+def test_a_plan_reported_once_is_shuffled_only_as_a_hash(spark, tmp_path, short_of_memory):
+    rows = many_providers(spark)
+    rows.union(rows.where(F.col("cnpj") == "7")).write.parquet(f"{tmp_path}/acessos_bronze.parquet")
+    with stages_run(spark) as stages:
+        repeats = repeated_report_lines(spark, str(tmp_path)).collect()
+    assert [(row.cnpj, row.row_count) for row in repeats] == [("7", 2)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < ROWS + 100
+    assert sum(stage.shuffleWriteBytes() for stage in stages) < 16 * ROWS
+    assert sum(stage.inputRecords() for stage in stages) < 2 * ROWS + 100
+
+
+def test_repeated_plans_are_counted_in_more_tasks_as_the_input_grows(spark, lake):
+    silver = load_silver(lake, many_providers(spark).repartition(20)).read()
+    as_if_large = {
+        "spark.sql.files.openCostInBytes": "16m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+    }
+    with settings(spark, as_if_large), stages_run(spark) as stages:
+        repeated_plans(silver)
+    assert [stage.numTasks() for stage in stages if stage.shuffleReadRecords() == ROWS] == [20]
+
+
+def test_repeated_plans_are_told_apart_by_their_values_not_their_hashes(spark):
+    # Hashing skips nulls, so these two different plans have the same hash.
+    single = [line(tecnologia="X", meio_de_acesso=None), line(tecnologia=None, meio_de_acesso="X")]
+    repeated = [
+        *(line(cnpj="A", acessos=count) for count in (1, 1, 2, None)),
+        *(line(cnpj="B", velocidade=speed) for speed in ("100", "100,00")),
+        *(line(cnpj="C", velocidade=speed) for speed in ("0", "-0,0")),
+        *[dict.fromkeys(line())] * 2,
+    ]
+    found = repeated_plans(silver_frame(spark, single + repeated))
+    assert_same_rows(
+        found.select("cnpj", "row_count", "distinct_counts", "total_acessos", "max_acessos"),
+        [("A", 4, 2, 4, 2), ("B", 2, 1, 20, 10), ("C", 2, 1, 20, 10), (None, 2, 0, None, None)],
+    )
+    for lines in ([line()], []):
+        assert_same_rows(repeated_plans(silver_frame(spark, lines)), [])
+
+
 def test_a_task_that_meets_very_many_partitions_writes_them_all(spark, lake):
     rows = spark.range(0, 700, 1, 1).withColumn("year", F.col("id") % 70)
     assert_same_rows(lake.silver().overwrite(rows, "year").read(), rows)
